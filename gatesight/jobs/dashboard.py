@@ -1,8 +1,8 @@
-"""The job that prepares everything the analysts' dashboard shows."""
+"""Jobs that prepare what analysts look at."""
 
 from pyspark.sql import DataFrame, SparkSession
 
-from gatesight.plans import triage, views
+from gatesight.plans import explain, triage, views
 from gatesight.sources import scratch
 from gatesight.sources.tables import publish_all
 
@@ -23,3 +23,18 @@ def refresh_dashboard(
         "label_counts": views.label_counts(scored, saved),
     }
     return publish_all(panels, out_dir)
+
+
+def investigate(
+    spark: SparkSession,
+    scored_path: str,
+    out_dir: str,
+    investigation: triage.Investigation = triage.Investigation(),
+) -> dict[str, DataFrame]:
+    """Write the ranked `findings` of one set of filters, with their `explanations`."""
+    scored = spark.read.parquet(scored_path)
+    tables = {
+        "findings": triage.investigate(scored, investigation),
+        "explanations": explain.explanations(scored.where(investigation.condition())),
+    }
+    return publish_all(tables, out_dir)

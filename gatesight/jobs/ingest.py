@@ -5,13 +5,10 @@ import datetime as dt
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from gatesight.functions.columns import named
-from gatesight.operators.summaries import with_summary
 from gatesight.plans import activity, feed_lines, ingest
 from gatesight.schema import STORED_EVENT, ddl
 from gatesight.sources import feeds, files, scratch
 from gatesight.sources.tables import publish, publish_all, publish_by_date
-from gatesight.sources.upsert import recover, upsert
 
 
 class MalformedTime(ValueError):
@@ -38,39 +35,44 @@ def ingest_feeds(
     return {"events": events} | publish_all(side_tables, out_dir)
 
 
-@scratch.scope()
 def merge_feeds(
-    spark: SparkSession, raw_dir: str, store_path: str, out_dir: str, load_date: dt.date
+    spark: SparkSession,
+    raw_dir: str,
+    store_path: str,
+    out_dir: str,
+    load_date: dt.date,
+    multiline: bool = True,
 ) -> dict[str, DataFrame]:
     """Add newly delivered CSV feeds to the event store, loading no delivery twice."""
-    return merge_delivery(feeds.read_csv(spark, raw_dir), store_path, out_dir, load_date)
+    return merge_delivery(feeds.read_csv(spark, raw_dir, multiline), store_path, out_dir, load_date)
 
 
 @scratch.scope()
 def merge_delivery(
     raw: feeds.RawFeeds, store_path: str, out_dir: str, load_date: dt.date
 ) -> dict[str, DataFrame]:
-    """Merge feed rows into a store that is partitioned by `load_date`.
+    """Append feed rows to a store partitioned by `load_date`, which is started if there is none.
 
-    Also writes the `added` events, the `quarantine` and a `merge_report`.
+    Stored files are never touched, and what is owed is worked out from the store itself. So if a
+    merge stops with only some of its files in place, running it again adds exactly the rest. Also
+    writes the `quarantine` and a `merge_report`.
     """
     screened = scratch.materialize(ingest.screen(raw), "screened")
     spark = screened.sparkSession
-    recover(spark, store_path, "load_date")
+    files.make_folder(spark, store_path)
     store = spark.read.schema(ddl(STORED_EVENT)).parquet(store_path)
-    added = publish(
-        ingest.additions(store, ingest.accepted(screened), load_date), files.join(out_dir, "added")
-    )
-    upsert(added, store_path, "event_id", "load_date")
+    if not files.has_partitions(spark, store_path, "load_date") and not store.isEmpty():
+        raise ValueError(f"the store at {store_path} is not partitioned by load_date")
 
-    delivered = screened.agg(
-        *named(delivered_count=F.count("*"), rejected_count=F.count("rejection"))
-    )
-    report = with_summary(delivered, added.agg(F.count("*").alias("added_count"))).withColumn(
-        "present_count", F.col("delivered_count") - F.col("rejected_count") - F.col("added_count")
-    )
-    side_tables = {"quarantine": ingest.rejected(screened), "merge_report": report}
-    return {"added": added} | publish_all(side_tables, out_dir)
+    new = ingest.stage(ingest.not_yet_stored(ingest.accepted(screened), store))
+    first_id = ingest.next_event_id(store)
+    ingest.as_load(new, first_id, load_date).write.parquet(store_path, "append", "load_date")
+
+    side_tables = {
+        "quarantine": ingest.rejected(screened),
+        "merge_report": ingest.merge_counts(screened, new, first_id),
+    }
+    return publish_all(side_tables, out_dir)
 
 
 def scan_lines(spark: SparkSession, lines_path: str, out_dir: str) -> dict[str, DataFrame]:

@@ -2,6 +2,7 @@
 
 import datetime as dt
 from fractions import Fraction
+from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -9,6 +10,7 @@ from pyspark.sql import functions as F
 from gatesight.functions.times import monday_of, utc_date, within_dates
 from gatesight.model import store
 from gatesight.model.forest import Settings
+from gatesight.parallel import side_by_side
 from gatesight.plans import detection
 from gatesight.schema import identity_columns
 from gatesight.sources import files
@@ -37,18 +39,20 @@ def retrain_weekly(
     scores = VersionedTable(spark, files.join(out_dir, "weekly_scores"))
     rows_in = dict(features.groupBy(monday_of(utc_date("event_ts"))).count().collect())
 
-    for monday in sorted(week for week, rows in rows_in.items() if rows >= MIN_TRAINING_ROWS):
+    def retrain(monday: dt.date) -> None:
         model_path = files.join(out_dir, "models", monday.isoformat())
         done_note = files.join(model_path, "_rows_trained_and_scored")
         workload = f"{rows_in[monday]} {rows_in.get(monday + _WEEK, 0)}"
         if files.read_note(spark, done_note) == workload:
-            continue
+            return
         model = detection.train(_week_of(features, monday), settings, contamination, key)
         store.save(spark, model, model_path)
         scored = detection.detect(_week_of(features, monday + _WEEK), model)
         scores.commit(monday.toordinal(), _as_weekly_scores(scored, monday, model.cutoff))
         files.write_note(spark, done_note, workload)
 
+    weeks = sorted(monday for monday, rows in rows_in.items() if rows >= MIN_TRAINING_ROWS)
+    side_by_side(spark, (partial(retrain, monday) for monday in weeks))
     if scores.versions():
         return {"weekly_scores": scores.read()}
     unscored = features.limit(0).withColumns(

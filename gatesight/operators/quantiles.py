@@ -19,6 +19,9 @@ from gatesight.sources.scratch import materialize
 
 VALUE_COUNT = "value_count"
 
+# Most slices are only counted, so finer ones cost little and leave less to sort.
+_SLICES_PER_TASK = 128
+
 
 def values_at(
     rows: DataFrame, value: str, key: str, positions: Mapping[str, Column], by: Sequence[str] = ()
@@ -29,29 +32,33 @@ def values_at(
     long run of equal values is shared out. The `by` columns must not be null.
     """
     values = rows.where(F.col(value).isNotNull()).select(*by, value, key)
-    slicing = Slicing.plan(values, by, [value, key])
+    slicing = Slicing.plan(values, by, [value, key], _SLICES_PER_TASK)
     sliced = slicing.assign(values).drop(key)
 
     slices = slicing.across_slices()
     whole_group = slices.rowsBetween(Window.unboundedPreceding, Window.unboundedFollowing)
-    sizes = sliced.groupBy(*by, SLICE).agg(F.count("*").alias("_size"))
-    spans = sizes.withColumns(
+    size = F.col("count")
+    spans = sliced.groupBy(*by, SLICE).count()
+    spans = spans.withColumns(
         {
-            VALUE_COUNT: F.sum("_size").over(whole_group),
-            "_start": F.sum("_size").over(so_far(slices)) - F.col("_size"),
+            VALUE_COUNT: F.sum(size).over(whole_group),
+            "start": F.sum(size).over(so_far(slices)) - size,
         }
     )
-    holds = [(at - F.col("_start")).between(0, F.col("_size") - 1) for at in positions.values()]
-    wanted = materialize(spans.where(reduce(or_, holds)), "quantile-slices")
+    offsets = spans.withColumns({name: at - F.col("start") for name, at in positions.items()})
+    wanted = offsets.where(reduce(or_, (F.col(name).between(0, size - 1) for name in positions)))
+    if slicing.cut_count:
+        # Knowing how few slices are wanted, Spark drops the others' rows before it shuffles.
+        wanted = materialize(wanted, "quantile-slices")
 
-    position = F.col("_start") + F.row_number().over(slicing.within_slice().orderBy(value)) - 1
-    numbered = sliced.join(wanted, [*by, SLICE]).withColumn("_position", position)
-    return numbered.groupBy(*by).agg(
-        F.coalesce(F.max(VALUE_COUNT), F.lit(0)).alias(VALUE_COUNT),
-        *(
-            F.max(F.when(F.col("_position") == at, F.col(value))).alias(name)
-            for name, at in positions.items()
-        ),
+    offset = F.row_number().over(slicing.within_slice().orderBy(value)) - 1
+    picks = (F.max(F.when(F.col("offset") == F.col(n), F.col(value))).alias(n) for n in positions)
+    return (
+        sliced.join(wanted, [*by, SLICE])
+        .withColumn("offset", offset)
+        .where(F.col("offset").isin(*map(F.col, positions)))
+        .groupBy(*by)
+        .agg(F.coalesce(F.max(VALUE_COUNT), F.lit(0)).alias(VALUE_COUNT), *picks)
     )
 
 

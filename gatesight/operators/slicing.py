@@ -7,24 +7,30 @@ stay in one piece. The cuts only balance the work: any cuts give the same result
 are fixed before the work starts, a retried task sees the same ones.
 """
 
+from collections import Counter
 from collections.abc import Sequence
 from dataclasses import dataclass
 from functools import reduce
 from operator import and_
 
+import pyarrow as pa
 from pyspark.sql import Column, DataFrame, SparkSession, Window, WindowSpec
 from pyspark.sql import functions as F
 
-from gatesight.functions.columns import computed_once
+from gatesight.operators.bisection import with_bisection
 
 SLICE = "_slice"
 
-MIN_SLICE_ROWS_SETTING = "spark.gatesight.minSliceRows"
-DEFAULT_MIN_SLICE_ROWS = 1_000
+# One task is through a smaller group sooner than the extra stages for its slices would be.
+MIN_ROWS_TO_CUT_SETTING = "spark.gatesight.minRowsToCut"
+DEFAULT_MIN_ROWS_TO_CUT = 32_000
 
-# Slices reach tasks by hash; several per task even out the collisions.
+# Slices reach tasks by hash; many per task even out the collisions.
 SLICES_PER_TASK = 16
 
+# A group is oversized once it fills this many slices, a quarter of one task's share.
+MIN_SLICES_TO_CUT = 4
+
 # These bound the sample that one task sorts and the cuts that every task receives.
 MAX_SLICES = 32_768
 SAMPLES_PER_SLICE = 24
@@ -38,48 +44,59 @@ class Slicing:
     at least on the rows of every group that has a cut, and can be pushed down to a scan.
     """
 
-    by: tuple[str, ...]
-    order: tuple[str, ...]
+    by: Sequence[str]
+    order: Sequence[str]
     cuts: DataFrame | None = None
     cut_count: int = 0
     in_cut_group: Column | None = None
 
     @classmethod
-    def plan(cls, rows: DataFrame, by: Sequence[str], order: Sequence[str]) -> "Slicing":
+    def plan(
+        cls,
+        rows: DataFrame,
+        by: Sequence[str],
+        order: Sequence[str],
+        slices_per_task: int = SLICES_PER_TASK,
+    ) -> "Slicing":
         """Choose the cuts, at the cost of one count and one scan of the `by` and `order` columns.
 
         Rows that tie in `order` are never separated, so it should end in a unique column.
         """
-        by, order = tuple(by), tuple(order)
+        spark = rows.sparkSession
+        min_rows = int(spark.conf.get(MIN_ROWS_TO_CUT_SETTING, str(DEFAULT_MIN_ROWS_TO_CUT)))
         row_count = rows.count()
-        slice_count = _slice_count(rows.sparkSession, row_count)
-        if slice_count < 2:
+        if row_count < min_rows:
+            return cls(by, order)
+        slice_count = min(_task_count(spark) * slices_per_task, MAX_SLICES)
+        slice_rows = max(row_count // slice_count, min_rows // SLICES_PER_TASK, 1)
+        marks = _evenly_spaced(rows.select(*by, *order), slice_rows)
+
+        groups = [tuple(mark.values()) for mark in marks.select(by).to_pylist()]
+        min_slices = max(MIN_SLICES_TO_CUT, min_rows / slice_rows)
+        oversized = {group for group, slices in Counter(groups).items() if slices >= min_slices}
+        if not oversized:
             return cls(by, order)
-        stride = min(SAMPLES_PER_SLICE, row_count // slice_count)
-        sample = rows.select(*by, *order).sample(stride * slice_count / row_count, seed=0)
-        cuts = _cut_points(sample, by, stride).toArrow()
-        points = cuts["cuts"][0].as_py()
-        memberships = [_is_among(name, {point[name] for point in points}) for name in by]
+        points = marks.filter([group in oversized for group in groups]).to_struct_array()
+        cuts = pa.table(
+            {"cuts": pa.ListArray.from_arrays([0, len(points)], points.combine_chunks())}
+        )
+        memberships = (_is_among(name, set(values)) for name, values in zip(by, zip(*oversized)))
         in_cut_group = reduce(and_, memberships, F.lit(True))
-        return cls(by, order, rows.sparkSession.createDataFrame(cuts), len(points), in_cut_group)
+        return cls(by, order, spark.createDataFrame(cuts), len(points), in_cut_group)
 
     def assign(self, rows: DataFrame, position: Sequence[Column] | None = None) -> DataFrame:
         """Add the column `SLICE`, which never falls along a group's order.
 
         `position` stands in for the order columns, to find the slice of some other point.
         """
-        if not self.cut_count:
-            return rows.withColumn(SLICE, F.lit(0))
-        position = position or [F.col(name) for name in self.order]
-        point = F.struct(*self.by, *(part.alias(name) for part, name in zip(position, self.order)))
-        search = rows.withColumns(
-            {"_cuts": self.cuts.scalar(), "_point": point, "_below": F.lit(0)}
+        if self.cut_count:
+            position = position or [F.col(name) for name in self.order]
+            point = F.struct(*self.by, *(p.alias(name) for p, name in zip(position, self.order)))
+            rows = rows.withColumns({"_cuts": self.cuts.scalar(), "_point": point})
+        sliced = with_bisection(
+            rows, SLICE, self.cut_count, lambda index: F.get("_cuts", index) <= F.col("_point")
         )
-        below = F.col("_below")
-        for bit in reversed(range(self.cut_count.bit_length())):
-            passed = F.get("_cuts", below + (2**bit - 1)) <= F.col("_point")
-            search = search.withColumn("_below", below + F.when(passed, 2**bit).otherwise(0))
-        return search.select(*rows.columns, computed_once(below).alias(SLICE))
+        return sliced.drop("_cuts", "_point")
 
     def within_slice(self, *per: str) -> WindowSpec:
         """The rows of one slice of one group that agree in `per`, in order."""
@@ -104,24 +121,18 @@ def so_far(window: WindowSpec) -> WindowSpec:
     return window.rowsBetween(Window.unboundedPreceding, Window.currentRow)
 
 
-def _slice_count(spark: SparkSession, row_count: int) -> int:
-    partitions = int(spark.conf.get("spark.sql.shuffle.partitions"))
-    tasks = max(partitions, spark.sparkContext.defaultParallelism)
-    min_rows = int(spark.conf.get(MIN_SLICE_ROWS_SETTING, str(DEFAULT_MIN_SLICE_ROWS)))
-    return min(tasks * SLICES_PER_TASK, row_count // min_rows, MAX_SLICES)
-
-
-def _cut_points(sample: DataFrame, by: Sequence[str], stride: int) -> DataFrame:
-    """Every `stride`-th sampled row whose group fills the whole stride before it."""
-    points = F.col("points")
+def _task_count(spark: SparkSession) -> int:
+    partitions = spark.conf.get("spark.sql.adaptive.coalescePartitions.initialPartitionNum", None)
+    partitions = int(partitions or spark.conf.get("spark.sql.shuffle.partitions"))
+    return max(partitions, spark.sparkContext.defaultParallelism)
 
-    def is_cut(point: Column, index: Column) -> Column:
-        before = F.get(points, index - stride)
-        same_group = (point[name].eqNullSafe(before[name]) for name in by)
-        return reduce(and_, same_group, (index % stride == 0) & (index > 0))
 
-    ordered = sample.agg(F.sort_array(F.collect_list(F.struct(*sample.columns))).alias("points"))
-    return ordered.select(F.filter(points, is_cut).alias("cuts"))
+def _evenly_spaced(rows: DataFrame, spacing: int) -> pa.Table:
+    """Rows that lie about `spacing` apart when all are sorted, estimated from a sorted sample."""
+    stride = min(SAMPLES_PER_SLICE, spacing)
+    sample = rows.sample(stride / spacing, seed=0)
+    ordered = F.sort_array(F.collect_list(F.struct(*rows.columns)))
+    return sample.agg(F.inline(F.filter(ordered, lambda _, index: index % stride == 0))).toArrow()
 
 
 def _is_among(name: str, values: set) -> Column:

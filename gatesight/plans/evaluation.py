@@ -20,7 +20,7 @@ from gatesight.schema import FEATURES
 TOP_SIZES = (50, 100, 200)
 LONGEST_TOP = max(TOP_SIZES)
 
-# Where a row stands among the rows of its score; see `separation`.
+# Where a row stands among the rows of its score; see `_standings`.
 _BEFORE_TIES, _NEGATIVE, _AFTER_TIES = range(3)
 
 
@@ -65,56 +65,29 @@ def pattern_detection(scored: DataFrame, key: str = "event_id") -> DataFrame:
     )
 
 
-def separation(scored: DataFrame, pattern: Column, by: Sequence[str] = ()) -> DataFrame:
-    """For each `pattern` of labelled events, how far ahead of the unlabelled events it scores.
+def roc_auc(scored: DataFrame, by: Sequence[str]) -> DataFrame:
+    """Per group, the chance that a labelled event outscores an unlabelled one; ties count half."""
+    standings = _standings(scored.withColumn("anomaly_type", F.lit("any")), by)
+    behind = standings.groupBy(*by).agg(F.avg("negatives").alias("negatives_ahead"))
+    return behind.join(scored.groupBy(*by).agg(_negative_count()), by).select(*by, _roc_auc())
 
-    Gives `positive_count`, `average_precision` and `negatives_ahead`, the mean number of unlabelled
-    events that outscore one of the pattern, ties counting half. No pairs are formed: each labelled
-    event is put in the ranking twice, before and after the events that it ties with, and reads
-    running counts at both places.
-    """
-    places = F.when(is_labelled(), F.lit([_BEFORE_TIES, _AFTER_TIES])).otherwise(F.lit([_NEGATIVE]))
-    ranking = scored.where(~is_labelled() | pattern.isNotNull()).select(
-        *by,
-        "event_id",
-        F.negative("anomaly_score").alias("descending"),
-        F.when(is_labelled(), pattern).alias("pattern"),
-        F.explode(places).alias("place"),
-    )
-    place = F.col("place")
-    counted = with_earlier(
-        ranking,
-        by,
-        ["descending", "place", "event_id"],
-        Totals({"negatives": (place == _NEGATIVE).cast("int")}),
-        Totals({"positives": (place == _BEFORE_TIES).cast("int")}, per=["pattern"]),
-    )
+
+def ranking_quality(scored: DataFrame) -> DataFrame:
+    """The exact ROC AUC and average precision of the whole ranking, per attack pattern."""
+    after_ties = F.col("place") == _AFTER_TIES
+    positives = Totals({"positives": _is_place(_BEFORE_TIES)}, per=["anomaly_type"])
     precision = F.col("positives") / (F.col("positives") + F.col("negatives"))
-    return (
-        counted.where(place != _NEGATIVE)
-        .groupBy(*by, "pattern")
+    patterns = (
+        _standings(scored, [], positives)
+        .groupBy("anomaly_type")
         .agg(
-            F.count_if(place == _AFTER_TIES).alias("positive_count"),
+            F.count_if(after_ties).alias("positive_count"),
             F.avg("negatives").alias("negatives_ahead"),
-            F.avg(F.when(place == _AFTER_TIES, precision)).alias("average_precision"),
+            F.avg(F.when(after_ties, precision)).alias("average_precision"),
         )
     )
-
-
-def roc_auc() -> Column:
-    """The chance that a labelled event outscores one of the `negative_count` others."""
-    return (1 - F.try_divide("negatives_ahead", "negative_count")).alias("roc_auc")
-
-
-def ranking_quality(scored: DataFrame) -> DataFrame:
-    """The exact ROC AUC and average precision of the whole ranking, per attack pattern."""
-    negatives = scored.agg(F.count_if(~is_labelled()).alias("negative_count"))
-    return with_summary(separation(scored, F.col("anomaly_type")), negatives).select(
-        F.col("pattern").alias("anomaly_type"),
-        "positive_count",
-        "negative_count",
-        roc_auc(),
-        "average_precision",
+    return with_summary(patterns, scored.agg(_negative_count())).select(
+        "anomaly_type", "positive_count", "negative_count", _roc_auc(), "average_precision"
     )
 
 
@@ -188,3 +161,30 @@ def _tally(selected: Column) -> Column:
     return F.struct(
         *named(events=F.count_if(selected), labelled=F.count_if(selected & is_labelled()))
     )
+
+
+def _standings(scored: DataFrame, by: Sequence[str], *also: Totals) -> DataFrame:
+    """Two rows per labelled event, with the count of unlabelled `negatives` ranked ahead of each.
+
+    One stands before the events that it ties with and one after them, so the mean of the two counts
+    takes ties as half. Running counts take the place of comparing all pairs.
+    """
+    places = F.when(is_labelled(), F.lit([_BEFORE_TIES, _AFTER_TIES])).otherwise(F.lit([_NEGATIVE]))
+    ranking = scored.where(~is_labelled() | F.isnotnull("anomaly_type")).select(
+        *by, "event_id", "anomaly_score", "anomaly_type", F.explode(places).alias("place")
+    )
+    order = [F.negative("anomaly_score"), "place", "event_id"]
+    counted = with_earlier(ranking, by, order, Totals({"negatives": _is_place(_NEGATIVE)}), *also)
+    return counted.where(F.col("place") != _NEGATIVE)
+
+
+def _is_place(place: int) -> Column:
+    return (F.col("place") == place).cast("int")
+
+
+def _negative_count() -> Column:
+    return F.count_if(~is_labelled()).alias("negative_count")
+
+
+def _roc_auc() -> Column:
+    return (1 - F.try_divide("negatives_ahead", "negative_count")).alias("roc_auc")

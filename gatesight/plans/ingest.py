@@ -10,6 +10,7 @@ from gatesight.functions.events import padded_id
 from gatesight.functions.times import format_utc
 from gatesight.operators.multisets import surplus, union_all
 from gatesight.operators.ranking import with_rank
+from gatesight.operators.summaries import with_summary
 from gatesight.schema import EVENT, STORED_EVENT
 from gatesight.sources.feeds import APP, CORRUPT_RECORD, FEEDS, Feed, RawFeeds
 from gatesight.sources.scratch import materialize
@@ -61,21 +62,42 @@ def latest_load_date(store: DataFrame) -> dt.date | None:
     return store.agg(F.max("load_date")).first()[0]
 
 
-def additions(store: DataFrame, delivered: DataFrame, load_date: dt.date) -> DataFrame:
-    """The delivered events that the store does not hold yet, numbered on from its greatest id.
+def next_event_id(store: DataFrame) -> int:
+    """The id after the greatest stored one; 0 for an empty store."""
+    return store.agg(F.coalesce(F.max("event_id") + 1, F.lit(0))).first()[0]
+
+
+def not_yet_stored(delivered: DataFrame, store: DataFrame) -> DataFrame:
+    """The delivered events that the store does not hold.
 
     Events are matched by content and by how often it occurs, so true repeats survive while a second
     delivery adds nothing. Only the stored events of the delivered period are compared.
     """
-    first, last = delivered.agg(
-        F.min(F.unix_micros("event_ts")), F.max(F.unix_micros("event_ts"))
-    ).first()
-    period = (F.timestamp_micros(F.lit(micros).cast("bigint")) for micros in (first, last))
-    new = surplus(delivered.select(*EVENT), store.where(F.col("event_ts").between(*period)))
-    next_id = store.agg(F.coalesce(F.max("event_id") + 1, F.lit(0))).first()[0]
-    numbered = in_sequence(stage(new), start=next_id)
-    loaded = numbered.withColumns({"event_id": F.col("event_seq"), "load_date": F.lit(load_date)})
-    return loaded.select(*STORED_EVENT)
+    micros = F.unix_micros("event_ts")
+    ends = delivered.agg(F.min(micros), F.max(micros)).first()
+    first, last = (F.timestamp_micros(F.lit(end).cast("bigint")) for end in ends)
+    return surplus(delivered.select(*EVENT), store.where(F.col("event_ts").between(first, last)))
+
+
+def as_load(staged: DataFrame, first_id: int, load_date: dt.date) -> DataFrame:
+    """Staged events as rows of the store, with consecutive ids in time order."""
+    stamps = {"event_id": F.col("event_seq"), "load_date": F.lit(load_date)}
+    return in_sequence(staged, first_id).withColumns(stamps).select(*STORED_EVENT)
+
+
+def merge_counts(screened: DataFrame, new: DataFrame, first_id: int) -> DataFrame:
+    """One row: how many delivered rows were added, were there already and were rejected."""
+    delivered = screened.agg(
+        *named(delivered_count=F.count("*"), rejected_count=F.count("rejection"))
+    )
+    present = F.col("delivered_count") - F.col("rejected_count") - F.col("added_count")
+    return with_summary(delivered, new.agg(F.count("*").alias("added_count"))).select(
+        "delivered_count",
+        "added_count",
+        present.alias("present_count"),
+        "rejected_count",
+        F.lit(first_id).cast("bigint").alias("first_added_id"),
+    )
 
 
 def as_feeds(events: DataFrame, directory: DataFrame) -> RawFeeds:

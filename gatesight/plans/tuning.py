@@ -15,7 +15,8 @@ from gatesight.model.forest import Settings
 from gatesight.model.scoring import mean_path_lengths, score_of
 from gatesight.model.training import fit_many
 from gatesight.operators.multisets import union_all
-from gatesight.plans.evaluation import LONGEST_TOP, roc_auc, separation
+from gatesight.operators.summaries import with_summary
+from gatesight.plans.evaluation import LONGEST_TOP, roc_auc
 from gatesight.sources.scratch import materialize
 
 _MEASURES = ("event_count", "labelled_count", "roc_auc", "caught_top_200")
@@ -69,18 +70,9 @@ def compare(features: DataFrame, variants: Sequence[Settings]) -> DataFrame:
     )
     each_score = F.posexplode(F.array(*scores)).alias("variant", "anomaly_score")
     stacked = scored.select("event_id", "is_anomaly", each_score)
-    event_count, labelled_count = scored.agg(F.count("*"), F.count_if(is_labelled())).first()
-    counts = {
-        "event_count": event_count,
-        "labelled_count": labelled_count,
-        "negative_count": event_count - labelled_count,
-    }
-    return (
-        catches.join(separation(stacked, F.lit(True), by=["variant"]), "variant", "left")
-        .withColumns({name: F.lit(count).cast("bigint") for name, count in counts.items()})
-        .withColumn("roc_auc", roc_auc())
-        .select("variant", *_MEASURES)
-    )
+    counts = scored.agg(*named(event_count=F.count("*"), labelled_count=F.count_if(is_labelled())))
+    compared = catches.join(roc_auc(stacked, ["variant"]), "variant", "left")
+    return with_summary(compared, counts).select("variant", *_MEASURES)
 
 
 def _of_variant(values: list) -> Column:

@@ -8,6 +8,7 @@ from gatesight.functions.events import NORMAL_TYPE, is_labelled, most_suspicious
 from gatesight.functions.numbers import round_half_up
 from gatesight.functions.rules import explanation
 from gatesight.functions.times import format_utc, utc_date
+from gatesight.operators.bisection import with_bisection
 from gatesight.operators.ranking import top_per_group
 from gatesight.operators.slicing import so_far
 from gatesight.schema import FEATURES
@@ -125,8 +126,12 @@ def score_histograms(scored: DataFrame, views: DataFrame, bins: int = HISTOGRAM_
         return low + F.col("width") * number
 
     # Comparing with the edges themselves stays exact where dividing by the width would round.
-    bin_of_score = 1 + sum((edge(n) < F.col("anomaly_score")).cast("int") for n in range(1, bins))
-    counts = matches(scored, ranged).groupBy("view_id", F.lit(bin_of_score).alias("bin_no")).count()
+    binned = with_bisection(
+        matches(scored, ranged), "edges_below", bins - 1, lambda n: edge(n + 1) < F.col(
+            "anomaly_score"
+        )
+    )
+    counts = binned.groupBy("view_id", (F.col("edges_below") + 1).alias("bin_no")).count()
     bin_no = F.col("bin_no")
     return (
         ranged.withColumn("bin_no", F.explode(F.sequence(F.lit(1), F.lit(bins))))

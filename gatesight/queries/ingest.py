@@ -7,13 +7,14 @@ from pyspark.sql import functions as F
 
 from gatesight.jobs import ingest as jobs
 from gatesight.operators.multisets import union_all
-from gatesight.operators.summaries import with_summary
 from gatesight.plans import activity, ingest
 from gatesight.schema import LABELS, STORED_EVENT, ddl
 from gatesight.sources import feeds, files
 from gatesight.sources.scratch import new_folder
 from gatesight.sources.tables import publish, read_feeds, read_table, table_path
 
+RUN_DATE = dt.date(2025, 6, 30)
+
 
 def ingest_feeds(spark: SparkSession, data_dir: str) -> DataFrame:
     """The feeds, laid down as CSV files, as one validated event table numbered in time order."""
@@ -24,21 +25,13 @@ def ingest_feeds(spark: SparkSession, data_dir: str) -> DataFrame:
     )["events"].drop("event_date")
 
 
-def merge_new_feeds(
-    spark: SparkSession, data_dir: str, load_date: dt.date = dt.date(2025, 6, 30)
-) -> DataFrame:
+def merge_new_feeds(spark: SparkSession, data_dir: str, load_date: dt.date = RUN_DATE) -> DataFrame:
     """A copy of the event store after the feeds are merged into it, with the added rows marked."""
-    store_path = files.join(new_folder(spark, "store"), "events")
+    store_path, out_dir = new_folder(spark, "store"), new_folder(spark, "merge")
     publish(read_table(spark, data_dir, "access_events"), store_path, ["load_date"])
-    merge = jobs.merge_delivery(
-        read_feeds(spark, data_dir), store_path, new_folder(spark, "merge"), load_date
-    )
-    merged = with_summary(
-        spark.read.schema(ddl(STORED_EVENT)).parquet(store_path),
-        merge["added"].agg(F.min("event_id").alias("first_added")),
-    )
-    is_new = F.coalesce(F.col("event_id") >= F.col("first_added"), F.lit(False))
-    return merged.select(*STORED_EVENT, is_new.alias("is_new"))
+    written = jobs.merge_delivery(read_feeds(spark, data_dir), store_path, out_dir, load_date)
+    is_new = F.col("event_id") >= written["merge_report"].first().first_added_id
+    return spark.read.schema(ddl(STORED_EVENT)).parquet(store_path).withColumn("is_new", is_new)
 
 
 def scan_feed_lines(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -2,11 +2,13 @@
 
 from collections.abc import Mapping
 from dataclasses import dataclass, field
+from functools import partial
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from gatesight.functions.times import parse_utc
+from gatesight.parallel import side_by_side
 from gatesight.schema import LABELS, Schema, ddl
 from gatesight.sources import files
 
@@ -138,10 +140,13 @@ def stream_csv(spark: SparkSession, raw_dir: str, feeds: tuple[Feed, ...] = FEED
 
 def write_csv(raw: RawFeeds, raw_dir: str, mode: str = "overwrite") -> None:
     """Write each feed as a folder of CSV files with its header."""
-    for feed, rows in raw.items():
-        writer = rows.select(*feed.columns).write.options(**_CSV_DIALECT)
+
+    def write(feed: Feed) -> None:
+        writer = raw[feed].select(*feed.columns).write.options(**_CSV_DIALECT)
         writer.csv(csv_path(raw_dir, feed), mode=mode)
 
+    side_by_side(next(iter(raw.values())).sparkSession, (partial(write, feed) for feed in raw))
+
 
 def _open(reader, raw_dir: str, feed: Feed, multiline: bool) -> DataFrame:
     declared = reader.schema(

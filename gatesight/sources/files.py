@@ -23,13 +23,21 @@ def exists(spark: SparkSession, path: str) -> bool:
     return file_system.exists(location)
 
 
+def make_folder(spark: SparkSession, path: str) -> None:
+    """Create a folder, unless it is there."""
+    file_system, location = resolve(spark, path)
+    file_system.mkdirs(location)
+
+
+def has_partitions(spark: SparkSession, table_path: str, column: str) -> bool:
+    """Whether a table has folders for the values of a column."""
+    return len(_matching(spark, table_path, f"{column}=*")) > 0
+
+
 def folders_with(spark: SparkSession, parent: str, marker: str) -> set[str]:
     """The names of the folders directly inside `parent` that hold a file called `marker`."""
-    literal_parent = re.sub(r"([*?\[\]{}\\])", r"\\\1", str(parent))
-    file_system, pattern = resolve(spark, join(literal_parent, "*", marker))
-    return {
-        found.getPath().getParent().getName() for found in file_system.globStatus(pattern) or ()
-    }
+    markers = _matching(spark, parent, f"*/{marker}")
+    return {found.getPath().getParent().getName() for found in markers}
 
 
 def write_note(spark: SparkSession, path: str, text: str) -> None:
@@ -52,3 +60,9 @@ def read_note(spark: SparkSession, path: str) -> str:
         return bytes(stream.readAllBytes()).decode()
     finally:
         stream.close()
+
+
+def _matching(spark: SparkSession, parent: str, pattern: str):
+    literal_parent = re.sub(r"([*?\[\]{}\\])", r"\\\1", str(parent))
+    file_system, glob = resolve(spark, join(literal_parent, pattern))
+    return file_system.globStatus(glob) or ()

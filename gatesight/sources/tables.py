@@ -1,13 +1,13 @@
 """Parquet tables: the standard ones of a data folder, and the ones that jobs write."""
 
 from collections.abc import Mapping, Sequence
-from concurrent.futures import ThreadPoolExecutor
+from functools import partial
 
-from pyspark import inheritable_thread_target
 from pyspark.sql import DataFrame, SparkSession
 
 from gatesight import schema
 from gatesight.functions.events import event_date
+from gatesight.parallel import side_by_side
 from gatesight.sources import files
 from gatesight.sources.feeds import FEEDS, RawFeeds
 
@@ -24,6 +24,8 @@ STANDARD_TABLES = {
     "analyst_views": schema.SAVED_VIEW,
 }
 
+_NULL_PARTITION = "__HIVE_DEFAULT_PARTITION__"
+
 
 def table_path(data_dir: str, name: str) -> str:
     """Where a standard table lies in a data folder, as one file or as a folder of files."""
@@ -45,6 +47,10 @@ def publish(rows: DataFrame, path: str, partition_by: Sequence[str] = ()) -> Dat
     spark = rows.sparkSession
     writer = rows.write.option("partitionOverwriteMode", "static").partitionBy(*partition_by)
     writer.parquet(path, mode="overwrite")
+    if partition_by and not files.has_partitions(spark, path, partition_by[0]):
+        # No rows make no files, and then later readers would find no schema.
+        nowhere = files.join(path, *(f"{name}={_NULL_PARTITION}" for name in partition_by))
+        rows.drop(*partition_by).limit(0).write.parquet(nowhere)
     return spark.read.schema(rows.schema).parquet(path)
 
 
@@ -54,13 +60,7 @@ def publish_by_date(events: DataFrame, path: str) -> DataFrame:
 
 
 def publish_all(tables: Mapping[str, DataFrame], out_dir: str) -> dict[str, DataFrame]:
-    """Publish each table in a folder of its name. The writes share the cluster side by side."""
+    """Publish each table in a folder of its name."""
     spark = next(iter(tables.values())).sparkSession
-    with ThreadPoolExecutor(len(tables)) as pool:
-        writes = {
-            name: pool.submit(
-                inheritable_thread_target(spark)(publish), rows, files.join(out_dir, name)
-            )
-            for name, rows in tables.items()
-        }
-    return {name: write.result() for name, write in writes.items()}
+    writes = (partial(publish, rows, files.join(out_dir, name)) for name, rows in tables.items())
+    return dict(zip(tables, side_by_side(spark, writes)))

@@ -1,7 +1,7 @@
 """Upsert into a plain Parquet table partitioned by date, rewriting only the dates touched.
 
 Replacing partitions is not atomic, so their new content is first written whole to a journal inside
-the table's folder. If a job stops half way, `recover` finishes the replacement from there. A table
+the table's folder. If a job stops half way, the next upsert first finishes the replacement. A table
 must have only one writer at a time.
 """
 
@@ -20,7 +20,7 @@ _APPLIED_MARKER = "_APPLIED"
 def upsert(changes: DataFrame, table_path: str, key: str, date_column: str) -> None:
     """Add the changed rows, in place of stored rows with the same key. A key keeps its date."""
     spark = changes.sparkSession
-    recover(spark, table_path, date_column)
+    _recover(spark, table_path, date_column)
     dates = [row[0] for row in changes.select(date_column).distinct().collect()]
     if not dates:
         return
@@ -28,14 +28,14 @@ def upsert(changes: DataFrame, table_path: str, key: str, date_column: str) -> N
     untouched = stored.where(F.col(date_column).isin(dates)).join(changes, key, "left_anti")
 
     entry = files.join(table_path, _JOURNAL, uuid.uuid4().hex)
-    changes.unionByName(untouched).hint("rebalance", date_column).write.parquet(entry)
+    changes.unionByName(untouched).write.parquet(entry)
     files.write_note(spark, files.join(entry, _READY_MARKER), "")
     _apply(spark, entry, table_path, date_column)
     file_system, own_entry = files.resolve(spark, entry)
     file_system.delete(own_entry, True)
 
 
-def recover(spark: SparkSession, table_path: str, date_column: str) -> None:
+def _recover(spark: SparkSession, table_path: str, date_column: str) -> None:
     """Finish an upsert that stopped after its journal was written."""
     journal = files.join(table_path, _JOURNAL)
     ready, applied = (

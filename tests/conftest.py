@@ -3,9 +3,10 @@ from pathlib import Path
 
 import pytest
 
-from gatesight.operators.slicing import MIN_SLICE_ROWS_SETTING
 from gatesight.session import start_session
 from gatesight.sources import scratch
+from tests import awkward_data
+from tests.support import cutting_small_groups, write_data_folder
 
 
 @pytest.fixture(scope="session")
@@ -34,12 +35,28 @@ def spark(session):
 
 @pytest.fixture
 def tiny_slices(spark):
-    """Cut even the groups of a small table into many slices, as happens to busy accounts."""
-    spark.conf.set(MIN_SLICE_ROWS_SETTING, "3")
-    yield
-    spark.conf.unset(MIN_SLICE_ROWS_SETTING)
+    with cutting_small_groups(spark):
+        yield
 
 
 @pytest.fixture(scope="session")
 def sample_data() -> Path:
     return Path(os.environ["TEST_DATA_DIR"])
+
+
+@pytest.fixture(scope="session")
+def awkward_tables() -> dict[str, list[dict]]:
+    return awkward_data.all_tables()
+
+
+@pytest.fixture(scope="session")
+def awkward_dir(awkward_tables, tmp_path_factory) -> str:
+    return write_data_folder(tmp_path_factory.mktemp("awkward"), **awkward_tables)
+
+
+@pytest.fixture(scope="session")
+def eventless_dir(awkward_tables, tmp_path_factory) -> str:
+    """A model, views, a schedule and a catalogue, but not a single event."""
+    kept = ("forest_nodes", "analyst_views", "attack_schedule", "watched_resources")
+    tables = {name: awkward_tables[name] for name in kept}
+    return write_data_folder(tmp_path_factory.mktemp("eventless"), **tables)

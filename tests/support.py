@@ -2,14 +2,18 @@
 
 import datetime as dt
 import math
-from collections.abc import Iterable, Mapping
+from collections.abc import Callable, Iterable, Iterator, Mapping
+from contextlib import contextmanager
 from pathlib import Path
+from unittest import mock
 
 import duckdb
 import pyarrow as pa
 import pyarrow.parquet as pq
+import pytest
 from pyspark.sql import DataFrame, SparkSession
 
+from gatesight.operators.slicing import MIN_ROWS_TO_CUT_SETTING
 from gatesight.queries.catalog import statement
 from gatesight.schema import Schema
 from gatesight.sources.tables import STANDARD_TABLES, table_path
@@ -32,6 +36,38 @@ def at(**offset: float) -> dt.datetime:
     return START + dt.timedelta(**offset)
 
 
+@contextmanager
+def cutting_small_groups(spark: SparkSession) -> Iterator[None]:
+    """Cut even the groups of a small table into many slices, as happens to busy accounts."""
+    spark.conf.set(MIN_ROWS_TO_CUT_SETTING, "8")
+    try:
+        yield
+    finally:
+        spark.conf.unset(MIN_ROWS_TO_CUT_SETTING)
+
+
+class Stop(Exception):
+    """Stands for a job being killed."""
+
+
+@contextmanager
+def stopping_at(
+    owner: object, name: str, when: Callable[..., bool] = lambda *_: True
+) -> Iterator[None]:
+    """Expect the enclosed job to die at the first call of `owner.name` for which `when` holds."""
+    original = getattr(owner, name)
+
+    def sabotaged(*arguments, **keywords):
+        if when(*arguments):
+            raise Stop("stopped by the test")
+        return original(*arguments, **keywords)
+
+    with mock.patch.object(owner, name, sabotaged), pytest.raises(
+        Exception, match="stopped by the test"
+    ):
+        yield
+
+
 def arrow_table(records: Iterable[Mapping], schema: Schema) -> pa.Table:
     """Columns that a record leaves out are null."""
     types = pa.schema({name: _ARROW_TYPES[kind] for name, kind in schema.items()})
@@ -42,11 +78,16 @@ def frame(spark: SparkSession, records: Iterable[Mapping], schema: Schema) -> Da
     return spark.createDataFrame(arrow_table(records, schema))
 
 
+def write_table(path: Path, records: Iterable[Mapping], schema: Schema) -> str:
+    pq.write_table(arrow_table(records, schema), path)
+    return str(path)
+
+
 def write_data_folder(folder: Path, **tables: Iterable[Mapping]) -> str:
     """Write all standard tables; the ones not given are empty."""
     folder.mkdir(parents=True, exist_ok=True)
     for name, schema in STANDARD_TABLES.items():
-        pq.write_table(arrow_table(tables.get(name, ()), schema), table_path(str(folder), name))
+        write_table(Path(table_path(str(folder), name)), tables.get(name, ()), schema)
     return str(folder)
 
 
