@@ -7,7 +7,7 @@ from collections.abc import Callable, Sequence
 from dataclasses import is_dataclass
 from fractions import Fraction
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import SparkSession
 
 from gatesight.jobs import (
     backtest,
@@ -21,13 +21,15 @@ from gatesight.jobs import (
 )
 from gatesight.queries.catalog import QUERIES
 from gatesight.session import start_session
-from gatesight.sources.tables import publish_all
+from gatesight.sources.output import Output, Tables
 from gatesight.streaming import detector, monitors
 
 
-def run_query(spark: SparkSession, query: str, data_dir: str, out_dir: str) -> dict[str, DataFrame]:
+def run_query(spark: SparkSession, query: str, data_dir: str, out_dir: str) -> Tables:
     """Run one named query over the standard tables of a data folder, and write its result."""
-    return publish_all({query: QUERIES[query](spark, data_dir)}, out_dir)
+    out = Output(spark, out_dir)
+    out.write(query, QUERIES[query](spark, data_dir))
+    return out.tables
 
 
 BATCH_COMMANDS = {
@@ -85,6 +87,7 @@ _ARGUMENTS = {
     "stage": {"choices": end_to_end.STAGES, "help": "run only this stage"},
     "strict": {**_SWITCH, "help": "stop at a malformed time instead of quarantining its row"},
     "multiline": {**_SWITCH, "help": "allow line breaks in fields; without, huge files are split"},
+    "missing_words": {"nargs": "+", "help": "words that stand for a missing value"},
     "load_date": {**_DATE, "help": "the date of the load"},
     "through": {**_DATE, "help": "the last load date to apply"},
     "tree_count": {"type": int, "help": "trees in the forest"},

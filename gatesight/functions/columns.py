@@ -29,3 +29,8 @@ def computed_once(value: Column) -> Column:
 def null_if_among(text: Column, *words: str) -> Column:
     """The text, or null if it is exactly one of the words."""
     return F.when(~text.isin(*words), text)
+
+
+def holds(condition: Column) -> Column:
+    """The condition, with false in place of null."""
+    return F.coalesce(condition, F.lit(False))

@@ -5,7 +5,7 @@ from pyspark.sql import functions as F
 
 from gatesight.functions.columns import as_rows
 from gatesight.functions.numbers import EXACT_TOTAL
-from gatesight.functions.times import utc_date
+from gatesight.functions.times import monday_of, utc_date
 from gatesight.schema import FEATURES
 
 NORMAL_TYPE = "none"
@@ -46,6 +46,11 @@ def event_date() -> Column:
     return utc_date("event_ts").alias("event_date")
 
 
+def event_week() -> Column:
+    """The Monday of the UTC week in which the event happened."""
+    return monday_of(utc_date("event_ts")).alias("event_week")
+
+
 def padded_id(sequence_no: str) -> Column:
     """The number padded with zeros to at least six digits, and never cut."""
     digits = F.col(sequence_no).cast("string")

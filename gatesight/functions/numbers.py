@@ -43,6 +43,11 @@ def sample_std_of(total: str, squares: str, count: str) -> Column:
     return F.sqrt(F.try_divide(F.greatest(n * squared - values * values, F.lit(0.0)), n * (n - 1)))
 
 
+def or_zero(total: Column | str) -> Column:
+    """The total, or 0 where there was nothing to add up."""
+    return F.coalesce(total, F.lit(0))
+
+
 def at_least(floor: float, value: Column) -> Column:
     """The value, raised to `floor` if it is smaller or null."""
     return F.greatest(F.lit(floor), value)

@@ -7,6 +7,7 @@ from typing import NamedTuple
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
+from gatesight.functions.columns import holds
 from gatesight.functions.numbers import round_half_up
 
 # Each feature's label on the dashboard, and the upper bound of its normal values.
@@ -37,7 +38,7 @@ class Rule(NamedTuple):
 
     def fires(self) -> Column:
         """Whether the rule holds; false for a null feature."""
-        return F.coalesce(self.test(F.col(self.feature), self.limit), F.lit(False))
+        return holds(self.test(F.col(self.feature), self.limit))
 
     def phrase(self) -> Column:
         """The rule's words for this event, or null if it does not fire."""

@@ -1,38 +1,39 @@
-"""The job that measures detection by planting attacks in a copy of the event store."""
+"""Jobs that measure detection by planting attacks in a copy of the event store."""
 
 from fractions import Fraction
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import SparkSession
 
 from gatesight.functions.draws import DEFAULT_SEED
 from gatesight.jobs.detect import detect_anomalies
 from gatesight.model.forest import Settings
-from gatesight.plans import attacks
+from gatesight.plans.attacks import Planter
+from gatesight.plans.backtest import ORIGIN, catch_rates, mix_in
 from gatesight.plans.detection import CONTAMINATION
 from gatesight.plans.features import feature_table
-from gatesight.sources import files, scratch
-from gatesight.sources.tables import publish, publish_all, read_table
+from gatesight.sources import scratch
+from gatesight.sources.output import Output, Tables
+from gatesight.sources.tables import read_tables
+
+PLANTING_TABLES = ("access_events", "attack_schedule", "user_directory", "watched_resources")
 
 
 @scratch.scope()
 def plant_attacks(
     spark: SparkSession, data_dir: str, out_dir: str, seed: int = DEFAULT_SEED
-) -> dict[str, DataFrame]:
+) -> Tables:
     """Plant the scheduled attacks of a data folder among its events, which are only read.
 
     Writes the `labelled_events`, and the `skipped_entries` that planted nothing.
     """
-    store, schedule, directory, watched = (
-        read_table(spark, data_dir, name)
-        for name in ("access_events", "attack_schedule", "user_directory", "watched_resources")
+    out = Output(spark, out_dir)
+    planter = Planter(*read_tables(spark, data_dir, *PLANTING_TABLES), seed)
+    planted = planter.all_patterns()
+    out.write_all(
+        labelled_events=mix_in(planter.store, planted),
+        skipped_entries=planter.skipped_entries(planted),
     )
-    planter = attacks.Planter(store, schedule, seed)
-    planted = planter.all_patterns(directory, watched)
-    tables = {
-        "labelled_events": attacks.mix_in(store, planted),
-        "skipped_entries": planter.skipped_entries(planted),
-    }
-    return publish_all(tables, out_dir)
+    return out.tables
 
 
 def backtest(
@@ -41,15 +42,14 @@ def backtest(
     out_dir: str,
     settings: Settings = Settings(),
     contamination: Fraction = CONTAMINATION,
-) -> dict[str, DataFrame]:
+) -> Tables:
     """Plant the scheduled attacks, rebuild the features, refit the forest and see what it catches.
 
     Writes the tables of planting and of detection, and a `catch_report` on the planted rows alone.
     """
-    planting = plant_attacks(spark, data_dir, out_dir, settings.seed)
-    features_path = files.join(out_dir, "features")
-    origin = ["origin", "origin_id", "step"]
-    publish(feature_table(planting["labelled_events"], "event_seq", origin), features_path)
-    detection = detect_anomalies(spark, features_path, out_dir, settings, contamination)
-    report = publish(attacks.catch_rates(detection["scored"]), files.join(out_dir, "catch_report"))
-    return planting | detection | {"catch_report": report}
+    out = Output(spark, out_dir)
+    out.tables |= plant_attacks(spark, data_dir, out_dir, settings.seed)
+    out.write("features", feature_table(out.tables["labelled_events"], "event_seq", ORIGIN))
+    out.tables |= detect_anomalies(spark, out.path("features"), out_dir, settings, contamination)
+    out.write("catch_report", catch_rates(out.tables["scored"]))
+    return out.tables

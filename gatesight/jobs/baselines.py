@@ -2,66 +2,58 @@
 
 import datetime as dt
 
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import SparkSession
 from pyspark.sql import functions as F
 
 from gatesight.plans import baselines
 from gatesight.plans.ingest import latest_load_date
 from gatesight.sources import files, scratch
-from gatesight.sources.tables import publish_all
-from gatesight.sources.versioned import FoldedTable, VersionedTable, latest_per
+from gatesight.sources.output import Output, Tables
+from gatesight.sources.versioned import FoldedTable, VersionedTable, date_version, latest_per
 
 
 @scratch.scope()
-def build_baselines(spark: SparkSession, events_path: str, out_dir: str) -> dict[str, DataFrame]:
+def build_baselines(spark: SparkSession, events_path: str, out_dir: str) -> Tables:
     """Write each user's profile to `baselines` and resources to `seen_resources`, from one scan."""
+    out = Output(spark, out_dir)
     used = scratch.materialize(baselines.usage(spark.read.parquet(events_path)), "usage")
-    tables = {
-        "baselines": baselines.profiles(used),
-        "seen_resources": used.select("user_id", "resource").dropna().distinct(),
-    }
-    return publish_all(tables, out_dir)
+    out.write_all(
+        baselines=baselines.profiles(used),
+        seen_resources=used.select("user_id", "resource").dropna().distinct(),
+    )
+    return out.tables
 
 
 def update_baselines(
     spark: SparkSession, store_path: str, out_dir: str, through: dt.date | None = None
-) -> dict[str, DataFrame]:
+) -> Tables:
     """Merge the loads not yet applied, up to `through` or the newest, into the stored baselines.
 
-    Earlier loads are not read again. A run that has several weeks to catch up on scans them once
-    and still keeps a version per user and week. The upsert into `current` comes last and commits
-    the run under its last load date; whatever a stopped run wrote before that is ignored.
+    Earlier loads are not read again. A run that has several weeks to catch up on takes them in one
+    go and still keeps `versions` per user and week. The upsert into `current` comes last and
+    commits the run under its last load date; whatever a stopped run wrote before that is ignored.
     """
     current = FoldedTable(spark, files.join(out_dir, "current"), latest_per("user_id"))
-    seen, history = (
-        VersionedTable(spark, files.join(out_dir, name)) for name in ("seen_resources", "versions")
-    )
-    applied = current.changes.versions()
+    known = VersionedTable(spark, files.join(out_dir, "known_resources"))
+    history = VersionedTable(spark, files.join(out_dir, "versions"))
+    runs = current.changes.versions()
 
     loads = spark.read.parquet(store_path)
     if through is not None:
         loads = loads.where(F.col("load_date") <= through)
-    if applied:
-        loads = loads.where(F.col("load_date") > dt.date.fromordinal(applied[-1]))
-    newest = latest_load_date(loads)
-
-    if newest or not applied:
-        run = (newest or dt.date.min).toordinal()
-        discovered = seen.commit(
-            run, baselines.discoveries(loads, seen.scan(applied) if applied else None)
-        )
-        versions = history.commit(
-            run, baselines.weekly_versions(loads, discovered, current.content())
-        )
-        last_week = F.max("load_week").over(Window.partitionBy("user_id"))
-        current.commit(
-            run,
-            versions.withColumn("last_week", last_week).where(
-                "load_week = last_week"
-            ).drop("last_week"),
-        )
-        applied.append(run)
-    return {
-        "current": current.read(),
-        "versions": latest_per("user_id", "load_week")(history.scan(applied)),
-    }
+    if runs:
+        applied_through = dt.datetime.strptime(str(runs[-1]), "%Y%m%d").date()
+        loads = loads.where(F.col("load_date") > applied_through)
+
+    if newest := latest_load_date(loads):
+        run = date_version(newest)
+        found = known.commit(run, baselines.discoveries(loads, known.scan(runs) if runs else None))
+        versions = history.commit(run, baselines.weekly_versions(loads, found, current.content()))
+        current.commit(run, baselines.last_versions(versions))
+        runs.append(run)
+    if not runs:
+        nothing = baselines.weekly_versions(loads, baselines.discoveries(loads))
+        return {"current": nothing, "versions": nothing}
+    # A week that two runs shared has a row from each, and the later one is the week's version.
+    weekly = latest_per("user_id", "load_week")(history.scan(runs))
+    return {"current": current.read(), "versions": weekly}

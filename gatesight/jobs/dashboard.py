@@ -1,28 +1,29 @@
 """Jobs that prepare what analysts look at."""
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import SparkSession
 
 from gatesight.plans import explain, triage, views
 from gatesight.sources import scratch
-from gatesight.sources.tables import publish_all
+from gatesight.sources.output import Output, Tables
 
 
 @scratch.scope()
 def refresh_dashboard(
     spark: SparkSession, scored_path: str, views_path: str, out_dir: str
-) -> dict[str, DataFrame]:
+) -> Tables:
     """Write one table for each panel of the dashboard, covering all saved views."""
+    out = Output(spark, out_dir)
     scored, saved = spark.read.parquet(scored_path), spark.read.parquet(views_path)
     listed = scratch.materialize(views.listed_events(scored, saved), "listed")
-    panels = {
-        "ranked_table": views.ranked_table(listed),
-        "reasons": views.reasons(listed),
-        "headline_report": triage.headline_figures(scored),
-        "filter_choices": triage.filter_choices(scored),
-        "score_histograms": views.score_histograms(scored, saved),
-        "label_counts": views.label_counts(scored, saved),
-    }
-    return publish_all(panels, out_dir)
+    out.write_all(
+        ranked_table=views.ranked_table(listed),
+        reasons=views.reasons(listed),
+        headline_report=triage.headline_figures(scored),
+        filter_choices=lambda: triage.filter_choices(scored),
+        score_histograms=lambda: views.score_histograms(scored, saved),
+        label_counts=lambda: views.label_counts(scored, saved),
+    )
+    return out.tables
 
 
 def investigate(
@@ -30,11 +31,11 @@ def investigate(
     scored_path: str,
     out_dir: str,
     investigation: triage.Investigation = triage.Investigation(),
-) -> dict[str, DataFrame]:
+) -> Tables:
     """Write the ranked `findings` of one set of filters, with their `explanations`."""
-    scored = spark.read.parquet(scored_path)
-    tables = {
-        "findings": triage.investigate(scored, investigation),
-        "explanations": explain.explanations(scored.where(investigation.condition())),
-    }
-    return publish_all(tables, out_dir)
+    out, scored = Output(spark, out_dir), spark.read.parquet(scored_path)
+    out.write_all(
+        findings=triage.investigate(scored, investigation),
+        explanations=explain.explanations(scored.where(investigation.condition())),
+    )
+    return out.tables

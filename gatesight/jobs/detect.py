@@ -3,7 +3,7 @@
 import datetime as dt
 from fractions import Fraction
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import SparkSession
 from pyspark.sql import functions as F
 
 from gatesight.functions.events import most_suspicious_first
@@ -11,15 +11,15 @@ from gatesight.functions.numbers import round_half_up
 from gatesight.model import store
 from gatesight.model.forest import Settings
 from gatesight.operators.ranking import with_rank
-from gatesight.plans import detection, evaluation
-from gatesight.plans.detection import CONTAMINATION
+from gatesight.plans import evaluation
+from gatesight.plans.detection import CONTAMINATION, detect, train
 from gatesight.plans.features import changed_by_load
 from gatesight.plans.ingest import latest_load_date
 from gatesight.schema import FEATURES, identity_columns
-from gatesight.sources import files, scratch
-from gatesight.sources.tables import publish, publish_all
+from gatesight.sources import scratch
+from gatesight.sources.output import Output, Tables
 
-# Scores are ranked at this precision, so that noise in the last bits cannot reorder equal ones.
+# A load is ranked at this precision, so that noise in the last bits cannot reorder equal scores.
 _RANKED_DECIMALS = 9
 
 
@@ -29,21 +29,21 @@ def detect_anomalies(
     out_dir: str,
     settings: Settings = Settings(),
     contamination: Fraction = CONTAMINATION,
-) -> dict[str, DataFrame]:
+) -> Tables:
     """Fit a forest on a feature table, score all its events and flag the most suspicious.
 
     Writes `model`, `scored`, and a `validation_report` and `pattern_report` against the labels.
     """
-    features = spark.read.parquet(features_path)
+    out, features = Output(spark, out_dir), spark.read.parquet(features_path).drop("event_week")
     key = identity_columns(features.columns)[0]
-    model = detection.train(features, settings, contamination, key)
-    store.save(spark, model, files.join(out_dir, "model"))
-    scored = publish(detection.detect(features, model), files.join(out_dir, "scored"))
-    reports = {
-        "validation_report": evaluation.validation(scored, key),
-        "pattern_report": evaluation.pattern_detection(scored, key),
-    }
-    return {"scored": scored} | publish_all(reports, out_dir)
+    model = train(features, settings, contamination, key)
+    store.save(spark, model, out.path("model"))
+    scored = out.write("scored", detect(features, model))
+    out.write_all(
+        validation_report=evaluation.validation(scored, key),
+        pattern_report=evaluation.pattern_detection(scored, key),
+    )
+    return out.tables
 
 
 def train_model(
@@ -52,25 +52,26 @@ def train_model(
     model_path: str,
     settings: Settings = Settings(),
     contamination: Fraction = CONTAMINATION,
-) -> dict[str, DataFrame]:
+) -> Tables:
     """Fit a forest on a feature table and save it with its cut-off, for later periods."""
     features = spark.read.parquet(features_path)
     key = identity_columns(features.columns)[0]
-    store.save(spark, detection.train(features, settings, contamination, key), model_path)
+    store.save(spark, train(features, settings, contamination, key), model_path)
     return {"nodes": store.read_nodes(spark, model_path)}
 
 
 def score_events(
-    spark: SparkSession, features_path: str, model_path: str, out_dir: str
-) -> dict[str, DataFrame]:
+    spark: SparkSession,
+    features_path: str,
+    model_path: str,
+    out_dir: str,
+    cutoff: float | None = None,
+) -> Tables:
     """Score a feature table with a saved model. Writes `scored`, with the cut-off that applied."""
-    model = store.load(spark, model_path)
-    scored = detection.detect(spark.read.parquet(features_path), model)
-    return {
-        "scored": publish(
-            scored.withColumn("cutoff", F.lit(model.cutoff)), files.join(out_dir, "scored")
-        )
-    }
+    out, model = Output(spark, out_dir), store.load(spark, model_path, cutoff)
+    scored = detect(spark.read.parquet(features_path).drop("event_week"), model)
+    out.write("scored", scored.withColumn("cutoff", F.lit(model.cutoff)))
+    return out.tables
 
 
 @scratch.scope()
@@ -81,21 +82,20 @@ def score_load(
     out_dir: str,
     load_date: dt.date | None = None,
     cutoff: float | None = None,
-) -> dict[str, DataFrame]:
-    """Measure one daily load, by default the newest, against full history and rank it.
+) -> Tables:
+    """Measure one daily load, by default the newest, against full history, and score and rank it.
 
-    Writes that load's partition of `load_scores` and leaves the others alone. `cutoff` overrides
-    the model's own.
+    Writes that load's partition of `load_scores` and leaves the others alone.
     """
-    model = store.load(spark, model_path, cutoff)
+    out, model = Output(spark, out_dir), store.load(spark, model_path, cutoff)
     events = spark.read.parquet(store_path)
     load_date = load_date or latest_load_date(events)
-    loaded = changed_by_load(events, load_date).where(F.col("change_kind") == "inserted")
-    scored = detection.detect(
-        loaded.select("event_id", "user_id", "event_ts", "source", *FEATURES), model
+    measured = (
+        changed_by_load(events, load_date)
+        .where(F.col("change_kind") == "inserted")
+        .select("event_id", "user_id", "event_ts", "source", *FEATURES)
     )
+    scored = scratch.materialize(detect(measured, model), "load-scores")
     order = most_suspicious_first(score=round_half_up(F.col("anomaly_score"), _RANKED_DECIMALS))
-    ranked = with_rank(scratch.materialize(scored, "load-scores"), "load_rank", order)
-    return {
-        "load_scores": publish(ranked, files.join(out_dir, "load_scores", f"load_date={load_date}"))
-    }
+    out.write_load("load_scores", with_rank(scored, "load_rank", order), load_date)
+    return out.tables

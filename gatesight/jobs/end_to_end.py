@@ -2,68 +2,61 @@
 
 from fractions import Fraction
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import SparkSession
 
 from gatesight.functions.events import most_suspicious_first
 from gatesight.jobs.detect import detect_anomalies
 from gatesight.jobs.features import build_features
-from gatesight.jobs.ingest import ingest_feeds
+from gatesight.jobs.ingest import Intake, ingest_feeds
 from gatesight.model.forest import Settings
 from gatesight.operators.ranking import with_rank
 from gatesight.plans.detection import CONTAMINATION
 from gatesight.sources import files
-from gatesight.sources.tables import publish
+from gatesight.sources.output import Output, Tables
 
 STAGES = ("ingest", "features", "detect", "rank")
 
-_PROGRESS_NOTE = "_finished_stages"
-
 
 def feeds_to_scores(
     spark: SparkSession,
     raw_dir: str,
     out_dir: str,
     stage: str | None = None,
+    intake: Intake = Intake(),
     settings: Settings = Settings(),
     contamination: Fraction = CONTAMINATION,
-) -> dict[str, DataFrame]:
-    """Run ingest, features, detection and ranking, resuming at the first unfinished stage.
+) -> Tables:
+    """Run ingest, features, detection and ranking, each reading what the one before wrote.
 
-    Each stage reads the table that the one before wrote to `out_dir`. Naming a `stage` runs just
-    that one, finished or not, and leaves the later ones to be done again.
+    After a stop, the job resumes at the first unfinished stage; after a finished run, it starts
+    anew. Naming a `stage` runs just that one and leaves the later ones to be done.
     """
-    events, features, scored, ranked = (
-        files.join(out_dir, t) for t in ("events", "features", "scored", "ranked")
-    )
+    out = Output(spark, out_dir)
+    events, features, progress = map(out.path, ("events", "features", "_finished_stages"))
     steps = {
-        "ingest": lambda: ingest_feeds(spark, raw_dir, out_dir),
+        "ingest": lambda: ingest_feeds(spark, raw_dir, out_dir, intake),
         "features": lambda: build_features(spark, events, out_dir),
         "detect": lambda: detect_anomalies(spark, features, out_dir, settings, contamination),
-        "rank": lambda: _rank(spark, scored, ranked),
+        "rank": lambda: _rank(spark, out_dir),
     }
-    progress = files.join(out_dir, _PROGRESS_NOTE)
-    finished = int(files.read_note(spark, progress) or 0)
-
-    def run(position: int) -> dict[str, DataFrame]:
+    for position in _due(stage, finished=int(files.read_note(spark, progress) or 0)):
         files.write_note(spark, progress, str(position))
-        written = steps[STAGES[position]]()
+        out.tables |= steps[STAGES[position]]()
         files.write_note(spark, progress, str(position + 1))
-        return written
+    return out.tables
 
-    if stage is not None:
-        if STAGES.index(stage) > finished:
-            raise ValueError(f"stage {stage!r} needs stage {STAGES[finished]!r} to finish first")
-        return run(STAGES.index(stage))
-    for position in range(finished, len(STAGES)):
-        run(position)
-    results = ("ranked", "ingest_report", "validation_report", "pattern_report")
-    return {name: spark.read.parquet(files.join(out_dir, name)) for name in results}
 
+def _due(stage: str | None, finished: int) -> range:
+    if stage is None:
+        return range(finished if finished < len(STAGES) else 0, len(STAGES))
+    position = STAGES.index(stage)
+    if position > finished:
+        raise ValueError(f"stage {stage!r} needs stage {STAGES[finished]!r} to finish first")
+    return range(position, position + 1)
 
-def _rank(spark: SparkSession, scored_path: str, ranked_path: str) -> dict[str, DataFrame]:
-    scored = spark.read.parquet(scored_path).drop("event_date")
-    return {
-        "ranked": publish(
-            with_rank(scored, "score_rank", most_suspicious_first("event_seq")), ranked_path
-        )
-    }
+
+def _rank(spark: SparkSession, out_dir: str) -> Tables:
+    out = Output(spark, out_dir)
+    scored = spark.read.parquet(out.path("scored"))
+    out.write("ranked", with_rank(scored, "score_rank", most_suspicious_first("event_seq")))
+    return out.tables

@@ -1,50 +1,52 @@
-"""Jobs that build the feature table and keep it up to date."""
+"""Jobs that build the feature table and keep it up to date.
+
+The table is partitioned by week. Tasks divide the events by user, so each writes to every
+partition; weeks keep the files large and still let a refresh rewrite only the latest part.
+"""
 
 import datetime as dt
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import SparkSession
 
-from gatesight.functions.events import event_date
+from gatesight.functions.events import event_week
 from gatesight.plans import distributions, features
 from gatesight.plans.ingest import latest_load_date
 from gatesight.schema import identity_columns
-from gatesight.sources import files, scratch
-from gatesight.sources.tables import publish, publish_all, publish_by_date
+from gatesight.sources import scratch
+from gatesight.sources.output import Output, Tables
 from gatesight.sources.upsert import upsert
 
 
 @scratch.scope()
-def build_features(spark: SparkSession, events_path: str, out_dir: str) -> dict[str, DataFrame]:
+def build_features(spark: SparkSession, events_path: str, out_dir: str) -> Tables:
     """Measure every event against its user's earlier events.
 
-    Writes `features` by event date, the `unattributed` rows that lack a user or a time, and a
-    `feature_report` and `label_report`.
+    Writes `features`, the `unattributed` rows that lack a user or a time, and a `feature_report`
+    and `label_report`.
     """
-    events = spark.read.parquet(events_path)
+    out, events = Output(spark, out_dir), spark.read.parquet(events_path)
     key, *other_ids = identity_columns(events.columns)
-    measured = publish_by_date(
-        features.feature_table(events, key, other_ids), files.join(out_dir, "features")
+    measured = features.feature_table(events, key, other_ids)
+    stored = out.write("features", measured.select("*", event_week()), "event_week")
+    out.write_all(
+        unattributed=features.unattributed(events),
+        feature_report=lambda: distributions.feature_summary(stored, key),
+        label_report=lambda: distributions.label_breakdown(stored),
     )
-    side_tables = {
-        "unattributed": features.unattributed(events),
-        "feature_report": distributions.feature_summary(measured, key),
-        "label_report": distributions.label_breakdown(measured),
-    }
-    return {"features": measured} | publish_all(side_tables, out_dir)
+    return out.tables
 
 
 @scratch.scope()
 def refresh_features(
     spark: SparkSession, store_path: str, out_dir: str, load_date: dt.date | None = None
-) -> dict[str, DataFrame]:
+) -> Tables:
     """Bring the `features` of an earlier build up to date with one load, by default the newest.
 
     The upserted rows are also kept in `feature_changes`, under their load date.
     """
-    store = spark.read.parquet(store_path)
+    out, store = Output(spark, out_dir), spark.read.parquet(store_path)
     load_date = load_date or latest_load_date(store)
-    changes_path = files.join(out_dir, "feature_changes", f"load_date={load_date}")
-    changes = publish(features.changed_by_load(store, load_date), changes_path)
-    dated = changes.drop("change_kind").withColumn("event_date", event_date())
-    upsert(dated, files.join(out_dir, "features"), "event_id", "event_date")
-    return {"feature_changes": changes}
+    changed = features.changed_by_load(store, load_date)
+    rows = out.write_load("feature_changes", changed, load_date).drop("change_kind")
+    upsert(rows.select("*", event_week()), out.path("features"), "event_id", "event_week")
+    return out.tables

@@ -1,38 +1,49 @@
 """Jobs that move events between the raw feeds and the event tables."""
 
 import datetime as dt
+from collections.abc import Sequence
+from dataclasses import dataclass
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 
+from gatesight.functions.events import event_date
 from gatesight.plans import activity, feed_lines, ingest
 from gatesight.schema import STORED_EVENT, ddl
 from gatesight.sources import feeds, files, scratch
-from gatesight.sources.tables import publish, publish_all, publish_by_date
+from gatesight.sources.output import Output, Tables
 
 
 class MalformedTime(ValueError):
     """A feed holds a time that is not in its format, and the job was told to be strict."""
 
 
+@dataclass(frozen=True)
+class Intake:
+    """How to take in feeds.
+
+    A `strict` job stops at a malformed time, before it has touched any output. `multiline` is as
+    in `feeds.read_csv`. Text that is one of the `missing_words` becomes null, as empty text does.
+    """
+
+    strict: bool = False
+    multiline: bool = True
+    missing_words: Sequence[str] = ()
+
+
 @scratch.scope()
 def ingest_feeds(
-    spark: SparkSession, raw_dir: str, out_dir: str, strict: bool = False, multiline: bool = True
-) -> dict[str, DataFrame]:
+    spark: SparkSession, raw_dir: str, out_dir: str, intake: Intake = Intake()
+) -> Tables:
     """Turn the three CSV feeds into one event table, numbered in time order.
 
-    Writes `events` by event date, `quarantine` and `ingest_report`. A strict run stops at a
-    malformed time, before it has touched any output.
+    Writes `events` by event date, `quarantine` and `ingest_report`.
     """
-    screened = ingest.stage(ingest.screen(feeds.read_csv(spark, raw_dir, multiline)))
-    rejects = ingest.rejected(screened)
-    if strict:
-        _refuse_malformed_times(screened)
-    events = publish_by_date(
-        ingest.in_sequence(ingest.accepted(screened)), files.join(out_dir, "events")
-    )
-    side_tables = {"quarantine": rejects, "ingest_report": activity.store_summary(events)}
-    return {"events": events} | publish_all(side_tables, out_dir)
+    out = Output(spark, out_dir)
+    screened = _screen(feeds.read_csv(spark, raw_dir, intake.multiline), intake)
+    numbered = ingest.in_sequence(ingest.accepted(screened))
+    events = out.write("events", numbered.select("*", event_date()), "event_date")
+    out.write_all(quarantine=ingest.rejected(screened), ingest_report=activity.summary(events))
+    return out.tables
 
 
 def merge_feeds(
@@ -41,24 +52,29 @@ def merge_feeds(
     store_path: str,
     out_dir: str,
     load_date: dt.date,
-    multiline: bool = True,
-) -> dict[str, DataFrame]:
+    intake: Intake = Intake(),
+) -> Tables:
     """Add newly delivered CSV feeds to the event store, loading no delivery twice."""
-    return merge_delivery(feeds.read_csv(spark, raw_dir, multiline), store_path, out_dir, load_date)
+    raw = feeds.read_csv(spark, raw_dir, intake.multiline)
+    return merge_delivery(spark, raw, store_path, out_dir, load_date, intake)
 
 
 @scratch.scope()
 def merge_delivery(
-    raw: feeds.RawFeeds, store_path: str, out_dir: str, load_date: dt.date
-) -> dict[str, DataFrame]:
+    spark: SparkSession,
+    raw: feeds.RawFeeds,
+    store_path: str,
+    out_dir: str,
+    load_date: dt.date,
+    intake: Intake = Intake(),
+) -> Tables:
     """Append feed rows to a store partitioned by `load_date`, which is started if there is none.
 
     Stored files are never touched, and what is owed is worked out from the store itself. So if a
     merge stops with only some of its files in place, running it again adds exactly the rest. Also
     writes the `quarantine` and a `merge_report`.
     """
-    screened = scratch.materialize(ingest.screen(raw), "screened")
-    spark = screened.sparkSession
+    screened = _screen(raw, intake)
     files.make_folder(spark, store_path)
     store = spark.read.schema(ddl(STORED_EVENT)).parquet(store_path)
     if not files.has_partitions(spark, store_path, "load_date") and not store.isEmpty():
@@ -68,38 +84,37 @@ def merge_delivery(
     first_id = ingest.next_event_id(store)
     ingest.as_load(new, first_id, load_date).write.parquet(store_path, "append", "load_date")
 
-    side_tables = {
-        "quarantine": ingest.rejected(screened),
-        "merge_report": ingest.merge_counts(screened, new, first_id),
-    }
-    return publish_all(side_tables, out_dir)
+    out = Output(spark, out_dir)
+    report = ingest.merge_counts(screened, new, first_id)
+    out.write_all(quarantine=ingest.rejected(screened), merge_report=report)
+    return out.tables
 
 
-def scan_lines(spark: SparkSession, lines_path: str, out_dir: str) -> dict[str, DataFrame]:
+def scan_lines(spark: SparkSession, lines_path: str, out_dir: str) -> Tables:
     """Parse a table of raw CSV lines.
 
-    Writes `parsed_lines`, the `malformed_lines` with their text, and a `file_report`.
+    Writes `parsed_lines`, the `malformed_lines` with their text, and the counts `per_file`.
     """
-    parsed = publish(
-        feed_lines.parse(spark.read.parquet(lines_path)), files.join(out_dir, "parsed_lines")
+    out = Output(spark, out_dir)
+    parsed = out.write("parsed_lines", feed_lines.parse(spark.read.parquet(lines_path)))
+    out.write_all(
+        malformed_lines=feed_lines.malformed_lines(parsed),
+        per_file=feed_lines.lines_per_file(parsed),
     )
-    side_tables = {
-        "malformed_lines": feed_lines.malformed_lines(parsed),
-        "file_report": feed_lines.lines_per_file(parsed),
-    }
-    return {"parsed_lines": parsed} | publish_all(side_tables, out_dir)
+    return out.tables
 
 
 def export_feeds(
     spark: SparkSession, events_path: str, directory_path: str, raw_dir: str
-) -> dict[str, DataFrame]:
+) -> Tables:
     """Write events out as the three native CSV feeds, for replay or hand-over."""
     native = ingest.as_feeds(spark.read.parquet(events_path), spark.read.parquet(directory_path))
     feeds.write_csv(native, raw_dir)
     return {feed.table: rows for feed, rows in feeds.read_csv(spark, raw_dir).items()}
 
 
-def _refuse_malformed_times(screened: DataFrame) -> None:
-    unreadable = screened.where(F.isnull("event_ts") & (F.col("rejection.raw_time") != ""))
-    for row in ingest.rejected(unreadable).take(1):
+def _screen(raw: feeds.RawFeeds, intake: Intake) -> DataFrame:
+    screened = ingest.stage(ingest.screen(raw, intake.missing_words))
+    if intake.strict and (row := ingest.malformed_times(screened).first()):
         raise MalformedTime(f"the {row.source} feed holds the malformed time {row.raw_time!r}")
+    return screened

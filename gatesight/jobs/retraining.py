@@ -7,18 +7,28 @@ from functools import partial
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from gatesight.functions.times import monday_of, utc_date, within_dates
+from gatesight.functions.events import event_week
+from gatesight.functions.times import within_dates
 from gatesight.model import store
 from gatesight.model.forest import Settings
 from gatesight.parallel import side_by_side
-from gatesight.plans import detection
-from gatesight.schema import identity_columns
+from gatesight.plans.detection import CONTAMINATION, detect, train
+from gatesight.schema import Schema, ddl, identity_columns
 from gatesight.sources import files
-from gatesight.sources.versioned import VersionedTable
+from gatesight.sources.output import Tables
+from gatesight.sources.versioned import VersionedTable, date_version
 
 MIN_TRAINING_ROWS = 2
 
-_WEEK = dt.timedelta(weeks=1)
+WEEKLY_SCORE: Schema = {
+    "event_id": "bigint",
+    "user_id": "string",
+    "event_ts": "timestamp",
+    "model_week": "date",
+    "anomaly_score": "double",
+    "cutoff": "double",
+    "predicted_anomaly": "boolean",
+}
 
 
 def retrain_weekly(
@@ -26,55 +36,41 @@ def retrain_weekly(
     features_path: str,
     out_dir: str,
     settings: Settings = Settings(),
-    contamination: Fraction = detection.CONTAMINATION,
-) -> dict[str, DataFrame]:
+    contamination: Fraction = CONTAMINATION,
+) -> Tables:
     """Fit a model on each week, Monday to Sunday in UTC, and score the following week with it.
 
     Writes one model per week under `models`, and `weekly_scores`. A finished week is kept as long
-    as it and the week after it have the rows that they had, so a later run does only the weeks that
-    are new, were cut short or have grown.
+    as it and the week after it have as many rows as they had, so a later run does only the weeks
+    that are new, were cut short or have grown.
     """
     features = spark.read.parquet(features_path)
     key = identity_columns(features.columns)[0]
     scores = VersionedTable(spark, files.join(out_dir, "weekly_scores"))
-    rows_in = dict(features.groupBy(monday_of(utc_date("event_ts"))).count().collect())
+    rows_in = dict(features.groupBy(event_week()).count().collect())
 
     def retrain(monday: dt.date) -> None:
+        next_monday = monday + dt.timedelta(weeks=1)
         model_path = files.join(out_dir, "models", monday.isoformat())
         done_note = files.join(model_path, "_rows_trained_and_scored")
-        workload = f"{rows_in[monday]} {rows_in.get(monday + _WEEK, 0)}"
+        workload = f"{rows_in[monday]} {rows_in.get(next_monday, 0)}"
         if files.read_note(spark, done_note) == workload:
             return
-        model = detection.train(_week_of(features, monday), settings, contamination, key)
+        model = train(_week_of(features, monday), settings, contamination, key)
         store.save(spark, model, model_path)
-        scored = detection.detect(_week_of(features, monday + _WEEK), model)
-        scores.commit(monday.toordinal(), _as_weekly_scores(scored, monday, model.cutoff))
+        stamps = {"model_week": F.lit(monday), "cutoff": F.lit(model.cutoff)}
+        scored = detect(_week_of(features, next_monday), model).withColumns(stamps)
+        scores.commit(date_version(monday), scored.select(*WEEKLY_SCORE))
         files.write_note(spark, done_note, workload)
 
     weeks = sorted(monday for monday, rows in rows_in.items() if rows >= MIN_TRAINING_ROWS)
+    if not weeks:
+        return {"weekly_scores": spark.createDataFrame([], ddl(WEEKLY_SCORE))}
     side_by_side(spark, (partial(retrain, monday) for monday in weeks))
-    if scores.versions():
-        return {"weekly_scores": scores.read()}
-    unscored = features.limit(0).withColumns(
-        {"anomaly_score": F.lit(0.0), "predicted_anomaly": F.lit(False)}
-    )
-    return {"weekly_scores": _as_weekly_scores(unscored, None, None)}
+    return {"weekly_scores": scores.read()}
 
 
 def _week_of(features: DataFrame, monday: dt.date) -> DataFrame:
-    sunday = monday + dt.timedelta(days=6)
-    if "event_date" in features.columns:
-        return features.where(F.col("event_date").between(monday, sunday))
-    return features.where(within_dates("event_ts", monday, sunday))
-
-
-def _as_weekly_scores(scored: DataFrame, monday: dt.date | None, cutoff: float | None) -> DataFrame:
-    return scored.select(
-        "event_id",
-        "user_id",
-        "event_ts",
-        F.lit(monday).cast("date").alias("model_week"),
-        "anomaly_score",
-        F.lit(cutoff).cast("double").alias("cutoff"),
-        "predicted_anomaly",
-    )
+    if "event_week" in features.columns:
+        return features.where(F.col("event_week") == monday)
+    return features.where(within_dates("event_ts", monday, monday + dt.timedelta(days=6)))

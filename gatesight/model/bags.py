@@ -30,9 +30,9 @@ def draw_bags(rows: DataFrame, settings: Settings = Settings(), key: str = "even
     wanted_again = uniform(settings.seed, "later tree", key, "tree_no") < chance
     candidates = offered.where((F.col("tree_no") == F.col("first_tree")) | wanted_again)
 
-    lottery = Window.partitionBy("tree_no").orderBy(
-        uniform(settings.seed, "slot", key, "tree_no"), key
-    )
+    ticket = uniform(settings.seed, "slot", key, "tree_no")
+    lottery = Window.partitionBy("tree_no").orderBy(ticket, key)
+    # Growing trees is heavy for so few bytes, so Spark must not coalesce them into one task.
     tasks = min(settings.tree_count, rows.sparkSession.sparkContext.defaultParallelism)
     return (
         candidates.repartition(tasks, "tree_no")

@@ -85,10 +85,9 @@ class LeafFinder:
         """For each leaf, the number of rows that end in it."""
         counts = np.zeros(self.leaf_count + 1, dtype=np.int64)
         for leaf_of_slot, tables in self._blocks:
-            steps = _reached_slots(tables, columns)
-            hits = sum(
-                np.bincount(slots.ravel(), minlength=len(leaf_of_slot)) for _, slots in steps
-            )
+            hits = np.zeros(len(leaf_of_slot), dtype=np.int64)
+            for _, slots in _reached_slots(tables, columns):
+                hits += np.bincount(slots.ravel(), minlength=len(hits))
             counts[leaf_of_slot] += hits
         return counts[:-1]
 

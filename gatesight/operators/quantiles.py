@@ -13,7 +13,7 @@ from operator import or_
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from gatesight.functions.numbers import quotient
+from gatesight.functions.numbers import or_zero, quotient
 from gatesight.operators.slicing import SLICE, Slicing, so_far
 from gatesight.sources.scratch import materialize
 
@@ -58,7 +58,7 @@ def values_at(
         .withColumn("offset", offset)
         .where(F.col("offset").isin(*map(F.col, positions)))
         .groupBy(*by)
-        .agg(F.coalesce(F.max(VALUE_COUNT), F.lit(0)).alias(VALUE_COUNT), *picks)
+        .agg(or_zero(F.max(VALUE_COUNT)).alias(VALUE_COUNT), *picks)
     )
 
 

@@ -16,6 +16,7 @@ from typing import Protocol
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from gatesight.functions.numbers import or_zero
 from gatesight.operators.multisets import union_all
 from gatesight.operators.slicing import SLICE, Slicing, earlier
 
@@ -120,11 +121,10 @@ class Totals:
     def passes(self, ledger: Ledger) -> Mapping[Pass, Values]:
         before = earlier(ledger.slicing.within_slice(*self.per))
         results = {
-            name: fold(
-                ledger.entry(name, value)
-            ).over(before) for name, fold, value in self._folds()
+            name: fold(ledger.entry(name, value)).over(before)
+            for name, fold, value in self._folds()
         }
-        zeroed = {name: _or_zero(results[name]) for name in self.sums}
+        zeroed = {name: or_zero(results[name]) for name in self.sums}
         return {Pass.BY_VALUE if self.per else Pass.BY_ROW: results | zeroed}
 
     def _folds(self) -> Iterator[tuple[str, Callable[[Column | str], Column], Column]]:
@@ -162,15 +162,12 @@ class TrailingSums:
         return [expiring_elsewhere, *still_counting.openings(movements, slicing)]
 
     def passes(self, ledger: Ledger) -> Mapping[Pass, Values]:
-        too_old = ledger.slicing.along_clock().rangeBetween(
-            Window.unboundedPreceding, -self.span - 1
-        )
-        remaining = {
-            name: F.col(name) - _or_zero(
-                F.sum(ledger.entry(self._expired(name), value)).over(too_old)
-            )
-            for name, value in self.sums.items()
-        }
+        clock = ledger.slicing.along_clock()
+        too_old = clock.rangeBetween(Window.unboundedPreceding, -self.span - 1)
+        remaining = {}
+        for name, value in self.sums.items():
+            expired = F.sum(ledger.entry(self._expired(name), value)).over(too_old)
+            remaining[name] = F.col(name) - or_zero(expired)
         return {**Totals(self.sums).passes(ledger), Pass.BY_CLOCK: remaining}
 
     @staticmethod
@@ -226,7 +223,7 @@ class DistinctCounts:
         timeline = slicing.within_slice()
 
         def count_before(name: str, is_first: Column) -> Column:
-            return _or_zero(F.sum(ledger.entry(name, is_first.cast("int"))).over(earlier(timeline)))
+            return or_zero(F.sum(ledger.entry(name, is_first.cast("int"))).over(earlier(timeline)))
 
         seen_in = ledger.entry(self._last_seen, F.col(self.period))
         # Counting through all periods and subtracting the count at the last turn spares a sort.
@@ -242,7 +239,7 @@ class DistinctCounts:
                 self.in_period: count_before(self.in_period, self._first_in_period()),
                 turns: F.max(self.period).over(earlier(timeline)) < F.col(self.period),
             },
-            Pass.BY_CLOCK: {self.in_period: F.col(self.in_period) - _or_zero(at_turn)},
+            Pass.BY_CLOCK: {self.in_period: F.col(self.in_period) - or_zero(at_turn)},
         }
 
     @property
@@ -254,7 +251,3 @@ class DistinctCounts:
 
     def _first_in_period(self) -> Column:
         return F.isnotnull(self.value) & ~F.equal_null(self._last_seen, self.period)
-
-
-def _or_zero(total: Column) -> Column:
-    return F.coalesce(total, F.lit(0))

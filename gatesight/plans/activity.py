@@ -5,7 +5,7 @@ from pyspark.sql import functions as F
 
 from gatesight.functions.columns import as_rows, named
 from gatesight.functions.events import event_date, is_failure, is_labelled
-from gatesight.functions.numbers import percentage
+from gatesight.functions.numbers import or_zero, percentage
 from gatesight.functions.times import SECONDS_PER_HOUR, period_no, utc_date
 from gatesight.operators.multisets import union_all
 from gatesight.sources.feeds import RawFeeds
@@ -33,7 +33,7 @@ def feed_sizes(raw: RawFeeds) -> DataFrame:
     return totals.withColumn("labelled_pct", percentage("labelled_count", "row_count"))
 
 
-def store_summary(events: DataFrame) -> DataFrame:
+def summary(events: DataFrame) -> DataFrame:
     """One row: events, labelled share, date range and distinct users."""
     event_count, labelled_count = F.count("*"), F.count_if(is_labelled())
     return events.agg(
@@ -91,6 +91,7 @@ def estimated_daily_distincts(events: DataFrame) -> DataFrame:
             *named(event_count=F.count("*"), users=sketch("user_id"), resources=sketch("resource"))
         )
     )
+    # This window sees one row per day.
     calendar = Window.orderBy("event_date")
     sketches = {
         "users_today": F.col("users"),
@@ -103,6 +104,4 @@ def estimated_daily_distincts(events: DataFrame) -> DataFrame:
 
 
 def _failures_and_bytes() -> list[Column]:
-    return named(
-        failed_count=F.count_if(is_failure()), total_bytes=F.coalesce(F.sum("bytes"), F.lit(0))
-    )
+    return named(failed_count=F.count_if(is_failure()), total_bytes=or_zero(F.sum("bytes")))

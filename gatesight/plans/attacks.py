@@ -1,39 +1,29 @@
-"""Plant labelled attacks among real events, to measure what the detector would catch.
+"""Make labelled attacks to plant among real events, to measure what the detector would catch.
 
 A schedule says which pattern hits which user on which date. The rows are fitted to the victim as
 the event store knows them: their usual hours, transfer sizes and resources.
 """
 
-from dataclasses import dataclass
-from functools import cached_property
-
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from gatesight.functions.columns import as_rows, named
+from gatesight.functions.columns import named
 from gatesight.functions.draws import DEFAULT_SEED, index_below, one_of, uniform
-from gatesight.functions.events import (
-    is_attributable,
-    is_transfer,
-    most_suspicious_first,
-    transferred_bytes,
-)
-from gatesight.functions.numbers import at_least, rate
+from gatesight.functions.events import is_attributable
+from gatesight.functions.numbers import at_least
 from gatesight.functions.times import (
     SECONDS_PER_HOUR,
     SECONDS_PER_MINUTE,
     add_seconds,
     midnight,
     utc_date,
-    utc_hour,
 )
+from gatesight.operators.lookup import lookup
 from gatesight.operators.multisets import union_all
 from gatesight.operators.picking import with_pick
-from gatesight.operators.ranking import top, with_rank
 from gatesight.operators.summaries import with_summary
-from gatesight.plans.baselines import unused_resources
-from gatesight.plans.evaluation import LONGEST_TOP
-from gatesight.schema import EVENT, LABELS
+from gatesight.parallel import side_by_side
+from gatesight.plans.baselines import habits, unused_resources
 from gatesight.sources.scratch import materialize
 
 # For each pattern, the minutes from the start of the attack to each of its steps.
@@ -52,24 +42,32 @@ FOREIGN_COUNTRIES = ["JP", "BR", "AU", "ZA"]
 EXFILTRATION_FACTORS = (40, 60)
 ACTION_WEIGHTS = {"read": 7, "write": 2, "delete": 1}
 
-# Every other attack starts at most this many hours from the victim's usual hour.
+# Attacks that are not about the hour start at most this far from the victim's usual one.
 _HOUR_JITTER = 2
 
 
-@dataclass(frozen=True)
 class Planter:
     """Makes the rows of scheduled attacks. The same seed always gives the same rows."""
 
-    store: DataFrame
-    schedule: DataFrame
-    seed: int = DEFAULT_SEED
-
-    def off_hours(self, directory: DataFrame) -> DataFrame:
+    def __init__(
+        self,
+        store: DataFrame,
+        schedule: DataFrame,
+        directory: DataFrame,
+        watched: DataFrame,
+        seed: int = DEFAULT_SEED,
+    ):
+        self.store = store
+        self.schedule = schedule
+        self.watched = watched
+        self.seed = seed
+        self._entries = materialize(_assess(schedule, store, directory), "attack-entries")
+
+    def off_hours(self) -> DataFrame:
         """A login from home shortly after 3 a.m., then a successful sign-in."""
         is_login = F.col("step") == 0
-        steps = self._with_app(self._steps("off_hours")).join(directory, "user_id", "left")
-        return _planted(
-            steps,
+        return _labelled(
+            self._with_app(self._steps("off_hours")),
             source=F.when(is_login, "vpn").otherwise("app"),
             country=F.when(is_login, F.col("home_country")),
             resource=F.when(~is_login, F.col("resource")),
@@ -77,30 +75,29 @@ class Planter:
             status=F.when(~is_login, "success"),
         )
 
-    def impossible_travel(self, directory: DataFrame) -> DataFrame:
+    def impossible_travel(self) -> DataFrame:
         """A login from home, and ten minutes later one from far away."""
         home = F.col("home_country")
-        abroad = one_of(
-            self._draw("country"), F.array_except(F.lit(FOREIGN_COUNTRIES), F.array(home))
-        )
-        return _planted(
-            self._steps("impossible_travel").join(directory, "user_id", "left"),
+        elsewhere = F.array_except(F.lit(FOREIGN_COUNTRIES), F.array(home))
+        abroad = one_of(self._draw("country"), elsewhere)
+        return _labelled(
+            self._steps("impossible_travel"),
             source=F.lit("vpn"),
             home_country=home,
             country=F.when(F.col("step") == 0, home).otherwise(abroad),
         )
 
-    def priv_escalation(self, watched: DataFrame) -> DataFrame:
+    def priv_escalation(self) -> DataFrame:
         """Eight deletes of ordinary size on watched resources that the victim never uses."""
-        own = self._victims_events("priv_escalation")
-        unused = unused_resources(own, watched)
-        steps = self._steps("priv_escalation")
+        steps, events = self._steps("priv_escalation"), self._victims_events("priv_escalation")
+        unused = unused_resources(events, self.watched)
         aimed = with_pick(steps, unused, "resource", self._draw("target"), "resource", ["user_id"])
-        sized = self._with_own(aimed.where(F.isnotnull("resource")), own, "bytes")
-        return _planted(
-            sized, source=F.lit("file"), resource=F.col(
-                "resource"
-            ), action=F.lit("delete"), bytes=F.col("bytes")
+        return _labelled(
+            self._with_own(aimed.where(F.isnotnull("resource")), events, "bytes"),
+            source=F.lit("file"),
+            resource=F.col("resource"),
+            action=F.lit("delete"),
+            bytes=F.col("bytes"),
         )
 
     def volume_exfil(self) -> DataFrame:
@@ -109,7 +106,7 @@ class Planter:
         actions = [action for action, weight in ACTION_WEIGHTS.items() for _ in range(weight)]
         steps = self._steps("volume_exfil").where(F.isnotnull("mean_bytes"))
         usual_bytes = at_least(1.0, F.col("mean_bytes"))
-        return _planted(
+        return _labelled(
             self._with_own(steps, self._victims_events("volume_exfil"), "resource"),
             source=F.lit("file"),
             resource=F.col("resource"),
@@ -121,7 +118,7 @@ class Planter:
     def failed_storm(self) -> DataFrame:
         """Twelve failed sign-ins a minute apart, then a success."""
         is_last = F.col("step") == len(STEP_MINUTES["failed_storm"]) - 1
-        return _planted(
+        return _labelled(
             self._with_app(self._steps("failed_storm")),
             source=F.lit("app"),
             resource=F.col("resource"),
@@ -129,76 +126,52 @@ class Planter:
             status=F.when(is_last, "success").otherwise("fail"),
         )
 
-    def all_patterns(self, directory: DataFrame, watched: DataFrame) -> DataFrame:
+    def all_patterns(self) -> DataFrame:
         """The rows of all five patterns."""
         patterns = [
-            self.off_hours(directory),
-            self.impossible_travel(directory),
-            self.priv_escalation(watched),
-            self.volume_exfil(),
-            self.failed_storm(),
+            self.off_hours,
+            self.impossible_travel,
+            self.priv_escalation,
+            self.volume_exfil,
+            self.failed_storm,
         ]
-        return materialize(union_all(patterns), "planted")
+        return materialize(union_all(side_by_side(self.store.sparkSession, patterns)), "planted")
 
     def skipped_entries(self, planted: DataFrame) -> DataFrame:
         """The schedule entries that have no row in `planted`, with the reason."""
-        lacks = F.when(
-            F.col("attack_pattern") == "volume_exfil", "no_transfers"
-        ).otherwise("no_unused_resource")
-        skipped = self._entries.join(planted, "entry_id", "left_anti")
-        return skipped.select(*self.schedule.columns, F.coalesce("obstacle", lacks).alias("reason"))
-
-    @cached_property
-    def _entries(self) -> DataFrame:
-        """The schedule with each victim's habits, and an `obstacle` on entries that can't work."""
-        habits = (
-            self.store.where(is_attributable())
-            .groupBy("user_id")
-            .agg(
-                F.avg(utc_hour("event_ts")).alias("mean_hour"),
-                F.try_divide(
-                    F.sum(transferred_bytes()).cast("double"), F.count_if(is_transfer())
-                ).alias("mean_bytes"),
-            )
-        )
-        end = self.store.agg(utc_date(F.max("event_ts")).alias("last_date"))
-        obstacle = (
-            F.when(~F.col("attack_pattern").isin(*STEP_MINUTES).eqNullSafe(True), "unknown_pattern")
-            .when(F.isnull("mean_hour"), "unknown_user")
-            .when(F.isnull("attack_date"), "missing_date")
-            .when(F.col("attack_date") > F.col("last_date"), "after_last_event")
+        reason = (
+            F.when(F.isnotnull("obstacle"), F.col("obstacle"))
+            .when(F.col("attack_pattern") == "volume_exfil", "no_transfers")
+            .when(F.col("attack_pattern") == "priv_escalation", "no_unused_resource")
         )
-        entries = with_summary(self.schedule.join(habits, "user_id", "left"), end)
-        return materialize(entries.withColumn("obstacle", obstacle), "attack-entries")
+        skipped = self._entries.join(planted, "entry_id", "left_anti")
+        return skipped.select(*self.schedule.columns, reason.alias("reason"))
 
     def _feasible(self, pattern: str) -> DataFrame:
         return self._entries.where((F.col("attack_pattern") == pattern) & F.isnull("obstacle"))
 
     def _steps(self, pattern: str) -> DataFrame:
-        moment, shift = (uniform(self.seed, purpose, "entry_id") for purpose in ("moment", "hour"))
-        if pattern == "off_hours":
-            start = OFF_HOUR * SECONDS_PER_HOUR + index_below(
-                moment, OFF_HOUR_MINUTES
-            ) * SECONDS_PER_MINUTE
-        else:
-            near_usual = F.floor(F.col("mean_hour") + 0.5) + index_below(
-                shift, 2 * _HOUR_JITTER + 1
-            ) - _HOUR_JITTER
-            hour = F.least(F.lit(23), F.greatest(F.lit(0), near_usual))
-            start = hour * SECONDS_PER_HOUR + index_below(moment, SECONDS_PER_HOUR)
         each_step = F.posexplode(F.lit(STEP_MINUTES[pattern])).alias("step", "offset_minutes")
-        event_ts = add_seconds(
-            midnight("attack_date"), start + F.col("offset_minutes") * SECONDS_PER_MINUTE
-        )
-        return self._feasible(pattern).select("*", each_step).withColumn("event_ts", event_ts)
+        seconds = self._start_second(pattern) + F.col("offset_minutes") * SECONDS_PER_MINUTE
+        steps = self._feasible(pattern).select("*", each_step)
+        return steps.withColumn("event_ts", add_seconds(midnight("attack_date"), seconds))
+
+    def _start_second(self, pattern: str) -> Column:
+        moment = uniform(self.seed, "moment", "entry_id")
+        if pattern == "off_hours":
+            minute = index_below(moment, OFF_HOUR_MINUTES)
+            return OFF_HOUR * SECONDS_PER_HOUR + minute * SECONDS_PER_MINUTE
+        shifts = F.sequence(F.lit(-_HOUR_JITTER), F.lit(_HOUR_JITTER))
+        shift = one_of(uniform(self.seed, "hour", "entry_id"), shifts)
+        hour = F.least(F.lit(23), at_least(0, F.round("mean_hour") + shift))
+        return hour * SECONDS_PER_HOUR + index_below(moment, SECONDS_PER_HOUR)
 
     def _draw(self, purpose: str) -> Column:
         return uniform(self.seed, purpose, "entry_id", "step")
 
     def _victims_events(self, pattern: str) -> DataFrame:
-        return self.store.where(is_attributable()).join(
-            self._feasible(pattern), "user_id", "left_semi"
-        )
+        victims = self._feasible(pattern).select("user_id").distinct()
+        return lookup(self.store.where(is_attributable()), victims, ["user_id"], "left_semi")
 
     def _with_own(self, steps: DataFrame, events: DataFrame, value: str) -> DataFrame:
         """Add the value of one of the victim's file events that have it."""
@@ -210,58 +183,21 @@ class Planter:
         return with_pick(steps, apps, "resource", self._draw("app"), "resource")
 
 
-def mix_in(store: DataFrame, planted: DataFrame) -> DataFrame:
-    """Stored and planted rows as one table in time order, each telling where it came from."""
-    stored_origin = {"origin": F.lit("stored"), "origin_id": F.col("event_id"), "step": F.lit(0)}
-    planted_origin = {"origin": F.lit("planted"), "origin_id": F.col("entry_id")}
-    mixed = union_all([store.withColumns(stored_origin), planted.withColumns(planted_origin)])
-    order = [F.isnull("event_ts"), "event_ts", _is_planted(), "origin_id", "step"]
-    numbered = with_rank(mixed.select(*stored_origin, *EVENT), "event_seq", order, start=0)
-    return numbered.select(*stored_origin, "event_seq", *EVENT)
-
-
-def catch_rates(scored: DataFrame) -> DataFrame:
-    """Per pattern, how many planted rows and attacks a scored `mix_in` table reveals."""
-    first = top(scored, "rank", most_suspicious_first("event_seq"), LONGEST_TOP)
-    in_table = F.isnull("rank")
-    attacks = (
-        union_all([scored, first])
-        .where(_is_planted())
-        .groupBy("anomaly_type", "origin_id")
-        .agg(
-            F.count_if(in_table).alias("planted"),
-            F.count("rank").alias("caught"),
-            F.count_if(in_table & F.col("predicted_anomaly")).alias("flagged"),
-        )
+def _assess(schedule: DataFrame, store: DataFrame, directory: DataFrame) -> DataFrame:
+    """The schedule with each victim's habits and home, and an `obstacle` on hopeless entries."""
+    victims = habits(store).join(directory.select("user_id", "home_country"), "user_id", "left")
+    end = store.agg(utc_date(F.max("event_ts")).alias("last_date"))
+    pattern = F.col("attack_pattern")
+    obstacle = (
+        F.when(pattern.isNull() | ~pattern.isin(*STEP_MINUTES), "unknown_pattern")
+        .when(F.isnull("mean_hour"), "unknown_user")
+        .when(F.isnull("attack_date"), "missing_date")
+        .when(F.col("attack_date") > F.col("last_date"), "after_last_event")
     )
+    entries = schedule.join(victims, "user_id", "left")
+    return with_summary(entries, end).withColumn("obstacle", obstacle)
 
-    def outcome(pattern: str) -> dict:
-        is_pattern = F.col("anomaly_type") == pattern
-        planted, caught, flagged = (
-            F.coalesce(F.sum(F.when(is_pattern, F.col(name))), F.lit(0))
-            for name in ("planted", "caught", "flagged")
-        )
-        return {
-            "attack_pattern": pattern,
-            "attack_count": F.count_if(is_pattern),
-            "planted_count": planted,
-            "caught_top_200": caught,
-            "flagged_count": flagged,
-            "attacks_flagged": F.count_if(is_pattern & (F.col("flagged") > 0)),
-            "detection_rate": rate(caught, planted),
-        }
-
-    return attacks.agg(as_rows(map(outcome, STEP_MINUTES)))
-
-
-def _is_planted() -> Column:
-    return F.col("origin") == "planted"
 
-
-def _planted(steps: DataFrame, **values: Column) -> DataFrame:
-    labelled = steps.withColumns(
-        {"is_anomaly": F.lit(True), "anomaly_type": F.col("attack_pattern")}
-    )
-    return labelled.select(
-        "entry_id", "step", "user_id", "event_ts", "offset_minutes", *named(**values), *LABELS
-    )
+def _labelled(steps: DataFrame, **values: Column) -> DataFrame:
+    details = named(**values, is_anomaly=F.lit(True), anomaly_type=F.col("attack_pattern"))
+    return steps.select("entry_id", "step", "user_id", "event_ts", "offset_minutes", *details)

@@ -18,11 +18,13 @@ from gatesight.functions.events import (
     is_transfer,
     transferred_bytes,
 )
-from gatesight.functions.numbers import at_least, mean_of, sample_std_of
+from gatesight.functions.numbers import at_least, mean_of, or_zero, sample_std_of
 from gatesight.functions.times import MICROS_PER_DAY, monday_of, utc_hour
+from gatesight.operators.lookup import lookup
 from gatesight.operators.multisets import union_all
 from gatesight.operators.ranking import top_per_group
 from gatesight.operators.slicing import earlier, so_far
+from gatesight.sources.scratch import materialize
 
 # The sums from which a profile follows. Unlike means, they can be added to as loads come in.
 SUMS = ("event_count", "hours", "squared_hours", "transfers", "transferred")
@@ -33,10 +35,17 @@ _RESOURCES_PER_PAGE = 1_000
 def usage(events: DataFrame) -> DataFrame:
     """The sums and time span of each user's events, per resource and login country."""
     country = F.when(is_login(), F.col("country")).alias("country")
-    span = named(first_ts=F.min("event_ts"), last_ts=F.max("event_ts"))
-    return events.where(is_attributable()).groupBy(
-        "user_id", "resource", country
-    ).agg(*_sums(), *span)
+    return (
+        events.where(is_attributable())
+        .groupBy("user_id", "resource", country)
+        .agg(*_sums(), F.min("event_ts").alias("first_ts"), F.max("event_ts").alias("last_ts"))
+    )
+
+
+def habits(events: DataFrame) -> DataFrame:
+    """Each user's `mean_hour`, `std_hour` and `mean_bytes`."""
+    per_user = events.where(is_attributable()).groupBy("user_id").agg(*_sums())
+    return per_user.select("user_id", *named(**_means()))
 
 
 def profiles(used: DataFrame) -> DataFrame:
@@ -78,7 +87,7 @@ def seen_resources(events: DataFrame) -> DataFrame:
     )
 
 
-def discoveries(loads: DataFrame, known: DataFrame | None) -> DataFrame:
+def discoveries(loads: DataFrame, known: DataFrame | None = None) -> DataFrame:
     """The pairs of user and resource not `known` yet, each with the `load_week` that brought it."""
     pairs = (
         loads.where(is_attributable() & F.isnotnull("resource"))
@@ -89,7 +98,7 @@ def discoveries(loads: DataFrame, known: DataFrame | None) -> DataFrame:
 
 
 def weekly_versions(
-    loads: DataFrame, discovered: DataFrame, current: DataFrame | None
+    loads: DataFrame, discovered: DataFrame, current: DataFrame | None = None
 ) -> DataFrame:
     """Each user's baseline after each week of `loads`, going on from the `current` baselines.
 
@@ -107,7 +116,7 @@ def weekly_versions(
         .groupBy("user_id", "load_week")
         .agg(
             F.bool_or("is_loaded").alias("is_loaded"),
-            *(F.coalesce(F.sum(name), F.lit(0)).alias(name) for name in ("new_events", *running)),
+            *(or_zero(F.sum(name)).alias(name) for name in ("new_events", *running)),
         )
     )
     to_date = so_far(Window.partitionBy("user_id").orderBy("load_week"))
@@ -115,6 +124,12 @@ def weekly_versions(
     return versions.where("is_loaded").drop("is_loaded").withColumns(_means())
 
 
+def last_versions(versions: DataFrame) -> DataFrame:
+    """Each user's last row of `weekly_versions`."""
+    is_last = F.col("load_week") == F.max("load_week").over(Window.partitionBy("user_id"))
+    return versions.withColumn("is_last", is_last).where("is_last").drop("is_last")
+
+
 def hour_profile(events: DataFrame) -> DataFrame:
     """Each user's share of activity per hour of the day, with the busiest hour marked."""
     hours = (
@@ -134,20 +149,16 @@ def hour_profile(events: DataFrame) -> DataFrame:
 def cold_start(events: DataFrame) -> DataFrame:
     """Each user's first events, measured against everybody's events of the days before."""
     events = events.where(is_attributable()).withColumn("event_date", event_date())
+    # This window sees one row per day.
     days_before = earlier(Window.orderBy("event_date"))
-    organisation = (
-        events.groupBy("event_date")
-        .agg(*_sums())
-        .select(
-            "event_date", *(F.sum(name).over(days_before).alias(f"prior_{name}") for name in SUMS)
-        )
-        .withColumn("prior_count", F.coalesce("prior_event_count", F.lit(0)))
-    )
-    firsts = top_per_group(
-        events, "position", ["event_ts", "event_id"], ["user_id"], formula.MIN_HISTORY
-    )
+    before = {f"prior_{name}": or_zero(F.sum(name).over(days_before)) for name in SUMS}
+    days = events.groupBy("event_date").agg(*_sums()).select("event_date", *named(**before))
+    organisation = materialize(days.withColumnRenamed("prior_event_count", "prior_count"), "days")
+
+    in_time = ["event_ts", "event_id"]
     return (
-        firsts.withColumn("event_hour", utc_hour("event_ts"))
+        top_per_group(events, "position", in_time, ["user_id"], formula.MIN_HISTORY)
+        .withColumn("event_hour", utc_hour("event_ts"))
         .join(organisation, "event_date")
         .select(
             "event_id",
@@ -177,16 +188,18 @@ def unused_resources(
     )
     pages = paged.groupBy("page").agg(F.collect_list("entry").alias("listed"))
 
-    touches = events.where(F.isnotnull("user_id")).select("user_id", "resource")
-    used = touches.join(paged, "resource").groupBy("user_id", "page").agg(
-        F.collect_set("entry").alias("used")
+    touches = events.where(F.isnotnull("user_id"))
+    used = (
+        lookup(touches, paged, ["resource"])
+        .groupBy("user_id", "page")
+        .agg(F.collect_set("entry").alias("used"))
     )
     every_page = F.explode(F.sequence(F.lit(0), F.lit(page_count - 1)))
     users = touches.select("user_id").distinct().withColumn("page", every_page)
-    unused = F.coalesce(F.array_except("listed", "used"), "listed")
-    return users.join(used, ["user_id", "page"], "left").join(pages, "page").select(
-        "user_id", F.inline(unused)
+    lists = lookup(
+        users.join(used, ["user_id", "page"], "left"), pages, ["page"], spread_by="user_id"
     )
+    return lists.select("user_id", F.inline(F.coalesce(F.array_except("listed", "used"), "listed")))
 
 
 def _sums() -> list[Column]:

@@ -32,14 +32,14 @@ def feature_summary(features: DataFrame, key: str = "event_id") -> DataFrame:
         min_value=F.min,
         max_value=F.max,
     )
-    values = features.select(key, feature_values())
-    quartiles = quantiles(values, "feature_value", key, QUARTILES, by=["feature"])
-    statistics = ("mean_value", "std_value", "min_value", *QUARTILES, "max_value")
-    return moments.join(quartiles.drop("value_count"), "feature", "left").select(
-        "feature", "value_count", *(
-            round_half_up(F.col(name), 3).alias(name) for name in statistics
-        )
+    # Comparing the features' numbers is cheaper than comparing their names.
+    values = features.select(key, F.posexplode(F.array(*FEATURES)).alias("feature_no", "value"))
+    quartiles = quantiles(values, "value", key, QUARTILES, by=["feature_no"]).select(
+        F.lit(list(FEATURES))[F.col("feature_no")].alias("feature"), *QUARTILES
     )
+    statistics = ("mean_value", "std_value", "min_value", *QUARTILES, "max_value")
+    rounded = (round_half_up(F.col(name), 3).alias(name) for name in statistics)
+    return moments.join(quartiles, "feature", "left").select("feature", "value_count", *rounded)
 
 
 def estimated_percentiles(
@@ -61,29 +61,21 @@ def estimated_percentiles(
 
 def label_breakdown(features: DataFrame) -> DataFrame:
     """The events of each anomaly type, ranked from the largest type down."""
-    counts = features.where(F.isnotnull("anomaly_type")).groupBy("anomaly_type").agg(
-        F.count("*").alias("event_count")
-    )
-    ranked = with_rank(
-        materialize(counts, "label-counts"),
-        "size_rank",
-        [F.negative("event_count"), "anomaly_type"],
-    )
+    counts = features.groupBy("anomaly_type").agg(F.count("*").alias("event_count")).dropna()
+    largest_first = [F.negative("event_count"), "anomaly_type"]
+    ranked = with_rank(materialize(counts, "label-counts"), "size_rank", largest_first)
     return ranked.withColumn("size_rank", F.col("size_rank").cast("int"))
 
 
 def standardized(features: DataFrame, *keep: str) -> DataFrame:
     """The features with null as 0, centred and scaled to unit variance; a constant one gives 0."""
     filled = features.select("event_id", *keep, *model_inputs())
-    scaling = filled.agg(
-        *(F.avg(name).alias(f"{name}_mean") for name in FEATURES),
-        *(
-            F.when(F.min(name) < F.max(name), F.stddev_pop(name)).alias(f"{name}_spread")
-            for name in FEATURES
-        ),
-    )
+    scaling = []
+    for name in FEATURES:
+        spread = F.when(F.min(name) < F.max(name), F.stddev_pop(name))
+        scaling += [F.avg(name).alias(f"{name}_mean"), spread.alias(f"{name}_spread")]
     scaled = (rate(F.col(n) - F.col(f"{n}_mean"), f"{n}_spread").alias(n) for n in FEATURES)
-    return with_summary(filled, scaling).select("event_id", *keep, *scaled)
+    return with_summary(filled, filled.agg(*scaling)).select("event_id", *keep, *scaled)
 
 
 def drift(old: DataFrame, new: DataFrame) -> DataFrame:
@@ -107,8 +99,11 @@ def drift(old: DataFrame, new: DataFrame) -> DataFrame:
         F.try_divide(F.col(f"{period}_below") + F.col(f"{period}_here"), f"{period}_count")
         for period in ("old", "new")
     )
-    distances = curves.join(totals, "feature").groupBy("feature").agg(
-        F.max(F.abs(old_share - new_share)).alias("ks_distance")
+    # The totals are eight rows, one per feature.
+    distances = (
+        curves.join(F.broadcast(totals), "feature")
+        .groupBy("feature")
+        .agg(F.max(F.abs(old_share - new_share)).alias("ks_distance"))
     )
     return totals.join(distances, "feature", "left").select(
         "feature", "old_count", "new_count", "old_mean", "new_mean", "ks_distance"

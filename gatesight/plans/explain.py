@@ -3,12 +3,14 @@
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from gatesight.functions.columns import as_rows, named
+from gatesight.functions.columns import as_rows, holds, named
 from gatesight.functions.events import feature_values
 from gatesight.functions.features import MIN_HISTORY
-from gatesight.functions.numbers import quotient
+from gatesight.functions.numbers import or_zero, quotient
 from gatesight.functions.rules import NORMAL_BOUNDS, RULES, explanation, fired_count
+from gatesight.operators.lookup import lookup
 from gatesight.operators.quantiles import VALUE_COUNT, values_at
+from gatesight.sources.scratch import materialize
 
 # The score that counts as 100 percent, and the percentages above which severity is medium and high.
 FULL_SEVERITY_SCORE = 0.9
@@ -30,12 +32,9 @@ def explanations(scored: DataFrame) -> DataFrame:
 def severity_bands(scored: DataFrame) -> DataFrame:
     """Each score as a percentage, and as a low, medium or high severity."""
     percent = F.least(F.lit(100), F.floor(F.col("anomaly_score") / FULL_SEVERITY_SCORE * 100))
-    band = F.when(percent > HIGH_ABOVE, "high").when(
-        percent > MEDIUM_ABOVE, "medium"
-    ).otherwise("low")
-    return scored.select(
-        "event_id", "anomaly_score", *named(severity_pct=percent.cast("int"), severity=band)
-    )
+    band = F.when(percent > HIGH_ABOVE, "high").when(percent > MEDIUM_ABOVE, "medium")
+    severity = named(severity_pct=percent.cast("int"), severity=band.otherwise("low"))
+    return scored.select("event_id", "anomaly_score", *severity)
 
 
 def against_normal_bounds(scored: DataFrame) -> DataFrame:
@@ -46,7 +45,7 @@ def against_normal_bounds(scored: DataFrame) -> DataFrame:
             "feature_label": label,
             "feature_value": F.col(name).cast("double"),
             "normal_bound": bound,
-            "above_normal": F.coalesce(F.col(name) > bound, F.lit(False)),
+            "above_normal": holds(F.col(name) > bound),
         }
         for name, (label, bound) in NORMAL_BOUNDS.items()
     )
@@ -86,27 +85,19 @@ def against_own_ranges(scored: DataFrame) -> DataFrame:
     """Each flagged event's features beside the middle 90 percent of its user's unflagged ones."""
     values = scored.select("event_id", "user_id", "predicted_anomaly", feature_values())
     count = F.col(VALUE_COUNT)
-    ranges = values_at(
-        values.where(~F.col("predicted_anomaly")),
-        "feature_value",
+    # Counted from 0, these are the nearest ranks of the 5th and the 95th percentile.
+    ends = {"low": quotient(count - 1, 20), "high": quotient(19 * count - 1, 20)}
+    group = ["user_id", "feature"]
+    normal = values.where(~F.col("predicted_anomaly"))
+    ranges = materialize(values_at(normal, "feature_value", "event_id", ends, group), "ranges")
+    low, high = (F.when(count >= MIN_HISTORY, F.col(name)) for name in ends)
+    return lookup(values.where("predicted_anomaly"), ranges, group, "left").select(
         "event_id",
-        {"low": quotient(count - 1, 20), "high": quotient(19 * count - 1, 20)},
-        by=["user_id", "feature"],
-    )
-    low, high = (F.when(count >= MIN_HISTORY, F.col(name)) for name in ("low", "high"))
-    return (
-        values.where("predicted_anomaly")
-        .join(ranges, ["user_id", "feature"], "left")
-        .select(
-            "event_id",
-            "feature",
-            "user_id",
-            "feature_value",
-            F.coalesce(count, F.lit(0)).alias("normal_count"),
-            low.alias("normal_low"),
-            high.alias("normal_high"),
-            F.coalesce(
-                ~F.col("feature_value").between(low, high), F.lit(False)
-            ).alias("outside_range"),
-        )
+        "feature",
+        "user_id",
+        "feature_value",
+        or_zero(count).alias("normal_count"),
+        low.alias("normal_low"),
+        high.alias("normal_high"),
+        holds(~F.col("feature_value").between(low, high)).alias("outside_range"),
     )

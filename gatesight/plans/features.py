@@ -14,6 +14,7 @@ from pyspark.sql import functions as F
 from gatesight.functions import features as formula
 from gatesight.functions.columns import named
 from gatesight.functions.events import is_attributable, is_login
+from gatesight.operators.lookup import lookup
 from gatesight.operators.multisets import union_all
 from gatesight.plans import history
 from gatesight.plans.history import with_history
@@ -62,17 +63,16 @@ def changed_by_load(store: DataFrame, load_date: dt.date | None) -> DataFrame:
     moment = F.struct("event_ts", "event_id")
     in_load = F.col("load_date") == load_date
     arrivals = events.where(in_load).groupBy("user_id").agg(F.min(moment).alias("first_new"))
-    theirs = events.join(materialize(arrivals, "arrivals"), "user_id")
+    theirs = lookup(events, materialize(arrivals, "arrivals"), ["user_id"])
 
-    settled = moment < F.col("first_new")
-    baseline = history.as_baseline(theirs.where(settled), next_ts="first_new.event_ts")
-    unsettled = theirs.where(~settled).drop("first_new")
-    measured = with_features(
-        materialize(unsettled, "unsettled"), "event_id", materialize(baseline, "baseline")
-    )
+    is_settled = moment < F.col("first_new")
+    settled = history.as_baseline(theirs.where(is_settled), next_ts="first_new.event_ts")
+    unsettled = materialize(theirs.where(~is_settled).drop("first_new"), "unsettled")
     change_kind = F.when(in_load, "inserted").otherwise("restated").alias("change_kind")
-    return measured.where(F.col("load_date") <= load_date).select(
-        "event_id", change_kind, *CONTEXT, *FEATURES, *LABELS
+    return (
+        with_features(unsettled, "event_id", materialize(settled, "baseline"))
+        .where(F.col("load_date") <= load_date)
+        .select("event_id", change_kind, *CONTEXT, *FEATURES, *LABELS)
     )
 
 

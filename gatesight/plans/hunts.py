@@ -59,11 +59,9 @@ def failed_storms(events: DataFrame, min_failures: int = MANY_FAILURES) -> DataF
         .select("user_id", "success.*", *named(fail_ts=F.col("event_ts"), app=F.col("resource")))
         .groupBy("event_id", "user_id", "event_ts", "resource")
         .agg(
-            *named(
-                fail_count=F.count("*"),
-                first_fail_ts=F.min("fail_ts"),
-                app_count=F.count_distinct("app"),
-            )
+            F.count("*").alias("fail_count"),
+            F.min("fail_ts").alias("first_fail_ts"),
+            F.count_distinct("app").alias("app_count"),
         )
         .where(F.col("fail_count") >= min_failures)
     )

@@ -1,13 +1,16 @@
 """From three differently shaped feeds to one table of events, and back."""
 
 import datetime as dt
+from collections.abc import Sequence
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from gatesight.functions.columns import computed_once, named, null_if_among
 from gatesight.functions.events import padded_id
+from gatesight.functions.numbers import or_zero
 from gatesight.functions.times import format_utc
+from gatesight.operators.lookup import lookup
 from gatesight.operators.multisets import surplus, union_all
 from gatesight.operators.ranking import with_rank
 from gatesight.operators.summaries import with_summary
@@ -21,12 +24,13 @@ SEQUENCE_ORDER = ("event_ts", "source", *(n for n in EVENT if n not in ("event_t
 _ROW_NO = "row_no"
 
 
-def screen(raw: RawFeeds) -> DataFrame:
+def screen(raw: RawFeeds, missing_words: Sequence[str] = ()) -> DataFrame:
     """Every feed row in the shape of an event, with a `rejection` if it cannot be one.
 
-    This works row by row, so it serves streams as well. See `accepted` and `rejected`.
+    Empty text and the `missing_words` become null. This works row by row, so it serves streams as
+    well. See `accepted` and `rejected`.
     """
-    return union_all(_screen_feed(feed, rows) for feed, rows in raw.items())
+    return union_all(_screen_feed(feed, rows, missing_words) for feed, rows in raw.items())
 
 
 def accepted(screened: DataFrame) -> DataFrame:
@@ -39,6 +43,12 @@ def rejected(screened: DataFrame) -> DataFrame:
     return screened.where(F.isnotnull("rejection")).select("source", "rejection.*")
 
 
+def malformed_times(screened: DataFrame) -> DataFrame:
+    """The rejected rows that have a time, but not a valid one, whatever else they lack."""
+    timeless = rejected(screened.where(F.isnull("event_ts")))
+    return timeless.where((F.col("raw_time") != "") & (F.col("reason") != "missing_time"))
+
+
 def stage(rows: DataFrame) -> DataFrame:
     """Store rows once under arbitrary unique numbers, by which identical rows can be shared out."""
     return materialize(rows.withColumn(_ROW_NO, F.monotonically_increasing_id()), "staged")
@@ -64,7 +74,7 @@ def latest_load_date(store: DataFrame) -> dt.date | None:
 
 def next_event_id(store: DataFrame) -> int:
     """The id after the greatest stored one; 0 for an empty store."""
-    return store.agg(F.coalesce(F.max("event_id") + 1, F.lit(0))).first()[0]
+    return store.agg(or_zero(F.max("event_id") + 1)).first()[0]
 
 
 def not_yet_stored(delivered: DataFrame, store: DataFrame) -> DataFrame:
@@ -106,7 +116,9 @@ def as_feeds(events: DataFrame, directory: DataFrame) -> RawFeeds:
     native = {}
     for feed in FEEDS:
         rows = events.where(F.col("source") == feed.source)
-        native[feed] = (rows.join(roles, "user_id", "left") if feed is APP else rows).select(
+        if feed is APP:
+            rows = lookup(rows, roles, ["user_id"], "left")
+        native[feed] = rows.select(
             F.col("user_id").alias(feed.user_column),
             format_utc("event_ts", feed.write_pattern).alias(feed.time_column),
             *(F.col(in_event).alias(in_feed) for in_feed, in_event in feed.details.items()),
@@ -114,9 +126,10 @@ def as_feeds(events: DataFrame, directory: DataFrame) -> RawFeeds:
     return native
 
 
-def _screen_feed(feed: Feed, raw: DataFrame) -> DataFrame:
+def _screen_feed(feed: Feed, raw: DataFrame, missing_words: Sequence[str]) -> DataFrame:
     def field(name: str) -> Column:
-        return null_if_among(F.col(name), "") if feed.columns[name] == "string" else F.col(name)
+        is_text = feed.columns[name] == "string"
+        return null_if_among(F.col(name), "", *missing_words) if is_text else F.col(name)
 
     user, time = field(feed.user_column), field(feed.time_column)
     values = {

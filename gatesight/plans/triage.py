@@ -15,7 +15,7 @@ from gatesight.operators.multisets import union_all
 from gatesight.operators.ranking import top, with_rank
 from gatesight.operators.running import Totals, with_earlier
 from gatesight.operators.summaries import with_summary
-from gatesight.sources.feeds import FEEDS
+from gatesight.sources.feeds import SOURCES
 from gatesight.sources.scratch import materialize
 
 HEADLINE_TOP = 100
@@ -74,9 +74,8 @@ def ranked(scored: DataFrame) -> DataFrame:
 def most_suspicious(scored: DataFrame, limit: int) -> DataFrame:
     """The top list of the dashboard. The top of merged top lists is the top of all their events."""
     shown = [*_WHO_AND_WHEN, "resource", "action", "anomaly_score"]
-    return top(
-        scored.select(*shown), "score_rank", most_suspicious_first(), limit
-    ).select("score_rank", *shown)
+    first = top(scored.select(*shown), "score_rank", most_suspicious_first(), limit)
+    return first.select("score_rank", *shown)
 
 
 def headline_figures(scored: DataFrame) -> DataFrame:
@@ -93,49 +92,34 @@ def headline_figures(scored: DataFrame) -> DataFrame:
 
 def filter_choices(scored: DataFrame) -> DataFrame:
     """What the filters offer: every user and source in order, and the ends of dates and scores."""
-    extents = scored.groupBy("user_id", "source").agg(
-        *named(first_ts=F.min("event_ts"), last_ts=F.max("event_ts")),
-        *named(min_score=F.min("anomaly_score"), max_score=F.max("anomaly_score")),
-    )
-    extents = materialize(extents, "extents")
     texts = as_rows(
         {"filter_name": name, "text_value": F.col(column)}
         for name, column in (("user", "user_id"), ("source", "source"))
     )
-    distinct_texts = materialize(extents.select(texts).distinct(), "choices")
-    listed = with_rank(distinct_texts, "choice_no", ["text_value"], by=["filter_name"])
-
-    def end(
-        name: str, choice_no: int, date: Column | None = None, score: Column | None = None
-    ) -> dict:
-        return {
-            "filter_name": name,
-            "choice_no": choice_no,
-            "date_value": date,
-            "score_value": score,
-        }
-
-    ends = [
-        end("date", 1, date=utc_date(F.min("first_ts"))),
-        end("date", 2, date=utc_date(F.max("last_ts"))),
-        end("score", 1, score=F.min("min_score")),
-        end("score", 2, score=F.max("max_score")),
+    distinct_texts = materialize(scored.select(texts).distinct(), "choices")
+
+    def ends(name: str, value: Column) -> DataFrame:
+        extremes = as_rows(
+            {"filter_name": name, "choice_no": number, f"{name}_value": extreme(value)}
+            for number, extreme in ((1, F.min), (2, F.max))
+        )
+        return scored.agg(extremes).dropna()
+
+    choices = [
+        with_rank(distinct_texts, "choice_no", ["text_value"], by=["filter_name"]),
+        ends("date", utc_date("event_ts")),
+        ends("score", F.col("anomaly_score")),
     ]
-    ranges = extents.agg(as_rows(ends)).dropna(how="all", subset=["date_value", "score_value"])
-    return union_all([listed, ranges]).select(
-        "filter_name", "choice_no", "text_value", "date_value", "score_value"
-    )
+    values = ("text_value", "date_value", "score_value")
+    return union_all(choices).select("filter_name", "choice_no", *values)
 
 
 def user_timeline(scored: DataFrame) -> DataFrame:
     """Each user's active days: events by source, flags, the worst event and the week's flags."""
-    per_source = {
-        f"{feed.source}_count": F.count_if(F.col("source") == feed.source) for feed in FEEDS
-    }
     days = scored.groupBy("user_id", event_date()).agg(
-        *named(
-            event_count=F.count("*"), **per_source, flagged_count=F.count_if("predicted_anomaly")
-        ),
+        F.count("*").alias("event_count"),
+        *(F.count_if(F.col("source") == source).alias(f"{source}_count") for source in SOURCES),
+        F.count_if("predicted_anomaly").alias("flagged_count"),
         *_worst_event(F.min(_suspicion())),
     )
     last_week = Window.partitionBy("user_id").orderBy(F.unix_date("event_date")).rangeBetween(-6, 0)
@@ -144,9 +128,7 @@ def user_timeline(scored: DataFrame) -> DataFrame:
 
 def incidents(scored: DataFrame, gap_minutes: int = 30) -> DataFrame:
     """A user's flagged events that follow each other closely, as one row to review."""
-    has_source = {
-        feed.source: (F.max, (F.col("source") == feed.source).cast("int")) for feed in FEEDS
-    }
+    has_source = {source: (F.max, (F.col("source") == source).cast("int")) for source in SOURCES}
     summaries = {
         "event_count": (F.sum, F.lit(1)),
         "worst": (F.min, _suspicion()),

@@ -3,17 +3,18 @@
 A *sweep* removes every transfer above five times the mean of those still kept, and sweeps repeat
 until one removes nothing. Transfers therefore leave from the largest down, and one walk down the
 sorted sizes replays any number of sweeps. Each Spark step walks a page of every unfinished user's
-largest sizes. Most users finish on the first page; the rest go on below the limit they reached.
+largest sizes. Most users finish on the first page; the rest go on below the limit they reached, at
+least one sweep further.
 """
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from gatesight.functions.columns import named
 from gatesight.functions.events import is_attributable, is_transfer
 from gatesight.functions.features import MIN_HISTORY
 from gatesight.functions.numbers import EXACT_TOTAL, mean_of, quotient
 from gatesight.functions.rules import LARGE_TRANSFER_RATIO
+from gatesight.operators.lookup import lookup
 from gatesight.operators.multisets import union_all
 from gatesight.operators.ranking import top_per_group
 from gatesight.sources.scratch import materialize
@@ -21,44 +22,36 @@ from gatesight.sources.scratch import materialize
 _SIZES_PER_PAGE = 900
 _LARGEST_SIZE = 2**63 - 1
 
+_UNTRIMMED = ("user_id", "transfer_count", "raw_mean")
+
 
 def clean_bytes_baseline(events: DataFrame, page_size: int = _SIZES_PER_PAGE) -> DataFrame:
     """Per user with enough transfers: their count and mean before and after, and the sweeps."""
-    transfers = events.where(is_attributable() & is_transfer()).select(
-        "user_id", "event_id", "bytes"
-    )
-    unfinished = (
-        _totals(transfers)
-        .where(F.col("kept_count") >= MIN_HISTORY)
-        .withColumns(
-            {
-                "transfer_count": F.col("kept_count"),
-                "raw_mean": mean_of("kept_bytes", "kept_count"),
-                "round_count": F.lit(0),
-            }
-        )
-    )
+    kept = events.where(is_attributable() & is_transfer()).select("user_id", "event_id", "bytes")
+    mean = mean_of("kept_bytes", "kept_count")
+    start = {"transfer_count": F.col("kept_count"), "raw_mean": mean, "round_count": F.lit(0)}
+    users = _totals(kept).where(F.col("kept_count") >= MIN_HISTORY).withColumns(start)
+
     finished = []
     while True:
-        walked = materialize(_walk_page(unfinished, transfers, page_size), "trimming")
+        walked = materialize(_walk_page(users, kept, page_size), "trimming")
         finished.append(walked.where("settled"))
-        going_on = walked.where(~F.col("settled"))
+        going_on = walked.where("NOT settled")
         if going_on.isEmpty():
             break
-        limited = transfers.join(going_on.select("user_id", "limit"), "user_id")
-        transfers = materialize(limited.where("bytes <= limit").drop("limit"), "kept-transfers")
-        progress = going_on.select("user_id", "transfer_count", "raw_mean", "round_count")
-        unfinished = progress.join(_totals(transfers), "user_id")
-
-    clean_mean = mean_of("kept_bytes", "kept_count").alias("clean_mean")
-    return union_all(finished).select(
-        "user_id", "transfer_count", "raw_mean", "kept_count", clean_mean, "round_count"
-    )
+        limited = lookup(kept, going_on.select("user_id", "limit"), ["user_id"])
+        kept = materialize(limited.where("bytes <= limit").drop("limit"), "kept-transfers")
+        users = going_on.select(*_UNTRIMMED, "round_count").join(_totals(kept), "user_id")
+
+    clean_mean = mean.alias("clean_mean")
+    return union_all(finished).select(*_UNTRIMMED, "kept_count", clean_mean, "round_count")
 
 
 def _totals(transfers: DataFrame) -> DataFrame:
-    kept = named(kept_count=F.count("*"), kept_bytes=F.sum(F.col("bytes").cast(EXACT_TOTAL)))
-    return transfers.groupBy("user_id").agg(*kept)
+    return transfers.groupBy("user_id").agg(
+        F.count("*").alias("kept_count"),
+        F.sum(F.col("bytes").cast(EXACT_TOTAL)).alias("kept_bytes"),
+    )
 
 
 def _walk_page(users: DataFrame, transfers: DataFrame, page_size: int) -> DataFrame:
@@ -68,41 +61,32 @@ def _walk_page(users: DataFrame, transfers: DataFrame, page_size: int) -> DataFr
         .groupBy("user_id")
         .agg(F.sort_array(F.collect_list("bytes"), asc=False).alias("sizes"))
     )
-    start = _state(
-        F.col("kept_count"), F.col("kept_bytes"), F.col("round_count"), F.lit(_LARGEST_SIZE)
+    between_sweeps = F.struct(
+        "kept_count",
+        "kept_bytes",
+        "round_count",
+        F.lit(_LARGEST_SIZE).alias("limit"),
+        F.lit(False).alias("settled"),
     )
-    walked = users.join(pages, "user_id").withColumn("state", F.aggregate("sizes", start, _step))
-    return walked.select("user_id", "transfer_count", "raw_mean", "state.*")
+    walk = F.aggregate("sizes", between_sweeps, _step)
+    return users.join(pages, "user_id").withColumn("state", walk).select(*_UNTRIMMED, "state.*")
 
 
 def _step(state: Column, size: Column) -> Column:
     """Remove the largest kept size in the current sweep, else in a new one, else settle."""
     count, total = state["kept_count"], state["kept_bytes"]
-    # A whole number exceeds a fraction exactly when it exceeds its floor. No limit need pass 2^63.
-    scaled = F.least(
-        F.greatest(total, count) * LARGE_TRANSFER_RATIO, count.cast(EXACT_TOTAL) * _LARGEST_SIZE
-    )
-    next_limit = quotient(scaled, count)
+    next_limit = _limit(count, total)
+    removed = state.withField("kept_count", count - 1).withField("kept_bytes", total - size)
+    in_new_sweep = removed.withField("round_count", state["round_count"] + 1)
     return (
         F.when(state["settled"], state)
-        .when(
-            size > state["limit"],
-            _state(count - 1, total - size, state["round_count"], state["limit"]),
-        )
-        .when(
-            size > next_limit, _state(count - 1, total - size, state["round_count"] + 1, next_limit)
-        )
+        .when(size > state["limit"], removed)
+        .when(size > next_limit, in_new_sweep.withField("limit", next_limit))
         .otherwise(state.withField("settled", F.lit(True)))
     )
 
 
-def _state(count: Column, total: Column, sweeps: Column, limit: Column) -> Column:
-    return F.struct(
-        *named(
-            kept_count=count,
-            kept_bytes=total,
-            round_count=sweeps,
-            limit=limit,
-            settled=F.lit(False),
-        )
-    )
+def _limit(count: Column, total: Column) -> Column:
+    """The largest size that a sweep keeps, in whole numbers so that no rounding decides."""
+    allowance = F.greatest(total, count) * LARGE_TRANSFER_RATIO
+    return quotient(F.least(allowance, count.cast(EXACT_TOTAL) * _LARGEST_SIZE), count)

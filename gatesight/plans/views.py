@@ -3,12 +3,13 @@
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from gatesight.functions.columns import as_rows, named
+from gatesight.functions.columns import named
 from gatesight.functions.events import NORMAL_TYPE, is_labelled, most_suspicious_first
-from gatesight.functions.numbers import round_half_up
+from gatesight.functions.numbers import or_zero, round_half_up
 from gatesight.functions.rules import explanation
 from gatesight.functions.times import format_utc, utc_date
 from gatesight.operators.bisection import with_bisection
+from gatesight.operators.lookup import lookup
 from gatesight.operators.ranking import top_per_group
 from gatesight.operators.slicing import so_far
 from gatesight.schema import FEATURES
@@ -26,23 +27,19 @@ def matches(scored: DataFrame, views: DataFrame) -> DataFrame:
     A view names a user or all users, and a source or all sources. Every event asks for the views of
     these four scopes by equality, so the work does not grow with the views of other users.
     """
-    scopes = as_rows({"one_user": u, "one_source": s} for u in (True, False) for s in (True, False))
-    settings = views.withColumnsRenamed({"user_id": "view_user", "source": "view_source"})
-    in_scope = [
-        F.col("one_user") == F.isnotnull("view_user"),
-        F.col("one_source") == F.isnotnull("view_source"),
-        F.when(F.col("one_user"), F.col("user_id")).eqNullSafe(F.col("view_user")),
-        F.when(F.col("one_source"), F.col("source")).eqNullSafe(F.col("view_source")),
-    ]
+    scopes = {"user_scope": "user_id", "source_scope": "source"}
+    for scope, column in scopes.items():
+        just_this, anything = F.concat(F.lit("="), column), F.lit("*")
+        scored = scored.withColumn(scope, F.explode(F.array(just_this, anything)))
+        views = views.withColumn(scope, F.coalesce(just_this, anything)).drop(column)
     in_dates = utc_date("event_ts").between(F.col("date_from"), F.col("date_to"))
-    passes = [
-        F.isnull("date_from") | F.isnull("date_to") | in_dates,
-        F.isnull("min_score") | (F.col("anomaly_score") >= F.col("min_score")),
-        ~F.col("flagged_only") | F.col("predicted_anomaly"),
-    ]
-    return scored.select("*", scopes).join(
-        settings, in_scope + passes
-    ).drop("one_user", "one_source")
+    return (
+        lookup(scored, views, list(scopes))
+        .where(F.isnull("date_from") | F.isnull("date_to") | in_dates)
+        .where(F.isnull("min_score") | (F.col("anomaly_score") >= F.col("min_score")))
+        .where(~F.col("flagged_only") | F.col("predicted_anomaly"))
+        .drop(*scopes)
+    )
 
 
 def listed_events(scored: DataFrame, views: DataFrame, limit: int = TABLE_ROWS) -> DataFrame:
@@ -115,22 +112,21 @@ def opened_events(scored: DataFrame, views: DataFrame) -> DataFrame:
 
 def score_histograms(scored: DataFrame, views: DataFrame, bins: int = HISTOGRAM_BINS) -> DataFrame:
     """Each view's scores in equal bins that include their upper edge; empty bins are kept."""
-    extents = matches(scored, views).groupBy("view_id").agg(
-        *named(low=F.min("anomaly_score"), high=F.max("anomaly_score"))
+    score, low, high = F.col("anomaly_score"), F.col("low"), F.col("high")
+    extents = (
+        matches(scored, views)
+        .groupBy("view_id")
+        .agg(F.min(score).alias("low"), F.max(score).alias("high"))
+        .withColumn("width", (high - low) / bins)
     )
     ranged = materialize(views.join(extents, "view_id"), "views")
-    low, high = F.col("low"), F.col("high")
-    ranged = ranged.withColumn("width", (high - low) / bins)
 
-    def edge(number: Column | int) -> Column:
+    def edge(number: Column) -> Column:
         return low + F.col("width") * number
 
     # Comparing with the edges themselves stays exact where dividing by the width would round.
-    binned = with_bisection(
-        matches(scored, ranged), "edges_below", bins - 1, lambda n: edge(n + 1) < F.col(
-            "anomaly_score"
-        )
-    )
+    matched = matches(scored, ranged)
+    binned = with_bisection(matched, "edges_below", bins - 1, lambda n: edge(n + 1) < score)
     counts = binned.groupBy("view_id", (F.col("edges_below") + 1).alias("bin_no")).count()
     bin_no = F.col("bin_no")
     return (
@@ -141,7 +137,7 @@ def score_histograms(scored: DataFrame, views: DataFrame, bins: int = HISTOGRAM_
             "bin_no",
             edge(bin_no - 1).alias("lower_edge"),
             F.when(bin_no < bins, edge(bin_no)).otherwise(high).alias("upper_edge"),
-            F.coalesce("count", F.lit(0)).alias("event_count"),
+            or_zero("count").alias("event_count"),
         )
     )
 
@@ -161,6 +157,5 @@ def _shown_score() -> Column:
 
 
 def _shown_attack() -> Column:
-    return F.when(
-        F.col("show_labels") & (F.col("anomaly_type") != NORMAL_TYPE), F.col("anomaly_type")
-    )
+    label = F.col("anomaly_type")
+    return F.when(F.col("show_labels") & (label != NORMAL_TYPE), label)

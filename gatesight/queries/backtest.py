@@ -5,26 +5,22 @@ from pyspark.sql import DataFrame, SparkSession
 from gatesight.jobs import backtest as jobs
 from gatesight.plans.attacks import Planter
 from gatesight.sources.scratch import new_folder
-from gatesight.sources.tables import read_table
+from gatesight.sources.tables import read_tables
 
 
 def plant_off_hours(spark: SparkSession, data_dir: str) -> DataFrame:
     """Labelled 3 a.m. logins for the scheduled users."""
-    return _planter(spark, data_dir).off_hours(read_table(spark, data_dir, "user_directory"))
+    return _planter(spark, data_dir).off_hours()
 
 
 def plant_impossible_travel(spark: SparkSession, data_dir: str) -> DataFrame:
     """Labelled logins from two countries within ten minutes, for the scheduled users."""
-    return _planter(spark, data_dir).impossible_travel(
-        read_table(spark, data_dir, "user_directory")
-    )
+    return _planter(spark, data_dir).impossible_travel()
 
 
 def plant_priv_escalation(spark: SparkSession, data_dir: str) -> DataFrame:
     """Labelled deletes on watched resources that the scheduled users never use."""
-    return _planter(spark, data_dir).priv_escalation(
-        read_table(spark, data_dir, "watched_resources")
-    )
+    return _planter(spark, data_dir).priv_escalation()
 
 
 def plant_volume_exfil(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -42,12 +38,16 @@ def apply_attack_schedule(spark: SparkSession, data_dir: str) -> DataFrame:
     return jobs.plant_attacks(spark, data_dir, new_folder(spark, "planted"))["labelled_events"]
 
 
+def skipped_attacks(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The schedule entries that plant nothing, with the reason, so the schedule can be mended."""
+    planter = _planter(spark, data_dir)
+    return planter.skipped_entries(planter.all_patterns())
+
+
 def backtest_detection(spark: SparkSession, data_dir: str) -> DataFrame:
     """How much of each planted pattern a forest catches that is fitted on the mixed events."""
     return jobs.backtest(spark, data_dir, new_folder(spark, "backtest"))["catch_report"]
 
 
 def _planter(spark: SparkSession, data_dir: str) -> Planter:
-    return Planter(
-        read_table(spark, data_dir, "access_events"), read_table(spark, data_dir, "attack_schedule")
-    )
+    return Planter(*read_tables(spark, data_dir, *jobs.PLANTING_TABLES))

@@ -5,7 +5,7 @@ from pyspark.sql import DataFrame, SparkSession
 from gatesight.jobs import baselines as jobs
 from gatesight.plans import baselines, hunts, trimming
 from gatesight.sources.scratch import new_folder
-from gatesight.sources.tables import read_table, table_path
+from gatesight.sources.tables import read_table, read_tables, table_path
 
 
 def user_baseline(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -48,8 +48,7 @@ def clean_bytes_baseline(spark: SparkSession, data_dir: str) -> DataFrame:
 def unused_resources(spark: SparkSession, data_dir: str) -> DataFrame:
     """For each user, the watched resources never touched."""
     return baselines.unused_resources(
-        read_table(spark, data_dir, "access_events"),
-        read_table(spark, data_dir, "watched_resources"),
+        *read_tables(spark, data_dir, "access_events", "watched_resources")
     )
 
 

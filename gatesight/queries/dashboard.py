@@ -7,7 +7,7 @@ from pyspark.sql import DataFrame, SparkSession
 from gatesight.jobs import dashboard as jobs
 from gatesight.plans import explain, triage, views
 from gatesight.sources.scratch import new_folder
-from gatesight.sources.tables import read_table, table_path
+from gatesight.sources.tables import read_table, read_tables, table_path
 
 BACKUP_ACCOUNT_FILES = triage.Investigation(
     user_id="svc_backup",
@@ -58,23 +58,23 @@ def alert_incidents(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def score_histogram(spark: SparkSession, data_dir: str) -> DataFrame:
     """The distribution of scores in each saved view."""
-    return views.score_histograms(
-        read_table(spark, data_dir, "scored_archive"), read_table(spark, data_dir, "analyst_views")
-    )
+    return views.score_histograms(*read_tables(spark, data_dir, "scored_archive", "analyst_views"))
 
 
 def view_label_counts(spark: SparkSession, data_dir: str) -> DataFrame:
     """The labelled events of each pattern in each saved view."""
-    return views.label_counts(
-        read_table(spark, data_dir, "scored_archive"), read_table(spark, data_dir, "analyst_views")
-    )
+    return views.label_counts(*read_tables(spark, data_dir, "scored_archive", "analyst_views"))
+
+
+def view_reasons(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The plain-language reason for each event in the ranked table of each saved view."""
+    scored, saved = read_tables(spark, data_dir, "scored_archive", "analyst_views")
+    return views.reasons(views.listed_events(scored, saved))
 
 
 def event_detail(spark: SparkSession, data_dir: str) -> DataFrame:
     """The event that is open in each saved view."""
-    return views.opened_events(
-        read_table(spark, data_dir, "scored_archive"), read_table(spark, data_dir, "analyst_views")
-    )
+    return views.opened_events(*read_tables(spark, data_dir, "scored_archive", "analyst_views"))
 
 
 def feature_vs_normal(spark: SparkSession, data_dir: str) -> DataFrame:

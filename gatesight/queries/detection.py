@@ -72,10 +72,8 @@ def score_new_events(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def weekly_retraining(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each week's measured events, scored by a model of the week before."""
-    features_path = table_path(data_dir, "feature_rows")
-    return retraining.retrain_weekly(
-        spark, features_path, new_folder(spark, "weekly")
-    )["weekly_scores"]
+    features_path, out_dir = table_path(data_dir, "feature_rows"), new_folder(spark, "weekly")
+    return retraining.retrain_weekly(spark, features_path, out_dir)["weekly_scores"]
 
 
 def tune_forest(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -3,7 +3,7 @@
 from pyspark.sql import DataFrame, SparkSession
 
 from gatesight.plans import evaluation
-from gatesight.sources.tables import read_table
+from gatesight.sources.tables import read_table, read_tables
 
 
 def validate_detection(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -34,5 +34,5 @@ def zscore_comparison(spark: SparkSession, data_dir: str) -> DataFrame:
 def alerts_by_persona(spark: SparkSession, data_dir: str) -> DataFrame:
     """Flags and false alarms for each kind of user."""
     return evaluation.alerts_by_persona(
-        read_table(spark, data_dir, "scored_archive"), read_table(spark, data_dir, "user_directory")
+        *read_tables(spark, data_dir, "scored_archive", "user_directory")
     )

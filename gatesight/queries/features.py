@@ -3,31 +3,29 @@
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from gatesight.functions.events import event_week
 from gatesight.jobs import features as jobs
 from gatesight.plans import distributions, features
 from gatesight.plans.ingest import latest_load_date
-from gatesight.sources import files
+from gatesight.sources.output import Output
 from gatesight.sources.scratch import new_folder
-from gatesight.sources.tables import publish_by_date, read_table, table_path
+from gatesight.sources.tables import read_table, read_tables, table_path
 
 
 def build_features(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every event with its eight features, as the feature job writes them."""
-    events_path = table_path(data_dir, "access_events")
-    return jobs.build_features(
-        spark, events_path, new_folder(spark, "features")
-    )["features"].drop("event_date")
+    store_path, out_dir = table_path(data_dir, "access_events"), new_folder(spark, "features")
+    return jobs.build_features(spark, store_path, out_dir)["features"].drop("event_week")
 
 
 def refresh_features(spark: SparkSession, data_dir: str) -> DataFrame:
     """The rows that the newest load upserts into a feature table built from the loads before it."""
-    store, out_dir = read_table(spark, data_dir, "access_events"), new_folder(spark, "features")
+    store_path, out_dir = table_path(data_dir, "access_events"), new_folder(spark, "features")
+    store = read_table(spark, data_dir, "access_events")
     newest = latest_load_date(store)
-    earlier_loads = store.where(F.col("load_date") < newest)
-    publish_by_date(features.feature_table(earlier_loads), files.join(out_dir, "features"))
-    return jobs.refresh_features(
-        spark, table_path(data_dir, "access_events"), out_dir, newest
-    )["feature_changes"]
+    before = features.feature_table(store.where(F.col("load_date") < newest))
+    Output(spark, out_dir).write("features", before.select("*", event_week()), "event_week")
+    return jobs.refresh_features(spark, store_path, out_dir, newest)["feature_changes"]
 
 
 def history_depth(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -97,6 +95,4 @@ def standardized_features(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def feature_drift(spark: SparkSession, data_dir: str) -> DataFrame:
     """How far each feature has moved since the last scored period."""
-    return distributions.drift(
-        read_table(spark, data_dir, "scored_archive"), read_table(spark, data_dir, "feature_rows")
-    )
+    return distributions.drift(*read_tables(spark, data_dir, "scored_archive", "feature_rows"))

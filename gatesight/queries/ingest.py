@@ -7,29 +7,29 @@ from pyspark.sql import functions as F
 
 from gatesight.jobs import ingest as jobs
 from gatesight.operators.multisets import union_all
-from gatesight.plans import activity, ingest
+from gatesight.plans import activity, feed_lines, ingest
 from gatesight.schema import LABELS, STORED_EVENT, ddl
-from gatesight.sources import feeds, files
+from gatesight.sources import feeds
+from gatesight.sources.output import publish
 from gatesight.sources.scratch import new_folder
-from gatesight.sources.tables import publish, read_feeds, read_table, table_path
+from gatesight.sources.tables import read_feeds, read_table, table_path
 
 RUN_DATE = dt.date(2025, 6, 30)
 
 
 def ingest_feeds(spark: SparkSession, data_dir: str) -> DataFrame:
     """The feeds, laid down as CSV files, as one validated event table numbered in time order."""
-    raw_dir = new_folder(spark, "raw")
+    raw_dir, out_dir = new_folder(spark, "raw"), new_folder(spark, "ingest")
     feeds.write_csv(read_feeds(spark, data_dir), raw_dir)
-    return jobs.ingest_feeds(
-        spark, raw_dir, new_folder(spark, "ingest")
-    )["events"].drop("event_date")
+    return jobs.ingest_feeds(spark, raw_dir, out_dir)["events"].drop("event_date")
 
 
 def merge_new_feeds(spark: SparkSession, data_dir: str, load_date: dt.date = RUN_DATE) -> DataFrame:
     """A copy of the event store after the feeds are merged into it, with the added rows marked."""
     store_path, out_dir = new_folder(spark, "store"), new_folder(spark, "merge")
-    publish(read_table(spark, data_dir, "access_events"), store_path, ["load_date"])
-    written = jobs.merge_delivery(read_feeds(spark, data_dir), store_path, out_dir, load_date)
+    publish(read_table(spark, data_dir, "access_events"), store_path, "load_date")
+    delivery = read_feeds(spark, data_dir)
+    written = jobs.merge_delivery(spark, delivery, store_path, out_dir, load_date)
     is_new = F.col("event_id") >= written["merge_report"].first().first_added_id
     return spark.read.schema(ddl(STORED_EVENT)).parquet(store_path).withColumn("is_new", is_new)
 
@@ -40,6 +40,11 @@ def scan_feed_lines(spark: SparkSession, data_dir: str) -> DataFrame:
     return written["parsed_lines"].drop("raw_line")
 
 
+def feed_line_report(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The sound and the malformed lines of each raw file."""
+    return feed_lines.lines_per_file(feed_lines.parse(read_table(spark, data_dir, "feed_lines")))
+
+
 def normalize_vpn(spark: SparkSession, data_dir: str) -> DataFrame:
     """The valid VPN logins as events."""
     return _normalize(spark, data_dir, feeds.VPN)
@@ -58,7 +63,7 @@ def normalize_file(spark: SparkSession, data_dir: str) -> DataFrame:
 def feed_rejects(spark: SparkSession, data_dir: str) -> DataFrame:
     """The feed rows that lack a user or a valid time, as written to quarantine."""
     rejects = ingest.rejected(ingest.screen(read_feeds(spark, data_dir)))
-    return publish(rejects, files.join(new_folder(spark, "rejects"), "quarantine")).drop("raw_row")
+    return publish(rejects, new_folder(spark, "quarantine")).drop("raw_row")
 
 
 def export_feeds(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -91,7 +96,7 @@ def feed_report(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def ingest_report(spark: SparkSession, data_dir: str) -> DataFrame:
     """The event store's rows, labelled share, date range and users."""
-    return activity.store_summary(read_table(spark, data_dir, "access_events"))
+    return activity.summary(read_table(spark, data_dir, "access_events"))
 
 
 def daily_activity(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -3,6 +3,7 @@
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from gatesight.schema import FEATURES
 from gatesight.sources.feeds import APP
 from gatesight.sources.scratch import new_folder
 from gatesight.sources.tables import read_feeds, read_table, table_path
@@ -17,10 +18,10 @@ def stream_ingest(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def stream_features(spark: SparkSession, data_dir: str) -> DataFrame:
     """The features of events that arrive in time order."""
+    job = detector.Features(spark, *_folders(spark))
     events = read_table(spark, data_dir, "access_events")
-    return replay_table(
-        detector.Features(spark, *_folders(spark)), events, F.unix_seconds("event_ts")
-    )
+    measured = replay_table(job, events, F.unix_seconds("event_ts"))
+    return measured.select("event_id", "user_id", "event_ts", "source", *FEATURES)
 
 
 def stream_scoring(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -43,18 +44,14 @@ def stream_failed_signins(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def stream_travel_alerts(spark: SparkSession, data_dir: str) -> DataFrame:
     """The impossible-travel alerts that stand once all loads, with their late logins, are in."""
-    events = read_table(spark, data_dir, "access_events")
-    return replay_table(
-        monitors.TravelAlerts(spark, *_folders(spark)), events, F.unix_date("load_date")
-    )
+    job = monitors.TravelAlerts(spark, *_folders(spark))
+    return replay_table(job, read_table(spark, data_dir, "access_events"), F.unix_date("load_date"))
 
 
 def stream_hourly_activity(spark: SparkSession, data_dir: str) -> DataFrame:
     """The hourly counts per source, from events that arrive load by load."""
-    events = read_table(spark, data_dir, "access_events")
-    return replay_table(
-        monitors.HourlyActivity(spark, *_folders(spark)), events, F.unix_date("load_date")
-    )
+    job = monitors.HourlyActivity(spark, *_folders(spark))
+    return replay_table(job, read_table(spark, data_dir, "access_events"), F.unix_date("load_date"))
 
 
 def stream_seen_resources(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -10,7 +10,11 @@ SETTINGS = {
     "spark.sql.session.timeZone": "UTC",
     # Unlike the default INT96, this type has statistics, so time filters skip row groups.
     "spark.sql.parquet.outputTimestampType": "TIMESTAMP_MICROS",
-    # Recording a Python call site for every column expression doubles the time to build a plan.
+    # Streaming state has an entry per user and resource, which would not fit the executors' heaps.
+    "spark.sql.streaming.stateStore.providerClass": (
+        "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
+    ),
+    # Recording a Python call site for every column expression slows down the building of plans.
     "spark.python.sql.dataFrameDebugging.enabled": "false",
 }
 

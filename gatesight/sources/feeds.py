@@ -104,16 +104,18 @@ FILE = Feed(
 )
 
 FEEDS = (VPN, APP, FILE)
+SOURCES = tuple(feed.source for feed in FEEDS)
 
 RawFeeds = Mapping[Feed, DataFrame]
 
 # Holds the text of a CSV record that does not fit its feed's schema, and is null on the others.
 CORRUPT_RECORD = "corrupt_record"
 
-# RFC 4180: a quote is escaped by doubling it, and white space is data.
+# RFC 4180: a quote is escaped by doubling it, nothing else is an escape, and white space is data.
 _CSV_DIALECT = {
     "header": True,
     "escape": '"',
+    "charToEscapeQuoteEscaping": '"',
     "ignoreLeadingWhiteSpace": False,
     "ignoreTrailingWhiteSpace": False,
 }

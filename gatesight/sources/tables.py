@@ -1,13 +1,8 @@
-"""Parquet tables: the standard ones of a data folder, and the ones that jobs write."""
-
-from collections.abc import Mapping, Sequence
-from functools import partial
+"""The standard Parquet tables of a data folder."""
 
 from pyspark.sql import DataFrame, SparkSession
 
 from gatesight import schema
-from gatesight.functions.events import event_date
-from gatesight.parallel import side_by_side
 from gatesight.sources import files
 from gatesight.sources.feeds import FEEDS, RawFeeds
 
@@ -24,8 +19,6 @@ STANDARD_TABLES = {
     "analyst_views": schema.SAVED_VIEW,
 }
 
-_NULL_PARTITION = "__HIVE_DEFAULT_PARTITION__"
-
 
 def table_path(data_dir: str, name: str) -> str:
     """Where a standard table lies in a data folder, as one file or as a folder of files."""
@@ -37,30 +30,11 @@ def read_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
     return spark.read.schema(schema.ddl(STANDARD_TABLES[name])).parquet(table_path(data_dir, name))
 
 
+def read_tables(spark: SparkSession, data_dir: str, *names: str) -> list[DataFrame]:
+    """Scan several standard tables."""
+    return [read_table(spark, data_dir, name) for name in names]
+
+
 def read_feeds(spark: SparkSession, data_dir: str) -> RawFeeds:
     """Scan the three feed tables of a data folder."""
     return {feed: read_table(spark, data_dir, feed.table) for feed in FEEDS}
-
-
-def publish(rows: DataFrame, path: str, partition_by: Sequence[str] = ()) -> DataFrame:
-    """Write a table in place of an earlier run's, and return a scan of it."""
-    spark = rows.sparkSession
-    writer = rows.write.option("partitionOverwriteMode", "static").partitionBy(*partition_by)
-    writer.parquet(path, mode="overwrite")
-    if partition_by and not files.has_partitions(spark, path, partition_by[0]):
-        # No rows make no files, and then later readers would find no schema.
-        nowhere = files.join(path, *(f"{name}={_NULL_PARTITION}" for name in partition_by))
-        rows.drop(*partition_by).limit(0).write.parquet(nowhere)
-    return spark.read.schema(rows.schema).parquet(path)
-
-
-def publish_by_date(events: DataFrame, path: str) -> DataFrame:
-    """Publish events in one folder per `event_date`, so that readers can skip whole days."""
-    return publish(events.withColumn("event_date", event_date()), path, ["event_date"])
-
-
-def publish_all(tables: Mapping[str, DataFrame], out_dir: str) -> dict[str, DataFrame]:
-    """Publish each table in a folder of its name."""
-    spark = next(iter(tables.values())).sparkSession
-    writes = (partial(publish, rows, files.join(out_dir, name)) for name, rows in tables.items())
-    return dict(zip(tables, side_by_side(spark, writes)))

@@ -1,4 +1,4 @@
-"""Upsert into a plain Parquet table partitioned by date, rewriting only the dates touched.
+"""Upsert into a plain Parquet table partitioned by a date, rewriting only the dates touched.
 
 Replacing partitions is not atomic, so their new content is first written whole to a journal inside
 the table's folder. If a job stops half way, the next upsert first finishes the replacement. A table

@@ -4,6 +4,7 @@ Writing the same version again replaces it, so a batch that is retried after a s
 A version counts only once its marker is there, so one that was cut short is never read.
 """
 
+import datetime as dt
 import json
 from collections.abc import Callable, Sequence
 from dataclasses import dataclass
@@ -14,7 +15,7 @@ from pyspark.sql.types import StructType
 
 from gatesight.operators.multisets import union_all
 from gatesight.sources import files
-from gatesight.sources.tables import publish
+from gatesight.sources.output import publish
 
 VERSION = "version"
 
@@ -28,7 +29,7 @@ class VersionedTable:
 
     spark: SparkSession
     path: str
-    partition_by: Sequence[str] = ()
+    partition_by: str | None = None
 
     def versions(self, before: int | None = None) -> list[int]:
         """The committed versions, ascending."""
@@ -115,6 +116,11 @@ class FoldedTable:
         return union_all(table.scan(versions) for table, versions in layers if versions)
 
 
+def date_version(date: dt.date) -> int:
+    """A date as a version number, such as 20250630."""
+    return int(date.strftime("%Y%m%d"))
+
+
 def latest_per(*key: str) -> Callable[[DataFrame], DataFrame]:
     """The fold that makes every change an upsert by `key`."""
 

@@ -1,58 +1,29 @@
 """The stages of the detector as live jobs, one by one and all together."""
 
-from functools import partial
-
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 
 from gatesight.functions.events import event_date
 from gatesight.functions.rules import explanation
 from gatesight.model import store
-from gatesight.plans import history, ingest
+from gatesight.parallel import side_by_side
+from gatesight.plans import ingest
 from gatesight.plans.detection import detect
-from gatesight.plans.features import with_features
-from gatesight.schema import FEATURES, MEASURED_EVENT, STORED_EVENT
+from gatesight.schema import MEASURED_EVENT, STORED_EVENT
 from gatesight.sources import feeds
 from gatesight.sources.scratch import materialize
-from gatesight.sources.versioned import FoldedTable, VersionedTable
+from gatesight.sources.versioned import VersionedTable
+from gatesight.streaming.baselines import Baselines
 from gatesight.streaming.job import StreamingJob
 
 _ALERT = ("event_ts", "source", "resource", "action", "anomaly_score")
 
 
-class Baselines:
-    """Every user's history between batches, condensed; see `plans.history`.
-
-    It is a table and not keyed state, which would put a busy account's whole batch through one task
-    and its whole set of resources in one value. Batches must follow each other in event time.
-    """
-
-    def __init__(self, spark: SparkSession, path: str, key: str):
-        self.key = key
-        self.table = FoldedTable(spark, path, partial(history.condense, key=key))
-
-    def event_count(self, batch_no: int) -> int:
-        """How many events came before a batch."""
-        known = self.table.unfolded(before=batch_no)
-        return 0 if known is None else known.agg(F.sum("events")).first()[0] or 0
-
-    def measure(self, events: DataFrame, batch_no: int) -> DataFrame:
-        """Add the features to a batch of events, and add the events to the baselines."""
-        events = materialize(events, "batch")
-        known = self.table.unfolded(before=batch_no)
-        if known is not None:
-            active = materialize(events.select("user_id").distinct(), "active-users")
-            known = materialize(known.join(active, "user_id", "left_semi"), "baselines")
-        self.table.commit(batch_no, history.as_baseline(events, self.key))
-        return with_features(events, self.key, known)
-
-
 class Ingest(StreamingJob):
     """Normalise the three CSV feeds into `events`, by event date, and `quarantine` what fails."""
 
     def __init__(self, spark: SparkSession, inbox: str, out_dir: str):
         super().__init__(spark, inbox, out_dir)
-        self.events = VersionedTable(spark, self.path("events"), ["event_date"])
+        self.events = VersionedTable(spark, self.path("events"), "event_date")
         self.quarantine = VersionedTable(spark, self.path("quarantine"))
 
     def stream(self) -> DataFrame:
@@ -60,8 +31,7 @@ class Ingest(StreamingJob):
 
     def write_batch(self, batch: DataFrame, batch_no: int) -> None:
         screened = materialize(batch, "screened")
-        dated = ingest.accepted(screened).withColumn("event_date", event_date())
-        self.events.commit(batch_no, dated.hint("rebalance", "event_date"))
+        self.events.commit(batch_no, ingest.accepted(screened).select("*", event_date()))
         self.quarantine.commit(batch_no, ingest.rejected(screened))
 
     def result(self) -> DataFrame:
@@ -77,13 +47,17 @@ class Features(StreamingJob):
         self.features = VersionedTable(spark, self.path("features"))
 
     def stream(self) -> DataFrame:
-        return self.arriving(STORED_EVENT)
+        return self.arriving(STORED_EVENT).drop("ip", "session_minutes", "load_date")
 
     def write_batch(self, batch: DataFrame, batch_no: int) -> None:
-        measured = self.baselines.measure(batch, batch_no)
-        self.features.commit(
-            batch_no, measured.select("event_id", "user_id", "event_ts", "source", *FEATURES)
-        )
+        events = materialize(batch, "events")
+
+        def append_features() -> None:
+            measured = self.baselines.measure(events, batch_no)
+            self.features.commit(batch_no, measured.select(*MEASURED_EVENT))
+
+        writes = [append_features, lambda: self.baselines.remember(events, batch_no)]
+        side_by_side(self.spark, writes)
 
     def result(self) -> DataFrame:
         return self.features.read()
@@ -138,15 +112,21 @@ class FeedsToAlerts(StreamingJob):
 
     def write_batch(self, batch: DataFrame, batch_no: int) -> None:
         screened = ingest.stage(batch)
-        self.quarantine.commit(batch_no, ingest.rejected(screened))
-        events = ingest.in_sequence(ingest.accepted(screened), self.baselines.event_count(batch_no))
-        flagged = detect(
-            self.baselines.measure(events, batch_no), self.model
-        ).where("predicted_anomaly")
-        self.alerts.commit(
-            batch_no,
-            flagged.select("user_id", "prior_count", *_ALERT, explanation().alias("explanation")),
-        )
+        first_seq = self.baselines.event_count(batch_no)
+        events = materialize(ingest.in_sequence(ingest.accepted(screened), first_seq), "events")
+        writes = [
+            lambda: self.alerts.commit(batch_no, self._alerts_on(events, batch_no)),
+            lambda: self.baselines.remember(events, batch_no),
+            lambda: self.quarantine.commit(batch_no, ingest.rejected(screened)),
+        ]
+        side_by_side(self.spark, writes)
 
     def result(self) -> DataFrame:
         return self.alerts.read()
+
+    def _alerts_on(self, events: DataFrame, batch_no: int) -> DataFrame:
+        return (
+            detect(self.baselines.measure(events, batch_no), self.model)
+            .where("predicted_anomaly")
+            .select("user_id", "prior_count", *_ALERT, explanation().alias("explanation"))
+        )

@@ -8,6 +8,7 @@ from pyspark.sql import functions as F
 from gatesight.functions.events import event_date, is_attributable, is_login
 from gatesight.functions.features import TRAVEL_SECONDS
 from gatesight.functions.times import period_no
+from gatesight.operators.lookup import lookup
 from gatesight.plans import activity, baselines, hunts, ingest, triage
 from gatesight.plans.views import TABLE_ROWS
 from gatesight.schema import SCORED_EVENT, STORED_EVENT
@@ -99,7 +100,7 @@ class TravelAlerts(StreamingJob):
 
     def __init__(self, spark: SparkSession, inbox: str, out_dir: str):
         super().__init__(spark, inbox, out_dir)
-        self.logins = VersionedTable(spark, self.path("logins"), ["event_date"])
+        self.logins = VersionedTable(spark, self.path("logins"), "event_date")
         self.verdicts = FoldedTable(spark, self.path("alerts"), latest_per("event_id"))
 
     def stream(self) -> DataFrame:
@@ -107,21 +108,21 @@ class TravelAlerts(StreamingJob):
         return logins.select("event_id", "user_id", "event_ts", "source", "country", event_date())
 
     def write_batch(self, batch: DataFrame, batch_no: int) -> None:
-        arrived = self.logins.commit(batch_no, batch.hint("rebalance", "event_date"))
+        arrived = self.logins.commit(batch_no, batch)
         dates = [row.event_date for row in arrived.select("event_date").distinct().collect()]
         near_dates = {date + dt.timedelta(days=shift) for date in dates for shift in (-1, 0, 1)}
         stored = self.logins.read().where(F.col("event_date").isin(near_dates))
         neighbours = materialize(_near(stored, arrived, [-1, 0, 1]), "neighbours")
-        checked = materialize(_near(hunts.travel_checks(neighbours), arrived, [0, 1]), "checked")
+        checked = _near(hunts.travel_checks(neighbours), arrived, [0, 1])
 
-        changes = checked.where("impossible")
+        # A cleared login is stored only to withdraw the alert that stands against it.
         standing = self.verdicts.content(before=batch_no)
-        if standing is not None:
-            cleared = checked.where(~F.col("impossible"))
-            changes = changes.unionByName(
-                cleared.join(standing.where("impossible"), "event_id", "left_semi")
-            )
-        self.verdicts.commit(batch_no, changes)
+        if standing is None:
+            changes = checked.where("impossible")
+        else:
+            alerted = standing.select("event_id", F.col("impossible").alias("alerted"))
+            changes = checked.join(alerted, "event_id", "left").where("impossible OR alerted")
+        self.verdicts.commit(batch_no, changes.drop("alerted"))
 
     def result(self) -> DataFrame:
         return self.verdicts.read().where("impossible").drop("impossible")
@@ -131,6 +132,5 @@ def _near(logins: DataFrame, arrived: DataFrame, shifts: list[int]) -> DataFrame
     """The logins that lie the given numbers of cells away from a new login of the same user."""
     cell = period_no("event_ts", TRAVEL_SECONDS)
     cells = arrived.select("user_id", F.explode(F.array(*(cell + n for n in shifts))).alias("cell"))
-    return logins.withColumn("cell", cell).join(
-        cells.distinct(), ["user_id", "cell"], "left_semi"
-    ).select(*logins.columns)
+    near = lookup(logins.withColumn("cell", cell), cells.distinct(), cells.columns, "left_semi")
+    return near.select(*logins.columns)

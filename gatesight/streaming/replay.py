@@ -4,8 +4,6 @@ The rows are delivered unchanged as files into the job's inbox, a batch at a tim
 resumed from its checkpoint for each batch.
 """
 
-from collections.abc import Callable
-
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -15,16 +13,17 @@ from gatesight.streaming.job import StreamingJob
 
 BATCHES = 3
 
-_BORDER_ACCURACY = 100
+_BATCH_SIZE_TOLERANCE = 0.01
 
 
 def replay_table(
     job: StreamingJob, rows: DataFrame, clock: Column | None = None, batches: int = BATCHES
 ) -> DataFrame:
     """Replay a table in order of the number `clock`, or else in no order."""
-    batch_no = _scattered(rows, batches) if clock is None else _spans(
-        rows.select(clock), batches
-    )(clock)
+    if clock is None:
+        batch_no = _scattered(rows, batches)
+    else:
+        batch_no = _span_of(clock, _borders([rows.select(clock)], batches))
     for number in range(batches):
         rows.where(batch_no == number).write.parquet(job.inbox, mode="append")
         job.start().awaitTermination()
@@ -37,11 +36,8 @@ def replay_feeds(
     """Replay raw feeds as CSV files. Invalid times count as the earliest."""
     if in_time_order:
         clocks = {feed: F.unix_seconds(feed.event_time()) for feed in raw}
-        span_of = _spans(
-            union_all(raw[feed].select(clock.alias("clock")) for feed, clock in clocks.items()),
-            batches,
-        )
-        batch_no = {feed: span_of(clock) for feed, clock in clocks.items()}
+        borders = _borders([raw[feed].select(clock) for feed, clock in clocks.items()], batches)
+        batch_no = {feed: _span_of(clock, borders) for feed, clock in clocks.items()}
     else:
         batch_no = {feed: _scattered(rows, batches) for feed, rows in raw.items()}
     for number in range(batches):
@@ -55,10 +51,12 @@ def _scattered(rows: DataFrame, batches: int) -> Column:
     return F.pmod(F.xxhash64(*rows.columns), F.lit(batches))
 
 
-def _spans(readings: DataFrame, batches: int) -> Callable[[Column], Column]:
-    """From a one-column table of clock readings, a way to number spans of about equal size."""
-    shares = [number / batches for number in range(batches)]
-    borders = readings.toDF("clock").approxQuantile("clock", shares, 1 / _BORDER_ACCURACY)[1:]
-    return lambda clock: sum(
-        (F.when(clock > border, 1).otherwise(0) for border in borders), F.lit(0)
-    )
+def _borders(readings: list[DataFrame], batches: int) -> list[float]:
+    """The readings that divide one-column tables of a clock into spans of about equal size."""
+    shares = [number / batches for number in range(1, batches)]
+    clock = union_all(table.toDF("clock") for table in readings)
+    return clock.approxQuantile("clock", shares, _BATCH_SIZE_TOLERANCE)
+
+
+def _span_of(clock: Column, borders: list[float]) -> Column:
+    return sum((F.when(clock > border, 1).otherwise(0) for border in borders), F.lit(0))

@@ -6,7 +6,7 @@ import pytest
 from gatesight.session import start_session
 from gatesight.sources import scratch
 from tests import awkward_data
-from tests.support import cutting_small_groups, write_data_folder
+from tests.support import as_if_large, write_data_folder
 
 
 @pytest.fixture(scope="session")
@@ -34,8 +34,8 @@ def spark(session):
 
 
 @pytest.fixture
-def tiny_slices(spark):
-    with cutting_small_groups(spark):
+def large_scale(spark):
+    with as_if_large(spark):
         yield
 
 

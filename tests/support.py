@@ -3,7 +3,7 @@
 import datetime as dt
 import math
 from collections.abc import Callable, Iterable, Iterator, Mapping
-from contextlib import contextmanager
+from contextlib import AbstractContextManager, contextmanager
 from pathlib import Path
 from unittest import mock
 
@@ -13,6 +13,7 @@ import pyarrow.parquet as pq
 import pytest
 from pyspark.sql import DataFrame, SparkSession
 
+from gatesight.operators.lookup import MAX_BROADCAST_BYTES_SETTING
 from gatesight.operators.slicing import MIN_ROWS_TO_CUT_SETTING
 from gatesight.queries.catalog import statement
 from gatesight.schema import Schema
@@ -37,13 +38,19 @@ def at(**offset: float) -> dt.datetime:
 
 
 @contextmanager
-def cutting_small_groups(spark: SparkSession) -> Iterator[None]:
-    """Cut even the groups of a small table into many slices, as happens to busy accounts."""
-    spark.conf.set(MIN_ROWS_TO_CUT_SETTING, "8")
+def configured(spark: SparkSession, settings: Mapping[str, str]) -> Iterator[None]:
+    for name, value in settings.items():
+        spark.conf.set(name, value)
     try:
         yield
     finally:
-        spark.conf.unset(MIN_ROWS_TO_CUT_SETTING)
+        for name in settings:
+            spark.conf.unset(name)
+
+
+def as_if_large(spark: SparkSession) -> AbstractContextManager:
+    """Treat small tables like huge ones: cut their groups into slices, and salt their joins."""
+    return configured(spark, {MIN_ROWS_TO_CUT_SETTING: "8", MAX_BROADCAST_BYTES_SETTING: "0"})
 
 
 class Stop(Exception):

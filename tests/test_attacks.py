@@ -6,12 +6,13 @@ from collections import Counter, defaultdict
 
 import pytest
 
-from gatesight.jobs.backtest import backtest
+from gatesight.jobs.backtest import PLANTING_TABLES, backtest
 from gatesight.plans.attacks import Planter
-from gatesight.queries.backtest import backtest_detection
-from gatesight.schema import ACCOUNT, EVENT, SCHEDULED_ATTACK, STORED_EVENT, WATCHED_RESOURCE
+from gatesight.queries.backtest import backtest_detection, plant_volume_exfil
+from gatesight.schema import EVENT
+from gatesight.sources.tables import STANDARD_TABLES
 from tests.awkward_data import APPS, WATCHED
-from tests.support import START, column, cutting_small_groups, frame, records
+from tests.support import START, as_if_large, column, frame, records, write_data_folder
 
 MINUTES = {
     "off_hours": [0, 2],
@@ -151,16 +152,12 @@ def test_the_catch_report_counts_planted_rows_only(written):
 
 
 def test_draws_do_not_depend_on_row_order_or_slicing(spark, written, awkward_tables):
-    def backwards(name: str, schema: dict):
-        return frame(spark, reversed(awkward_tables[name]), schema)
-
-    with cutting_small_groups(spark):
-        planter = Planter(
-            backwards("access_events", STORED_EVENT), backwards("attack_schedule", SCHEDULED_ATTACK)
-        )
-        again = planter.all_patterns(
-            backwards("user_directory", ACCOUNT), backwards("watched_resources", WATCHED_RESOURCE)
-        )
+    backwards = (
+        frame(spark, reversed(awkward_tables[name]), STANDARD_TABLES[name])
+        for name in PLANTING_TABLES
+    )
+    with as_if_large(spark):
+        again = Planter(*backwards).all_patterns()
     drawn = ("step", "event_ts", "country", "resource", "action", "bytes")
     first = {
         (r["origin_id"], *(r[n] for n in drawn))
@@ -170,13 +167,12 @@ def test_draws_do_not_depend_on_row_order_or_slicing(spark, written, awkward_tab
     assert {(r["entry_id"], *(r[n] for n in drawn)) for r in records(again)} == first
 
 
-def test_exfiltration_mostly_reads(spark):
+def test_exfiltration_mostly_reads(spark, tmp_path):
     store = [{"event_id": 1, "user_id": "ana", "event_ts": START, "source": "file", "bytes": 0}]
     entry = {"attack_pattern": "volume_exfil", "user_id": "ana", "attack_date": START.date()}
     schedule = [entry | {"entry_id": number} for number in range(1_000)]
-    planted = Planter(
-        frame(spark, store, STORED_EVENT), frame(spark, schedule, SCHEDULED_ATTACK)
-    ).volume_exfil().toArrow()
+    data_dir = write_data_folder(tmp_path, access_events=store, attack_schedule=schedule)
+    planted = plant_volume_exfil(spark, data_dir).toArrow()
 
     assert Counter(column(planted, "action")) == pytest.approx(
         {"read": 3_500, "write": 1_000, "delete": 500}, abs=100

@@ -70,7 +70,7 @@ def test_histogram_bins_include_their_upper_edge(spark, scores, filled_bins):
     } == dict.fromkeys(range(1, 41), 0) | filled_bins
 
 
-def test_an_event_far_down_a_view_can_be_opened(spark, tiny_slices):
+def test_an_event_far_down_a_view_can_be_opened(spark, large_scale):
     scored = archive(spark, [{"anomaly_score": 0.3 + n % 2 / 10} for n in range(3_000)])
     saved = frame(spark, [EVERYTHING | {"selected_rank": 1_502}], SAVED_VIEW)
     assert column(views.opened_events(scored, saved), "event_id") == [2]

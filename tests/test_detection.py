@@ -15,7 +15,7 @@ from gatesight.queries import detection
 from gatesight.schema import FEATURES, MEASURED_EVENT, SCORED_EVENT
 from gatesight.sources import feeds
 from gatesight.sources.tables import read_feeds
-from gatesight.sources.versioned import VersionedTable
+from gatesight.sources.versioned import VersionedTable, date_version
 from tests import awkward_data, brute_force
 from tests.brute_force import assert_scores_agree, independent_scores, matrix
 from tests.support import (
@@ -98,7 +98,7 @@ def test_each_week_is_scored_by_the_week_before_and_finished_weeks_are_kept(spar
 
     path = write_table(tmp_path / "features", rows, MEASURED_EVENT)
     with stopping_at(
-        VersionedTable, "commit", lambda _, version, __: version == second.toordinal()
+        VersionedTable, "commit", lambda _, version, __: version == date_version(second)
     ):
         retraining.retrain_weekly(spark, path, str(out_dir), small)
     finished_files = set(out_dir.glob(f"models/{first}/**/*.parquet"))
@@ -118,7 +118,7 @@ def test_each_week_is_scored_by_the_week_before_and_finished_weeks_are_kept(spar
         assert [row["cutoff"] for row in following] == pytest.approx([cutoff] * len(expected))
 
 
-def test_variants_are_measured_as_by_comparing_all_pairs(spark, tiny_slices):
+def test_variants_are_measured_as_by_comparing_all_pairs(spark, large_scale):
     rows = awkward_data.measured_events()
     features = frame(spark, rows, MEASURED_EVENT)
     variants = [Settings(8, 64), Settings(3, 16, features=("failed_attempt_count",))]

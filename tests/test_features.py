@@ -110,12 +110,12 @@ def assert_as_brute_force(measured, events: list[dict], expected_ids: set[int] |
         assert features == pytest.approx(expected[event_id])
 
 
-def test_features_of_sliced_users_equal_brute_force(spark, tiny_slices):
+def test_features_of_sliced_users_equal_brute_force(spark, large_scale):
     events = awkward_data.events(seed=11)
     assert_as_brute_force(feature_table(frame(spark, events, STORED_EVENT)), events)
 
 
-def test_a_condensed_baseline_stands_for_its_events(spark, tiny_slices):
+def test_a_condensed_baseline_stands_for_its_events(spark, large_scale):
     timed = [row for row in awkward_data.events(1_500, seed=12) if row["event_ts"]]
     events = sorted(timed, key=lambda row: (row["event_ts"], row["event_id"]))
     border = next(
@@ -158,13 +158,10 @@ def test_a_refresh_that_is_stopped_and_repeated_equals_a_full_build(
     with stopping_at(upsert, "_apply"):
         jobs.refresh_features(spark, store_path, str(out_dir))
     # At the worst moment, a partition's old files are gone and its new ones are not in place.
-    late_date = min(
-        row["event_ts"] for row in events if row["load_date"] == newest and row["user_id"]
-    ).date()
-    for lost in (out_dir / "features" / f"event_date={late_date}").iterdir():
+    for lost in max((out_dir / "features").glob("event_week=*")).iterdir():
         lost.unlink()
     for _ in range(2):
         jobs.refresh_features(spark, store_path, str(out_dir))
 
-    stored = spark.read.parquet(str(out_dir / "features")).drop("event_date")
+    stored = spark.read.parquet(str(out_dir / "features")).drop("event_week")
     assert_same_rows(stored, by_sql("build_features", awkward_dir))

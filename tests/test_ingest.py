@@ -2,6 +2,7 @@
 
 import datetime as dt
 import json
+from itertools import product
 from pathlib import Path
 
 import pytest
@@ -10,9 +11,9 @@ from gatesight.functions.events import padded_id
 from gatesight.jobs import ingest as jobs
 from gatesight.plans import feed_lines, ingest
 from gatesight.schema import EVENT, FEED_LINE, STORED_EVENT
-from gatesight.sources.feeds import APP, FILE, VPN
+from gatesight.sources.feeds import APP, FEEDS, FILE, VPN, read_csv, write_csv
 from gatesight.sources.tables import read_feeds
-from tests.support import assert_same_rows, by_sql, column, frame, records, write_table
+from tests.support import assert_same_rows, by_sql, column, configured, frame, records, write_table
 
 LOAD_DATE = dt.date(2025, 6, 30)
 MOMENT = dt.datetime(2025, 6, 3, 9, 5, 7, tzinfo=dt.timezone.utc)
@@ -87,7 +88,9 @@ def test_only_real_times_in_the_feeds_own_format_pass(spark, feed):
 
 @pytest.mark.parametrize("multiline", [True, False])
 def test_ingest_keeps_text_as_it_is_and_quarantines_whole_rows(spark, raw_dir, tmp_path, multiline):
-    written = jobs.ingest_feeds(spark, str(raw_dir), str(tmp_path / "out"), multiline=multiline)
+    written = jobs.ingest_feeds(
+        spark, str(raw_dir), str(tmp_path / "out"), jobs.Intake(multiline=multiline)
+    )
 
     events = records(written["events"], "event_seq")
     assert [(e["event_id"], e["user_id"], e["country"] or e["resource"]) for e in events] == [
@@ -110,10 +113,31 @@ def test_ingest_keeps_text_as_it_is_and_quarantines_whole_rows(spark, raw_dir, t
 
 def test_strict_ingest_stops_before_writing(spark, raw_dir, tmp_path):
     with pytest.raises(jobs.MalformedTime, match="31/31/2025"):
-        jobs.ingest_feeds(spark, str(raw_dir), str(tmp_path / "out"), strict=True)
+        jobs.ingest_feeds(spark, str(raw_dir), str(tmp_path / "out"), jobs.Intake(strict=True))
     assert not (tmp_path / "out").exists()
 
 
+def test_words_for_missing_values_can_be_named(spark):
+    row = {
+        "vpn_user": "ana",
+        "login_time": VALID_TIMES[VPN][0],
+        "source_ip": "n/a",
+        "country": "NA",
+    }
+    (event,) = records(ingest.screen({VPN: frame(spark, [row], VPN.columns)}, ["n/a"]))
+    assert (event["ip"], event["country"]) == (None, "NA")
+
+
+def test_any_text_survives_the_csv_files(spark, tmp_path):
+    pieces = ['"', ",", "\\", "\n", "\r", " ", "#", "\x00", "\ufeff", "null", "😀"]
+    texts = ["".join(parts) for size in (1, 2, 3) for parts in product(pieces, repeat=size)]
+    rows = [{"userid": text, "resource_path": text, "anomaly_type": text} for text in texts]
+    raw = {feed: frame(spark, rows, feed.columns) for feed in FEEDS}
+    write_csv(raw, str(tmp_path))
+    for feed, read_back in read_csv(spark, str(tmp_path)).items():
+        assert_same_rows(read_back.select(*feed.columns), raw[feed])
+
+
 def test_ids_grow_past_six_digits(spark):
     ids = spark.range(999_999, 1_000_001).select(padded_id("id").alias("padded"), "id")
     assert column(ids, "padded", "id") == ["999999", "1000000"]
@@ -124,15 +148,12 @@ def test_a_merge_that_lost_files_is_completed_and_then_adds_nothing(spark, awkwa
 
     def merge() -> dict:
         written = jobs.merge_delivery(
-            read_feeds(spark, awkward_dir), str(store), str(tmp_path / "out"), LOAD_DATE
+            spark, read_feeds(spark, awkward_dir), str(store), str(tmp_path / "out"), LOAD_DATE
         )
         return records(written["merge_report"])[0]
 
-    spark.conf.set("spark.sql.files.maxRecordsPerFile", "50")
-    try:
+    with configured(spark, {"spark.sql.files.maxRecordsPerFile": "50"}):
         first = merge()
-    finally:
-        spark.conf.unset("spark.sql.files.maxRecordsPerFile")
     for lost in sorted(store.glob("*/*.parquet"))[1::2]:
         lost.unlink()
     second, third = merge(), merge()

@@ -11,6 +11,7 @@ from pyspark.sql import functions as F
 from gatesight.functions.draws import uniform
 from gatesight.operators.bisection import with_bisection
 from gatesight.operators.bursts import bursts
+from gatesight.operators.lookup import lookup
 from gatesight.operators.multisets import surplus
 from gatesight.operators.picking import with_pick
 from gatesight.operators.quantiles import quantiles
@@ -18,7 +19,7 @@ from gatesight.operators.ranking import top_per_group, with_rank
 from gatesight.operators.running import DistinctCounts, Totals, TrailingSums, with_earlier
 from gatesight.operators.slicing import SLICE, Slicing
 from gatesight.schema import STORED_EVENT
-from tests.support import at, column, frame, records
+from tests.support import assert_same_rows, at, column, configured, frame, records
 
 ROW = {
     "id": "bigint",
@@ -47,7 +48,7 @@ def random_rows(seed: int, clock_range: int, count: int = 300) -> list[dict]:
 
 
 @pytest.mark.parametrize("clock_range", [1, 60, 2_000], ids=["one-instant", "dense", "sparse"])
-def test_measures_over_earlier_rows_equal_brute_force(spark, tiny_slices, clock_range):
+def test_measures_over_earlier_rows_equal_brute_force(spark, large_scale, clock_range):
     rows, amount = random_rows(clock_range, clock_range), F.col("amount")
     measured = with_earlier(
         frame(spark, rows, ROW),
@@ -90,6 +91,36 @@ def test_a_group_with_a_third_of_the_rows_at_one_instant_is_shared_out(spark):
     assert [name for name, count in pieces.items() if count > 1] == [-1]
 
 
+def test_a_whole_table_is_cut_into_even_slices(spark):
+    rows = spark.range(300_000)
+    sizes = column(Slicing.plan(rows, [], ["id"]).assign(rows).groupBy(SLICE).count(), "count")
+    assert max(sizes) < 6_000
+
+
+@pytest.mark.parametrize("how", ["inner", "left", "left_semi", "left_anti"])
+def test_a_salted_lookup_equals_a_plain_join(spark, large_scale, how):
+    rows = frame(spark, random_rows(3, 5), ROW)
+    groups = ["hot", "hot", "small1", "absent", None]
+    table = frame(
+        spark,
+        [{"group": group, "note": note} for note, group in enumerate(groups)],
+        {"group": "string", "note": "int"},
+    )
+    assert_same_rows(lookup(rows, table, ["group"], how, "id"), rows.join(table, "group", how))
+
+
+def test_a_lookup_too_large_to_broadcast_spreads_a_dominant_key(spark, large_scale):
+    rows = spark.range(8_000).withColumn("group", F.when(F.col("id") >= 0, 0))
+    shuffled = {
+        "spark.sql.autoBroadcastJoinThreshold": "-1",
+        "spark.sql.adaptive.coalescePartitions.enabled": "false",
+    }
+    with configured(spark, shuffled):
+        joined = lookup(rows, spark.range(3).toDF("group"), ["group"], spread_by="id")
+        sizes = column(joined.groupBy(F.spark_partition_id()).count(), "count")
+    assert sum(sizes) == 8_000 and max(sizes) < 2_000
+
+
 @pytest.mark.parametrize("size", [0, 1, 2, 7, 8])
 def test_bisection_counts_the_marks_passed(spark, size):
     found = with_bisection(
@@ -99,7 +130,7 @@ def test_bisection_counts_the_marks_passed(spark, size):
     assert column(found, "passed", "id") == expected
 
 
-def test_rank_of_a_whole_table_has_no_gaps_and_puts_nulls_first(spark, tiny_slices):
+def test_rank_of_a_whole_table_has_no_gaps_and_puts_nulls_first(spark, large_scale):
     rows = random_rows(1, 5)
     ranked = with_rank(frame(spark, rows, ROW), "rank", ["tag", F.negative("id")], start=10)
     in_order = sorted(rows, key=lambda row: (row["tag"] or "", -row["id"]))
@@ -107,7 +138,7 @@ def test_rank_of_a_whole_table_has_no_gaps_and_puts_nulls_first(spark, tiny_slic
 
 
 @pytest.mark.parametrize("limit", [3, 1_200])
-def test_top_per_group_for_short_and_long_lists(spark, tiny_slices, limit):
+def test_top_per_group_for_short_and_long_lists(spark, large_scale, limit):
     rows = spark.range(4_000, numPartitions=7).withColumn("group", F.col("id") % 3)
     kept = top_per_group(rows, "rank", [F.negative("id")], ["group"], limit)
     expected = [
@@ -117,7 +148,7 @@ def test_top_per_group_for_short_and_long_lists(spark, tiny_slices, limit):
     assert records(kept, "id") == expected
 
 
-def test_quantiles_equal_numpy_despite_ties_and_nulls(spark, tiny_slices):
+def test_quantiles_equal_numpy_despite_ties_and_nulls(spark, large_scale):
     rows = [row for row in random_rows(2, 5, count=900) if row["group"]]
     shares = {
         "low": Fraction(0),
@@ -162,7 +193,7 @@ def test_surplus_counts_copies_and_matches_nulls(spark):
     assert Counter(column(left, "tag")) == {"a": 21, None: 8, "c": 1}
 
 
-def test_picks_are_even_and_stay_inside_the_group(spark, tiny_slices):
+def test_picks_are_even_and_stay_inside_the_group(spark, large_scale):
     pool = frame(
         spark,
         [{"id": n, "group": "hot" if n < 20 else "other", "amount": n} for n in range(25)],

@@ -29,7 +29,7 @@ def test_all_features_take_one_shuffle_and_three_sorts(spark, awkward_dir):
 
 
 def test_cutting_a_busy_account_adds_no_join_and_rereads_only_its_rows(
-    spark, tiny_slices, awkward_dir
+    spark, large_scale, awkward_dir
 ):
     plan = plan_of(feature_table(read_table(spark, awkward_dir, "access_events")), "formatted")
     pushed = re.findall(r"PushedFilters: (.*)", plan)
@@ -48,7 +48,7 @@ def test_cutting_a_busy_account_adds_no_join_and_rereads_only_its_rows(
         ("pattern_detection", {"event_id", "is_anomaly", "anomaly_type", "anomaly_score"}),
     ],
 )
-def test_scans_read_only_the_columns_needed(spark, tiny_slices, awkward_dir, name, needed):
+def test_scans_read_only_the_columns_needed(spark, large_scale, awkward_dir, name, needed):
     assert columns_read(QUERIES[name](spark, awkward_dir)) == needed
 
 

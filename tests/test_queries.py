@@ -7,7 +7,7 @@ import pytest
 
 from gatesight.queries.catalog import QUERIES, statements
 from gatesight.sources import scratch
-from tests.support import assert_same_rows, by_sql, cutting_small_groups
+from tests.support import as_if_large, assert_same_rows, by_sql
 
 
 @pytest.fixture(scope="module", params=["sample", "awkward", "eventless"])
@@ -27,7 +27,7 @@ def outcomes(request, session, sample_data, awkward_dir, eventless_dir):
         item.callspec.params for item in request.session.items if item.module is request.module
     ]
     selected = [case["name"] for case in cases if case["outcomes"] == request.param]
-    slicing = cutting_small_groups(session) if request.param == "awkward" else nullcontext()
+    slicing = as_if_large(session) if request.param == "awkward" else nullcontext()
     with slicing, ThreadPoolExecutor(6) as pool:
         return {name: pool.submit(run, name) for name in reversed(selected)}
 

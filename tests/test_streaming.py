@@ -52,14 +52,14 @@ def assert_quarantined_once(job: StreamingJob, data_dir: str) -> None:
 @pytest.mark.parametrize(
     ("job_class", "table", "schema", "statement"),
     [
-        (detector.Features, "access_events", STORED_EVENT, "stream_features"),
+        (detector.Features, "access_events", STORED_EVENT, "build_features"),
         (detector.Scoring, "feature_rows", MEASURED_EVENT, "stream_scoring"),
         (monitors.HourlyActivity, "access_events", STORED_EVENT, "stream_hourly_activity"),
         (monitors.SeenResources, "access_events", STORED_EVENT, "stream_seen_resources"),
         (monitors.TravelAlerts, "access_events", STORED_EVENT, "stream_travel_alerts"),
         (monitors.TopEvents, "scored_archive", SCORED_EVENT, "stream_top_events"),
     ],
-    ids=lambda value: value.__name__ if isinstance(value, type) else "",
+    ids=["features", "scoring", "hourly-activity", "seen-resources", "travel-alerts", "top-events"],
 )
 def test_a_killed_job_on_tables_loses_and_doubles_nothing(
     spark, awkward_tables, awkward_dir, folders, job_class, table, schema, statement
@@ -113,7 +113,7 @@ def test_features_are_the_same_across_baseline_snapshots(
         catch_up(job)
 
     assert job.baselines.table.snapshots.versions() == [1]
-    assert_same_rows(job.result(), by_sql("stream_features", awkward_dir))
+    assert_same_rows(job.result(), by_sql("build_features", awkward_dir))
 
 
 def test_late_logins_amend_withdraw_and_add_travel_alerts(spark, folders):
