@@ -1,8 +1,8 @@
 """Exact order statistics and quantiles by selection.
 
-Spark's `percentile` gathers all of a group's distinct values in one task. Here the values are cut
-into slices and counted, which tells in which slices the wanted positions lie; only those are
-sorted.
+Spark's `percentile` gathers all of a group's distinct values in one task. Here one scan counts the
+values per narrow range, or *cell*, which tells in which cells the wanted positions lie. A second
+scan fetches just those cells, and only they are sorted.
 """
 
 from collections.abc import Mapping, Sequence
@@ -14,53 +14,57 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from gatesight.functions.numbers import or_zero, quotient
-from gatesight.operators.slicing import SLICE, Slicing, so_far
+from gatesight.operators.lookup import lookup
+from gatesight.operators.running import Totals, with_earlier
+from gatesight.operators.slicing import earlier
 from gatesight.sources.scratch import materialize
 
 VALUE_COUNT = "value_count"
 
-# Most slices are only counted, so finer ones cost little and leave less to sort.
-_SLICES_PER_TASK = 128
+# Larger magnitudes share the outermost cells, as scaling them would overflow.
+_LARGEST_CELL = 1e280
 
 
 def values_at(
-    rows: DataFrame, value: str, key: str, positions: Mapping[str, Column], by: Sequence[str] = ()
+    rows: DataFrame,
+    value: str,
+    key: str,
+    positions: Mapping[str, Column],
+    by: Sequence[str] = (),
+    cell_bits: int = 9,
 ) -> DataFrame:
-    """Per group, `value_count` and the sorted non-null values at the named positions, from 0.
+    """Per group, `value_count` and the sorted non-null numbers at the named positions, from 0.
 
-    A position is an expression of `value_count`. `key` tells a group's rows apart, so that even a
-    long run of equal values is shared out. The `by` columns must not be null.
+    A position is an expression of `value_count`. `key` tells a group's rows apart. The `by` columns
+    must not be null. Values share a cell if they agree to `cell_bits` significant bits; few bits
+    suit many small groups.
     """
-    values = rows.where(F.col(value).isNotNull()).select(*by, value, key)
-    slicing = Slicing.plan(values, by, [value, key], _SLICES_PER_TASK)
-    sliced = slicing.assign(values).drop(key)
-
-    slices = slicing.across_slices()
-    whole_group = slices.rowsBetween(Window.unboundedPreceding, Window.unboundedFollowing)
-    size = F.col("count")
-    spans = sliced.groupBy(*by, SLICE).count()
-    spans = spans.withColumns(
-        {
-            VALUE_COUNT: F.sum(size).over(whole_group),
-            "start": F.sum(size).over(so_far(slices)) - size,
-        }
+    values = rows.where(F.isnotnull(value)).select(*by, value, key, _cell(value, cell_bits))
+    cell, count = [*by, "cell"], F.col("count")
+
+    group = Window.partitionBy(*by)
+    start = or_zero(F.sum(count).over(earlier(group.orderBy("cell"))))
+    offsets = (
+        values.groupBy(*cell)
+        .count()
+        .withColumns({VALUE_COUNT: F.sum(count).over(group), "start": start})
+        .withColumns({name: position - F.col("start") for name, position in positions.items()})
     )
-    offsets = spans.withColumns({name: at - F.col("start") for name, at in positions.items()})
-    wanted = offsets.where(reduce(or_, (F.col(name).between(0, size - 1) for name in positions)))
-    if slicing.cut_count:
-        # Knowing how few slices are wanted, Spark drops the others' rows before it shuffles.
-        wanted = materialize(wanted, "quantile-slices")
-
-    offset = F.row_number().over(slicing.within_slice().orderBy(value)) - 1
-    picks = (F.max(F.when(F.col("offset") == F.col(n), F.col(value))).alias(n) for n in positions)
-    return (
-        sliced.join(wanted, [*by, SLICE])
-        .withColumn("offset", offset)
-        .where(F.col("offset").isin(*map(F.col, positions)))
-        .groupBy(*by)
-        .agg(or_zero(F.max(VALUE_COUNT)).alias(VALUE_COUNT), *picks)
+    is_wanted = reduce(or_, (F.col(name).between(0, count - 1) for name in positions))
+    wanted = materialize(offsets.where(is_wanted).drop("count", "start"), "wanted-cells")
+
+    distinct = lookup(values, wanted, cell, spread_by=key).groupBy(*wanted.columns, value).count()
+    ranked = with_earlier(
+        materialize(distinct, "cell-values"), cell, [value], Totals({"below": count})
     )
 
+    def value_at(name: str) -> Column:
+        is_here = (F.col(name) - F.col("below")).between(0, count - 1)
+        return F.max(F.when(is_here, F.col(value))).alias(name)
+
+    value_count = or_zero(F.max(VALUE_COUNT)).alias(VALUE_COUNT)
+    return ranked.groupBy(*by).agg(value_count, *map(value_at, positions))
+
 
 def quantiles(
     rows: DataFrame, value: str, key: str, shares: Mapping[str, Fraction], by: Sequence[str] = ()
@@ -77,3 +81,10 @@ def quantiles(
         between = (scaled % share.denominator).cast("double") / share.denominator
         results.append((below + (above - below) * between).alias(name))
     return values_at(rows, value, key, positions, by).select(*by, VALUE_COUNT, *results)
+
+
+def _cell(value: str, bits: int) -> Column:
+    """The value rounded to its leading bits by Veltkamp's splitting, which keeps the order."""
+    number = F.greatest(F.lit(-_LARGEST_CELL), F.least(F.lit(_LARGEST_CELL), F.col(value)))
+    scaled = number * (2.0 ** (53 - bits) + 1)
+    return (scaled - (scaled - number)).alias("cell")

@@ -51,13 +51,7 @@ class Slicing:
     in_cut_group: Column | None = None
 
     @classmethod
-    def plan(
-        cls,
-        rows: DataFrame,
-        by: Sequence[str],
-        order: Sequence[str],
-        slices_per_task: int = SLICES_PER_TASK,
-    ) -> "Slicing":
+    def plan(cls, rows: DataFrame, by: Sequence[str], order: Sequence[str]) -> "Slicing":
         """Choose the cuts, at the cost of one count and one scan of the `by` and `order` columns.
 
         Rows that tie in `order` are never separated, so it should end in a unique column.
@@ -67,7 +61,7 @@ class Slicing:
         row_count = rows.count()
         if row_count < min_rows:
             return cls(by, order)
-        slice_count = min(_task_count(spark) * slices_per_task, MAX_SLICES)
+        slice_count = min(_task_count(spark) * SLICES_PER_TASK, MAX_SLICES)
         slice_rows = max(row_count // slice_count, min_rows // SLICES_PER_TASK, 1)
         marks = _evenly_spaced(rows.select(*by, *order), slice_rows)
 

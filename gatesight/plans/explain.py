@@ -89,9 +89,10 @@ def against_own_ranges(scored: DataFrame) -> DataFrame:
     ends = {"low": quotient(count - 1, 20), "high": quotient(19 * count - 1, 20)}
     group = ["user_id", "feature"]
     normal = values.where(~F.col("predicted_anomaly"))
-    ranges = materialize(values_at(normal, "feature_value", "event_id", ends, group), "ranges")
+    ranges = values_at(normal, "feature_value", "event_id", ends, group, cell_bits=2)
+    flagged = values.where("predicted_anomaly")
     low, high = (F.when(count >= MIN_HISTORY, F.col(name)) for name in ends)
-    return lookup(values.where("predicted_anomaly"), ranges, group, "left").select(
+    return lookup(flagged, materialize(ranges, "ranges"), group, "left").select(
         "event_id",
         "feature",
         "user_id",

@@ -15,6 +15,7 @@ from gatesight.model.scoring import with_scores
 from gatesight.model.training import fit
 from gatesight.model.trees import LeafFinder, grow_tree, unbuilt_path_length
 from gatesight.plans.detection import detect, train
+from gatesight.plans.distributions import standardized
 from gatesight.schema import FEATURES, FOREST_NODE, MEASURED_EVENT
 from gatesight.sources import files
 from tests import awkward_data, brute_force
@@ -112,6 +113,15 @@ def test_scores_of_a_forest_with_many_leaves_equal_walking_its_trees(spark):
     )
 
 
+def test_standardising_the_features_first_gives_the_same_scores(spark):
+    features = frame(spark, awkward_data.measured_events(), MEASURED_EVENT)
+    plain, scaled = (
+        with_scores(table, fit(table, Settings(tree_count=20))).select("event_id", "anomaly_score")
+        for table in (features, standardized(features))
+    )
+    assert_same_rows(scaled, plain)
+
+
 def test_an_outlier_ranks_first_and_equal_rows_score_equally(spark):
     rows = [{"event_id": n, "hour_deviation": n % 7 / 7, "bytes_ratio": n % 3} for n in range(400)]
     rows.append({"event_id": 400, "hour_deviation": 30.0, "bytes_ratio": 500.0})

@@ -14,7 +14,7 @@ from gatesight.operators.bursts import bursts
 from gatesight.operators.lookup import lookup
 from gatesight.operators.multisets import surplus
 from gatesight.operators.picking import with_pick
-from gatesight.operators.quantiles import quantiles
+from gatesight.operators.quantiles import quantiles, values_at
 from gatesight.operators.ranking import top_per_group, with_rank
 from gatesight.operators.running import DistinctCounts, Totals, TrailingSums, with_earlier
 from gatesight.operators.slicing import SLICE, Slicing
@@ -169,6 +169,23 @@ def test_quantiles_equal_numpy_despite_ties_and_nulls(spark, large_scale):
         )
 
 
+@pytest.mark.parametrize(
+    "values",
+    [
+        [1 + n * 2**-40 for n in range(400)],
+        [sign * 1.7**power for sign in (-1, 0.0, 1) for power in range(-1_400, 1_330, 7)],
+    ],
+    ids=["all-in-one-cell", "every-magnitude"],
+)
+def test_order_statistics_are_exact_however_the_values_lie(spark, large_scale, values):
+    rows = [{"id": n, "value": value} for n, value in enumerate(values)]
+    positions = {f"at_{n}": n for n in [*range(0, len(values), 53), len(values) - 1]}
+    table = frame(spark, rows, {"id": "bigint", "value": "double"})
+    found = values_at(table, "value", "id", {name: F.lit(n) for name, n in positions.items()})
+    expected = {name: sorted(values)[n] for name, n in positions.items()}
+    assert records(found) == [{"value_count": len(values)} | expected]
+
+
 def test_a_burst_lasts_through_a_pause_of_exactly_the_gap(spark):
     seconds = [599, 1_199, 1_799, 2_400, 2_400, 9_000]
     events = [
