@@ -90,6 +90,7 @@ _ARGUMENTS = {
     "missing_words": {"nargs": "+", "help": "words that stand for a missing value"},
     "load_date": {**_DATE, "help": "the date of the load"},
     "through": {**_DATE, "help": "the last load date to apply"},
+    "weeks_per_step": {"type": int, "help": "weeks of loads to apply in one go"},
     "tree_count": {"type": int, "help": "trees in the forest"},
     "sample_size": {"type": int, "help": "rows that each tree is grown on"},
     "seed": {"type": int, "help": "seed of all random draws"},

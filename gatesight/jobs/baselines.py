@@ -2,14 +2,20 @@
 
 import datetime as dt
 
-from pyspark.sql import SparkSession
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from gatesight.functions.times import monday_of
 from gatesight.plans import baselines
-from gatesight.plans.ingest import latest_load_date
 from gatesight.sources import files, scratch
 from gatesight.sources.output import Output, Tables
-from gatesight.sources.versioned import FoldedTable, VersionedTable, date_version, latest_per
+from gatesight.sources.versioned import (
+    FoldedTable,
+    VersionedTable,
+    date_version,
+    latest_per,
+    version_date,
+)
 
 
 @scratch.scope()
@@ -25,35 +31,63 @@ def build_baselines(spark: SparkSession, events_path: str, out_dir: str) -> Tabl
 
 
 def update_baselines(
-    spark: SparkSession, store_path: str, out_dir: str, through: dt.date | None = None
+    spark: SparkSession,
+    store_path: str,
+    out_dir: str,
+    through: dt.date | None = None,
+    weeks_per_step: int = 1,
 ) -> Tables:
-    """Merge the loads not yet applied, up to `through` or the newest, into the stored baselines.
+    """Merge the loads not yet applied into the stored baselines, week by week.
 
-    Earlier loads are not read again. A run that has several weeks to catch up on takes them in one
-    go and still keeps `versions` per user and week. The upsert into `current` comes last and
-    commits the run under its last load date; whatever a stopped run wrote before that is ignored.
+    It goes on to `through`, or to the newest load, and never reads earlier loads again. Several
+    `weeks_per_step` catch up on a backlog in fewer scans, and still keep a version of every week.
     """
-    current = FoldedTable(spark, files.join(out_dir, "current"), latest_per("user_id"))
-    known = VersionedTable(spark, files.join(out_dir, "known_resources"))
-    history = VersionedTable(spark, files.join(out_dir, "versions"))
-    runs = current.changes.versions()
-
-    loads = spark.read.parquet(store_path)
+    stored, loads = StoredBaselines(spark, out_dir), spark.read.parquet(store_path)
+    load_date = F.col("load_date")
     if through is not None:
-        loads = loads.where(F.col("load_date") <= through)
-    if runs:
-        applied_through = dt.datetime.strptime(str(runs[-1]), "%Y%m%d").date()
-        loads = loads.where(F.col("load_date") > applied_through)
-
-    if newest := latest_load_date(loads):
-        run = date_version(newest)
-        found = known.commit(run, baselines.discoveries(loads, known.scan(runs) if runs else None))
-        versions = history.commit(run, baselines.weekly_versions(loads, found, current.content()))
-        current.commit(run, baselines.last_versions(versions))
-        runs.append(run)
-    if not runs:
+        loads = loads.where(load_date <= through)
+    if applied := stored.applied_through():
+        loads = loads.where(load_date > applied)
+
+    weeks = sorted(loads.groupBy(monday_of(load_date)).agg(F.max(load_date)).collect())
+    for start in range(0, len(weeks), weeks_per_step):
+        mondays, last_loads = zip(*weeks[start : start + weeks_per_step])
+        stored.apply(loads.where(load_date.between(mondays[0], last_loads[-1])), last_loads[-1])
+
+    if not weeks and not applied:
         nothing = baselines.weekly_versions(loads, baselines.discoveries(loads))
         return {"current": nothing, "versions": nothing}
-    # A week that two runs shared has a row from each, and the later one is the week's version.
-    weekly = latest_per("user_id", "load_week")(history.scan(runs))
-    return {"current": current.read(), "versions": weekly}
+    return {"current": stored.current.read(), "versions": stored.versions()}
+
+
+class StoredBaselines:
+    """The `current` baselines, their weekly versions, and the resources that they have counted.
+
+    Each step writes to all three under its last load date. The upsert into `current` comes last and
+    commits the step; whatever a stopped step wrote before that is ignored.
+    """
+
+    def __init__(self, spark: SparkSession, folder: str):
+        self.current = FoldedTable(spark, files.join(folder, "current"), latest_per("user_id"))
+        self._versions = VersionedTable(spark, files.join(folder, "versions"))
+        self._known = VersionedTable(spark, files.join(folder, "known_resources"))
+
+    def applied_through(self) -> dt.date | None:
+        """The last load date that the baselines include."""
+        steps = self._steps()
+        return version_date(steps[-1]) if steps else None
+
+    def apply(self, loads: DataFrame, last_load: dt.date) -> None:
+        """Merge in the events of the next loads."""
+        done, step = self._steps(), date_version(last_load)
+        known = self._known.scan(done) if done else None
+        found = self._known.commit(step, baselines.discoveries(loads, known))
+        versions = baselines.weekly_versions(loads, found, self.current.content())
+        self.current.commit(step, baselines.last_versions(self._versions.commit(step, versions)))
+
+    def versions(self) -> DataFrame:
+        """One row per user and week. Of a week that two steps shared, the later row counts."""
+        return latest_per("user_id", "load_week")(self._versions.scan(self._steps()))
+
+    def _steps(self) -> list[int]:
+        return self.current.changes.versions()

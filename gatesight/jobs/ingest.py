@@ -107,7 +107,7 @@ def scan_lines(spark: SparkSession, lines_path: str, out_dir: str) -> Tables:
 def export_feeds(
     spark: SparkSession, events_path: str, directory_path: str, raw_dir: str
 ) -> Tables:
-    """Write events out as the three native CSV feeds, for replay or hand-over."""
+    """Write events out as the three native CSV feeds, in a folder that has none yet."""
     native = ingest.as_feeds(spark.read.parquet(events_path), spark.read.parquet(directory_path))
     feeds.write_csv(native, raw_dir)
     return {feed.table: rows for feed, rows in feeds.read_csv(spark, raw_dir).items()}

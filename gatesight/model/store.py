@@ -9,6 +9,7 @@ from gatesight.model.forest import Forest, InvalidForest
 from gatesight.model.scoring import DEFAULT_CUTOFF
 from gatesight.schema import FOREST_NODE, ddl
 from gatesight.sources import files
+from gatesight.sources.output import Output
 
 _SETTINGS = "tree_count int, sample_size int, seed bigint, cutoff double"
 
@@ -34,14 +35,12 @@ def save(spark: SparkSession, model: Model, path: str) -> None:
         "seed": model.seed,
         "cutoff": model.cutoff,
     }
-    tables = {
-        "nodes": spark.createDataFrame(forest.nodes),
-        "settings": spark.createDataFrame(pa.Table.from_pylist([settings]), _SETTINGS),
-    }
-    files.write_note(spark, files.join(path, _STATUS_NOTE), "saving")
-    for name, table in tables.items():
-        table.coalesce(1).write.parquet(files.join(path, name), mode="overwrite")
-    files.write_note(spark, files.join(path, _STATUS_NOTE), _SAVED)
+    settings_table = spark.createDataFrame(pa.Table.from_pylist([settings]), _SETTINGS)
+    nodes = spark.createDataFrame(forest.nodes)
+    out = Output(spark, path)
+    files.write_note(spark, out.path(_STATUS_NOTE), "saving")
+    out.write_all(nodes=nodes.coalesce(1), settings=settings_table)
+    files.write_note(spark, out.path(_STATUS_NOTE), _SAVED)
 
 
 def is_saved(spark: SparkSession, path: str) -> bool:

@@ -74,9 +74,8 @@ def lines_per_file(parsed: DataFrame) -> DataFrame:
 
 def _unquoted(field: Column) -> Column:
     inside = field.substr(F.lit(2), F.length(field) - 2)
-    return F.when(
-        field.startswith('"'), F.replace(inside, F.lit('""'), F.lit('"'))
-    ).otherwise(field)
+    unescaped = F.replace(inside, F.lit('""'), F.lit('"'))
+    return F.when(field.startswith('"'), unescaped).otherwise(field)
 
 
 def _typed(feed: Feed) -> tuple[Column, dict[str, Column]]:

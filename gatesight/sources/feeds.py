@@ -140,8 +140,8 @@ def stream_csv(spark: SparkSession, raw_dir: str, feeds: tuple[Feed, ...] = FEED
     return {feed: _open(spark.readStream, raw_dir, feed, multiline=True) for feed in feeds}
 
 
-def write_csv(raw: RawFeeds, raw_dir: str, mode: str = "overwrite") -> None:
-    """Write each feed as a folder of CSV files with its header."""
+def write_csv(raw: RawFeeds, raw_dir: str, mode: str = "errorifexists") -> None:
+    """Write each feed as a folder of CSV files with its header. Raw feeds are never replaced."""
 
     def write(feed: Feed) -> None:
         writer = raw[feed].select(*feed.columns).write.options(**_CSV_DIALECT)
@@ -151,9 +151,10 @@ def write_csv(raw: RawFeeds, raw_dir: str, mode: str = "overwrite") -> None:
 
 
 def _open(reader, raw_dir: str, feed: Feed, multiline: bool) -> DataFrame:
-    declared = reader.schema(
-        ddl({**feed.columns, CORRUPT_RECORD: "string"})
-    ).options(**_CSV_DIALECT)
-    return declared.csv(
-        csv_path(raw_dir, feed), multiLine=multiline, columnNameOfCorruptRecord=CORRUPT_RECORD
+    return reader.csv(
+        csv_path(raw_dir, feed),
+        schema=ddl({**feed.columns, CORRUPT_RECORD: "string"}),
+        multiLine=multiline,
+        columnNameOfCorruptRecord=CORRUPT_RECORD,
+        **_CSV_DIALECT,
     )

@@ -11,6 +11,7 @@ from gatesight.sources import files
 
 Tables = dict[str, DataFrame]
 
+_OWN_TABLES = "_own_tables"
 _NULL_PARTITION = "__HIVE_DEFAULT_PARTITION__"
 
 
@@ -26,7 +27,11 @@ def publish(rows: DataFrame, path: str, partition_by: str | None = None) -> Data
 
 
 class Output:
-    """A folder with one subfolder per table. `tables` holds scans of those written so far."""
+    """A folder with one subfolder per table. `tables` holds scans of those written so far.
+
+    The folder keeps a record of the tables that jobs made in it. Only those are ever replaced, so
+    a job that is pointed at the wrong folder stops instead of destroying someone's data.
+    """
 
     def __init__(self, spark: SparkSession, folder: str):
         self.spark = spark
@@ -39,20 +44,28 @@ class Output:
 
     def write(self, name: str, rows: DataFrame, partition_by: str | None = None) -> DataFrame:
         """Publish a table."""
-        self.tables[name] = publish(rows, self.path(name), partition_by)
+        self.tables[name] = publish(rows, self._claim(name), partition_by)
         return self.tables[name]
 
     def write_load(self, name: str, rows: DataFrame, load_date: dt.date | None) -> DataFrame:
         """Publish one load's partition of a table, leaving the other loads alone."""
         partition = f"load_date={load_date or _NULL_PARTITION}"
-        self.tables[name] = publish(rows, self.path(name, partition))
+        self.tables[name] = publish(rows, files.join(self._claim(name), partition))
         return self.tables[name]
 
     def write_all(self, **tables: DataFrame | Callable[[], DataFrame]) -> None:
         """Publish tables side by side. Give a function where planning a table runs jobs as well."""
 
         def write(name: str, rows: DataFrame | Callable[[], DataFrame]) -> DataFrame:
-            return publish(rows if isinstance(rows, DataFrame) else rows(), self.path(name))
+            return publish(rows if isinstance(rows, DataFrame) else rows(), self._claim(name))
 
         written = side_by_side(self.spark, (partial(write, *table) for table in tables.items()))
         self.tables.update(zip(tables, written))
+
+    def _claim(self, name: str) -> str:
+        path, record = self.path(name), self.path(_OWN_TABLES, name)
+        if not files.exists(self.spark, record):
+            if files.exists(self.spark, path):
+                raise FileExistsError(f"{path} is in the way, and no earlier run wrote it")
+            files.write_note(self.spark, record, "")
+        return path

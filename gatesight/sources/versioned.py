@@ -121,6 +121,11 @@ def date_version(date: dt.date) -> int:
     return int(date.strftime("%Y%m%d"))
 
 
+def version_date(version: int) -> dt.date:
+    """The date that `date_version` turned into a number."""
+    return dt.datetime.strptime(str(version), "%Y%m%d").date()
+
+
 def latest_per(*key: str) -> Callable[[DataFrame], DataFrame]:
     """The fold that makes every change an upsert by `key`."""
 

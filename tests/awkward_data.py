@@ -194,19 +194,12 @@ def _lines(feed: Feed, rows: list[dict]) -> list[dict]:
 
 
 def _schedule() -> list[dict]:
+    feasible = [("svc_backup", 3), ("ana", 15), ("bo", 7), ("bo", 7), ("guest1", 2)]
+    hopeless = [("idle", 2), (None, 2), ("ana", 40)]
     wishes = [
         (pattern, user, at(days=day).date())
         for pattern in STEP_MINUTES
-        for user, day in [
-            ("svc_backup", 3),
-            ("ana", 15),
-            ("bo", 7),
-            ("bo", 7),
-            ("guest1", 2),
-            ("idle", 2),
-            (None, 2),
-            ("ana", 40),
-        ]
+        for user, day in feasible + hopeless
     ]
     wishes += [
         ("Off_Hours", "ana", START.date()),

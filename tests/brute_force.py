@@ -46,9 +46,8 @@ def _measure(event: dict, past: list[dict]) -> dict:
             values["geo_change_score"] = 2.0 if now - logins[-1]["event_ts"] < DAY / 12 else 1.0
     if event["action"] is not None and past:
         values["is_rare_action"] = sum(e["action"] != event["action"] for e in past) / len(past)
-    values["failed_attempt_count"] = [
-        (e["source"], e["status"]) for e in recent
-    ].count(("app", "fail"))
+    failures = [e for e in recent if e["source"] == "app" and e["status"] == "fail"]
+    values["failed_attempt_count"] = len(failures)
     values["is_first_time_resource"] = int(event["resource"] not in resources | {None})
     return values
 

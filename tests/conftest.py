@@ -13,7 +13,7 @@ from tests.support import as_if_large, write_data_folder
 def session(tmp_path_factory):
     spark = start_session(
         {
-            "spark.master": "local[*]",
+            "spark.master": "local[*,2]",
             "spark.driver.memory": "4g",
             "spark.log.level": "ERROR",
             "spark.ui.showConsoleProgress": "false",

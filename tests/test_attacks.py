@@ -55,9 +55,8 @@ def test_attacks_follow_their_timetable(attacks, pattern):
     for entry, rows, own in attacks[pattern]:
         start = rows[0]["event_ts"]
         assert start.date() == entry["attack_date"]
-        assert [
-            (row["event_ts"] - start) / dt.timedelta(minutes=1) for row in rows
-        ] == MINUTES[pattern]
+        minutes = [(row["event_ts"] - start) / dt.timedelta(minutes=1) for row in rows]
+        assert minutes == MINUTES[pattern]
         assert {(r["user_id"], r["is_anomaly"], r["anomaly_type"]) for r in rows} == {
             (entry["user_id"], True, pattern)
         }
@@ -72,10 +71,8 @@ def test_logins_come_from_home_and_then_from_abroad(attacks):
         assert (login["source"], login["country"], login["resource"]) == (
             "vpn", HOMES.get(entry["user_id"]), None
         )
-        assert (
-            sign_in["action"], sign_in["status"], sign_in["country"]
-        ) == ("auth", "success", None)
-        assert sign_in["resource"] in APPS
+        assert (sign_in["action"], sign_in["status"]) == ("auth", "success")
+        assert sign_in["resource"] in APPS and sign_in["country"] is None
     for entry, (home, abroad), _ in attacks["impossible_travel"]:
         assert home["country"] == HOMES.get(entry["user_id"])
         assert abroad["country"] in {"JP", "BR", "AU", "ZA"} - {home["country"]}

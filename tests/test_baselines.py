@@ -14,17 +14,15 @@ from tests.support import START, assert_same_rows, by_sql, frame, records, stopp
 
 
 def test_updates_in_pieces_and_after_a_stop_count_every_load_once(spark, awkward_dir, tmp_path):
-    def update(days: int | None = None):
+    def update(days: int | None = None, weeks_per_step: int = 1):
         through = None if days is None else START.date() + dt.timedelta(days=days)
-        return update_baselines(
-            spark, table_path(awkward_dir, "access_events"), str(tmp_path), through
-        )
+        store_path = table_path(awkward_dir, "access_events")
+        return update_baselines(spark, store_path, str(tmp_path), through, weeks_per_step)
 
-    update(6)
-    update(9)
+    update(3)
     with stopping_at(FoldedTable, "commit"):
-        update(12)
-    update()
+        update(5)
+    update(weeks_per_step=2)
     stored = update()
 
     versions = by_sql("update_baselines", awkward_dir)

@@ -10,14 +10,14 @@ from gatesight.sources.tables import read_feeds, table_path
 from gatesight.streaming.monitors import FailedSignIns
 from tests.support import assert_same_rows, by_sql, column, records
 
+COMMANDS = cli.BATCH_COMMANDS | cli.LIVE_COMMANDS
 
-@pytest.mark.parametrize("command", cli.BATCH_COMMANDS | cli.LIVE_COMMANDS)
+
+@pytest.mark.parametrize("command", COMMANDS)
 def test_help_names_everything_that_a_command_needs(command, capsys):
     with pytest.raises(SystemExit, match="0"):
         cli.main([command, "--help"])
-    _, *parameters = inspect.signature(
-        (cli.BATCH_COMMANDS | cli.LIVE_COMMANDS)[command]
-    ).parameters.values()
+    _, *parameters = inspect.signature(COMMANDS[command]).parameters.values()
     shown = capsys.readouterr().out
     assert all(each.name in shown for each in parameters if each.default is each.empty)
 

@@ -5,9 +5,11 @@ import math
 
 import pytest
 
+from gatesight.jobs.dashboard import refresh_dashboard
 from gatesight.plans import explain, triage, views
 from gatesight.schema import SAVED_VIEW, SCORED_EVENT
-from tests.support import START, at, column, frame, records
+from gatesight.sources.tables import table_path
+from tests.support import START, assert_same_rows, at, by_sql, column, frame, records
 
 EVERYTHING = {"view_id": 1, "flagged_only": False, "show_labels": True}
 
@@ -65,9 +67,23 @@ def test_equal_deviations_keep_the_order_of_the_features(spark):
 def test_histogram_bins_include_their_upper_edge(spark, scores, filled_bins):
     scored = archive(spark, [{"anomaly_score": score} for score in scores])
     bins = records(views.score_histograms(scored, frame(spark, [EVERYTHING], SAVED_VIEW)))
-    assert {
-        row["bin_no"]: row["event_count"] for row in bins
-    } == dict.fromkeys(range(1, 41), 0) | filled_bins
+    counts = {row["bin_no"]: row["event_count"] for row in bins}
+    assert counts == dict.fromkeys(range(1, 41), 0) | filled_bins
+
+
+def test_the_dashboard_job_writes_every_panel(spark, awkward_dir, tmp_path):
+    inputs = [table_path(awkward_dir, name) for name in ("scored_archive", "analyst_views")]
+    refresh_dashboard(spark, *inputs, str(tmp_path))
+    statements = {
+        "ranked_table": "refresh_dashboard",
+        "reasons": "view_reasons",
+        "headline_report": "kpi_summary",
+        "filter_choices": "filter_domains",
+        "score_histograms": "score_histogram",
+        "label_counts": "view_label_counts",
+    }
+    for panel, statement in statements.items():
+        assert_same_rows(spark.read.parquet(str(tmp_path / panel)), by_sql(statement, awkward_dir))
 
 
 def test_an_event_far_down_a_view_can_be_opened(spark, large_scale):

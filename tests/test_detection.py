@@ -7,6 +7,7 @@ import pyarrow.parquet as pq
 import pytest
 
 from gatesight.jobs import end_to_end, retraining
+from gatesight.jobs.detect import score_load
 from gatesight.model import store
 from gatesight.model.forest import Settings
 from gatesight.model.training import fit_many
@@ -14,13 +15,14 @@ from gatesight.plans import tuning
 from gatesight.queries import detection
 from gatesight.schema import FEATURES, MEASURED_EVENT, SCORED_EVENT
 from gatesight.sources import feeds
-from gatesight.sources.tables import read_feeds
+from gatesight.sources.tables import read_feeds, table_path
 from gatesight.sources.versioned import VersionedTable, date_version
 from tests import awkward_data, brute_force
 from tests.brute_force import assert_scores_agree, independent_scores, matrix
 from tests.support import (
     START,
     assert_same_rows,
+    at,
     by_sql,
     column,
     frame,
@@ -88,6 +90,22 @@ def test_the_whole_detector_resumes_at_the_first_unfinished_stage(spark, awkward
         assert {name: row[name] for name in FEATURES} == pytest.approx(expected[row["event_seq"]])
 
 
+def test_scoring_a_load_again_replaces_that_load_only(spark, awkward_tables, awkward_dir, tmp_path):
+    inputs = [table_path(awkward_dir, name) for name in ("access_events", "forest_nodes")]
+    older, newer = (at(days=days).date() for days in (9, 12))
+    for load_date, cutoff in ((older, 1.0), (newer, 1.0), (older, 0.0)):
+        score_load(spark, *inputs, str(tmp_path), load_date, cutoff)
+
+    events = awkward_tables["access_events"]
+    features = brute_force.features(events)
+    loaded = [e["event_id"] for e in events if e["load_date"] in (older, newer)]
+    scored = records(spark.read.parquet(str(tmp_path / "load_scores")), "event_id")
+    assert [row["event_id"] for row in scored] == [n for n in loaded if n in features]
+    for row in scored:
+        assert row["predicted_anomaly"] == (row["load_date"] == older)
+        assert {name: row[name] for name in FEATURES} == pytest.approx(features[row["event_id"]])
+
+
 def test_each_week_is_scored_by_the_week_before_and_finished_weeks_are_kept(spark, tmp_path):
     rows, small = awkward_data.measured_events(), Settings(tree_count=10)
     first, second = START.date(), START.date() + dt.timedelta(weeks=1)

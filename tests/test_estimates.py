@@ -49,9 +49,8 @@ def test_estimated_percentiles(spark, data_dir):
 
 
 def test_estimated_distinct_counts(spark, data_dir):
-    events = pq.read_table(
-        table_path(data_dir, "access_events")
-    ).to_pandas().dropna(subset="event_ts")
+    stored = pq.read_table(table_path(data_dir, "access_events")).to_pandas()
+    events = stored.dropna(subset="event_ts")
     days = dict(list(events.groupby(events.event_ts.dt.date)))
     estimates = records(approx_daily_distincts(spark, data_dir), "event_date")
 

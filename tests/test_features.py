@@ -2,7 +2,10 @@
 
 import datetime as dt
 
+import pyarrow as pa
 import pytest
+from pyspark import TaskContext
+from pyspark.sql import functions as F
 
 from gatesight.jobs import features as jobs
 from gatesight.plans import history
@@ -47,11 +50,8 @@ EDGES = {
         [event(at(), status="fail")] * 3, "failed_attempt_count", 2
     ),
     "today begins at midnight": (
-        daily_at(9, 5) + [
-            event(at(seconds=-1), resource="a"),
-            event(at(), resource="b"),
-            event(at(hours=23)),
-        ],
+        daily_at(9, 5)
+        + [event(at(seconds=-1), resource="a"), event(at(), resource="b"), event(at(hours=23))],
         "distinct_resources_ratio",
         1,
     ),
@@ -115,6 +115,20 @@ def test_features_of_sliced_users_equal_brute_force(spark, large_scale):
     assert_as_brute_force(feature_table(frame(spark, events, STORED_EVENT)), events)
 
 
+def test_features_are_the_same_when_tasks_fail_and_are_retried(spark, large_scale):
+    @F.arrow_udf("bigint")
+    def lost_once(ids: pa.Array) -> pa.Array:
+        task = TaskContext.get()
+        if task.partitionId() % 2 == 0 and task.attemptNumber() == 0:
+            raise OSError("lost by the test")
+        return ids
+
+    events = awkward_data.events(200, seed=13)
+    unreliable = frame(spark, events, STORED_EVENT).withColumn("event_id", lost_once("event_id"))
+    measured = feature_table(unreliable).withColumn("event_id", lost_once("event_id"))
+    assert_as_brute_force(measured, events)
+
+
 def test_a_condensed_baseline_stands_for_its_events(spark, large_scale):
     timed = [row for row in awkward_data.events(1_500, seed=12) if row["event_ts"]]
     events = sorted(timed, key=lambda row: (row["event_ts"], row["event_id"]))

@@ -193,9 +193,8 @@ def test_a_burst_lasts_through_a_pause_of_exactly_the_gap(spark):
     ]
     events.append({"event_id": 9, "user_id": "bo", "event_ts": at(seconds=2_000)})
     found = bursts(frame(spark, events, STORED_EVENT), 10, {"size": (F.sum, F.lit(1))})
-    assert {
-        row["first_event_id"]: row["size"] for row in records(found)
-    } == {0: 3, 3: 2, 5: 1, 9: 1}
+    sizes = {row["first_event_id"]: row["size"] for row in records(found)}
+    assert sizes == {0: 3, 3: 2, 5: 1, 9: 1}
 
 
 def test_surplus_counts_copies_and_matches_nulls(spark):

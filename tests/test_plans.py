@@ -63,13 +63,14 @@ def test_every_filter_of_an_investigation_reaches_the_scan(spark, awkward_dir):
 
 
 @pytest.mark.parametrize(
-    "name", [
+    "name",
+    [
         "normalize_app",
         "score_with_saved_forest",
         "explanations",
         "top_deviations",
         "feature_vs_normal",
-    ]
+    ],
 )
 def test_row_by_row_queries_do_not_shuffle(spark, awkward_dir, name):
     assert "Exchange" not in plan_of(QUERIES[name](spark, awkward_dir))
@@ -82,13 +83,14 @@ def test_a_filter_does_not_repeat_scoring_or_time_parsing(spark, awkward_dir):
 
 
 @pytest.mark.parametrize(
-    "name", [
+    "name",
+    [
         "score_histogram",
         "unused_resources",
         "standardized_features",
         "validate_detection",
         "plant_failed_storm",
-    ]
+    ],
 )
 def test_no_rows_are_paired_with_all_rows(spark, awkward_dir, name):
     assert not re.search("Cartesian|NestedLoop", plan_of(QUERIES[name](spark, awkward_dir)))

@@ -9,6 +9,7 @@ from pyspark.sql import functions as F
 
 from gatesight.parallel import side_by_side
 from gatesight.sources import files, scratch
+from gatesight.sources.output import Output
 from gatesight.sources.versioned import FoldedTable, VersionedTable, latest_per
 from tests.support import column, records, stopping_at
 
@@ -38,6 +39,15 @@ def test_a_cluster_must_name_a_shared_folder():
     assert scratch.shared_root(cluster) == "hdfs:///checkpoints"
 
 
+def test_an_output_replaces_its_own_tables_and_nobody_elses(spark, tmp_path):
+    spark.range(3).write.parquet(str(tmp_path / "theirs"))
+    for size in (5, 2):
+        ours = Output(spark, str(tmp_path)).write("ours", spark.range(size))
+    with pytest.raises(FileExistsError):
+        Output(spark, str(tmp_path)).write("theirs", spark.range(1))
+    assert (ours.count(), spark.read.parquet(str(tmp_path / "theirs")).count()) == (2, 3)
+
+
 def test_a_version_counts_once_and_only_when_whole(spark, tmp_path):
     table = VersionedTable(spark, str(tmp_path))
     table.commit(0, spark.range(2))
