@@ -86,7 +86,7 @@ _ARGUMENTS = {
     "query": {"choices": sorted(QUERIES), "metavar": "query", "help": "one of: %(choices)s"},
     "stage": {"choices": end_to_end.STAGES, "help": "run only this stage"},
     "strict": {**_SWITCH, "help": "stop at a malformed time instead of quarantining its row"},
-    "multiline": {**_SWITCH, "help": "allow line breaks in fields; without, huge files are split"},
+    "multiline": {**_SWITCH, "help": "allow line breaks inside quoted fields"},
     "missing_words": {"nargs": "+", "help": "words that stand for a missing value"},
     "load_date": {**_DATE, "help": "the date of the load"},
     "through": {**_DATE, "help": "the last load date to apply"},

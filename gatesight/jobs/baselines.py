@@ -39,8 +39,9 @@ def update_baselines(
 ) -> Tables:
     """Merge the loads not yet applied into the stored baselines, week by week.
 
-    It goes on to `through`, or to the newest load, and never reads earlier loads again. Several
-    `weeks_per_step` catch up on a backlog in fewer scans, and still keep a version of every week.
+    It goes on to `through`, or to the newest load, and never reads earlier loads again, so a load
+    must be whole before it is applied. Several `weeks_per_step` catch up on a backlog in fewer
+    scans, and still keep a version of every week.
     """
     stored, loads = StoredBaselines(spark, out_dir), spark.read.parquet(store_path)
     load_date = F.col("load_date")

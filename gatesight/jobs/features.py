@@ -42,7 +42,8 @@ def refresh_features(
 ) -> Tables:
     """Bring the `features` of an earlier build up to date with one load, by default the newest.
 
-    The upserted rows are also kept in `feature_changes`, under their load date.
+    Run it once for each load, in any order. The upserted rows are also kept in `feature_changes`,
+    under their load date.
     """
     out, store = Output(spark, out_dir), spark.read.parquet(store_path)
     load_date = load_date or latest_load_date(store)

@@ -36,13 +36,17 @@ def ingest_feeds(
 ) -> Tables:
     """Turn the three CSV feeds into one event table, numbered in time order.
 
-    Writes `events` by event date, `quarantine` and `ingest_report`.
+    Writes `events` by event date, the `quarantine`, and a report on each.
     """
     out = Output(spark, out_dir)
     screened = _screen(feeds.read_csv(spark, raw_dir, intake.multiline), intake)
     numbered = ingest.in_sequence(ingest.accepted(screened))
     events = out.write("events", numbered.select("*", event_date()), "event_date")
-    out.write_all(quarantine=ingest.rejected(screened), ingest_report=activity.summary(events))
+    out.write_all(
+        quarantine=ingest.rejected(screened),
+        quarantine_report=ingest.rejection_counts(screened),
+        ingest_report=activity.summary(events),
+    )
     return out.tables
 
 

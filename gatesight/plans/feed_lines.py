@@ -8,10 +8,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from gatesight.functions.columns import computed_once, named, null_if_among
-from gatesight.sources.feeds import FEEDS, Feed
-
-# What exporters write for a missing value. "NA" is not among them: it is Namibia.
-MISSING_WORDS = ("", "null", "nan", "None", "N/A")
+from gatesight.sources.feeds import FEEDS, MISSING_WORDS, Feed
 
 _VALUES = (
     "user_id",

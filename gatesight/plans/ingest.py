@@ -43,6 +43,11 @@ def rejected(screened: DataFrame) -> DataFrame:
     return screened.where(F.isnotnull("rejection")).select("source", "rejection.*")
 
 
+def rejection_counts(screened: DataFrame) -> DataFrame:
+    """The rejected rows per source and reason, so that a feed gone wrong does not pass unseen."""
+    return rejected(screened).groupBy("source", "reason").agg(F.count("*").alias("row_count"))
+
+
 def malformed_times(screened: DataFrame) -> DataFrame:
     """The rejected rows that have a time, but not a valid one, whatever else they lack."""
     timeless = rejected(screened.where(F.isnull("event_ts")))

@@ -7,6 +7,7 @@ from functools import partial
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from gatesight.functions.columns import null_if_among
 from gatesight.functions.times import parse_utc
 from gatesight.parallel import side_by_side
 from gatesight.schema import LABELS, Schema, ddl
@@ -108,9 +109,15 @@ SOURCES = tuple(feed.source for feed in FEEDS)
 
 RawFeeds = Mapping[Feed, DataFrame]
 
+# What exporters write for a missing value. "NA" is not among them: it is Namibia.
+MISSING_WORDS = ("", "null", "nan", "None", "N/A")
+
 # Holds the text of a CSV record that does not fit its feed's schema, and is null on the others.
 CORRUPT_RECORD = "corrupt_record"
 
+# Beyond this size, reading each file in one task costs more than a check that it can be split.
+HUGE_FILE_BYTES = 256 * 2**20
+
 # RFC 4180: a quote is escaped by doubling it, nothing else is an escape, and white space is data.
 _CSV_DIALECT = {
     "header": True,
@@ -129,10 +136,14 @@ def csv_path(raw_dir: str, feed: Feed) -> str:
 def read_csv(spark: SparkSession, raw_dir: str, multiline: bool = True) -> RawFeeds:
     """Scan the feeds under their declared schemas. Columns go by position, not by header.
 
-    With `multiline`, a quoted field may hold line breaks, and one task reads each file. Turn it off
-    for feeds that come as a few huge files of one record per line, so that Spark can split them.
+    With `multiline`, a quoted field may hold line breaks; without, a quote that is never closed
+    spoils only its own line. Huge files are split among tasks unless a record does span lines.
     """
-    return {feed: _open(spark.read, raw_dir, feed, multiline) for feed in FEEDS}
+    scans = {}
+    for feed in FEEDS:
+        by_file = multiline and not _is_huge_and_splittable(spark, csv_path(raw_dir, feed))
+        scans[feed] = _open(spark.read, raw_dir, feed, by_file)
+    return scans
 
 
 def stream_csv(spark: SparkSession, raw_dir: str, feeds: tuple[Feed, ...] = FEEDS) -> RawFeeds:
@@ -150,11 +161,29 @@ def write_csv(raw: RawFeeds, raw_dir: str, mode: str = "errorifexists") -> None:
     side_by_side(next(iter(raw.values())).sparkSession, (partial(write, feed) for feed in raw))
 
 
+def _is_huge_and_splittable(spark: SparkSession, path: str) -> bool:
+    if not files.exists(spark, path) or files.mean_file_size(spark, path) <= HUGE_FILE_BYTES:
+        return False
+    ends_inside_quotes = F.regexp_count("value", F.lit('"')) % 2 == 1
+    return spark.read.text(path).where(ends_inside_quotes).isEmpty()
+
+
 def _open(reader, raw_dir: str, feed: Feed, multiline: bool) -> DataFrame:
-    return reader.csv(
+    numbers = {name: kind for name, kind in feed.columns.items() if kind in ("int", "bigint")}
+    rows = reader.csv(
         csv_path(raw_dir, feed),
-        schema=ddl({**feed.columns, CORRUPT_RECORD: "string"}),
+        schema=ddl({**feed.columns, **dict.fromkeys([*numbers, CORRUPT_RECORD], "string")}),
         multiLine=multiline,
         columnNameOfCorruptRecord=CORRUPT_RECORD,
         **_CSV_DIALECT,
     )
+    for name, kind in numbers.items():
+        # Data frame libraries write 45 as 45.0 once a column has gaps, which Spark would refuse.
+        text = null_if_among(F.col(name), "NA", "NaN", *MISSING_WORDS)
+        number = F.coalesce(
+            text.try_cast(kind), F.regexp_replace(text, r"\.0+$", "").try_cast(kind)
+        )
+        unreadable = F.when(text.isNotNull() & number.isNull(), F.to_csv(F.struct(*feed.columns)))
+        corrupt = F.coalesce(CORRUPT_RECORD, unreadable)
+        rows = rows.withColumns({name: number, CORRUPT_RECORD: corrupt})
+    return rows

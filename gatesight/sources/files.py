@@ -23,6 +23,13 @@ def exists(spark: SparkSession, path: str) -> bool:
     return file_system.exists(location)
 
 
+def mean_file_size(spark: SparkSession, path: str) -> float:
+    """The bytes per file at or below a path."""
+    file_system, location = resolve(spark, path)
+    summary = file_system.getContentSummary(location)
+    return summary.getLength() / max(summary.getFileCount(), 1)
+
+
 def make_folder(spark: SparkSession, path: str) -> None:
     """Create a folder, unless it is there."""
     file_system, location = resolve(spark, path)

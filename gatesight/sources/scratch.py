@@ -59,6 +59,6 @@ def scope() -> Iterator[None]:
 def materialize(rows: DataFrame, label: str) -> DataFrame:
     """Compute the rows once and return a scan of the result, for steps that read them often."""
     spark = rows.sparkSession
-    path = files.join(new_folder(spark, label), "rows")
-    rows.write.parquet(path)
+    path = new_folder(spark, label)
+    rows.write.parquet(path, mode="append")
     return spark.read.schema(rows.schema).parquet(path)

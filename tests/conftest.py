@@ -15,6 +15,8 @@ def session(tmp_path_factory):
         {
             "spark.master": "local[*,2]",
             "spark.driver.memory": "4g",
+            # The tables are too small for the JVM's optimising compiler to pay off.
+            "spark.driver.extraJavaOptions": "-XX:TieredStopAtLevel=1 -XX:ReservedCodeCacheSize=1g",
             "spark.log.level": "ERROR",
             "spark.ui.showConsoleProgress": "false",
             "spark.sql.shuffle.partitions": "8",

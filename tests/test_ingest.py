@@ -6,12 +6,13 @@ from itertools import product
 from pathlib import Path
 
 import pytest
+from pyspark.sql import functions as F
 
 from gatesight.functions.events import padded_id
 from gatesight.jobs import ingest as jobs
 from gatesight.plans import feed_lines, ingest
 from gatesight.schema import EVENT, FEED_LINE, STORED_EVENT
-from gatesight.sources.feeds import APP, FEEDS, FILE, VPN, read_csv, write_csv
+from gatesight.sources.feeds import APP, CORRUPT_RECORD, FEEDS, FILE, VPN, read_csv, write_csv
 from gatesight.sources.tables import read_feeds
 from tests.support import assert_same_rows, by_sql, column, configured, frame, records, write_table
 
@@ -50,7 +51,7 @@ def raw_dir(tmp_path) -> Path:
     feeds = {
         "vpn_logs.csv": [
             "user,timestamp,source_ip,country,session_minutes,is_anomaly,anomaly_type",
-            "007,2025-06-03 09:05:07,10.0.0.1,NA,45,False,none",
+            "007,2025-06-03 09:05:07,10.0.0.1,NA,45.0,False,none",
             "007,2025-06-03 09:05:08,10.0.0.1,NA,long,False,none",
             ",2025-06-03 09:05:07,10.0.0.1,NL,45,False,none",
         ],
@@ -108,9 +109,37 @@ def test_ingest_keeps_text_as_it_is_and_quarantines_whole_rows(spark, raw_dir, t
         "missing_user",
     ]
     assert json.loads(rejects[0]["raw_row"])["user_role"] == "clerk"
+    assert column(written["quarantine_report"], "row_count") == [1] * 4
     assert column(written["ingest_report"], "labelled_pct") == [25.0]
 
 
+def test_whole_numbers_may_be_written_as_decimals_or_missing(spark, raw_dir):
+    numbers = {f"{2**63 - 1}.0": 2**63 - 1, "-1": -1, "100.00": 100, "nan": None, "": None}
+    unreadable = ["1.5", "many", str(2**63)]
+    lines = [f"ana,t,{text},{text},read,False,none" for text in ["header", *numbers, *unreadable]]
+    (raw_dir / "file_logs.csv").write_text("\n".join(lines))
+    rows = records(read_csv(spark, str(raw_dir))[FILE])
+
+    sound = [row for row in rows if row[CORRUPT_RECORD] is None]
+    assert {row["resource_path"] or "": row["bytes_transferred"] for row in sound} == numbers
+    assert [row["resource_path"] for row in rows if row not in sound] == unreadable
+
+
+def test_huge_files_are_split_unless_a_record_spans_lines(spark, raw_dir, monkeypatch):
+    monkeypatch.setattr("gatesight.sources.feeds.HUGE_FILE_BYTES", 1_000)
+    for name, resource in (("app_logs.csv", "one, line"), ("file_logs.csv", "two\nlines")):
+        (raw_dir / name).write_text(f'ana,t,"{resource}",1,x,False,none\n' * 201)
+
+    with configured(spark, {"spark.sql.files.maxPartitionBytes": "1000"}):
+        scans = read_csv(spark, str(raw_dir))
+        rows_per_task = {
+            feed: column(scans[feed].groupBy(F.spark_partition_id()).count(), "count")
+            for feed in (APP, FILE)
+        }
+    assert sum(rows_per_task[APP]) == 200 and len(rows_per_task[APP]) > 1
+    assert rows_per_task[FILE] == [200]
+
+
 def test_strict_ingest_stops_before_writing(spark, raw_dir, tmp_path):
     with pytest.raises(jobs.MalformedTime, match="31/31/2025"):
         jobs.ingest_feeds(spark, str(raw_dir), str(tmp_path / "out"), jobs.Intake(strict=True))
