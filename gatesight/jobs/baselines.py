@@ -62,33 +62,30 @@ def update_baselines(
 
 
 class StoredBaselines:
-    """The `current` baselines, their weekly versions, and the resources that they have counted.
+    """The `current` baselines, and the resources that they have counted.
 
-    Each step writes to all three under its last load date. The upsert into `current` comes last and
-    commits the step; whatever a stopped step wrote before that is ignored.
+    Each step writes to both under its last load date. The upsert into `current` comes last and
+    commits the step; whatever a stopped step wrote before that is ignored. The upserted rows stay,
+    and are the baselines' versions.
     """
 
     def __init__(self, spark: SparkSession, folder: str):
-        self.current = FoldedTable(spark, files.join(folder, "current"), latest_per("user_id"))
-        self._versions = VersionedTable(spark, files.join(folder, "versions"))
+        self.current = FoldedTable(spark, files.join(folder, "current"), baselines.last_versions)
         self._known = VersionedTable(spark, files.join(folder, "known_resources"))
 
     def applied_through(self) -> dt.date | None:
         """The last load date that the baselines include."""
-        steps = self._steps()
+        steps = self.current.changes.versions()
         return version_date(steps[-1]) if steps else None
 
     def apply(self, loads: DataFrame, last_load: dt.date) -> None:
         """Merge in the events of the next loads."""
-        done, step = self._steps(), date_version(last_load)
+        done, step = self.current.changes.versions(), date_version(last_load)
         known = self._known.scan(done) if done else None
         found = self._known.commit(step, baselines.discoveries(loads, known))
-        versions = baselines.weekly_versions(loads, found, self.current.content())
-        self.current.commit(step, baselines.last_versions(self._versions.commit(step, versions)))
+        self.current.commit(step, baselines.weekly_versions(loads, found, self.current.content()))
 
     def versions(self) -> DataFrame:
         """One row per user and week. Of a week that two steps shared, the later row counts."""
-        return latest_per("user_id", "load_week")(self._versions.scan(self._steps()))
-
-    def _steps(self) -> list[int]:
-        return self.current.changes.versions()
+        upserts = self.current.changes
+        return latest_per("user_id", "load_week")(upserts.scan(upserts.versions()))

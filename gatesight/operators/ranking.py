@@ -6,6 +6,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from gatesight.operators.running import Totals, with_earlier
+from gatesight.parallel import with_bounded_fan_in
 
 # Up to this rank, Spark applies the limit of a ranking window in every task before the shuffle.
 _PUSHED_DOWN_LIMIT = 1_000
@@ -28,7 +29,7 @@ def with_rank(
 
 def top(rows: DataFrame, name: str, order: Sequence[Column | str], limit: int) -> DataFrame:
     """The first `limit` rows of the table, numbered from 1, without sorting the rest."""
-    first = rows.orderBy(*order).limit(limit)
+    first = with_bounded_fan_in(rows).orderBy(*order).limit(limit)
     return first.withColumn(name, F.row_number().over(Window.orderBy(*order)))
 
 

@@ -14,10 +14,11 @@ from functools import reduce
 from operator import and_
 
 import pyarrow as pa
-from pyspark.sql import Column, DataFrame, SparkSession, Window, WindowSpec
+from pyspark.sql import Column, DataFrame, Window, WindowSpec
 from pyspark.sql import functions as F
 
 from gatesight.operators.bisection import with_bisection
+from gatesight.parallel import task_count
 
 SLICE = "_slice"
 
@@ -61,7 +62,7 @@ class Slicing:
         row_count = rows.count()
         if row_count < min_rows:
             return cls(by, order)
-        slice_count = min(_task_count(spark) * SLICES_PER_TASK, MAX_SLICES)
+        slice_count = min(task_count(spark) * SLICES_PER_TASK, MAX_SLICES)
         slice_rows = max(row_count // slice_count, min_rows // SLICES_PER_TASK, 1)
         marks = _evenly_spaced(rows.select(*by, *order), slice_rows)
 
@@ -115,12 +116,6 @@ def so_far(window: WindowSpec) -> WindowSpec:
     return window.rowsBetween(Window.unboundedPreceding, Window.currentRow)
 
 
-def _task_count(spark: SparkSession) -> int:
-    partitions = spark.conf.get("spark.sql.adaptive.coalescePartitions.initialPartitionNum", None)
-    partitions = int(partitions or spark.conf.get("spark.sql.shuffle.partitions"))
-    return max(partitions, spark.sparkContext.defaultParallelism)
-
-
 def _evenly_spaced(rows: DataFrame, spacing: int) -> pa.Table:
     """Rows that lie about `spacing` apart when all are sorted, estimated from a sorted sample."""
     stride = min(SAMPLES_PER_SLICE, spacing)

@@ -1,4 +1,4 @@
-"""Run independent Spark actions side by side, so small stages do not leave the cluster idle."""
+"""How much runs at once."""
 
 from collections.abc import Callable, Iterable
 from concurrent.futures import ThreadPoolExecutor
@@ -6,15 +6,34 @@ from contextvars import copy_context
 from typing import TypeVar
 
 from pyspark import inheritable_thread_target
-from pyspark.sql import SparkSession
+from pyspark.sql import DataFrame, SparkSession
 
 Result = TypeVar("Result")
 
 MAX_CONCURRENT_ACTIONS = 6
 
 
+def task_count(spark: SparkSession) -> int:
+    """The number of tasks that the session is set up to divide a large stage into."""
+    partitions = spark.conf.get("spark.sql.adaptive.coalescePartitions.initialPartitionNum", None)
+    partitions = int(partitions or spark.conf.get("spark.sql.shuffle.partitions"))
+    return max(partitions, spark.sparkContext.defaultParallelism)
+
+
+def with_bounded_fan_in(rows: DataFrame) -> DataFrame:
+    """The rows in at most `task_count` partitions, without a shuffle.
+
+    A top list or a sketch is made per partition and merged in one task. That task should get one
+    from each core of the cluster, and not one from each of a million file splits.
+    """
+    return rows.coalesce(task_count(rows.sparkSession))
+
+
 def side_by_side(spark: SparkSession, actions: Iterable[Callable[[], Result]]) -> list[Result]:
-    """The results, in order. Each action keeps the caller's job group and scratch scope."""
+    """Run independent actions at once, so that small stages do not leave the cluster idle.
+
+    Gives the results in order. Each action keeps the caller's job group and scratch scope.
+    """
     with ThreadPoolExecutor(MAX_CONCURRENT_ACTIONS) as pool:
         started = [
             pool.submit(copy_context().run, inheritable_thread_target(spark)(action))

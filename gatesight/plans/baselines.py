@@ -125,9 +125,9 @@ def weekly_versions(
 
 
 def last_versions(versions: DataFrame) -> DataFrame:
-    """Each user's last row of `weekly_versions`."""
-    is_last = F.col("load_week") == F.max("load_week").over(Window.partitionBy("user_id"))
-    return versions.withColumn("is_last", is_last).where("is_last").drop("is_last")
+    """Each user's last row of `weekly_versions`, which is the one that counts the most events."""
+    age = F.row_number().over(Window.partitionBy("user_id").orderBy(F.desc("event_count")))
+    return versions.withColumn("age", age).where("age = 1").drop("age")
 
 
 def hour_profile(events: DataFrame) -> DataFrame:
@@ -156,19 +156,16 @@ def cold_start(events: DataFrame) -> DataFrame:
     organisation = materialize(days.withColumnRenamed("prior_event_count", "prior_count"), "days")
 
     in_time = ["event_ts", "event_id"]
-    return (
-        top_per_group(events, "position", in_time, ["user_id"], formula.MIN_HISTORY)
-        .withColumn("event_hour", utc_hour("event_ts"))
-        .join(organisation, "event_date")
-        .select(
-            "event_id",
-            "user_id",
-            "event_ts",
-            (F.col("position") - 1).alias("prior_count"),
-            F.col("prior_count").alias("baseline_count"),
-            formula.hour_deviation().alias("global_hour_deviation"),
-            formula.bytes_ratio().alias("global_bytes_ratio"),
-        )
+    firsts = top_per_group(events, "position", in_time, ["user_id"], formula.MIN_HISTORY)
+    firsts = firsts.withColumn("event_hour", utc_hour("event_ts"))
+    return lookup(firsts, organisation, ["event_date"]).select(
+        "event_id",
+        "user_id",
+        "event_ts",
+        (F.col("position") - 1).alias("prior_count"),
+        F.col("prior_count").alias("baseline_count"),
+        formula.hour_deviation().alias("global_hour_deviation"),
+        formula.bytes_ratio().alias("global_bytes_ratio"),
     )
 
 

@@ -13,6 +13,7 @@ from gatesight.model.scoring import NEUTRAL_SCORE, events_per_leaf, with_scores
 from gatesight.model.store import Model
 from gatesight.model.training import fit
 from gatesight.operators.quantiles import quantiles
+from gatesight.parallel import with_bounded_fan_in
 from gatesight.plans.distributions import SKETCH_ACCURACY
 from gatesight.sources import scratch
 
@@ -76,7 +77,7 @@ def cutoff_choices(scored: DataFrame, per_milles: tuple[int, ...] = (10, 15, 20)
 def estimated_cutoff(scored: DataFrame, contamination: Fraction = CONTAMINATION) -> DataFrame:
     """The cut-off from a fixed-size sketch, and the exact number of scores above it."""
     estimate = F.percentile_approx("anomaly_score", float(1 - contamination), SKETCH_ACCURACY)
-    threshold = F.lit(scored.agg(estimate).first()[0]).cast("double")
+    threshold = F.lit(with_bounded_fan_in(scored).agg(estimate).first()[0]).cast("double")
     flagged_count = F.count_if(F.col("anomaly_score") > threshold)
     return scored.agg(
         *named(event_count=F.count("*"), threshold=threshold, flagged_count=flagged_count)

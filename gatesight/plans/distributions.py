@@ -13,6 +13,7 @@ from gatesight.operators.quantiles import quantiles
 from gatesight.operators.ranking import with_rank
 from gatesight.operators.running import Totals, with_earlier
 from gatesight.operators.summaries import with_summary
+from gatesight.parallel import with_bounded_fan_in
 from gatesight.schema import FEATURES
 from gatesight.sources.scratch import materialize
 
@@ -48,7 +49,7 @@ def estimated_percentiles(
     """Percentiles of each feature from fixed-size sketches, in one pass without a sort."""
     shares = [percent / 100 for percent in percents]
     sketched = _per_feature(
-        features,
+        with_bounded_fan_in(features),
         value_count=F.count,
         estimates=lambda value: F.percentile_approx(value, shares, SKETCH_ACCURACY),
     )

@@ -15,6 +15,7 @@ from gatesight.model.forest import Settings
 from gatesight.model.scoring import mean_path_lengths, score_of
 from gatesight.model.training import fit_many
 from gatesight.operators.multisets import union_all
+from gatesight.operators.ranking import top
 from gatesight.operators.summaries import with_summary
 from gatesight.plans.evaluation import LONGEST_TOP, roc_auc
 from gatesight.sources.scratch import materialize
@@ -62,12 +63,11 @@ def compare(features: DataFrame, variants: Sequence[Settings]) -> DataFrame:
         walked.select("event_id", "is_anomaly", *named(**scores)), "variant-scores"
     )
 
-    catches = union_all(
-        scored.orderBy(*most_suspicious_first(score=F.col(name)))
-        .limit(LONGEST_TOP)
-        .agg(*named(variant=F.lit(variant), caught_top_200=F.count_if(is_labelled())))
-        for variant, name in enumerate(scores)
-    )
+    def catch(variant: int, score: str) -> DataFrame:
+        first = top(scored, "rank", most_suspicious_first(score=F.col(score)), LONGEST_TOP)
+        return first.agg(*named(variant=F.lit(variant), caught_top_200=F.count_if(is_labelled())))
+
+    catches = union_all(catch(variant, score) for variant, score in enumerate(scores))
     each_score = F.posexplode(F.array(*scores)).alias("variant", "anomaly_score")
     stacked = scored.select("event_id", "is_anomaly", each_score)
     counts = scored.agg(*named(event_count=F.count("*"), labelled_count=F.count_if(is_labelled())))

@@ -63,7 +63,7 @@ class VersionedTable:
 
 
 class FoldedTable:
-    """A table whose content is `fold` of all changes written to it.
+    """A table whose content is `fold` of all changes written to it, each with its `version`.
 
     A write costs only as much as its changes. Now and then the folded content is kept as a
     snapshot, so a read never folds more than one snapshot and `snapshot_every` sets of changes.
@@ -86,7 +86,7 @@ class FoldedTable:
         written = self.changes.commit(version, changes)
         snapshot, pending = self._layers(before=version)
         if len(pending) + 1 >= self.snapshot_every:
-            self.snapshots.commit(version, self.fold(self._scan(snapshot, [*pending, version])))
+            self.snapshots.commit(version, self._folded(self._scan(snapshot, [*pending, version])))
         return written
 
     def unfolded(self, before: int | None = None) -> DataFrame | None:
@@ -97,7 +97,7 @@ class FoldedTable:
     def content(self, before: int | None = None) -> DataFrame | None:
         """The content before a version; None if there was none yet."""
         rows = self.unfolded(before)
-        return None if rows is None else self.fold(rows)
+        return None if rows is None else self._folded(rows)
 
     def read(self) -> DataFrame:
         """The current content."""
@@ -106,6 +106,9 @@ class FoldedTable:
             raise FileNotFoundError(f"nothing has been committed to {self.changes.path}")
         return rows
 
+    def _folded(self, rows: DataFrame) -> DataFrame:
+        return self.fold(rows).drop(VERSION)
+
     def _layers(self, before: int | None) -> tuple[list[int], list[int]]:
         snapshot = self.snapshots.versions(before)[-1:]
         pending = [n for n in self.changes.versions(before) if not snapshot or n > snapshot[0]]

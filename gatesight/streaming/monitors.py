@@ -1,7 +1,5 @@
 """Live jobs that keep a summary or an alert table current, however late an event arrives."""
 
-import datetime as dt
-
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -109,9 +107,9 @@ class TravelAlerts(StreamingJob):
 
     def write_batch(self, batch: DataFrame, batch_no: int) -> None:
         arrived = self.logins.commit(batch_no, batch)
-        dates = [row.event_date for row in arrived.select("event_date").distinct().collect()]
-        near_dates = {date + dt.timedelta(days=shift) for date in dates for shift in (-1, 0, 1)}
-        stored = self.logins.read().where(F.col("event_date").isin(near_dates))
+        day_no = F.unix_date("event_date")
+        days = arrived.select(F.explode(F.sequence(day_no - 1, day_no + 1))).distinct().collect()
+        stored = self.logins.read().where(day_no.isin([day for (day,) in days]))
         neighbours = materialize(_near(stored, arrived, [-1, 0, 1]), "neighbours")
         checked = _near(hunts.travel_checks(neighbours), arrived, [0, 1])
 
