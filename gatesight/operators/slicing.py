@@ -14,7 +14,7 @@ from functools import reduce
 from operator import and_
 
 import pyarrow as pa
-from pyspark.sql import Column, DataFrame, Window, WindowSpec
+from pyspark.sql import Column, DataFrame, SparkSession, Window, WindowSpec
 from pyspark.sql import functions as F
 
 from gatesight.operators.bisection import with_bisection
@@ -41,13 +41,13 @@ SAMPLES_PER_SLICE = 24
 class Slicing:
     """Where the groups `by` are cut along `order` (ascending, nulls first).
 
-    `cuts` is one row holding the sorted array of the `cut_count` cut points. `in_cut_group` is true
-    at least on the rows of every group that has a cut, and can be pushed down to a scan.
+    `cuts` is the sorted array of the `cut_count` cut points. `in_cut_group` is true at least on
+    the rows of every group that has a cut, and can be pushed down to a scan.
     """
 
     by: Sequence[str]
     order: Sequence[str]
-    cuts: DataFrame | None = None
+    cuts: Column | None = None
     cut_count: int = 0
     in_cut_group: Column | None = None
 
@@ -71,27 +71,24 @@ class Slicing:
         oversized = {group for group, slices in Counter(groups).items() if slices >= min_slices}
         if not oversized:
             return cls(by, order)
-        points = marks.filter([group in oversized for group in groups]).to_struct_array()
-        cuts = pa.table(
-            {"cuts": pa.ListArray.from_arrays([0, len(points)], points.combine_chunks())}
-        )
+        cuts = marks.filter([group in oversized for group in groups])
         memberships = (_is_among(name, set(values)) for name, values in zip(by, zip(*oversized)))
         in_cut_group = reduce(and_, memberships, F.lit(True))
-        return cls(by, order, spark.createDataFrame(cuts), len(points), in_cut_group)
+        return cls(by, order, _as_array(spark, cuts), cuts.num_rows, in_cut_group)
 
     def assign(self, rows: DataFrame, position: Sequence[Column] | None = None) -> DataFrame:
         """Add the column `SLICE`, which never falls along a group's order.
 
         `position` stands in for the order columns, to find the slice of some other point.
         """
-        if self.cut_count:
-            position = position or [F.col(name) for name in self.order]
-            point = F.struct(*self.by, *(p.alias(name) for p, name in zip(position, self.order)))
-            rows = rows.withColumns({"_cuts": self.cuts.scalar(), "_point": point})
-        sliced = with_bisection(
-            rows, SLICE, self.cut_count, lambda index: F.get("_cuts", index) <= F.col("_point")
-        )
-        return sliced.drop("_cuts", "_point")
+        position = position or [F.col(name) for name in self.order]
+        point = F.struct(*self.by, *(part.alias(name) for part, name in zip(position, self.order)))
+
+        def has_passed(index: Column) -> Column:
+            return F.get(self.cuts, index) <= F.col("_point")
+
+        located = rows.withColumn("_point", point)
+        return with_bisection(located, SLICE, self.cut_count, has_passed).drop("_point")
 
     def within_slice(self, *per: str) -> WindowSpec:
         """The rows of one slice of one group that agree in `per`, in order."""
@@ -102,7 +99,7 @@ class Slicing:
         return self.within_slice().orderBy(self.order[0])
 
     def across_slices(self, *per: str) -> WindowSpec:
-        """A group's slices in order; only for summaries, which have at most `MAX_SLICES` rows."""
+        """A group's slices in order; only for summaries, which have a few rows per slice."""
         return Window.partitionBy(*self.by, *per).orderBy(SLICE)
 
 
@@ -124,6 +121,12 @@ def _evenly_spaced(rows: DataFrame, spacing: int) -> pa.Table:
     return sample.agg(F.inline(F.filter(ordered, lambda _, index: index % stride == 0))).toArrow()
 
 
+def _as_array(spark: SparkSession, rows: pa.Table) -> Column:
+    """The rows as one constant array. Unlike a literal, a subquery keeps the plan's text short."""
+    array = pa.ListArray.from_arrays([0, rows.num_rows], rows.to_struct_array().combine_chunks())
+    return spark.createDataFrame(pa.table({"cuts": array})).scalar()
+
+
 def _is_among(name: str, values: set) -> Column:
     listed = F.col(name).isin(sorted(values - {None}))
     return listed | F.col(name).isNull() if None in values else listed

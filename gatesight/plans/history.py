@@ -2,8 +2,7 @@
 
 Earlier events need not be at hand one by one. `condense` boils them down to a *baseline*, in which
 a row stands for many events and carries their summed weights. Later events measure the same against
-either, which is how the live jobs carry history from batch to batch with the code of the batch
-jobs.
+either, which is how the daily and the live jobs avoid measuring all of history again.
 """
 
 from collections.abc import Callable, Mapping, Sequence
@@ -83,6 +82,7 @@ def with_history(
         rows = union_all([rows.withColumns(weights), baseline])
         weights = {name: F.col(name) for name in weights}
     measured = with_earlier(rows, ["user_id"], ["micros", key], *(m(weights) for m in measures))
+    # Baseline rows have no `event_ts`.
     return measured if baseline is None else measured.where(F.isnotnull("event_ts"))
 
 

@@ -28,7 +28,7 @@ def new_country_logins(events: DataFrame) -> DataFrame:
     )
 
 
-def travel_checks(events: DataFrame) -> DataFrame:
+def travel_checks(events: DataFrame, *keep: str) -> DataFrame:
     """Each login beside the one before it, and whether they are `impossible` for one traveller."""
     return history.with_history(events.where(is_login()), [history.last_login]).select(
         "event_id",
@@ -39,6 +39,7 @@ def travel_checks(events: DataFrame) -> DataFrame:
         formula.previous_country().alias("previous_country"),
         formula.gap_seconds().alias("gap_seconds"),
         (formula.geo_change_score() == 2).alias("impossible"),
+        *keep,
     )
 
 

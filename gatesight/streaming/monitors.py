@@ -110,8 +110,8 @@ class TravelAlerts(StreamingJob):
         day_no = F.unix_date("event_date")
         days = arrived.select(F.explode(F.sequence(day_no - 1, day_no + 1))).distinct().collect()
         stored = self.logins.read().where(day_no.isin([day for (day,) in days]))
-        neighbours = materialize(_near(stored, arrived, [-1, 0, 1]), "neighbours")
-        checked = _near(hunts.travel_checks(neighbours), arrived, [0, 1])
+        neighbours = materialize(_near(stored, arrived), "neighbours")
+        checked = hunts.travel_checks(neighbours, "affected").where("affected").drop("affected")
 
         # A cleared login is stored only to withdraw the alert that stands against it.
         standing = self.verdicts.content(before=batch_no)
@@ -126,9 +126,12 @@ class TravelAlerts(StreamingJob):
         return self.verdicts.read().where("impossible").drop("impossible")
 
 
-def _near(logins: DataFrame, arrived: DataFrame, shifts: list[int]) -> DataFrame:
-    """The logins that lie the given numbers of cells away from a new login of the same user."""
-    cell = period_no("event_ts", TRAVEL_SECONDS)
-    cells = arrived.select("user_id", F.explode(F.array(*(cell + n for n in shifts))).alias("cell"))
-    near = lookup(logins.withColumn("cell", cell), cells.distinct(), cells.columns, "left_semi")
-    return near.select(*logins.columns)
+def _near(logins: DataFrame, arrived: DataFrame) -> DataFrame:
+    """The logins within a cell of a new login of their user, and whether that `affected` them."""
+    cell, shift = period_no("event_ts", TRAVEL_SECONDS), F.col("shift")
+    cells = (
+        arrived.withColumn("shift", F.explode(F.lit([-1, 0, 1])))
+        .groupBy("user_id", (cell + shift).alias("cell"))
+        .agg(F.bool_or(shift >= 0).alias("affected"))
+    )
+    return lookup(logins.withColumn("cell", cell), cells, ["user_id", "cell"])
