@@ -1,33 +1,45 @@
 """Each user's usual transfer size, once the outsized transfers that inflate it are removed.
 
 A *sweep* removes every transfer above five times the mean of those still kept, and sweeps repeat
-until one removes nothing. Transfers therefore leave from the largest down, and one walk down the
-sorted sizes replays any number of sweeps. Each Spark step walks a page of every unfinished user's
-largest sizes. Most users finish on the first page; the rest go on below the limit they reached, at
-least one sweep further.
+until one removes nothing. One aggregation shows that most transfers are out of any sweep's reach,
+and only the tail above them is looked at again.
+
+Transfers leave from the largest down, so one walk down the sorted tail replays any number of
+sweeps. Each Spark step walks a page of every unfinished user's tail. Most users finish on the first
+page; the rest go on below the limit they reached, at least one sweep further.
 """
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from gatesight.functions.events import is_attributable, is_transfer
+from gatesight.functions.events import is_attributable, is_transfer, transferred_bytes
 from gatesight.functions.features import MIN_HISTORY
-from gatesight.functions.numbers import EXACT_TOTAL, mean_of, quotient
+from gatesight.functions.numbers import EXACT_TOTAL, at_least, mean_of, quotient
 from gatesight.functions.rules import LARGE_TRANSFER_RATIO
 from gatesight.operators.lookup import lookup
 from gatesight.operators.multisets import union_all
 from gatesight.operators.ranking import top_per_group
+from gatesight.operators.slicing import so_far
 from gatesight.sources.scratch import materialize
 
-_SIZES_PER_PAGE = 900
+_BANDS_PER_DOUBLING = 2
+_SIZES_PER_PAGE = 200_000
 _LARGEST_SIZE = 2**63 - 1
 
+_KEPT = ("kept_count", "kept_bytes")
 _UNTRIMMED = ("user_id", "transfer_count", "raw_mean")
 
 
 def clean_bytes_baseline(events: DataFrame, page_size: int = _SIZES_PER_PAGE) -> DataFrame:
     """Per user with enough transfers: their count and mean before and after, and the sweeps."""
-    kept = events.where(is_attributable() & is_transfer()).select("user_id", "event_id", "bytes")
+    transfers = events.where(is_attributable() & is_transfer()).select(
+        "user_id",
+        "event_id",
+        "bytes",
+        F.lit(1).alias("kept_count"),
+        transferred_bytes().alias("kept_bytes"),
+    )
+    kept = materialize(_merge_out_of_reach(transfers), "kept-transfers")
     mean = mean_of("kept_bytes", "kept_count")
     start = {"transfer_count": F.col("kept_count"), "raw_mean": mean, "round_count": F.lit(0)}
     users = _totals(kept).where(F.col("kept_count") >= MIN_HISTORY).withColumns(start)
@@ -47,11 +59,33 @@ def clean_bytes_baseline(events: DataFrame, page_size: int = _SIZES_PER_PAGE) ->
     return union_all(finished).select(*_UNTRIMMED, "kept_count", clean_mean, "round_count")
 
 
+def _sums() -> list[Column]:
+    return [F.sum(name).alias(name) for name in _KEPT]
+
+
 def _totals(transfers: DataFrame) -> DataFrame:
-    return transfers.groupBy("user_id").agg(
-        F.count("*").alias("kept_count"),
-        F.sum(F.col("bytes").cast(EXACT_TOTAL)).alias("kept_bytes"),
+    return transfers.groupBy("user_id").agg(*_sums())
+
+
+def _merge_out_of_reach(transfers: DataFrame) -> DataFrame:
+    """Replace the transfers that will surely stay by one row per user, with their largest size.
+
+    Transfers up to some size stay if a sweep over them alone removes none, since larger ones can
+    only raise the mean. That is tried at the top of each band of sizes.
+    """
+    band = F.floor(F.log2(at_least(1, F.col("bytes"))) * _BANDS_PER_DOUBLING).alias("band")
+    up_to_here = so_far(Window.partitionBy("user_id").orderBy("band"))
+    staying = (
+        transfers.groupBy("user_id", band)
+        .agg(F.max("bytes").alias("reach"), *_sums())
+        .withColumns({name: F.sum(name).over(up_to_here) for name in _KEPT})
+        .where(F.col("reach") <= _limit(F.col("kept_count"), F.col("kept_bytes")))
+        .groupBy("user_id")
+        .agg(*(F.max_by(name, "band").alias(name) for name in ("reach", *_KEPT)))
     )
+    staying = materialize(staying, "staying")
+    tail = lookup(transfers, staying.drop(*_KEPT), ["user_id"]).where("bytes > reach")
+    return union_all([tail.drop("reach"), staying.withColumnRenamed("reach", "bytes")])
 
 
 def _walk_page(users: DataFrame, transfers: DataFrame, page_size: int) -> DataFrame:

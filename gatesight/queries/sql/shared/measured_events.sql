@@ -5,7 +5,10 @@ WITH history AS (
            greatest(1, (seconds - min(seconds) OVER (PARTITION BY user_id)) / 86400)
                AS history_days,
            avg(event_hour) OVER earlier AS mean_hour,
-           stddev_samp(event_hour) OVER earlier AS std_hour,
+           -- From whole sums: stddev_samp can miss by the last bit, which tips a rule at its limit.
+           sqrt((prior_count * sum(event_hour * event_hour) OVER earlier
+                 - sum(event_hour) OVER earlier * sum(event_hour) OVER earlier)
+                / nullif(prior_count * (prior_count - 1), 0)) AS std_hour,
            count(transfer) OVER earlier AS prior_transfers,
            avg(transfer) OVER earlier AS mean_transfer,
            count(*) OVER last_day - count(*) OVER not_yet AS recent_count,

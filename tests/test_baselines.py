@@ -1,6 +1,7 @@
 """Baselines that are updated, trimmed or paged give what a single plain pass gives."""
 
 import datetime as dt
+import random
 
 import pytest
 
@@ -43,6 +44,9 @@ def test_trimming_equals_sweeping_until_nothing_changes(spark, page_size):
         "enormous": [2**63 - 1] * 5,
         "too few": [1, 1, 1, 900],
     }
+    rng = random.Random(1)
+    for spread in (1, 2, 3):
+        sizes[f"long tail {spread}"] = [int(rng.lognormvariate(9, spread)) for _ in range(14)]
     transfers = [(user, size) for user, values in sizes.items() for size in values]
     events = [
         {"event_id": number, "user_id": user, "event_ts": START, "source": "file", "bytes": size}
