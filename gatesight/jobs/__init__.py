@@ -1 +1 @@
-"""Batch jobs, from input paths to an output folder. Each is safe to run again after a stop."""
+"""Batch jobs, from input paths to an output folder. Running one again never doubles its rows."""

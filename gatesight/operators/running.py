@@ -29,9 +29,9 @@ Values = Mapping[str, Column]
 class Pass(Enum):
     """The passes over a slice, in order. Windows of one pass share an operator where they can."""
 
-    BY_VALUE = auto()
-    BY_ROW = auto()
-    BY_CLOCK = auto()
+    BY_VALUE = auto()  # among the rows that share some value; each such window needs a sort
+    BY_ROW = auto()  # along the whole slice, row by row
+    BY_CLOCK = auto()  # along the same sort, by ranges of the first order column
 
 
 @dataclass(frozen=True)
@@ -76,9 +76,9 @@ def with_earlier(
     if slicing.cut_count:
         cut_rows = sliced.where(slicing.in_cut_group)
         openings = union_all(part for each in measures for part in each.openings(cut_rows, slicing))
-        shared = set(sliced.columns)
-        places = [name for name in openings.columns if name in shared]
-        amounts = [name for name in openings.columns if name not in shared]
+        places = [name for name in openings.columns if name in sliced.columns]
+        amounts = [name for name in openings.columns if name not in places]
+        # In one struct, the amounts widen each data row by a single null.
         packed = openings.select(
             *places, F.lit(False).alias(_IS_DATA), F.struct(*amounts).alias(_OPENING)
         )

@@ -8,9 +8,8 @@ from gatesight.model import bags, store, training
 from gatesight.model.forest import Settings
 from gatesight.model.scoring import DEFAULT_CUTOFF, with_scores
 from gatesight.plans import detection, tuning
-from gatesight.sources import feeds
 from gatesight.sources.scratch import new_folder
-from gatesight.sources.tables import read_feeds, read_table, table_path
+from gatesight.sources.tables import feeds_as_csv, read_table, table_path
 
 _EVENT = ("event_id", "user_id", "event_ts")
 
@@ -23,9 +22,9 @@ def detect_anomalies(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def feeds_to_scores(spark: SparkSession, data_dir: str) -> DataFrame:
     """The feeds, laid down as CSV files, taken all the way to scored and ranked events."""
-    raw_dir = new_folder(spark, "raw")
-    feeds.write_csv(read_feeds(spark, data_dir), raw_dir)
-    return end_to_end.feeds_to_scores(spark, raw_dir, new_folder(spark, "stages"))["ranked"]
+    out_dir = new_folder(spark, "stages")
+    with feeds_as_csv(spark, data_dir) as raw_dir:
+        return end_to_end.feeds_to_scores(spark, raw_dir, out_dir)["ranked"]
 
 
 def score_latest_load(spark: SparkSession, data_dir: str) -> DataFrame:

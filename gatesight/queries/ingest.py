@@ -12,16 +12,16 @@ from gatesight.schema import LABELS, STORED_EVENT, ddl
 from gatesight.sources import feeds
 from gatesight.sources.output import publish
 from gatesight.sources.scratch import new_folder
-from gatesight.sources.tables import read_feeds, read_table, table_path
+from gatesight.sources.tables import feeds_as_csv, read_feeds, read_table, table_path
 
 RUN_DATE = dt.date(2025, 6, 30)
 
 
 def ingest_feeds(spark: SparkSession, data_dir: str) -> DataFrame:
     """The feeds, laid down as CSV files, as one validated event table numbered in time order."""
-    raw_dir, out_dir = new_folder(spark, "raw"), new_folder(spark, "ingest")
-    feeds.write_csv(read_feeds(spark, data_dir), raw_dir)
-    return jobs.ingest_feeds(spark, raw_dir, out_dir)["events"].drop("event_date")
+    out_dir = new_folder(spark, "ingest")
+    with feeds_as_csv(spark, data_dir) as raw_dir:
+        return jobs.ingest_feeds(spark, raw_dir, out_dir)["events"].drop("event_date")
 
 
 def merge_new_feeds(spark: SparkSession, data_dir: str, load_date: dt.date = RUN_DATE) -> DataFrame:

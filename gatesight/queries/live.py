@@ -1,70 +1,81 @@
 """The streaming jobs, each with a stored table replayed through it."""
 
+from collections.abc import Iterator
+from contextlib import contextmanager
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from gatesight.schema import FEATURES
+from gatesight.sources import scratch
 from gatesight.sources.feeds import APP
-from gatesight.sources.scratch import new_folder
 from gatesight.sources.tables import read_feeds, read_table, table_path
 from gatesight.streaming import detector, monitors
+from gatesight.streaming.job import StreamingJob
 from gatesight.streaming.replay import replay_feeds, replay_table
 
 
 def stream_ingest(spark: SparkSession, data_dir: str) -> DataFrame:
     """The event table that grows from feed files arriving in no order."""
-    return replay_feeds(detector.Ingest(spark, *_folders(spark)), read_feeds(spark, data_dir))
+    with _job(detector.Ingest, spark) as job:
+        return replay_feeds(job, read_feeds(spark, data_dir))
 
 
 def stream_features(spark: SparkSession, data_dir: str) -> DataFrame:
     """The features of events that arrive in time order."""
-    job = detector.Features(spark, *_folders(spark))
     events = read_table(spark, data_dir, "access_events")
-    measured = replay_table(job, events, F.unix_seconds("event_ts"))
+    with _job(detector.Features, spark) as job:
+        measured = replay_table(job, events, F.unix_seconds("event_ts"))
     return measured.select("event_id", "user_id", "event_ts", "source", *FEATURES)
 
 
 def stream_scoring(spark: SparkSession, data_dir: str) -> DataFrame:
     """The alerts that the saved forest raises on measured events arriving in no order."""
-    job = detector.Scoring(spark, *_folders(spark), table_path(data_dir, "forest_nodes"))
-    return replay_table(job, read_table(spark, data_dir, "feature_rows"))
+    with _job(detector.Scoring, spark, table_path(data_dir, "forest_nodes")) as job:
+        return replay_table(job, read_table(spark, data_dir, "feature_rows"))
 
 
 def stream_feeds_to_alerts(spark: SparkSession, data_dir: str) -> DataFrame:
     """The explained alerts of the whole live detector, on feeds that arrive in time order."""
-    job = detector.FeedsToAlerts(spark, *_folders(spark), table_path(data_dir, "forest_nodes"))
-    return replay_feeds(job, read_feeds(spark, data_dir), in_time_order=True)
+    with _job(detector.FeedsToAlerts, spark, table_path(data_dir, "forest_nodes")) as job:
+        return replay_feeds(job, read_feeds(spark, data_dir), in_time_order=True)
 
 
 def stream_failed_signins(spark: SparkSession, data_dir: str) -> DataFrame:
     """The 24-hour windows with five or more failures, from sign-ins arriving in no order."""
-    job = monitors.FailedSignIns(spark, *_folders(spark))
-    return replay_feeds(job, {APP: read_table(spark, data_dir, APP.table)})
+    with _job(monitors.FailedSignIns, spark) as job:
+        return replay_feeds(job, {APP: read_table(spark, data_dir, APP.table)})
 
 
 def stream_travel_alerts(spark: SparkSession, data_dir: str) -> DataFrame:
     """The impossible-travel alerts that stand once all loads, with their late logins, are in."""
-    job = monitors.TravelAlerts(spark, *_folders(spark))
-    return replay_table(job, read_table(spark, data_dir, "access_events"), F.unix_date("load_date"))
+    events = read_table(spark, data_dir, "access_events")
+    with _job(monitors.TravelAlerts, spark) as job:
+        return replay_table(job, events, F.unix_date("load_date"))
 
 
 def stream_hourly_activity(spark: SparkSession, data_dir: str) -> DataFrame:
     """The hourly counts per source, from events that arrive load by load."""
-    job = monitors.HourlyActivity(spark, *_folders(spark))
-    return replay_table(job, read_table(spark, data_dir, "access_events"), F.unix_date("load_date"))
+    events = read_table(spark, data_dir, "access_events")
+    with _job(monitors.HourlyActivity, spark) as job:
+        return replay_table(job, events, F.unix_date("load_date"))
 
 
 def stream_seen_resources(spark: SparkSession, data_dir: str) -> DataFrame:
     """The resources that each user has touched, from events arriving in no order."""
-    job = monitors.SeenResources(spark, *_folders(spark))
-    return replay_table(job, read_table(spark, data_dir, "access_events"))
+    with _job(monitors.SeenResources, spark) as job:
+        return replay_table(job, read_table(spark, data_dir, "access_events"))
 
 
 def stream_top_events(spark: SparkSession, data_dir: str) -> DataFrame:
     """The 500 most suspicious of the scored events, which arrive in no order."""
-    job = monitors.TopEvents(spark, *_folders(spark))
-    return replay_table(job, read_table(spark, data_dir, "scored_archive"))
+    with _job(monitors.TopEvents, spark) as job:
+        return replay_table(job, read_table(spark, data_dir, "scored_archive"))
 
 
-def _folders(spark: SparkSession) -> tuple[str, str]:
-    return new_folder(spark, "inbox"), new_folder(spark, "live")
+@contextmanager
+def _job(kind: type[StreamingJob], spark: SparkSession, *arguments: str) -> Iterator[StreamingJob]:
+    """A job in scratch space. Its inbox goes when the block ends, and its tables stay."""
+    out_dir = scratch.new_folder(spark, "live")
+    with scratch.scope():
+        yield kind(spark, scratch.new_folder(spark, "inbox"), out_dir, *arguments)

@@ -1,10 +1,13 @@
 """The standard Parquet tables of a data folder."""
 
+from collections.abc import Iterator
+from contextlib import contextmanager
+
 from pyspark.sql import DataFrame, SparkSession
 
 from gatesight import schema
-from gatesight.sources import files
-from gatesight.sources.feeds import FEEDS, RawFeeds
+from gatesight.sources import files, scratch
+from gatesight.sources.feeds import FEEDS, RawFeeds, write_csv
 
 STANDARD_TABLES = {
     **{feed.table: feed.columns for feed in FEEDS},
@@ -38,3 +41,12 @@ def read_tables(spark: SparkSession, data_dir: str, *names: str) -> list[DataFra
 def read_feeds(spark: SparkSession, data_dir: str) -> RawFeeds:
     """Scan the three feed tables of a data folder."""
     return {feed: read_table(spark, data_dir, feed.table) for feed in FEEDS}
+
+
+@contextmanager
+def feeds_as_csv(spark: SparkSession, data_dir: str) -> Iterator[str]:
+    """A raw folder with the three feed tables as CSV files, which lasts until the block ends."""
+    with scratch.scope():
+        raw_dir = scratch.new_folder(spark, "raw")
+        write_csv(read_feeds(spark, data_dir), raw_dir)
+        yield raw_dir
