@@ -44,6 +44,8 @@ class Settings:
     def __post_init__(self):
         if self.tree_count < 1 or self.sample_size < 1:
             raise ValueError("a forest needs at least one tree and one row per tree")
+        if self.seed < 0:
+            raise ValueError("the seed must not be negative")
         if self.tree_count * (2 * self.sample_size - 1) > MAX_NODES:
             raise ValueError(f"these settings could give more than {MAX_NODES:,} nodes")
         if not self.features or not set(self.features) <= set(FEATURES):

@@ -25,18 +25,17 @@ CONTAMINATION = Fraction(1, 100)
 def train(
     features: DataFrame,
     settings: Settings = Settings(),
-    contamination: Fraction = CONTAMINATION,
+    contamination: Fraction | float = CONTAMINATION,
     key: str = "event_id",
 ) -> Model:
     """Fit a forest, and set its cut-off to the exact quantile of its scores over the same rows."""
     if not 0 <= contamination <= 1:
         raise ValueError("contamination is a share, from 0 to 1")
     forest = fit(features, settings, key)
-    scores = scratch.materialize(
-        with_scores(features, forest).select(key, "anomaly_score"), "scores"
-    )
-    cutoff = quantiles(scores, "anomaly_score", key, {"cutoff": 1 - contamination}).first().cutoff
-    return Model(forest, NEUTRAL_SCORE if cutoff is None else cutoff, settings.seed)
+    scores = with_scores(features, forest).select(key, "anomaly_score")
+    shares = {"cutoff": 1 - Fraction(str(contamination))}
+    found = quantiles(scratch.materialize(scores, "scores"), "anomaly_score", key, shares).first()
+    return Model(forest, found.cutoff if found.value_count else NEUTRAL_SCORE, settings.seed)
 
 
 def detect(features: DataFrame, model: Model) -> DataFrame:

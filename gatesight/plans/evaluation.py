@@ -55,7 +55,9 @@ def validation(scored: DataFrame, key: str = "event_id") -> DataFrame:
 def pattern_detection(scored: DataFrame, key: str = "event_id") -> DataFrame:
     """How many events of each attack pattern reach the top 200; a pattern with none stays."""
     first = top(scored, "rank", most_suspicious_first(key), LONGEST_TOP)
+    # The top list is appended to the table, so one aggregation counts both.
     caught, total = F.count("rank"), F.count_if(F.isnull("rank"))
+    # In whole numbers, an exact half always goes up.
     hundredths = quotient(200 * caught + total, 2 * total)
     return (
         union_all([scored, first])

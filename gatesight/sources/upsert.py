@@ -21,6 +21,8 @@ def upsert(changes: DataFrame, table_path: str, key: str, date_column: str) -> N
     """Add the changed rows, in place of stored rows with the same key. A key keeps its date."""
     spark = changes.sparkSession
     _recover(spark, table_path, date_column)
+    if not files.has_partitions(spark, table_path, date_column):
+        raise ValueError(f"there is no table partitioned by {date_column} at {table_path}")
     dates = [row[0] for row in changes.select(date_column).distinct().collect()]
     if not dates:
         return
@@ -38,10 +40,8 @@ def upsert(changes: DataFrame, table_path: str, key: str, date_column: str) -> N
 def _recover(spark: SparkSession, table_path: str, date_column: str) -> None:
     """Finish an upsert that stopped after its journal was written."""
     journal = files.join(table_path, _JOURNAL)
-    ready, applied = (
-        files.folders_with(spark, journal, m) for m in (_READY_MARKER, _APPLIED_MARKER)
-    )
-    for name in ready - applied:
+    ready = files.folders_with(spark, journal, _READY_MARKER)
+    for name in ready - files.folders_with(spark, journal, _APPLIED_MARKER):
         _apply(spark, files.join(journal, name), table_path, date_column)
 
 

@@ -126,7 +126,7 @@ def test_an_outlier_ranks_first_and_equal_rows_score_equally(spark):
     rows = [{"event_id": n, "hour_deviation": n % 7 / 7, "bytes_ratio": n % 3} for n in range(400)]
     rows.append({"event_id": 400, "hour_deviation": 30.0, "bytes_ratio": 500.0})
     features = frame(spark, rows, MEASURED_EVENT)
-    scored = records(detect(features, train(features)), "anomaly_score")
+    scored = records(detect(features, train(features, contamination=0.01)), "anomaly_score")
 
     assert scored[-1]["event_id"] == 400 and scored[-1]["predicted_anomaly"]
     assert len({(row["event_id"] % 21, row["anomaly_score"]) for row in scored[:-1]}) == 21

@@ -10,6 +10,7 @@ from pyspark.sql import functions as F
 from gatesight.parallel import side_by_side
 from gatesight.sources import files, scratch
 from gatesight.sources.output import Output
+from gatesight.sources.upsert import upsert
 from gatesight.sources.versioned import FoldedTable, VersionedTable, latest_per
 from tests.support import column, records, stopping_at
 
@@ -48,6 +49,13 @@ def test_an_output_replaces_its_own_tables_and_nobody_elses(spark, tmp_path):
     assert (ours.count(), spark.read.parquet(str(tmp_path / "theirs")).count()) == (2, 3)
 
 
+def test_an_upsert_leaves_a_table_of_another_layout_alone(spark, tmp_path):
+    rows = spark.range(3).withColumn("day", F.current_date())
+    rows.write.parquet(str(tmp_path / "flat"))
+    with pytest.raises(ValueError, match="partitioned by day"):
+        upsert(rows, str(tmp_path / "flat"), "id", "day")
+
+
 def test_a_version_counts_once_and_only_when_whole(spark, tmp_path):
     table = VersionedTable(spark, str(tmp_path))
     table.commit(0, spark.range(2))
