@@ -7,6 +7,7 @@ from dataclasses import dataclass
 from pyspark.sql import DataFrame, SparkSession
 
 from gatesight.functions.events import event_date
+from gatesight.parallel import side_by_side
 from gatesight.plans import activity, feed_lines, ingest
 from gatesight.schema import STORED_EVENT, ddl
 from gatesight.sources import feeds, files, scratch
@@ -26,7 +27,7 @@ class Intake:
     """
 
     strict: bool = False
-    multiline: bool = True
+    multiline: bool = False
     missing_words: Sequence[str] = ()
 
 
@@ -50,6 +51,27 @@ def ingest_feeds(
     return out.tables
 
 
+@scratch.scope()
+def ingest_site_files(spark: SparkSession, raw_dir: str, out_dir: str) -> Tables:
+    """Turn damaged CSV files into numbered events, accounting for every line.
+
+    Unlike `ingest_feeds`, this holds each line strictly to RFC 4180. Writes `events` by event date,
+    the `quarantine` with each rejected line's file, text and reason, and a `line_report`.
+    """
+    out = Output(spark, out_dir)
+    lines = ingest.stage_site_lines(feeds.read_lines(spark, raw_dir))
+
+    def events() -> None:
+        numbered = ingest.in_sequence(lines.where("reject_reason IS NULL"))
+        out.write("events", numbered.select("*", event_date()), "event_date")
+
+    def accounts() -> None:
+        out.write_all(quarantine=ingest.rejected_lines(lines), line_report=ingest.line_fates(lines))
+
+    side_by_side(spark, [events, accounts])
+    return out.tables
+
+
 def merge_feeds(
     spark: SparkSession,
     raw_dir: str,
@@ -114,7 +136,8 @@ def export_feeds(
     """Write events out as the three native CSV feeds, in a folder that has none yet."""
     native = ingest.as_feeds(spark.read.parquet(events_path), spark.read.parquet(directory_path))
     feeds.write_csv(native, raw_dir)
-    return {feed.table: rows for feed, rows in feeds.read_csv(spark, raw_dir).items()}
+    read_back = feeds.read_csv(spark, raw_dir, multiline=True)
+    return {feed.table: rows for feed, rows in read_back.items()}
 
 
 def _screen(raw: feeds.RawFeeds, intake: Intake) -> DataFrame:

@@ -35,11 +35,15 @@ _SHAPES = {"int": _WHOLE_NUMBER, "bigint": _WHOLE_NUMBER, "boolean": r"(?i)\A(?:
 
 def parse(lines: DataFrame, missing_words: tuple[str, ...] = MISSING_WORDS) -> DataFrame:
     """Each line but headers and empty ones, with its typed values or else `malformed` set."""
+    body = lines.where((F.col("line_no") != 1) & (F.col("raw_line") != ""))
+    return with_values(body, missing_words)
+
+
+def with_values(lines: DataFrame, missing_words: tuple[str, ...] = MISSING_WORDS) -> DataFrame:
+    """Add to each `raw_line` its values under the schema of its `feed`, or else set `malformed`."""
     line = F.col("raw_line")
     fields = F.regexp_extract_all(F.concat(line, F.lit(",")), F.lit(f"({_FIELD}),"), 1)
-    split = lines.where((F.col("line_no") != 1) & (line != "")).withColumn(
-        "fields", computed_once(F.when(line.rlike(_LINE), fields))
-    )
+    split = lines.withColumn("fields", computed_once(F.when(line.rlike(_LINE), fields)))
     texts = {f"field_{n}": _unquoted(F.col("fields")[n]) for n in range(_FIELD_COUNT)}
     cleaned = split.withColumns(texts).withColumns(
         {name: null_if_among(F.col(name), *missing_words) for name in texts}

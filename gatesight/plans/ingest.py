@@ -14,6 +14,7 @@ from gatesight.operators.lookup import lookup
 from gatesight.operators.multisets import surplus, union_all
 from gatesight.operators.ranking import with_rank
 from gatesight.operators.summaries import with_summary
+from gatesight.plans import feed_lines
 from gatesight.schema import EVENT, STORED_EVENT
 from gatesight.sources.feeds import APP, CORRUPT_RECORD, FEEDS, Feed, RawFeeds
 from gatesight.sources.scratch import materialize
@@ -59,6 +60,42 @@ def stage(rows: DataFrame) -> DataFrame:
     return materialize(rows.withColumn(_ROW_NO, F.monotonically_increasing_id()), "staged")
 
 
+def stage_site_lines(lines: DataFrame) -> DataFrame:
+    """Stage the rows of `feeds.read_lines`, each as an event or with a `reject_reason`.
+
+    Empty lines and the first line of each file are left out. Staging numbers the lines of a split
+    in their order, so that first line is the one with the least number in its file's first split.
+    """
+    is_of = {feed: F.col("feed") == feed.source for feed in FEEDS}
+    time = F.coalesce(*(F.when(is_of[feed], feed.event_time("time_text")) for feed in FEEDS))
+    timed = feed_lines.with_values(lines).withColumn("event_ts", computed_once(time))
+    for feed in FEEDS:
+        for name, constant in feed.constants.items():
+            timed = timed.withColumn(name, F.when(is_of[feed], constant).otherwise(F.col(name)))
+    fault = _fault(F.col("user_id"), F.col("time_text"))
+    reason = F.when(F.col("malformed"), "malformed").otherwise(fault)
+    kept_line = F.when(reason.isNotNull(), F.col("raw_line"))
+    verdict = named(reject_reason=reason, rejected_line=kept_line)
+    judged = timed.withColumnRenamed("feed", "source")
+    staged = stage(judged.select("file_name", "in_first_split", *verdict, *EVENT))
+    headers = staged.where("in_first_split").groupBy("file_name").agg(F.min(_ROW_NO).alias(_ROW_NO))
+    headers = materialize(headers.select(_ROW_NO), "headers")
+    body = lookup(staged, headers, [_ROW_NO], "left_anti", spread_by="source")
+    return body.where(~F.col("rejected_line").eqNullSafe(""))
+
+
+def rejected_lines(site_lines: DataFrame) -> DataFrame:
+    """The staged site lines that are no events, with their file, their text and the reason."""
+    rejects = site_lines.where(F.isnotnull("reject_reason"))
+    return rejects.select("file_name", "source", "reject_reason", "rejected_line")
+
+
+def line_fates(site_lines: DataFrame) -> DataFrame:
+    """Per source, the staged site lines that were accepted, and those rejected for each reason."""
+    outcome = F.coalesce("reject_reason", F.lit("accepted")).alias("outcome")
+    return site_lines.groupBy("source", outcome).agg(F.count("*").alias("line_count"))
+
+
 def in_sequence(staged: DataFrame, start: int = 0) -> DataFrame:
     """Staged events numbered in time order, as `event_seq` and as its padded text `event_id`."""
     numbered = with_rank(staged, "event_seq", [*SEQUENCE_ORDER, _ROW_NO], start=start)
@@ -131,6 +168,14 @@ def as_feeds(events: DataFrame, directory: DataFrame) -> RawFeeds:
     return native
 
 
+def _fault(user: Column, time_text: Column) -> Column:
+    return (
+        F.when(user.isNull(), "missing_user")
+        .when(time_text.isNull(), "missing_time")
+        .when(F.isnull("event_ts"), "bad_time")
+    )
+
+
 def _screen_feed(feed: Feed, raw: DataFrame, missing_words: Sequence[str]) -> DataFrame:
     def field(name: str) -> Column:
         is_text = feed.columns[name] == "string"
@@ -145,12 +190,7 @@ def _screen_feed(feed: Feed, raw: DataFrame, missing_words: Sequence[str]) -> Da
         **{name: F.lit(constant) for name, constant in feed.constants.items()},
     }
     is_corrupt = F.isnotnull(CORRUPT_RECORD) if CORRUPT_RECORD in raw.columns else F.lit(False)
-    reason = (
-        F.when(user.isNull(), "missing_user")
-        .when(time.isNull(), "missing_time")
-        .when(F.isnull("event_ts"), "bad_time")
-        .when(is_corrupt, "malformed_record")
-    )
+    reason = _fault(user, time).when(is_corrupt, "malformed_record")
     rejection = named(
         raw_user=F.col(feed.user_column),
         raw_time=F.col(feed.time_column),

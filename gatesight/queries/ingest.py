@@ -11,7 +11,7 @@ from gatesight.plans import activity, feed_lines, ingest
 from gatesight.schema import LABELS, STORED_EVENT, ddl
 from gatesight.sources import feeds
 from gatesight.sources.output import publish
-from gatesight.sources.scratch import new_folder
+from gatesight.sources.scratch import new_folder, scope
 from gatesight.sources.tables import feeds_as_csv, read_feeds, read_table, table_path
 
 RUN_DATE = dt.date(2025, 6, 30)
@@ -21,7 +21,20 @@ def ingest_feeds(spark: SparkSession, data_dir: str) -> DataFrame:
     """The feeds, laid down as CSV files, as one validated event table numbered in time order."""
     out_dir = new_folder(spark, "ingest")
     with feeds_as_csv(spark, data_dir) as raw_dir:
-        return jobs.ingest_feeds(spark, raw_dir, out_dir)["events"].drop("event_date")
+        written = jobs.ingest_feeds(spark, raw_dir, out_dir, jobs.Intake(multiline=True))
+    return written["events"].drop("event_date")
+
+
+def ingest_site_files(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The branch sites' lines, laid down as files, each as a numbered event or as a reject."""
+    out_dir = new_folder(spark, "sites")
+    with scope():
+        raw_dir = new_folder(spark, "raw")
+        feeds.write_lines(read_table(spark, data_dir, "feed_lines"), raw_dir)
+        written = jobs.ingest_site_files(spark, raw_dir, out_dir)
+    event = written["events"].drop("source", "event_date").columns
+    lines = union_all([written["events"], written["quarantine"]])
+    return lines.select("source", "reject_reason", "rejected_line", *event)
 
 
 def merge_new_feeds(spark: SparkSession, data_dir: str, load_date: dt.date = RUN_DATE) -> DataFrame:

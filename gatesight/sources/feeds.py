@@ -6,9 +6,11 @@ from functools import partial
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.streaming import DataStreamReader
 
-from gatesight.functions.columns import null_if_among
+from gatesight.functions.columns import named, null_if_among
 from gatesight.functions.times import parse_utc
+from gatesight.operators.multisets import union_all
 from gatesight.parallel import side_by_side
 from gatesight.schema import LABELS, Schema, ddl
 from gatesight.sources import files
@@ -48,9 +50,9 @@ class Feed:
         """The columns after the user and the time, each with its name in an event."""
         return {name: self.renamed.get(name, name) for name in list(self.columns)[2:]}
 
-    def event_time(self) -> Column:
-        """The time of a raw row, or null if its text is not valid."""
-        return parse_utc(F.col(self.time_column), self.time_shape, self.read_pattern)
+    def event_time(self, column: str | None = None) -> Column:
+        """The time in a raw row, or in the given column; null if its text is not valid."""
+        return parse_utc(F.col(column or self.time_column), self.time_shape, self.read_pattern)
 
 
 _YEAR = r"(?!0000)\d{4}"
@@ -115,8 +117,8 @@ MISSING_WORDS = ("", "null", "nan", "None", "N/A")
 # Holds the text of a CSV record that does not fit its feed's schema, and is null on the others.
 CORRUPT_RECORD = "corrupt_record"
 
-# Beyond this size, reading each file in one task costs more than a check that it can be split.
-HUGE_FILE_BYTES = 256 * 2**20
+# A longer file is laid down in parts of this many lines, so that no one task writes all of it.
+LINES_PER_FILE = 1_000_000
 
 # RFC 4180: a quote is escaped by doubling it, nothing else is an escape, and white space is data.
 _CSV_DIALECT = {
@@ -133,22 +135,52 @@ def csv_path(raw_dir: str, feed: Feed) -> str:
     return files.join(raw_dir, f"{feed.table}.csv")
 
 
-def read_csv(spark: SparkSession, raw_dir: str, multiline: bool = True) -> RawFeeds:
+def read_csv(spark: SparkSession, raw_dir: str, multiline: bool = False) -> RawFeeds:
     """Scan the feeds under their declared schemas. Columns go by position, not by header.
 
-    With `multiline`, a quoted field may hold line breaks; without, a quote that is never closed
-    spoils only its own line. Huge files are split among tasks unless a record does span lines.
+    Each line is one record, whatever its ending, so damage stays within its line and a large file
+    is split among tasks. With `multiline`, a quoted field may hold line breaks instead. A file must
+    then keep to one kind of line ending and is read by one task, and a damaged record that spans
+    lines stops the job, since it may have swallowed sound ones.
     """
-    scans = {}
-    for feed in FEEDS:
-        by_file = multiline and not _is_huge_and_splittable(spark, csv_path(raw_dir, feed))
-        scans[feed] = _open(spark.read, raw_dir, feed, by_file)
-    return scans
+    return {feed: _open(spark.read, raw_dir, feed, multiline) for feed in FEEDS}
 
 
-def stream_csv(spark: SparkSession, raw_dir: str, feeds: tuple[Feed, ...] = FEEDS) -> RawFeeds:
-    """The feeds as streams of the files that arrive in their folders."""
-    return {feed: _open(spark.readStream, raw_dir, feed, multiline=True) for feed in feeds}
+def stream_csv(
+    reader: DataStreamReader, raw_dir: str, multiline: bool = False, feeds: tuple[Feed, ...] = FEEDS
+) -> RawFeeds:
+    """The feeds as streams of the files that arrive in their folders; see `read_csv`."""
+    return {feed: _open(reader, raw_dir, feed, multiline) for feed in feeds}
+
+
+def read_lines(spark: SparkSession, raw_dir: str) -> DataFrame:
+    """Every line of the feeds' files, unparsed: file_name, feed, raw_line and in_first_split."""
+    reader = spark.read.option("recursiveFileLookup", True)
+    return union_all(
+        reader.text(csv_path(raw_dir, feed)).select(
+            F.col("_metadata.file_path").alias("file_name"),
+            *named(feed=F.lit(feed.source), raw_line=F.col("value")),
+            (F.col("_metadata.file_block_start") == 0).alias("in_first_split"),
+        )
+        for feed in FEEDS
+    )
+
+
+def write_lines(lines: DataFrame, raw_dir: str) -> None:
+    """Write a table of `schema.FEED_LINE` back out verbatim, as files that each have a header."""
+    file = named(
+        file=F.url_encode("file_name"), part=F.floor((F.col("line_no") - 1) / LINES_PER_FILE)
+    )
+
+    def write(feed: Feed) -> None:
+        own = lines.where(F.col("feed") == feed.source).select(*file, "line_no", "raw_line")
+        parts = own.groupBy("file", "part").agg(F.bool_or(F.col("line_no") == 1).alias("headed"))
+        header = named(line_no=F.lit(1), raw_line=F.lit(",".join(feed.columns)))
+        whole = own.unionByName(parts.where("NOT headed").select("file", "part", *header))
+        in_order = whole.repartition("file", "part").sortWithinPartitions("file", "part", "line_no")
+        in_order.drop("line_no").write.partitionBy("file", "part").text(csv_path(raw_dir, feed))
+
+    side_by_side(lines.sparkSession, (partial(write, feed) for feed in FEEDS))
 
 
 def write_csv(raw: RawFeeds, raw_dir: str, mode: str = "errorifexists") -> None:
@@ -161,22 +193,24 @@ def write_csv(raw: RawFeeds, raw_dir: str, mode: str = "errorifexists") -> None:
     side_by_side(next(iter(raw.values())).sparkSession, (partial(write, feed) for feed in raw))
 
 
-def _is_huge_and_splittable(spark: SparkSession, path: str) -> bool:
-    if not files.exists(spark, path) or files.mean_file_size(spark, path) <= HUGE_FILE_BYTES:
-        return False
-    ends_inside_quotes = F.regexp_count("value", F.lit('"')) % 2 == 1
-    return spark.read.text(path).where(ends_inside_quotes).isEmpty()
-
-
 def _open(reader, raw_dir: str, feed: Feed, multiline: bool) -> DataFrame:
     numbers = {name: kind for name, kind in feed.columns.items() if kind in ("int", "bigint")}
     rows = reader.csv(
         csv_path(raw_dir, feed),
-        schema=ddl({**feed.columns, **dict.fromkeys([*numbers, CORRUPT_RECORD], "string")}),
+        schema=ddl(dict.fromkeys([*feed.columns, CORRUPT_RECORD], "string")),
         multiLine=multiline,
         columnNameOfCorruptRecord=CORRUPT_RECORD,
         **_CSV_DIALECT,
     )
+    if multiline:
+        spans_lines = F.concat_ws("", *feed.columns, CORRUPT_RECORD).rlike(r"[\r\n][^\r\n]")
+        complaint = F.format_string(
+            f"a damaged record of the {feed.source} feed spans lines: %.200s", CORRUPT_RECORD
+        )
+        stop = F.when(F.isnotnull(CORRUPT_RECORD) & spans_lines, F.raise_error(complaint))
+        rows = rows.withColumn(CORRUPT_RECORD, stop.otherwise(F.col(CORRUPT_RECORD)))
+    # A label never decides whether an event is scored, so one that cannot be read is just unknown.
+    rows = rows.withColumn("is_anomaly", F.col("is_anomaly").try_cast("boolean"))
     for name, kind in numbers.items():
         # Data frame libraries write 45 as 45.0 once a column has gaps, which Spark would refuse.
         text = null_if_among(F.col(name), "NA", "NaN", *MISSING_WORDS)

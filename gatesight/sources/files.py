@@ -23,13 +23,6 @@ def exists(spark: SparkSession, path: str) -> bool:
     return file_system.exists(location)
 
 
-def mean_file_size(spark: SparkSession, path: str) -> float:
-    """The bytes per file at or below a path."""
-    file_system, location = resolve(spark, path)
-    summary = file_system.getContentSummary(location)
-    return summary.getLength() / max(summary.getFileCount(), 1)
-
-
 def make_folder(spark: SparkSession, path: str) -> None:
     """Create a folder, unless it is there."""
     file_system, location = resolve(spark, path)
@@ -41,6 +34,12 @@ def has_partitions(spark: SparkSession, table_path: str, column: str) -> bool:
     return len(_matching(spark, table_path, f"{column}=*")) > 0
 
 
+def partition_values(spark: SparkSession, table_path: str, column: str) -> list[str]:
+    """The values of a column for which a table has folders, as the folders spell them."""
+    folders = _matching(spark, table_path, f"{column}=*")
+    return [folder.getPath().getName().removeprefix(f"{column}=") for folder in folders]
+
+
 def folders_with(spark: SparkSession, parent: str, marker: str) -> set[str]:
     """The names of the folders directly inside `parent` that hold a file called `marker`."""
     markers = _matching(spark, parent, f"*/{marker}")

@@ -45,7 +45,10 @@ def read_feeds(spark: SparkSession, data_dir: str) -> RawFeeds:
 
 @contextmanager
 def feeds_as_csv(spark: SparkSession, data_dir: str) -> Iterator[str]:
-    """A raw folder with the three feed tables as CSV files, which lasts until the block ends."""
+    """A raw folder with the three feed tables as CSV files, which lasts until the block ends.
+
+    A table's text may hold line breaks, so the files are to be read with `multiline`.
+    """
     with scratch.scope():
         raw_dir = scratch.new_folder(spark, "raw")
         write_csv(read_feeds(spark, data_dir), raw_dir)

@@ -53,6 +53,37 @@ def as_if_large(spark: SparkSession) -> AbstractContextManager:
     return configured(spark, {MIN_ROWS_TO_CUT_SETTING: "8", MAX_BROADCAST_BYTES_SETTING: "0"})
 
 
+@contextmanager
+def scans_of(spark: SparkSession, path: str) -> Iterator[list[str]]:
+    """Gives a list that, when the block ends, describes each scan of a table that ran inside it."""
+    status = spark._jsparkSession.sharedState().statusStore()
+
+    def executions() -> list:
+        spark.sparkContext._jsc.sc().listenerBus().waitUntilEmpty()
+        latest = status.executionsList().takeRight(200).toList()
+        return [latest.apply(n) for n in range(latest.size())]
+
+    scans, seen = [], {each.executionId() for each in executions()}
+    with configured(spark, {"spark.sql.maxMetadataStringLength": "10000"}):
+        yield scans
+    for plan in (e.physicalPlanDescription() for e in executions() if e.executionId() not in seen):
+        # The text lists a node again, under another number, if it changed while the plan ran.
+        nodes = dict.fromkeys(node.strip().partition("\n")[2] for node in plan.split("\n\n"))
+        scans += [node for node in nodes if "ReadSchema" in node and f"{path}]" in node]
+
+
+@contextmanager
+def unreadable(folders: Iterable[Path]) -> Iterator[None]:
+    """Fill the Parquet files below some folders with zeros, so that reading one of them fails."""
+    contents = {file: file.read_bytes() for each in folders for file in each.rglob("*.parquet")}
+    assert contents
+    for file, content in contents.items():
+        file.write_bytes(bytes(len(content)))
+    yield
+    for file, content in contents.items():
+        file.write_bytes(content)
+
+
 class Stop(Exception):
     """Stands for a job being killed."""
 

@@ -11,9 +11,11 @@ from pyspark.sql import functions as F
 from gatesight.functions.events import padded_id
 from gatesight.jobs import ingest as jobs
 from gatesight.plans import feed_lines, ingest
+from gatesight.queries.ingest import ingest_site_files
 from gatesight.schema import EVENT, FEED_LINE, STORED_EVENT
 from gatesight.sources.feeds import APP, CORRUPT_RECORD, FEEDS, FILE, VPN, read_csv, write_csv
 from gatesight.sources.tables import read_feeds
+from gatesight.streaming.detector import Ingest
 from tests.support import assert_same_rows, by_sql, column, configured, frame, records, write_table
 
 LOAD_DATE = dt.date(2025, 6, 30)
@@ -125,19 +127,57 @@ def test_whole_numbers_may_be_written_as_decimals_or_missing(spark, raw_dir):
     assert [row["resource_path"] for row in rows if row not in sound] == unreadable
 
 
-def test_huge_files_are_split_unless_a_record_spans_lines(spark, raw_dir, monkeypatch):
-    monkeypatch.setattr("gatesight.sources.feeds.HUGE_FILE_BYTES", 1_000)
-    for name, resource in (("app_logs.csv", "one, line"), ("file_logs.csv", "two\nlines")):
-        (raw_dir / name).write_text(f'ana,t,"{resource}",1,x,False,none\n' * 201)
+def damaged_feeds(raw_dir: Path) -> str:
+    """A sign-in file of 1,000 lines with both kinds of ending, and a cut-off quote in line 11."""
+    lines = [f"user{n},06/03/2025 09:05:07,mail,fail,clerk,False,none" for n in range(1_000)]
+    lines[10] = 'user10,06/03/2025 09:05:07,"mail'
+    ended = (line + ("\r\n" if 300 < n < 700 else "\n") for n, line in enumerate(["head", *lines]))
+    for feed in FEEDS:
+        (raw_dir / f"{feed.table}.csv").mkdir(parents=True)
+    (raw_dir / "app_logs.csv" / "site.csv").write_bytes("".join(ended).encode())
+    return str(raw_dir)
+
+
+@pytest.mark.parametrize("job", ["batch", "sites", "stream"])
+def test_damage_stays_within_its_line_in_a_file_that_is_split(spark, tmp_path, job):
+    raw_dir, out_dir = damaged_feeds(tmp_path / "raw"), str(tmp_path / "out")
+    with configured(spark, {"spark.sql.files.maxPartitionBytes": "9000"}):
+        assert read_csv(spark, raw_dir)[APP].select(F.spark_partition_id()).distinct().count() > 1
+        if job == "stream":
+            live = Ingest(spark, raw_dir, out_dir)
+            live.start().awaitTermination()
+            written = {"events": live.result(), "quarantine": live.quarantine.read()}
+        else:
+            run = jobs.ingest_feeds if job == "batch" else jobs.ingest_site_files
+            written = run(spark, raw_dir, out_dir)
+
+    assert column(written["events"], "anomaly_type") == ["none"] * 999
+    (reject,) = records(written["quarantine"])
+    if job == "sites":
+        assert reject["file_name"].endswith("site.csv") and reject["rejected_line"][-5:] == '"mail'
+        assert column(written["line_report"], "line_count", "outcome") == [999, 1]
+
+
+def test_a_damaged_record_that_spans_lines_stops_a_multiline_job(spark, tmp_path):
+    raw_dir, intake = damaged_feeds(tmp_path / "raw"), jobs.Intake(multiline=True)
+    with pytest.raises(Exception, match="damaged record of the app feed spans lines"):
+        jobs.ingest_feeds(spark, raw_dir, str(tmp_path / "out"), intake)
+    assert not (tmp_path / "out").exists()
+
+
+def test_a_label_that_cannot_be_read_is_unknown_and_rejects_nothing(spark, raw_dir):
+    labels = {"True": True, "false": False, "nan": None, "N/A": None, "": None}
+    lines = [f"ana,t,app {text},fail,clerk,{text},none" for text in ["header", *labels]]
+    (raw_dir / "app_logs.csv").write_text("\n".join(lines))
+    rows = records(read_csv(spark, str(raw_dir))[APP])
+    assert {row["app_name"][4:]: row["is_anomaly"] for row in rows} == labels
+    assert not any(row[CORRUPT_RECORD] for row in rows)
+
 
-    with configured(spark, {"spark.sql.files.maxPartitionBytes": "1000"}):
-        scans = read_csv(spark, str(raw_dir))
-        rows_per_task = {
-            feed: column(scans[feed].groupBy(F.spark_partition_id()).count(), "count")
-            for feed in (APP, FILE)
-        }
-    assert sum(rows_per_task[APP]) == 200 and len(rows_per_task[APP]) > 1
-    assert rows_per_task[FILE] == [200]
+def test_site_lines_are_laid_down_in_parts_that_each_have_a_header(spark, awkward_dir, monkeypatch):
+    monkeypatch.setattr("gatesight.sources.feeds.LINES_PER_FILE", 40)
+    expected = by_sql("ingest_site_files", awkward_dir)
+    assert_same_rows(ingest_site_files(spark, awkward_dir), expected)
 
 
 def test_strict_ingest_stops_before_writing(spark, raw_dir, tmp_path):
@@ -163,7 +203,7 @@ def test_any_text_survives_the_csv_files(spark, tmp_path):
     rows = [{"userid": text, "resource_path": text, "anomaly_type": text} for text in texts]
     raw = {feed: frame(spark, rows, feed.columns) for feed in FEEDS}
     write_csv(raw, str(tmp_path))
-    for feed, read_back in read_csv(spark, str(tmp_path)).items():
+    for feed, read_back in read_csv(spark, str(tmp_path), multiline=True).items():
         assert_same_rows(read_back.select(*feed.columns), raw[feed])
 
 
