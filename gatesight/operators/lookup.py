@@ -29,7 +29,7 @@ def lookup(
     limit = rows.sparkSession.conf.get(
         MAX_BROADCAST_BYTES_SETTING, str(DEFAULT_MAX_BROADCAST_BYTES)
     )
-    if _size_as_json(table) <= int(limit):
+    if _size_as_stored(table) <= int(limit) and _size_as_json(table) <= int(limit):
         return rows.join(F.broadcast(table), list(on), how)
     slicing = Slicing.plan(rows, on, [spread_by])
     if not slicing.cut_count:
@@ -40,6 +40,12 @@ def lookup(
     return salted.join(repeated, [*on, "_salt"], how).drop("_salt")
 
 
+def _size_as_stored(table: DataFrame) -> int:
+    """The bytes of the files, if the table is a plain scan of some, and else 0. Nothing is read."""
+    plan = table._jdf.queryExecution().analyzed()
+    return int(plan.stats().sizeInBytes()) if plan.nodeName() == "LogicalRelation" else 0
+
+
 def _size_as_json(table: DataFrame) -> int:
     """A measure in bytes that, unlike the size of the files, compression cannot shrink."""
     return table.agg(F.sum(F.octet_length(F.to_json(F.struct("*"))))).first()[0] or 0

@@ -11,14 +11,16 @@ or collected per group.
 from collections.abc import Callable, Iterator, Mapping, Sequence
 from dataclasses import dataclass, field
 from enum import Enum, auto
-from typing import Protocol
+from typing import ClassVar, Protocol
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from gatesight.functions.columns import named
 from gatesight.functions.numbers import or_zero
 from gatesight.operators.multisets import union_all
 from gatesight.operators.slicing import SLICE, Slicing, earlier
+from gatesight.sources.scratch import materialize
 
 _IS_DATA = "_is_data"
 _OPENING = "_opening"
@@ -48,7 +50,12 @@ class Ledger:
 
 
 class Measure(Protocol):
-    """Something that `with_earlier` can compute."""
+    """Something that `with_earlier` can compute. Its openings read their rows `scans` times."""
+
+    scans: ClassVar[int]
+
+    def inputs(self, slicing: Slicing) -> Values:
+        """The columns that `openings` expects, besides those of the group and the slice."""
 
     def openings(self, cut_rows: DataFrame, slicing: Slicing) -> list[DataFrame]:
         """Rows that stand, in each slice of a cut group, for the slices before it."""
@@ -63,8 +70,8 @@ def with_earlier(
     """Add to each row the measures of the rows before it in its group.
 
     `order` is ascending with nulls first. It must tell a group's rows apart and never be null
-    throughout. An empty `by` makes the table one group. The input is scanned several times, so an
-    expensive one should be materialized first.
+    throughout. An empty `by` makes the table one group. The input is scanned to plan the cuts and
+    at most twice more, so an expensive one should be materialized first.
     """
     given = rows.columns
     names = [key if isinstance(key, str) else f"_order_{n}" for n, key in enumerate(order)]
@@ -74,7 +81,10 @@ def with_earlier(
 
     entries, ledger = sliced.withColumn(_IS_DATA, F.lit(True)), Ledger(slicing)
     if slicing.cut_count:
-        cut_rows = sliced.where(slicing.in_cut_group)
+        inputs = {name: value for each in measures for name, value in each.inputs(slicing).items()}
+        cut_rows = sliced.where(slicing.in_cut_group).select(*by, SLICE, *named(**inputs))
+        if sum(each.scans for each in measures) > 1:
+            cut_rows = materialize(cut_rows, "cut-rows")
         openings = union_all(part for each in measures for part in each.openings(cut_rows, slicing))
         places = [name for name in openings.columns if name in sliced.columns]
         amounts = [name for name in openings.columns if name not in places]
@@ -104,12 +114,16 @@ class Totals:
     least: Values = field(default_factory=dict)
     greatest: Values = field(default_factory=dict)
     per: Sequence[str] = ()
+    scans: ClassVar[int] = 1
+
+    def inputs(self, slicing: Slicing) -> Values:
+        return _as_they_are(*self.per) | {name: value for name, _, value in self._folds()}
 
     def openings(self, cut_rows: DataFrame, slicing: Slicing) -> list[DataFrame]:
         places = [*slicing.by, *self.per, SLICE]
         slices = slicing.across_slices(*self.per)
         per_slice = cut_rows.groupBy(*places).agg(
-            *(fold(value).alias(name) for name, fold, value in self._folds())
+            *(fold(name).alias(name) for name, fold, _ in self._folds())
         )
         carried = per_slice.select(
             *places,
@@ -143,11 +157,15 @@ class TrailingSums:
 
     span: int
     sums: Values
+    scans: ClassVar[int] = 2
+
+    def inputs(self, slicing: Slicing) -> Values:
+        return _as_they_are(*slicing.order) | self.sums
 
     def openings(self, cut_rows: DataFrame, slicing: Slicing) -> list[DataFrame]:
         clock, *tiebreaks = slicing.order
         ticks = cut_rows.groupBy(*slicing.by, F.col(SLICE).alias("_home"), clock).agg(
-            *(F.sum(value).alias(name) for name, value in self.sums.items())
+            *(F.sum(name).alias(name) for name in self.sums)
         )
         before_any_row = [F.lit(None).cast(cut_rows.schema[name].dataType) for name in tiebreaks]
         expiries = slicing.assign(ticks, [F.col(clock) + (self.span + 1), *before_any_row])
@@ -190,6 +208,10 @@ class DistinctCounts:
     ever: str
     in_period: str
     is_new: str
+    scans: ClassVar[int] = 2
+
+    def inputs(self, slicing: Slicing) -> Values:
+        return _as_they_are(self.value, self.period)
 
     def openings(self, cut_rows: DataFrame, slicing: Slicing) -> list[DataFrame]:
         places = [*slicing.by, SLICE]
@@ -251,3 +273,7 @@ class DistinctCounts:
 
     def _first_in_period(self) -> Column:
         return F.isnotnull(self.value) & ~F.equal_null(self._last_seen, self.period)
+
+
+def _as_they_are(*names: str) -> dict[str, Column]:
+    return {name: F.col(name) for name in names}

@@ -35,6 +35,7 @@ MIN_SLICES_TO_CUT = 4
 # These bound the sample that one task sorts and the cuts that every task receives.
 MAX_SLICES = 32_768
 SAMPLES_PER_SLICE = 24
+MAX_CUT_BYTES = 16 * 2**20
 
 
 @dataclass(frozen=True)
@@ -114,11 +115,23 @@ def so_far(window: WindowSpec) -> WindowSpec:
 
 
 def _evenly_spaced(rows: DataFrame, spacing: int) -> pa.Table:
-    """Rows that lie about `spacing` apart when all are sorted, estimated from a sorted sample."""
-    stride = min(SAMPLES_PER_SLICE, spacing)
-    sample = rows.sample(stride / spacing, seed=0)
-    ordered = F.sort_array(F.collect_list(F.struct(*rows.columns)))
-    return sample.agg(F.inline(F.filter(ordered, lambda _, index: index % stride == 0))).toArrow()
+    """Rows that lie about `spacing` apart when all are sorted, estimated from a sorted sample.
+
+    The sample's sort can spill. Rows too wide for `MAX_CUT_BYTES` are taken further apart.
+    """
+    stride, position = min(SAMPLES_PER_SLICE, spacing), F.col("_position")
+    in_order = Window.orderBy(*rows.columns)
+    everything = in_order.rowsBetween(Window.unboundedPreceding, Window.unboundedFollowing)
+    size = F.sum(F.octet_length(F.to_json(F.struct(*rows.columns)))).over(everything)
+    return (
+        rows.sample(stride / spacing, seed=0)
+        .withColumn("_position", F.row_number().over(in_order) - 1)
+        .where(position % stride == 0)
+        .withColumn("_thinning", F.ceil(size / MAX_CUT_BYTES))
+        .where(position % (stride * F.col("_thinning")) == 0)
+        .select(*rows.columns)
+        .toArrow()
+    )
 
 
 def _as_array(spark: SparkSession, rows: pa.Table) -> Column:

@@ -3,6 +3,7 @@
 import random
 from collections import Counter
 from fractions import Fraction
+from unittest import mock
 
 import numpy as np
 import pytest
@@ -19,6 +20,7 @@ from gatesight.operators.ranking import top_per_group, with_rank
 from gatesight.operators.running import DistinctCounts, Totals, TrailingSums, with_earlier
 from gatesight.operators.slicing import SLICE, Slicing
 from gatesight.schema import STORED_EVENT
+from gatesight.sources.scratch import materialize
 from tests.support import assert_same_rows, at, column, configured, frame, records
 
 ROW = {
@@ -97,6 +99,21 @@ def test_a_whole_table_is_cut_into_even_slices(spark):
     assert max(sizes) < 6_000
 
 
+def test_wide_rows_get_fewer_cuts_that_are_still_even(spark, monkeypatch):
+    monkeypatch.setattr("gatesight.operators.slicing.MAX_CUT_BYTES", 20_000)
+    rows = spark.range(100_000).withColumn("path", F.repeat(F.lit("x"), 1_000))
+    slicing = Slicing.plan(rows, [], ["path", "id"])
+    assert 10 < slicing.cut_count <= 20
+    assert max(column(slicing.assign(rows).groupBy(SLICE).count(), "count")) < 10_000
+
+
+def test_a_table_whose_files_are_too_large_to_broadcast_is_not_measured(spark, large_scale):
+    rows, table = frame(spark, random_rows(1, 5), ROW), materialize(spark.range(3), "test")
+    with mock.patch("gatesight.operators.lookup._size_as_json") as measure:
+        assert lookup(rows, table, ["id"], spread_by="tag").count() == 3
+    measure.assert_not_called()
+
+
 @pytest.mark.parametrize("how", ["inner", "left", "left_semi", "left_anti"])
 def test_a_salted_lookup_equals_a_plain_join(spark, large_scale, how):
     rows = frame(spark, random_rows(3, 5), ROW)

@@ -9,7 +9,8 @@ from pyspark.sql import DataFrame
 
 from gatesight.plans.features import feature_table
 from gatesight.queries.catalog import QUERIES
-from gatesight.sources.tables import read_table
+from gatesight.sources.tables import read_table, table_path
+from tests.support import scans_of
 
 
 def plan_of(rows: DataFrame, mode: str = "simple") -> str:
@@ -18,8 +19,8 @@ def plan_of(rows: DataFrame, mode: str = "simple") -> str:
     return printed.getvalue()
 
 
-def columns_read(rows: DataFrame) -> set[str]:
-    schemas = re.findall(r"ReadSchema: struct<(.*)>", plan_of(rows, "formatted"))
+def columns_read(scans: list[str]) -> set[str]:
+    schemas = re.findall(r"ReadSchema: struct<(.*)>", "\n".join(scans))
     return {name for schema in schemas for name in re.findall(r"(\w+):", schema)}
 
 
@@ -28,15 +29,24 @@ def test_all_features_take_one_shuffle_and_three_sorts(spark, awkward_dir):
     assert (plan.count("Exchange"), plan.count("Sort ["), plan.count("Window [")) == (1, 3, 4)
 
 
-def test_cutting_a_busy_account_adds_no_join_and_rereads_only_its_rows(
+def test_cutting_a_busy_account_adds_no_join_and_reads_its_rows_once_more(
     spark, large_scale, awkward_dir
 ):
-    plan = plan_of(feature_table(read_table(spark, awkward_dir, "access_events")), "formatted")
-    pushed = re.findall(r"PushedFilters: (.*)", plan)
+    with scans_of(spark, table_path(awkward_dir, "access_events")) as scans:
+        measured = feature_table(read_table(spark, awkward_dir, "access_events"))
+        plan = plan_of(measured, "formatted")
+        measured.toArrow()
 
     assert "Join" not in plan and "SinglePartition" not in plan
     assert plan.count("REPARTITION_BY_COL") == 1
-    assert len(pushed) > 1 and sum("svc_backup" not in filters for filters in pushed) == 1
+    count, sample, busy_rows, all_rows = scans
+    assert columns_read([count, sample]) == {"event_id", "user_id", "event_ts"}
+    assert "svc_backup" in busy_rows and "svc_backup" not in all_rows
+
+
+def test_the_overall_rank_needs_no_opening_rows_per_user(spark, large_scale, awkward_dir):
+    plan = plan_of(QUERIES["ranked_events"](spark, awkward_dir))
+    assert plan.count("REPARTITION_BY_COL") == 1 and "hashpartitioning(user_id" not in plan
 
 
 @pytest.mark.parametrize(
@@ -49,7 +59,10 @@ def test_cutting_a_busy_account_adds_no_join_and_rereads_only_its_rows(
     ],
 )
 def test_scans_read_only_the_columns_needed(spark, large_scale, awkward_dir, name, needed):
-    assert columns_read(QUERIES[name](spark, awkward_dir)) == needed
+    table = "scored_archive" if "anomaly_score" in needed else "access_events"
+    with scans_of(spark, table_path(awkward_dir, table)) as scans:
+        QUERIES[name](spark, awkward_dir).toArrow()
+    assert columns_read(scans) == needed
 
 
 def test_every_filter_of_an_investigation_reaches_the_scan(spark, awkward_dir):
@@ -67,6 +80,7 @@ def test_every_filter_of_an_investigation_reaches_the_scan(spark, awkward_dir):
     [
         "normalize_app",
         "score_with_saved_forest",
+        "score_contributions",
         "explanations",
         "top_deviations",
         "feature_vs_normal",
