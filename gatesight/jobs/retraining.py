@@ -7,7 +7,8 @@ from functools import partial
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from gatesight.functions.events import event_week
+from gatesight.functions.events import event_week, model_inputs
+from gatesight.functions.numbers import EXACT_TOTAL
 from gatesight.functions.times import within_dates
 from gatesight.model import store
 from gatesight.model.forest import Settings
@@ -16,7 +17,7 @@ from gatesight.plans.detection import CONTAMINATION, detect, train
 from gatesight.schema import Schema, ddl, identity_columns
 from gatesight.sources import files
 from gatesight.sources.output import Tables
-from gatesight.sources.versioned import VersionedTable, date_version
+from gatesight.sources.versioned import VERSION, VersionedTable, date_version
 
 MIN_TRAINING_ROWS = 2
 
@@ -41,33 +42,36 @@ def retrain_weekly(
     """Fit a model on each week, Monday to Sunday in UTC, and score the following week with it.
 
     Writes one model per week under `models`, and `weekly_scores`. A finished week is kept as long
-    as it and the week after it have as many rows as they had, so a later run does only the weeks
-    that are new, were cut short or have grown.
+    as the settings are the same, and so are its rows and those of the week after it. So a later run
+    does only the weeks that are new, were cut short or have changed.
     """
     features = spark.read.parquet(features_path)
     key = identity_columns(features.columns)[0]
     scores = VersionedTable(spark, files.join(out_dir, "weekly_scores"))
-    rows_in = dict(features.groupBy(event_week()).count().collect())
+    row_hash = F.xxhash64(key, "user_id", "event_ts", *model_inputs()).cast(EXACT_TOTAL)
+    totals = features.groupBy(event_week()).agg(F.count("*"), F.sum(row_hash)).collect()
+    content = {monday: (rows, int(checksum)) for monday, rows, checksum in totals if monday}
 
     def retrain(monday: dt.date) -> None:
         next_monday = monday + dt.timedelta(weeks=1)
         model_path = files.join(out_dir, "models", monday.isoformat())
-        done_note = files.join(model_path, "_rows_trained_and_scored")
-        workload = f"{rows_in[monday]} {rows_in.get(next_monday, 0)}"
-        if files.read_note(spark, done_note) == workload:
+        done_note = files.join(model_path, "_finished_with")
+        inputs = f"{settings} {float(contamination)} {content[monday]} {content.get(next_monday)}"
+        if files.read_note(spark, done_note) == inputs:
             return
+        files.write_note(spark, done_note, "")
         model = train(_week_of(features, monday), settings, contamination, key)
         store.save(spark, model, model_path)
         stamps = {"model_week": F.lit(monday), "cutoff": F.lit(model.cutoff)}
         scored = detect(_week_of(features, next_monday), model).withColumns(stamps)
         scores.commit(date_version(monday), scored.select(*WEEKLY_SCORE))
-        files.write_note(spark, done_note, workload)
+        files.write_note(spark, done_note, inputs)
 
-    weeks = sorted(monday for monday, rows in rows_in.items() if rows >= MIN_TRAINING_ROWS)
+    weeks = sorted(monday for monday, (rows, _) in content.items() if rows >= MIN_TRAINING_ROWS)
     if not weeks:
         return {"weekly_scores": spark.createDataFrame([], ddl(WEEKLY_SCORE))}
     side_by_side(spark, (partial(retrain, monday) for monday in weeks))
-    return {"weekly_scores": scores.read()}
+    return {"weekly_scores": scores.scan([date_version(monday) for monday in weeks]).drop(VERSION)}
 
 
 def _week_of(features: DataFrame, monday: dt.date) -> DataFrame:
