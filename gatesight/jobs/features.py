@@ -9,6 +9,7 @@ import datetime as dt
 from pyspark.sql import SparkSession
 
 from gatesight.functions.events import event_week
+from gatesight.jobs.daily import changed_by_load
 from gatesight.plans import distributions, features
 from gatesight.plans.ingest import latest_load_date
 from gatesight.schema import identity_columns
@@ -47,7 +48,7 @@ def refresh_features(
     """
     out, store = Output(spark, out_dir), spark.read.parquet(store_path)
     load_date = load_date or latest_load_date(store)
-    changed = features.changed_by_load(store, load_date)
+    changed = changed_by_load(store, load_date, out_dir)
     rows = out.write_load("feature_changes", changed, load_date).drop("change_kind")
     upsert(rows.select("*", event_week()), out.path("features"), "event_id", "event_week")
     return out.tables

@@ -13,7 +13,7 @@ from pyspark.sql import functions as F
 
 from gatesight.functions import features as formula
 from gatesight.functions.columns import named
-from gatesight.functions.events import is_attributable, is_login
+from gatesight.functions.events import event_date, is_attributable, is_login
 from gatesight.operators.lookup import lookup
 from gatesight.operators.multisets import union_all
 from gatesight.plans import history
@@ -52,28 +52,33 @@ def with_features(events: DataFrame, key: str, baseline: DataFrame | None = None
     )
 
 
-def changed_by_load(store: DataFrame, load_date: dt.date | None) -> DataFrame:
-    """The feature rows that one daily load adds or may alter, with their `change_kind`.
+def first_date_needed(arrived: DataFrame) -> dt.date | None:
+    """The UTC date before which history is distant past to all these events.
 
-    Events of the load are 'inserted'. Events loaded earlier that come after one of them in their
-    user's history are 'restated'. Only these are measured; everything before a user's first new
-    event is aggregated into a baseline, and users without new events are left alone.
+    There is none without events, or if one of them is dated before 1970.
     """
-    events = store.where(is_attributable())
-    moment = F.struct("event_ts", "event_id")
-    in_load = F.col("load_date") == load_date
-    arrivals = events.where(in_load).groupBy("user_id").agg(F.min(moment).alias("first_new"))
-    theirs = lookup(events, materialize(arrivals, "arrivals"), ["user_id"])
+    date = F.date_sub(F.min(event_date()), 1)
+    return arrived.where(is_attributable()).agg(F.when(F.unix_date(date) >= 0, date)).first()[0]
+
+
+def changed_by(events: DataFrame, is_new: Column, distant_past: DataFrame | None) -> DataFrame:
+    """The new events, and those that follow one of them in their user's history, with features.
+
+    `distant_past` is the baseline for all history that `events` leaves out. What precedes a user's
+    first new event is added to it instead of being measured, and other users are left alone.
+    """
+    events, moment = events.where(is_attributable()), F.struct("event_ts", "event_id")
+    arrivals = events.where(is_new).groupBy("user_id").agg(F.min(moment).alias("first_new"))
+    arrivals = materialize(arrivals, "arrivals")
+    theirs = materialize(lookup(events, arrivals, ["user_id"]), "open-events")
 
     is_settled = moment < F.col("first_new")
     settled = history.as_baseline(theirs.where(is_settled), next_ts="first_new.event_ts")
-    unsettled = materialize(theirs.where(~is_settled).drop("first_new"), "unsettled")
-    change_kind = F.when(in_load, "inserted").otherwise("restated").alias("change_kind")
-    return (
-        with_features(unsettled, "event_id", materialize(settled, "baseline"))
-        .where(F.col("load_date") <= load_date)
-        .select("event_id", change_kind, *CONTEXT, *FEATURES, *LABELS)
-    )
+    if distant_past is not None:
+        distant = distant_past.select(*settled.columns).join(arrivals, "user_id", "left_semi")
+        settled = settled.unionByName(distant)
+    baseline = materialize(settled, "baseline")
+    return with_features(theirs.where(~is_settled).drop("first_new"), "event_id", baseline)
 
 
 def history_depth(events: DataFrame) -> DataFrame:

@@ -20,6 +20,7 @@ from gatesight.functions.events import (
 )
 from gatesight.functions.features import RECENT_MICROS
 from gatesight.functions.times import utc_hour
+from gatesight.operators.lookup import lookup
 from gatesight.operators.multisets import union_all
 from gatesight.operators.running import DistinctCounts, Measure, Totals, TrailingSums, with_earlier
 
@@ -91,17 +92,35 @@ def as_baseline(events: DataFrame, key: str = "event_id", next_ts: str | None =
     return condense(_on_timeline(events).withColumns(_weights_of_event(key)), key, next_ts)
 
 
+def as_distant_past(events: DataFrame, per: Sequence[str] = ()) -> DataFrame:
+    """The baseline for events that lie over 24 hours before any that is still to be measured."""
+    return merge_distant(_on_timeline(events).withColumns(_weights_of_event("event_id")), per)
+
+
+def merge_distant(baselines: DataFrame, per: Sequence[str] = ()) -> DataFrame:
+    """Merge rows of `as_distant_past`: one per user, action, resource and the columns `per`."""
+    return _merged(baselines, "event_id", F.lit(None).cast("bigint"), per)
+
+
 def condense(baselines: DataFrame, key: str = "event_id", next_ts: str | None = None) -> DataFrame:
     """Merge baseline rows: one per user, action and resource, and per instant while still recent.
 
     Recent means as seen from the column `next_ts`, the time of the next event to be measured, or
-    else from the latest row.
+    else from the same user's latest row.
     """
-    now = baselines.agg(F.max("micros")).scalar() if next_ts is None else F.unix_micros(next_ts)
-    recent_at = F.when(F.col("micros") >= now - RECENT_MICROS, F.col("micros"))
+    if next_ts is None:
+        latest = baselines.groupBy("user_id").agg(F.max("micros").alias("now"))
+        baselines = lookup(baselines, latest, ["user_id"], spread_by=key)
+    now = F.col("now") if next_ts is None else F.unix_micros(next_ts)
+    return _merged(baselines, key, F.when(F.col("micros") >= now - RECENT_MICROS, F.col("micros")))
+
+
+def _merged(
+    baselines: DataFrame, key: str, recent_at: Column, per: Sequence[str] = ()
+) -> DataFrame:
     return (
         baselines.withColumn("recent_at", recent_at)
-        .groupBy("user_id", "action", "resource", "recent_at")
+        .groupBy("user_id", "action", "resource", "recent_at", *per)
         .agg(
             F.min("first_micros").alias("first_micros"),
             *(F.max(name).alias(name) for name in ("micros", key, "day", "login")),

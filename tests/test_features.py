@@ -8,12 +8,22 @@ from pyspark import TaskContext
 from pyspark.sql import functions as F
 
 from gatesight.jobs import features as jobs
+from gatesight.jobs.daily import changed_by_load
 from gatesight.plans import history
 from gatesight.plans.features import feature_table, with_features
-from gatesight.schema import FEATURES, STORED_EVENT
+from gatesight.schema import FEATURES, STORED_EVENT, ddl
 from gatesight.sources import upsert
 from tests import awkward_data, brute_force
-from tests.support import assert_same_rows, at, by_sql, frame, records, stopping_at, write_table
+from tests.support import (
+    assert_same_rows,
+    at,
+    by_sql,
+    frame,
+    records,
+    stopping_at,
+    unreadable,
+    write_table,
+)
 
 
 def event(time: dt.datetime, **values) -> dict:
@@ -179,3 +189,38 @@ def test_a_refresh_that_is_stopped_and_repeated_equals_a_full_build(
 
     stored = spark.read.parquet(str(out_dir / "features")).drop("event_week")
     assert_same_rows(stored, by_sql("build_features", awkward_dir))
+
+
+def test_daily_loads_leave_settled_partitions_unread_and_equal_a_full_build(spark, tmp_path):
+    events = [
+        row | {"event_id": 1_000 * lap + n, "event_ts": row["event_ts"] + dt.timedelta(16 * lap)}
+        for lap in range(2)
+        for n, row in enumerate(awkward_data.events(150, seed=lap))
+        if row["event_ts"]
+    ]
+    for row in events:
+        row["load_date"] = row["event_ts"].date() + dt.timedelta(days=1 + row["event_id"] % 3)
+    dated_ahead = event(at(days=24), event_id=5_000, user_id="svc_backup", load_date=at().date())
+    store, out_dir = tmp_path / "store", str(tmp_path / "out")
+
+    def append(rows: list[dict]) -> None:
+        writer = frame(spark, rows, STORED_EVENT).coalesce(1).write
+        writer.parquet(str(store), "append", "load_date")
+
+    def assert_load_is_exact(day: int) -> None:
+        stored = spark.read.schema(ddl(STORED_EVENT)).parquet(str(store))
+        changed = changed_by_load(stored, at(days=day).date(), out_dir).toArrow()
+        loaded = {e["event_id"] for e in events if e["load_date"] == at(days=day).date()}
+        assert loaded and changed.num_rows
+        assert_as_brute_force(changed, events, loaded | set(changed["event_id"].to_pylist()))
+
+    events.append(dated_ahead)
+    append(events)
+    assert_load_is_exact(19)
+    with unreadable(sorted(store.glob("load_date=*"))[:10]):
+        assert_load_is_exact(20)
+        assert_load_is_exact(27)
+
+    events.append(dated_ahead | {"event_id": 5_001, "event_ts": at()})
+    append(events[-1:])
+    assert_load_is_exact(27)
