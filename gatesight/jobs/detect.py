@@ -3,17 +3,18 @@
 import datetime as dt
 from fractions import Fraction
 
-from pyspark.sql import SparkSession
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from gatesight.functions.events import most_suspicious_first
+from gatesight.functions.events import event_week, most_suspicious_first
 from gatesight.functions.numbers import round_half_up
+from gatesight.jobs.daily import changed_by_load
 from gatesight.model import store
 from gatesight.model.forest import Settings
 from gatesight.operators.ranking import with_rank
+from gatesight.parallel import side_by_side
 from gatesight.plans import evaluation
-from gatesight.plans.detection import CONTAMINATION, detect, train
-from gatesight.plans.features import changed_by_load
+from gatesight.plans.detection import CONTAMINATION, contributions, detect, train, train_and_score
 from gatesight.plans.ingest import latest_load_date
 from gatesight.schema import FEATURES, identity_columns
 from gatesight.sources import scratch
@@ -23,6 +24,7 @@ from gatesight.sources.output import Output, Tables
 _RANKED_DECIMALS = 9
 
 
+@scratch.scope()
 def detect_anomalies(
     spark: SparkSession,
     features_path: str,
@@ -32,17 +34,18 @@ def detect_anomalies(
 ) -> Tables:
     """Fit a forest on a feature table, score all its events and flag the most suspicious.
 
-    Writes `model`, `scored`, and a `validation_report` and `pattern_report` against the labels.
+    Writes `model`, `scored` by week, and a `validation_report` and `pattern_report` on the labels.
     """
-    out, features = Output(spark, out_dir), spark.read.parquet(features_path).drop("event_week")
+    out, features = Output(spark, out_dir), spark.read.parquet(features_path)
     key = identity_columns(features.columns)[0]
-    model = train(features, settings, contamination, key)
+    model, scored = train_and_score(features, settings, contamination, key)
     store.save(spark, model, out.path("model"))
-    scored = out.write("scored", detect(features, model))
-    out.write_all(
-        validation_report=evaluation.validation(scored, key),
-        pattern_report=evaluation.pattern_detection(scored, key),
-    )
+    writes = [
+        lambda: _write_scored(out, scored),
+        lambda: out.write("validation_report", evaluation.validation(scored, key)),
+        lambda: out.write("pattern_report", evaluation.pattern_detection(scored, key)),
+    ]
+    side_by_side(spark, writes)
     return out.tables
 
 
@@ -69,8 +72,17 @@ def score_events(
 ) -> Tables:
     """Score a feature table with a saved model. Writes `scored`, with the cut-off that applied."""
     out, model = Output(spark, out_dir), store.load(spark, model_path, cutoff)
-    scored = detect(spark.read.parquet(features_path).drop("event_week"), model)
-    out.write("scored", scored.withColumn("cutoff", F.lit(model.cutoff)))
+    scored = detect(spark.read.parquet(features_path), model)
+    _write_scored(out, scored.withColumn("cutoff", F.lit(model.cutoff)))
+    return out.tables
+
+
+def attribute_scores(
+    spark: SparkSession, features_path: str, model_path: str, out_dir: str
+) -> Tables:
+    """Write `contributions`: how much each feature helps a saved model to isolate each event."""
+    out, model = Output(spark, out_dir), store.load(spark, model_path)
+    out.write("contributions", contributions(spark.read.parquet(features_path), model.forest))
     return out.tables
 
 
@@ -91,7 +103,7 @@ def score_load(
     events = spark.read.parquet(store_path)
     load_date = load_date or latest_load_date(events)
     measured = (
-        changed_by_load(events, load_date)
+        changed_by_load(events, load_date, out_dir)
         .where(F.col("change_kind") == "inserted")
         .select("event_id", "user_id", "event_ts", "source", *FEATURES)
     )
@@ -99,3 +111,7 @@ def score_load(
     order = most_suspicious_first(score=round_half_up(F.col("anomaly_score"), _RANKED_DECIMALS))
     out.write_load("load_scores", with_rank(scored, "load_rank", order), load_date)
     return out.tables
+
+
+def _write_scored(out: Output, scored: DataFrame) -> None:
+    out.write("scored", scored.drop("event_week").select("*", event_week()), "event_week")

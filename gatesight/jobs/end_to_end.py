@@ -57,6 +57,6 @@ def _due(stage: str | None, finished: int) -> range:
 
 def _rank(spark: SparkSession, out_dir: str) -> Tables:
     out = Output(spark, out_dir)
-    scored = spark.read.parquet(out.path("scored"))
+    scored = spark.read.parquet(out.path("scored")).drop("event_week")
     out.write("ranked", with_rank(scored, "score_rank", most_suspicious_first("event_seq")))
     return out.tables

@@ -4,6 +4,7 @@ import math
 from collections.abc import Iterator
 from dataclasses import dataclass
 from functools import cached_property
+from itertools import pairwise
 from typing import NamedTuple
 
 import numpy as np
@@ -97,6 +98,22 @@ class Forest:
         found = [leaf for tree_no in self.tree_numbers for leaf in self._leaves_of(tree_no)]
         return Leaves(*(np.array([leaf[n] for leaf in found]) for n in range(len(Leaves._fields))))
 
+    def savings(self) -> np.ndarray:
+        """For each of `leaves`, by how much each feature's splits shorten the expected path to it.
+
+        A move to a child costs one split, and spares those that the rows left behind would have
+        taken. So a leaf's savings add up to the root's expected path length less the leaf's own.
+        """
+        savings = np.zeros((len(self.leaves.node_no), len(FEATURES)))
+        columns = {name: column for column, name in enumerate(FEATURES)}
+        places = zip(self.leaves.tree_no.tolist(), self.leaves.node_no.tolist())
+        for saved, (tree_no, node_no) in zip(savings, places):
+            path = [self._node(tree_no, node_no >> up) for up in range(node_no.bit_length())]
+            for child, parent in pairwise(path):
+                before, after = (unbuilt_path_length(at["sample_count"]) for at in (parent, child))
+                saved[columns[parent["feature"]]] += before - after - 1
+        return savings
+
     def leaf_table(self) -> pa.Table:
         """Every node without a feature, with its depth and path length."""
         leaves = [

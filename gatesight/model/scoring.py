@@ -7,9 +7,11 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from gatesight.functions.columns import computed_once
 from gatesight.functions.events import model_inputs
 from gatesight.model.forest import Forest
 from gatesight.model.trees import LeafFinder, unbuilt_path_length
+from gatesight.schema import FEATURES, ddl
 
 # The score above which an event is flagged when a model brings no cut-off of its own.
 DEFAULT_CUTOFF = 0.6
@@ -38,6 +40,22 @@ def mean_path_lengths(forests: Sequence[Forest]) -> Column:
     return walk_forests.asNondeterministic()(F.struct(*model_inputs()))
 
 
+def path_savings(forest: Forest) -> Column:
+    """A struct of the event's mean `path_length` and of each feature's mean saving."""
+    tree_no, _, path_length, low, high = forest.leaves
+    values, names = np.column_stack([path_length, forest.savings()]), ["path_length", *FEATURES]
+    tree_count = max(len(forest.tree_numbers), 1)
+
+    @F.arrow_udf(ddl(dict.fromkeys(names, "double")))
+    def walk_forest(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
+        finder = LeafFinder(tree_no, low, high)
+        for batch in batches:
+            sums = finder.sum_over_trees([column.to_numpy() for column in batch.flatten()], values)
+            yield pa.StructArray.from_arrays(list(sums.T / tree_count), names)
+
+    return computed_once(walk_forest(F.struct(*model_inputs())))
+
+
 def score_of(path_length: Column, forest: Forest) -> Column:
     """The anomaly score in (0, 1] for a mean path length: the sooner isolated, the higher."""
     typical = unbuilt_path_length(forest.sample_size)

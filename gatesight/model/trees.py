@@ -73,12 +73,13 @@ class LeafFinder:
             self._blocks.append((leaf_of_slot.ravel(), tables))
 
     def sum_over_trees(self, columns: list[np.ndarray], leaf_values: np.ndarray) -> np.ndarray:
-        """For each row, the sum of the values of its leaves."""
-        sums = np.zeros(len(columns[0]))
+        """For each row, the sum of the values of its leaves, which may be numbers or vectors."""
+        shape = leaf_values.shape[1:]
+        sums = np.zeros((len(columns[0]), *shape))
         for leaf_of_slot, tables in self._blocks:
-            value_of_slot = np.append(leaf_values, 0.0)[leaf_of_slot]
+            value_of_slot = np.concatenate([leaf_values, np.zeros((1, *shape))])[leaf_of_slot]
             for rows, slots in _reached_slots(tables, columns):
-                sums[rows] += value_of_slot.take(slots).sum(axis=1)
+                sums[rows] += value_of_slot.take(slots, axis=0).sum(axis=1)
         return sums
 
     def count_rows(self, columns: list[np.ndarray]) -> np.ndarray:

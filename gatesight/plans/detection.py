@@ -1,5 +1,6 @@
 """Train a detector, choose its cut-off and see how events spread over it."""
 
+from collections.abc import Sequence
 from fractions import Fraction
 
 from pyspark.sql import DataFrame
@@ -9,17 +10,27 @@ from gatesight.functions.columns import as_rows, named
 from gatesight.functions.events import is_labelled
 from gatesight.functions.numbers import rate
 from gatesight.model.forest import Forest, Settings
-from gatesight.model.scoring import NEUTRAL_SCORE, events_per_leaf, with_scores
+from gatesight.model.scoring import (
+    NEUTRAL_SCORE,
+    events_per_leaf,
+    path_savings,
+    score_of,
+    with_scores,
+)
 from gatesight.model.store import Model
 from gatesight.model.training import fit
 from gatesight.operators.quantiles import quantiles
 from gatesight.parallel import with_bounded_fan_in
 from gatesight.plans.distributions import SKETCH_ACCURACY
+from gatesight.schema import FEATURES
 from gatesight.sources import scratch
 
 # The share of events that is expected to be anomalous, and hence is flagged.
 CONTAMINATION = Fraction(1, 100)
 
+# Savings are compared at this precision, so that noise in the last bits cannot break a tie.
+_COMPARED_DECIMALS = 9
+
 
 @scratch.scope()
 def train(
@@ -29,13 +40,29 @@ def train(
     key: str = "event_id",
 ) -> Model:
     """Fit a forest, and set its cut-off to the exact quantile of its scores over the same rows."""
+    return train_and_score(features, settings, contamination, key, keep=[key])[0]
+
+
+def train_and_score(
+    features: DataFrame,
+    settings: Settings = Settings(),
+    contamination: Fraction | float = CONTAMINATION,
+    key: str = "event_id",
+    keep: Sequence[str] | None = None,
+) -> tuple[Model, DataFrame]:
+    """The model of `train`, and what `detect` gives for the same rows, from one pass of scoring.
+
+    `keep` names the columns to carry along, by default all.
+    """
     if not 0 <= contamination <= 1:
         raise ValueError("contamination is a share, from 0 to 1")
     forest = fit(features, settings, key)
-    scores = with_scores(features, forest).select(key, "anomaly_score")
+    scores = with_scores(features, forest).select(*(keep or features.columns), "anomaly_score")
+    scores = scratch.materialize(scores, "scores")
     shares = {"cutoff": 1 - Fraction(str(contamination))}
-    found = quantiles(scratch.materialize(scores, "scores"), "anomaly_score", key, shares).first()
-    return Model(forest, found.cutoff if found.value_count else NEUTRAL_SCORE, settings.seed)
+    found = quantiles(scores, "anomaly_score", key, shares).first()
+    model = Model(forest, found.cutoff if found.value_count else NEUTRAL_SCORE, settings.seed)
+    return model, scores.withColumn("predicted_anomaly", F.col("anomaly_score") > model.cutoff)
 
 
 def detect(features: DataFrame, model: Model) -> DataFrame:
@@ -43,6 +70,23 @@ def detect(features: DataFrame, model: Model) -> DataFrame:
     return with_scores(features, model.forest, model.cutoff).drop("mean_path_length")
 
 
+def contributions(features: DataFrame, forest: Forest) -> DataFrame:
+    """Each event's score, how much each feature helped to isolate it, and the one that helped most.
+
+    This also explains alerts on which no rule fires. See `Forest.savings` for the measure.
+    """
+    walk = F.col("walk")
+    rounded = F.array(*(F.round(walk[name], _COMPARED_DECIMALS) for name in FEATURES))
+    greatest = F.array_position("rounded", F.array_max("rounded")).cast("int")
+    walked = features.withColumn("walk", path_savings(forest)).withColumn("rounded", rounded)
+    return walked.select(
+        "event_id",
+        score_of(walk["path_length"], forest).alias("anomaly_score"),
+        F.element_at(F.lit(list(FEATURES)), greatest).alias("top_feature"),
+        *(walk[name].alias(f"{name}_saving") for name in FEATURES),
+    )
+
+
 def leaf_load(features: DataFrame, forest: Forest) -> DataFrame:
     """For each leaf, its share of these events against its share of the training rows."""
     leaves = features.sparkSession.createDataFrame(forest.leaf_table())

@@ -4,6 +4,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from gatesight.jobs import detect as jobs
 from gatesight.jobs import end_to_end, retraining
+from gatesight.jobs.ingest import Intake
 from gatesight.model import bags, store, training
 from gatesight.model.forest import Settings
 from gatesight.model.scoring import DEFAULT_CUTOFF, with_scores
@@ -16,15 +17,16 @@ _EVENT = ("event_id", "user_id", "event_ts")
 
 def detect_anomalies(spark: SparkSession, data_dir: str) -> DataFrame:
     """The measured events, scored by a forest fitted on them, with the top percent flagged."""
-    features_path = table_path(data_dir, "feature_rows")
-    return jobs.detect_anomalies(spark, features_path, new_folder(spark, "detect"))["scored"]
+    features_path, out_dir = table_path(data_dir, "feature_rows"), new_folder(spark, "detect")
+    return jobs.detect_anomalies(spark, features_path, out_dir)["scored"].drop("event_week")
 
 
 def feeds_to_scores(spark: SparkSession, data_dir: str) -> DataFrame:
     """The feeds, laid down as CSV files, taken all the way to scored and ranked events."""
     out_dir = new_folder(spark, "stages")
     with feeds_as_csv(spark, data_dir) as raw_dir:
-        return end_to_end.feeds_to_scores(spark, raw_dir, out_dir)["ranked"]
+        written = end_to_end.feeds_to_scores(spark, raw_dir, out_dir, intake=Intake(multiline=True))
+    return written["ranked"]
 
 
 def score_latest_load(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -55,6 +57,12 @@ def score_with_saved_forest(
     return scored.select(*_EVENT, "mean_path_length", "anomaly_score", "predicted_anomaly")
 
 
+def score_contributions(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How much each feature helps the saved forest to isolate each measured event."""
+    model = store.load(spark, table_path(data_dir, "forest_nodes"))
+    return detection.contributions(read_table(spark, data_dir, "feature_rows"), model.forest)
+
+
 def forest_leaf_load(spark: SparkSession, data_dir: str) -> DataFrame:
     """How the measured events spread over the saved forest's leaves, against its training rows."""
     model = store.load(spark, table_path(data_dir, "forest_nodes"))

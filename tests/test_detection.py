@@ -1,16 +1,19 @@
 """The jobs that fit forests, against forests grown independently."""
 
 import datetime as dt
+from functools import partial
 
 import numpy as np
 import pyarrow.parquet as pq
 import pytest
 
 from gatesight.jobs import end_to_end, retraining
-from gatesight.jobs.detect import score_load
+from gatesight.jobs.detect import attribute_scores, score_load
+from gatesight.jobs.ingest import Intake
 from gatesight.model import store
 from gatesight.model.forest import Settings
 from gatesight.model.training import fit_many
+from gatesight.model.trees import unbuilt_path_length
 from gatesight.plans import tuning
 from gatesight.queries import detection
 from gatesight.schema import FEATURES, MEASURED_EVENT, SCORED_EVENT
@@ -70,12 +73,13 @@ def test_a_saved_model_scores_a_later_period_with_its_own_cutoff(spark, sample_d
 def test_the_whole_detector_resumes_at_the_first_unfinished_stage(spark, awkward_dir, tmp_path):
     raw_dir, out_dir = str(tmp_path / "raw"), tmp_path / "out"
     feeds.write_csv(read_feeds(spark, awkward_dir), raw_dir)
+    run = partial(end_to_end.feeds_to_scores, intake=Intake(multiline=True))
     with pytest.raises(ValueError, match="needs stage 'ingest'"):
-        end_to_end.feeds_to_scores(spark, raw_dir, str(out_dir), stage="detect")
+        run(spark, raw_dir, str(out_dir), stage="detect")
     with stopping_at(store, "save"):
-        end_to_end.feeds_to_scores(spark, raw_dir, str(out_dir))
+        run(spark, raw_dir, str(out_dir))
     finished_files = set(out_dir.glob("**/*.parquet"))
-    resumed = end_to_end.feeds_to_scores(spark, raw_dir, str(out_dir))["ranked"].toArrow()
+    resumed = run(spark, raw_dir, str(out_dir))["ranked"].toArrow()
 
     assert finished_files < set(out_dir.glob("**/*.parquet"))
     assert_same_rows(resumed, detection.feeds_to_scores(spark, awkward_dir))
@@ -136,6 +140,71 @@ def test_each_week_is_scored_by_the_week_before_and_finished_weeks_are_kept(spar
         assert [row["cutoff"] for row in following] == pytest.approx([cutoff] * len(expected))
 
 
+def test_restated_values_and_new_settings_refit_just_the_weeks_they_touch(spark, tmp_path):
+    rows = awkward_data.measured_events()
+    mondays = [str(START.date() + dt.timedelta(weeks=week)) for week in range(3)]
+
+    def weeks_refitted(settings: Settings, contamination: float) -> list[str]:
+        before = set(tmp_path.glob("out/models/*/nodes/*.parquet"))
+        path = write_table(tmp_path / "features", rows, MEASURED_EVENT)
+        retraining.retrain_weekly(spark, path, str(tmp_path / "out"), settings, contamination)
+        new_files = set(tmp_path.glob("out/models/*/nodes/*.parquet")) - before
+        return sorted(file.parents[1].name for file in new_files)
+
+    assert weeks_refitted(Settings(3), 0.01) == mondays
+    rows.reverse()
+    assert weeks_refitted(Settings(3), 0.01) == []
+    max(rows, key=lambda row: row["event_ts"])["bytes_ratio"] = 123.0
+    assert weeks_refitted(Settings(3), 0.01) == mondays[1:]
+    assert weeks_refitted(Settings(3), 0.25) == mondays
+    assert weeks_refitted(Settings(3, seed=1), 0.25) == mondays
+
+
+def test_weekly_models_agree_with_independent_forests(spark, sample_data):
+    rows = sample_rows(sample_data, "feature_rows")
+    scored = records(detection.weekly_retraining(spark, str(sample_data / "sf0.01")), "event_id")
+
+    def week(monday: dt.date) -> np.ndarray:
+        return matrix([row for row in rows if 0 <= (row["event_ts"].date() - monday).days < 7])
+
+    assert scored
+    for monday in {row["model_week"] for row in scored}:
+        ours = [row["anomaly_score"] for row in scored if row["model_week"] == monday]
+        following = week(monday + dt.timedelta(weeks=1))
+        assert_scores_agree(ours, independent_scores(week(monday), following))
+
+
+def test_every_tree_gets_its_own_full_and_even_bag(spark, sample_data):
+    ids = [row["event_id"] for row in sample_rows(sample_data, "feature_rows")]
+    drawn = detection.forest_bags(spark, str(sample_data / "sf0.01"))
+    assert drawn.dtypes == [("tree_no", "int"), ("slot", "int"), ("event_id", "bigint")]
+    bags = np.reshape(column(drawn, "event_id", "tree_no", "slot"), (200, 256))
+
+    assert {len(set(bag)) for bag in bags} == {256} and len(set(map(frozenset, bags))) == 200
+    assert np.isin(bags, ids).all()
+    assert np.mean(bags < np.median(ids)) == pytest.approx(0.5, abs=0.02)
+
+
+def test_ablation_agrees_with_independent_forests(spark, sample_data):
+    rows = sample_rows(sample_data, "feature_rows")
+    labels = [row["is_anomaly"] for row in rows]
+    ablated = records(detection.feature_ablation(spark, str(sample_data / "sf0.01")))
+
+    assert {row["left_out"] for row in ablated} == {"nothing", *FEATURES}
+    for row in ablated:
+        kept = matrix(rows)[:, [name != row["left_out"] for name in FEATURES]]
+        expected = brute_force.roc_auc(independent_scores(kept, kept), labels)
+        assert row["roc_auc"] == pytest.approx(expected, abs=0.05)
+
+
+def test_savings_add_up_to_how_much_shorter_the_path_is(spark, awkward_dir, tmp_path):
+    inputs = [table_path(awkward_dir, name) for name in ("feature_rows", "forest_nodes")]
+    rows = records(attribute_scores(spark, *inputs, str(tmp_path))["contributions"], "event_id")
+    paths = column(by_sql("score_with_saved_forest", awkward_dir), "mean_path_length", "event_id")
+    saved = [sum(row[f"{name}_saving"] for name in FEATURES) for row in rows]
+    assert saved == pytest.approx([unbuilt_path_length(256) - path for path in paths])
+
+
 def test_variants_are_measured_as_by_comparing_all_pairs(spark, large_scale):
     rows = awkward_data.measured_events()
     features = frame(spark, rows, MEASURED_EVENT)
