@@ -1,12 +1,12 @@
 """What the columns of an event mean."""
 
-from pyspark.sql import Column
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from gatesight.functions.columns import as_rows
 from gatesight.functions.numbers import EXACT_TOTAL
 from gatesight.functions.times import monday_of, utc_date
-from gatesight.schema import FEATURES
+from gatesight.schema import FEATURES, identity_columns
 
 NORMAL_TYPE = "none"
 
@@ -62,6 +62,11 @@ def most_suspicious_first(key: str = "event_id", score: Column | None = None) ->
     return [F.negative("anomaly_score" if score is None else score), key]
 
 
+def ranking_order(scored: DataFrame) -> list[Column | str]:
+    """`most_suspicious_first` for this table: ties go by its events' numbers, never by text."""
+    return most_suspicious_first(identity_columns(scored.columns)[0])
+
+
 def model_inputs() -> list[Column]:
     """The eight features as the model sees them: doubles, with null as 0."""
     return [F.coalesce(F.col(name).cast("double"), F.lit(0.0)).alias(name) for name in FEATURES]

@@ -1,7 +1,10 @@
 """Jobs that prepare what analysts look at."""
 
-from pyspark.sql import SparkSession
+from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
+from gatesight.functions.rules import explanation
+from gatesight.parallel import side_by_side
 from gatesight.plans import explain, triage, views
 from gatesight.sources import scratch
 from gatesight.sources.output import Output, Tables
@@ -11,31 +14,83 @@ from gatesight.sources.output import Output, Tables
 def refresh_dashboard(
     spark: SparkSession, scored_path: str, views_path: str, out_dir: str
 ) -> Tables:
-    """Write one table for each panel of the dashboard, covering all saved views."""
+    """Write one table for each panel of the dashboard, covering all saved views.
+
+    The scored table is scanned five times, however many views there are.
+    """
     out = Output(spark, out_dir)
     scored, saved = spark.read.parquet(scored_path), spark.read.parquet(views_path)
-    listed = scratch.materialize(views.listed_events(scored, saved), "listed")
-    out.write_all(
-        ranked_table=views.ranked_table(listed),
-        reasons=views.reasons(listed),
-        headline_report=triage.headline_figures(scored),
-        filter_choices=lambda: triage.filter_choices(scored),
-        score_histograms=lambda: views.score_histograms(scored, saved),
-        label_counts=lambda: views.label_counts(scored, saved),
-    )
+
+    def write_overview() -> None:
+        totals = triage.user_totals(scored)
+        out.write_all(
+            headline_report=triage.headline_figures(scored, totals),
+            filter_choices=lambda: triage.filter_choices(totals),
+        )
+
+    side_by_side(spark, [lambda: _write_panels(out, scored, saved), write_overview])
     return out.tables
 
 
+@scratch.scope()
 def investigate(
     spark: SparkSession,
     scored_path: str,
     out_dir: str,
     investigation: triage.Investigation = triage.Investigation(),
+    all_findings: bool = True,
 ) -> Tables:
-    """Write the ranked `findings` of one set of filters, with their `explanations`."""
+    """Answer one set of filters with every panel of the dashboard.
+
+    Writes a table for each panel, all of them together as `panels`, and the `headline_report` of
+    the unfiltered table. `all_findings` adds every match as `findings`, with its `explanations`.
+    """
     out, scored = Output(spark, out_dir), spark.read.parquet(scored_path)
-    out.write_all(
-        findings=triage.investigate(scored, investigation),
-        explanations=explain.explanations(scored.where(investigation.condition())),
-    )
+
+    def write_view() -> None:
+        listed = _write_panels(out, scored, views.as_view(spark, investigation))
+        others = map(out.tables.get, ("opened_events", "score_histograms", "label_counts"))
+        out.write("panels", views.as_one_table(listed, *others))
+
+    tables = {"headline_report": triage.headline_figures(scored)}
+    if all_findings:
+        tables["findings"] = lambda: triage.investigate(scored, investigation)
+        tables["explanations"] = explain.explanations(scored.where(investigation.condition(scored)))
+    side_by_side(spark, [write_view, lambda: out.write_all(**tables)])
     return out.tables
+
+
+def investigate_view(
+    spark: SparkSession,
+    scored_path: str,
+    views_path: str,
+    view_id: int,
+    out_dir: str,
+    all_findings: bool = True,
+) -> Tables:
+    """Run `investigate` with the settings of one saved view."""
+    view = spark.read.parquet(views_path).where(F.col("view_id") == view_id).first()
+    if view is None:
+        raise LookupError(f"there is no view {view_id} in {views_path}")
+    settings = triage.Investigation(**{name: view[name] for name in views.SETTINGS})
+    return investigate(spark, scored_path, out_dir, settings, all_findings)
+
+
+def _write_panels(out: Output, scored: DataFrame, saved: DataFrame) -> DataFrame:
+    """Write the panels that depend on the view, and give the listed events."""
+    panels = views.Panels(scored, saved)
+
+    def write_listed() -> DataFrame:
+        listed = panels.listed_events()
+        out.write_all(ranked_table=views.ranked_table(listed), reasons=views.reasons(listed))
+        return listed
+
+    def write_opened() -> None:
+        opened = panels.opened_events().withColumn("explanation", explanation())
+        opened = out.write("opened_events", opened)
+        out.write("opened_features", explain.against_normal_bounds(opened, ["view_id", "event_id"]))
+
+    def write_counts() -> None:
+        out.write_all(score_histograms=panels.score_histograms, label_counts=panels.label_counts)
+
+    return side_by_side(out.spark, [write_listed, write_opened, write_counts])[0]

@@ -3,6 +3,8 @@
 from collections.abc import Callable, Iterable
 from concurrent.futures import ThreadPoolExecutor
 from contextvars import copy_context
+from functools import cache
+from threading import Lock
 from typing import TypeVar
 
 from pyspark import inheritable_thread_target
@@ -29,6 +31,17 @@ def with_bounded_fan_in(rows: DataFrame) -> DataFrame:
     return rows.coalesce(task_count(rows.sparkSession))
 
 
+def once(compute: Callable[[], Result]) -> Callable[[], Result]:
+    """A function that computes its result when first called, even if actions call it together."""
+    lock, remembered = Lock(), cache(compute)
+
+    def get() -> Result:
+        with lock:
+            return remembered()
+
+    return get
+
+
 def side_by_side(spark: SparkSession, actions: Iterable[Callable[[], Result]]) -> list[Result]:
     """Run independent actions at once, so that small stages do not leave the cluster idle.
 

@@ -1,5 +1,7 @@
 """Why an event stands out: its features against what is normal, in figures and in words."""
 
+from collections.abc import Sequence
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -37,7 +39,7 @@ def severity_bands(scored: DataFrame) -> DataFrame:
     return scored.select("event_id", "anomaly_score", *severity)
 
 
-def against_normal_bounds(scored: DataFrame) -> DataFrame:
+def against_normal_bounds(scored: DataFrame, keep: Sequence[str] = ("event_id",)) -> DataFrame:
     """Eight rows per event: each feature's value beside its normal upper bound."""
     panel = as_rows(
         {
@@ -49,7 +51,7 @@ def against_normal_bounds(scored: DataFrame) -> DataFrame:
         }
         for name, (label, bound) in NORMAL_BOUNDS.items()
     )
-    return scored.select("event_id", panel)
+    return scored.select(*keep, panel)
 
 
 def top_deviations(scored: DataFrame, limit: int = 3) -> DataFrame:

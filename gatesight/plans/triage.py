@@ -7,14 +7,14 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from gatesight.functions.columns import as_rows, named
-from gatesight.functions.events import event_date, is_labelled, most_suspicious_first
-from gatesight.functions.numbers import percentage
-from gatesight.functions.times import utc_date, within_dates
+from gatesight.functions.events import event_date, is_labelled, ranking_order
+from gatesight.functions.numbers import or_zero, percentage
+from gatesight.functions.times import monday_of, utc_date, within_dates
 from gatesight.operators.bursts import bursts
 from gatesight.operators.multisets import union_all
 from gatesight.operators.ranking import top, with_rank
-from gatesight.operators.running import Totals, with_earlier
 from gatesight.operators.summaries import with_summary
+from gatesight.schema import identity_columns
 from gatesight.sources.feeds import SOURCES
 from gatesight.sources.scratch import materialize
 
@@ -26,7 +26,10 @@ _VERDICT = ("anomaly_score", "predicted_anomaly")
 
 @dataclass(frozen=True)
 class Investigation:
-    """Filters on the scored table. Each may be left out; the dates count only as a pair."""
+    """Filters on the scored table. Each may be left out; the dates count only as a pair.
+
+    `selected_rank` is the place, among the matches, of the event that the analyst has opened.
+    """
 
     user_id: str | None = None
     source: str | None = None
@@ -35,9 +38,10 @@ class Investigation:
     min_score: float | None = None
     flagged_only: bool = False
     show_labels: bool = True
+    selected_rank: int | None = 1
 
-    def condition(self) -> Column:
-        """All filters as one predicate that the Parquet scan can apply."""
+    def condition(self, scored: DataFrame) -> Column:
+        """All filters as one predicate, by which the table's scan skips weeks and row groups."""
         passes = F.col("predicted_anomaly") if self.flagged_only else F.lit(True)
         if self.user_id is not None:
             passes &= F.col("user_id") == self.user_id
@@ -45,6 +49,9 @@ class Investigation:
             passes &= F.col("source") == self.source
         if self.date_from is not None and self.date_to is not None:
             passes &= within_dates("event_ts", self.date_from, self.date_to)
+            if "event_week" in scored.columns:
+                first_week = monday_of(F.lit(self.date_from))
+                passes &= F.col("event_week").between(first_week, self.date_to)
         if self.min_score is not None:
             passes &= F.col("anomaly_score") >= self.min_score
         return passes
@@ -53,65 +60,70 @@ class Investigation:
 def investigate(scored: DataFrame, investigation: Investigation) -> DataFrame:
     """Every event that passes the filters, with its `view_rank` among them."""
     labels = ["anomaly_type"] if investigation.show_labels else []
-    found = scored.where(investigation.condition())
-    shown = found.select(*_WHO_AND_WHEN, "resource", "action", "bytes", *_VERDICT, *labels)
-    return with_rank(shown, "view_rank", most_suspicious_first())
+    shown = [*_WHO_AND_WHEN, "resource", "action", "bytes", *_VERDICT, *labels]
+    found = _with_identity(scored.where(investigation.condition(scored)), shown)
+    return with_rank(found, "view_rank", ranking_order(scored)).select(*shown, "view_rank")
 
 
 def ranked(scored: DataFrame) -> DataFrame:
-    """Every event's rank in the whole table and among its user's events, from one shuffle."""
-    ahead = with_earlier(
-        scored.select(*_WHO_AND_WHEN, *_VERDICT),
-        [],
-        most_suspicious_first(),
-        Totals({"ahead": F.lit(1)}),
-        Totals({"ahead_in_user": F.lit(1)}, per=["user_id"]),
-    )
-    ranks = named(score_rank=F.col("ahead") + 1, user_rank=F.col("ahead_in_user") + 1)
-    return ahead.select(*_WHO_AND_WHEN, *_VERDICT, *ranks)
+    """Every event's rank among its user's events and then in the whole table, a shuffle each."""
+    shown, order = [*_WHO_AND_WHEN, *_VERDICT], ranking_order(scored)
+    in_user = with_rank(_with_identity(scored, shown), "user_rank", order, by=["user_id"])
+    overall = with_rank(materialize(in_user, "user-ranks"), "score_rank", order)
+    return overall.select(*shown, "score_rank", "user_rank")
 
 
 def most_suspicious(scored: DataFrame, limit: int) -> DataFrame:
     """The top list of the dashboard. The top of merged top lists is the top of all their events."""
     shown = [*_WHO_AND_WHEN, "resource", "action", "anomaly_score"]
-    first = top(scored.select(*shown), "score_rank", most_suspicious_first(), limit)
+    first = top(_with_identity(scored, shown), "score_rank", ranking_order(scored), limit)
     return first.select("score_rank", *shown)
 
 
-def headline_figures(scored: DataFrame) -> DataFrame:
-    """One row: events, flagged events, labelled events and those of them in the top 100."""
-    first = top(scored, "rank", most_suspicious_first(), HEADLINE_TOP)
-    totals = scored.agg(
-        F.count("*").alias("event_count"),
-        F.count_if("predicted_anomaly").alias("flagged_count"),
-        F.count_if(is_labelled()).alias("labelled_count"),
-    )
-    figures = with_summary(totals, first.agg(F.count_if(is_labelled()).alias("caught_top_100")))
+def user_totals(scored: DataFrame) -> DataFrame:
+    """Counts and extremes per user and source, stored for the headline and the filter choices."""
+    ends = {
+        f"{end}_{name}": extreme(value)
+        for name, value in (("date", utc_date("event_ts")), ("score", F.col("anomaly_score")))
+        for end, extreme in (("least", F.min), ("greatest", F.max))
+    }
+    totals = scored.groupBy("user_id", "source").agg(*named(**_counts(), **ends))
+    return materialize(totals, "user-totals")
+
+
+def headline_figures(scored: DataFrame, totals: DataFrame | None = None) -> DataFrame:
+    """One row: events, flagged events, labelled events and those of them in the top 100.
+
+    The table's `user_totals`, where they are at hand, spare one of two scans.
+    """
+    first = top(scored, "rank", ranking_order(scored), HEADLINE_TOP)
+    if totals is None:
+        counts = scored.agg(*named(**_counts()))
+    else:
+        counts = totals.agg(*(or_zero(F.sum(name)).alias(name) for name in _counts()))
+    figures = with_summary(counts, first.agg(F.count_if(is_labelled()).alias("caught_top_100")))
     return figures.withColumn("caught_pct", percentage("caught_top_100", "labelled_count"))
 
 
-def filter_choices(scored: DataFrame) -> DataFrame:
-    """What the filters offer: every user and source in order, and the ends of dates and scores."""
+def filter_choices(totals: DataFrame) -> DataFrame:
+    """From `user_totals`: every user and source in order, and the ends of dates and scores."""
     texts = as_rows(
         {"filter_name": name, "text_value": F.col(column)}
         for name, column in (("user", "user_id"), ("source", "source"))
     )
-    distinct_texts = materialize(scored.select(texts).distinct(), "choices")
 
-    def ends(name: str, value: Column) -> DataFrame:
+    def ends(name: str) -> DataFrame:
         extremes = as_rows(
-            {"filter_name": name, "choice_no": number, f"{name}_value": extreme(value)}
-            for number, extreme in ((1, F.min), (2, F.max))
+            {"filter_name": name, "choice_no": number, f"{name}_value": extreme}
+            for number, extreme in ((1, F.min(f"least_{name}")), (2, F.max(f"greatest_{name}")))
         )
-        return scored.agg(extremes).dropna()
+        return totals.agg(extremes).dropna()
 
-    choices = [
-        with_rank(distinct_texts, "choice_no", ["text_value"], by=["filter_name"]),
-        ends("date", utc_date("event_ts")),
-        ends("score", F.col("anomaly_score")),
-    ]
+    distinct_texts = materialize(totals.select(texts).distinct(), "choices")
+    ordered = with_rank(distinct_texts, "choice_no", ["text_value"], by=["filter_name"])
     values = ("text_value", "date_value", "score_value")
-    return union_all(choices).select("filter_name", "choice_no", *values)
+    choices = union_all([ordered, ends("date"), ends("score")])
+    return choices.select("filter_name", "choice_no", *values)
 
 
 def user_timeline(scored: DataFrame) -> DataFrame:
@@ -120,7 +132,7 @@ def user_timeline(scored: DataFrame) -> DataFrame:
         F.count("*").alias("event_count"),
         *(F.count_if(F.col("source") == source).alias(f"{source}_count") for source in SOURCES),
         F.count_if("predicted_anomaly").alias("flagged_count"),
-        *_worst_event(F.min(_suspicion())),
+        *_worst_event(F.min(_suspicion(scored))),
     )
     last_week = Window.partitionBy("user_id").orderBy(F.unix_date("event_date")).rangeBetween(-6, 0)
     return days.withColumn("flagged_7_days", F.sum("flagged_count").over(last_week))
@@ -131,7 +143,7 @@ def incidents(scored: DataFrame, gap_minutes: int = 30) -> DataFrame:
     has_source = {source: (F.max, (F.col("source") == source).cast("int")) for source in SOURCES}
     summaries = {
         "event_count": (F.sum, F.lit(1)),
-        "worst": (F.min, _suspicion()),
+        "worst": (F.min, _suspicion(scored)),
         "labelled_count": (F.sum, is_labelled().cast("int")),
     }
     return bursts(scored.where("predicted_anomaly"), gap_minutes, summaries | has_source).select(
@@ -146,9 +158,22 @@ def incidents(scored: DataFrame, gap_minutes: int = 30) -> DataFrame:
     )
 
 
-def _suspicion() -> Column:
+def _counts() -> dict[str, Column]:
+    return {
+        "event_count": F.count("*"),
+        "flagged_count": F.count_if("predicted_anomaly"),
+        "labelled_count": F.count_if(is_labelled()),
+    }
+
+
+def _with_identity(scored: DataFrame, shown: list[str]) -> DataFrame:
+    return scored.select(*dict.fromkeys([*shown, *identity_columns(scored.columns)]))
+
+
+def _suspicion(scored: DataFrame) -> Column:
     """A value that is least on the most suspicious event."""
-    return F.struct(F.negative("anomaly_score").alias("descending"), "event_id")
+    descending, number = ranking_order(scored)
+    return F.struct(*named(descending=descending, number=F.col(number)), "event_id")
 
 
 def _worst_event(least: Column) -> list[Column]:

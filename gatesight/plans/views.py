@@ -1,71 +1,161 @@
 """The panels of the dashboard, computed for all saved views in the same scans."""
 
-from pyspark.sql import Column, DataFrame, Window
+from dataclasses import asdict, fields
+from functools import reduce
+from operator import or_
+
+import pyarrow as pa
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from gatesight.functions.columns import named
-from gatesight.functions.events import NORMAL_TYPE, is_labelled, most_suspicious_first
+from gatesight.functions.events import NORMAL_TYPE, is_labelled, ranking_order
 from gatesight.functions.numbers import or_zero, round_half_up
 from gatesight.functions.rules import explanation
 from gatesight.functions.times import format_utc, utc_date
 from gatesight.operators.bisection import with_bisection
 from gatesight.operators.lookup import lookup
-from gatesight.operators.ranking import top_per_group
-from gatesight.operators.slicing import so_far
-from gatesight.schema import FEATURES
+from gatesight.operators.multisets import union_all
+from gatesight.operators.ranking import top_per_group, with_rank
+from gatesight.operators.slicing import earlier
+from gatesight.parallel import once
+from gatesight.plans.explain import against_normal_bounds
+from gatesight.plans.triage import Investigation
+from gatesight.schema import FEATURES, SAVED_VIEW, ddl
 from gatesight.sources.scratch import materialize
 
 TABLE_ROWS = 500
 HISTOGRAM_BINS = 40
 
+# Up to this many views, the scan tests their filters one by one; beyond, only what all share.
+MAX_PUSHED_VIEWS = 32
+
+SETTINGS = [field.name for field in fields(Investigation)]
+
 _SCORE_LEVELS = 1_000
 
 
-def matches(scored: DataFrame, views: DataFrame) -> DataFrame:
-    """Each event beside the settings of each view that shows it.
+def as_view(spark: SparkSession, investigation: Investigation) -> DataFrame:
+    """A table of views that holds just this investigation, as view 0."""
+    settings = {"view_id": 0, **asdict(investigation)}
+    row = pa.table({name: [settings[name]] for name in SAVED_VIEW})
+    return spark.createDataFrame(row, ddl(SAVED_VIEW))
 
-    A view names a user or all users, and a source or all sources. Every event asks for the views of
-    these four scopes by equality, so the work does not grow with the views of other users.
+
+class Panels:
+    """The panels of some views over a scored table, from three scans of it at most.
+
+    The first scan counts each view's matches per narrow score level and label. That answers the
+    counts and the histograms' ends, and tells which levels hold the rows to show. The second
+    fetches those rows, and the third fills the histograms.
     """
-    scopes = {"user_scope": "user_id", "source_scope": "source"}
-    for scope, column in scopes.items():
-        just_this, anything = F.concat(F.lit("="), column), F.lit("*")
-        scored = scored.withColumn(scope, F.explode(F.array(just_this, anything)))
-        views = views.withColumn(scope, F.coalesce(just_this, anything)).drop(column)
-    in_dates = utc_date("event_ts").between(F.col("date_from"), F.col("date_to"))
-    return (
-        lookup(scored, views, list(scopes))
-        .where(F.isnull("date_from") | F.isnull("date_to") | in_dates)
-        .where(F.isnull("min_score") | (F.col("anomaly_score") >= F.col("min_score")))
-        .where(~F.col("flagged_only") | F.col("predicted_anomaly"))
-        .drop(*scopes)
-    )
 
+    def __init__(self, scored: DataFrame, views: DataFrame, limit: int = TABLE_ROWS):
+        self.scored = scored.where(_shown_in_any(views, scored))
+        self.views = views
+        self.limit = limit
+        score = F.col("anomaly_score")
+        levels = self._matches(views).groupBy("view_id", _level(), _counted_label())
+        extents = named(count=F.count("*"), low=F.min(score), high=F.max(score))
+        self._levels = materialize(levels.agg(*extents), "levels")
+        self._contenders = once(self._fetch_contenders)
+
+    def listed_events(self) -> DataFrame:
+        """The first `limit` matches of each view, with `view_rank` and the view's `match_count`."""
+        high = self._contenders().where(_level() >= F.col("min_level"))
+        return top_per_group(high, "view_rank", ranking_order(high), ["view_id"], self.limit)
+
+    def opened_events(self) -> DataFrame:
+        """The header and features of the event at each view's `selected_rank`, however deep."""
+        peers = self._contenders().where(_level() == F.col("opened_level"))
+        return (
+            with_rank(peers, "rank_in_level", ranking_order(peers), ["view_id"])
+            .where(F.col("above_opened") + F.col("rank_in_level") == F.col("selected_rank"))
+            .select(
+                "view_id",
+                "event_id",
+                "user_id",
+                format_utc("event_ts", "yyyy-MM-dd HH:mm:ss 'UTC'").alias("shown_time"),
+                "source",
+                _shown_score(),
+                "resource",
+                "action",
+                _shown_attack().alias("shown_label"),
+                *FEATURES,
+            )
+        )
 
-def listed_events(scored: DataFrame, views: DataFrame, limit: int = TABLE_ROWS) -> DataFrame:
-    """The first `limit` matches of each view, with their `view_rank` and the view's `match_count`.
+    def score_histograms(self, bins: int = HISTOGRAM_BINS) -> DataFrame:
+        """Each view's scores in equal bins that include their upper edge; empty bins are kept."""
+        score, low, high = F.col("anomaly_score"), F.col("low"), F.col("high")
+        extents = self._levels.groupBy("view_id").agg(*named(low=F.min(low), high=F.max(high)))
+        ranged = self.views.join(extents.withColumn("width", (high - low) / bins), "view_id")
+
+        def edge(number: Column) -> Column:
+            return low + F.col("width") * number
+
+        # Comparing with the edges themselves stays exact where dividing by the width would round.
+        matched = self._matches(ranged)
+        binned = with_bisection(matched, "edges_below", bins - 1, lambda n: edge(n + 1) < score)
+        counts = binned.groupBy("view_id", (F.col("edges_below") + 1).alias("bin_no")).count()
+        bin_no = F.col("bin_no")
+        return (
+            ranged.withColumn("bin_no", F.explode(F.sequence(F.lit(1), F.lit(bins))))
+            .join(counts, ["view_id", "bin_no"], "left")
+            .select(
+                "view_id",
+                "bin_no",
+                edge(bin_no - 1).alias("lower_edge"),
+                F.when(bin_no < bins, edge(bin_no)).otherwise(high).alias("upper_edge"),
+                or_zero("count").alias("event_count"),
+            )
+        )
 
-    The scan that counts the matches also finds a score level that enough of them reach, so that
-    only the few at or above it have to be sorted.
-    """
-    level = F.floor(F.col("anomaly_score") * _SCORE_LEVELS)
-    from_the_top = so_far(Window.partitionBy("view_id").orderBy(F.desc("level")))
-    higher = F.sum("count").over(from_the_top) - F.col("count")
-    reach = (
-        matches(scored, views)
-        .groupBy("view_id", level.alias("level"))
-        .count()
-        .withColumn("needed_level", F.when(higher < limit, F.col("level")))
-        .groupBy("view_id")
-        .agg(*named(match_count=F.sum("count"), min_level=F.min("needed_level")))
-    )
-    narrowed = materialize(views.join(reach, "view_id"), "views")
-    contenders = matches(scored, narrowed).where(level >= F.col("min_level"))
-    return top_per_group(contenders, "view_rank", most_suspicious_first(), ["view_id"], limit)
+    def label_counts(self) -> DataFrame:
+        """The labelled events of each attack pattern, in each view that shows labels."""
+        labelled = self._levels.where(F.isnotnull("anomaly_type"))
+        return labelled.groupBy("view_id", "anomaly_type").agg(F.sum("count").alias("event_count"))
+
+    def _fetch_contenders(self) -> DataFrame:
+        """The matches in the levels that hold a view's listed rows or its selected one."""
+        from_the_top = earlier(Window.partitionBy("view_id").orderBy(F.desc("level")))
+        levels = self._levels.groupBy("view_id", "level").agg(F.sum("count").alias("count"))
+        levels = levels.withColumn("higher", or_zero(F.sum("count").over(from_the_top)))
+        is_opened = (F.col("selected_rank") - F.col("higher")).between(1, F.col("count"))
+        reach = named(
+            match_count=F.sum("count"),
+            min_level=F.min(F.when(F.col("higher") < self.limit, F.col("level"))),
+            opened_level=F.min(F.when(is_opened, F.col("level"))),
+            above_opened=F.min(F.when(is_opened, F.col("higher"))),
+        )
+        narrowed = self.views.join(levels, "view_id").groupBy(*self.views.columns).agg(*reach)
+        matched = self._matches(materialize(narrowed, "views"))
+        is_needed = (_level() >= F.col("min_level")) | (_level() == F.col("opened_level"))
+        return materialize(matched.where(is_needed), "contenders")
+
+    def _matches(self, views: DataFrame) -> DataFrame:
+        """Each event beside the settings of each view that shows it.
+
+        A view names a user or all users, and a source or all sources. Every event asks for the
+        views of these four scopes by equality, so the views of other users cost it nothing.
+        """
+        scored, scopes = self.scored, {"user_scope": "user_id", "source_scope": "source"}
+        for scope, column in scopes.items():
+            just_this, anything = F.concat(F.lit("="), column), F.lit("*")
+            scored = scored.withColumn(scope, F.explode(F.array(just_this, anything)))
+            views = views.withColumn(scope, F.coalesce(just_this, anything)).drop(column)
+        in_dates = utc_date("event_ts").between(F.col("date_from"), F.col("date_to"))
+        return (
+            lookup(scored, views, list(scopes))
+            .where(F.isnull("date_from") | F.isnull("date_to") | in_dates)
+            .where(F.isnull("min_score") | (F.col("anomaly_score") >= F.col("min_score")))
+            .where(~F.col("flagged_only") | F.col("predicted_anomaly"))
+            .drop(*scopes)
+        )
 
 
 def ranked_table(listed: DataFrame) -> DataFrame:
-    """The rows of `listed_events` as the dashboard's table shows them."""
+    """The rows of `Panels.listed_events` as the dashboard's table shows them."""
     shown_type = F.when(F.col("show_labels"), F.col("anomaly_type"))
     return listed.select(
         "view_id",
@@ -84,72 +174,52 @@ def ranked_table(listed: DataFrame) -> DataFrame:
 
 
 def reasons(listed: DataFrame) -> DataFrame:
-    """The plain-language reason for each of the rows of `listed_events`."""
+    """The plain-language reason for each of the rows of `Panels.listed_events`."""
     return listed.select("view_id", "view_rank", "event_id", explanation().alias("explanation"))
 
 
-def opened_events(scored: DataFrame, views: DataFrame) -> DataFrame:
-    """The header and features of the event at each view's `selected_rank`."""
-    views = views.where(F.col("selected_rank") >= 1)
-    deepest = views.agg(F.coalesce(F.max("selected_rank"), F.lit(1))).first()[0]
-    return (
-        listed_events(scored, views, deepest)
-        .where(F.col("view_rank") == F.col("selected_rank"))
-        .select(
-            "view_id",
-            "event_id",
-            "user_id",
-            format_utc("event_ts", "yyyy-MM-dd HH:mm:ss 'UTC'").alias("shown_time"),
-            "source",
-            _shown_score(),
-            "resource",
-            "action",
-            _shown_attack().alias("shown_label"),
-            *FEATURES,
-        )
-    )
-
-
-def score_histograms(scored: DataFrame, views: DataFrame, bins: int = HISTOGRAM_BINS) -> DataFrame:
-    """Each view's scores in equal bins that include their upper edge; empty bins are kept."""
-    score, low, high = F.col("anomaly_score"), F.col("low"), F.col("high")
-    extents = (
-        matches(scored, views)
-        .groupBy("view_id")
-        .agg(F.min(score).alias("low"), F.max(score).alias("high"))
-        .withColumn("width", (high - low) / bins)
-    )
-    ranged = materialize(views.join(extents, "view_id"), "views")
-
-    def edge(number: Column) -> Column:
-        return low + F.col("width") * number
-
-    # Comparing with the edges themselves stays exact where dividing by the width would round.
-    matched = matches(scored, ranged)
-    binned = with_bisection(matched, "edges_below", bins - 1, lambda n: edge(n + 1) < score)
-    counts = binned.groupBy("view_id", (F.col("edges_below") + 1).alias("bin_no")).count()
-    bin_no = F.col("bin_no")
-    return (
-        ranged.withColumn("bin_no", F.explode(F.sequence(F.lit(1), F.lit(bins))))
-        .join(counts, ["view_id", "bin_no"], "left")
-        .select(
-            "view_id",
-            "bin_no",
-            edge(bin_no - 1).alias("lower_edge"),
-            F.when(bin_no < bins, edge(bin_no)).otherwise(high).alias("upper_edge"),
-            or_zero("count").alias("event_count"),
-        )
-    )
-
-
-def label_counts(scored: DataFrame, views: DataFrame) -> DataFrame:
-    """The labelled events of each attack pattern, in each view that shows labels."""
-    labelled = scored.where(is_labelled() & F.isnotnull("anomaly_type"))
-    return (
-        matches(labelled, views.where("show_labels"))
-        .groupBy("view_id", "anomaly_type")
-        .agg(F.count("*").alias("event_count"))
-    )
+def as_one_table(
+    listed: DataFrame, opened: DataFrame, histogram: DataFrame, labels: DataFrame
+) -> DataFrame:
+    """The panels of one view as numbered items under common columns, for a report or an export."""
+    feature_no = F.array_position(F.lit(list(FEATURES)), F.col("feature"))
+    largest_first = Window.partitionBy("view_id").orderBy(F.desc("event_count"), "anomaly_type")
+
+    def items(panel: str, rows: DataFrame, number: Column, *values: str) -> DataFrame:
+        numbered = rows.withColumns({"panel": F.lit(panel), "item_no": number.cast("int")})
+        return numbered.selectExpr("panel", "item_no", *values)
+
+    feature = ("event_id", "feature_label AS caption", "feature_value AS item_value")
+    why = against_normal_bounds(opened)
+    edges = ("lower_edge AS lower_bound", "upper_edge AS upper_bound")
+    label_no = F.row_number().over(largest_first)
+    panels = [
+        items("summary", opened, F.lit(1), "event_id", "explanation AS caption"),
+        items("ranked", listed, F.col("view_rank"), "event_id", "anomaly_score AS item_value"),
+        items("histogram", histogram, F.col("bin_no"), *edges, "event_count"),
+        items("why", why, feature_no, *feature, "normal_bound AS upper_bound"),
+        items("labels", labels, label_no, "anomaly_type AS caption", "event_count"),
+    ]
+    return union_all(panels)
+
+
+def _shown_in_any(views: DataFrame, scored: DataFrame) -> Column:
+    """A predicate for the scan that holds at least on every event that some view shows."""
+    filters = views.select(*SETTINGS).limit(MAX_PUSHED_VIEWS + 1).collect()
+    if len(filters) > MAX_PUSHED_VIEWS:
+        widest = {"date_from": F.min, "date_to": F.max, "min_score": F.min, "flagged_only": F.min}
+        shared = {n: F.when(F.bool_and(F.isnotnull(n)), end(n)) for n, end in widest.items()}
+        filters = views.agg(*named(**shared)).collect()
+    conditions = (Investigation(**row.asDict()).condition(scored) for row in filters)
+    return reduce(or_, conditions, F.lit(False))
+
+
+def _level() -> Column:
+    return F.floor(F.col("anomaly_score") * _SCORE_LEVELS).alias("level")
+
+
+def _counted_label() -> Column:
+    return F.when(F.col("show_labels") & is_labelled(), F.col("anomaly_type")).alias("anomaly_type")
 
 
 def _shown_score() -> Column:

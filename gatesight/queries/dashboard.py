@@ -17,6 +17,10 @@ BACKUP_ACCOUNT_FILES = triage.Investigation(
     min_score=0.4,
 )
 
+LATE_FEBRUARY = triage.Investigation(
+    date_from=dt.date(2025, 2, 10), date_to=dt.date(2025, 3, 2), min_score=0.4
+)
+
 
 def refresh_dashboard(spark: SparkSession, data_dir: str) -> DataFrame:
     """The ranked table of each saved view, as the dashboard job writes it."""
@@ -24,6 +28,15 @@ def refresh_dashboard(spark: SparkSession, data_dir: str) -> DataFrame:
     return jobs.refresh_dashboard(spark, *tables, new_folder(spark, "dashboard"))["ranked_table"]
 
 
+def investigation_report(
+    spark: SparkSession, data_dir: str, investigation: triage.Investigation = LATE_FEBRUARY
+) -> DataFrame:
+    """The ranked events, the opened one's why panel, the histogram and the labels of one filter."""
+    scored_path, out_dir = table_path(data_dir, "scored_archive"), new_folder(spark, "report")
+    written = jobs.investigate(spark, scored_path, out_dir, investigation, all_findings=False)
+    return written["panels"]
+
+
 def filter_events(
     spark: SparkSession, data_dir: str, investigation: triage.Investigation = BACKUP_ACCOUNT_FILES
 ) -> DataFrame:
@@ -38,7 +51,7 @@ def ranked_events(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def filter_domains(spark: SparkSession, data_dir: str) -> DataFrame:
     """The users, sources, dates and scores that the filters offer."""
-    return triage.filter_choices(read_table(spark, data_dir, "scored_archive"))
+    return triage.filter_choices(triage.user_totals(read_table(spark, data_dir, "scored_archive")))
 
 
 def kpi_summary(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -58,23 +71,22 @@ def alert_incidents(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def score_histogram(spark: SparkSession, data_dir: str) -> DataFrame:
     """The distribution of scores in each saved view."""
-    return views.score_histograms(*read_tables(spark, data_dir, "scored_archive", "analyst_views"))
+    return _panels(spark, data_dir).score_histograms()
 
 
 def view_label_counts(spark: SparkSession, data_dir: str) -> DataFrame:
     """The labelled events of each pattern in each saved view."""
-    return views.label_counts(*read_tables(spark, data_dir, "scored_archive", "analyst_views"))
+    return _panels(spark, data_dir).label_counts()
 
 
 def view_reasons(spark: SparkSession, data_dir: str) -> DataFrame:
     """The plain-language reason for each event in the ranked table of each saved view."""
-    scored, saved = read_tables(spark, data_dir, "scored_archive", "analyst_views")
-    return views.reasons(views.listed_events(scored, saved))
+    return views.reasons(_panels(spark, data_dir).listed_events())
 
 
 def event_detail(spark: SparkSession, data_dir: str) -> DataFrame:
     """The event that is open in each saved view."""
-    return views.opened_events(*read_tables(spark, data_dir, "scored_archive", "analyst_views"))
+    return _panels(spark, data_dir).opened_events()
 
 
 def feature_vs_normal(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -105,3 +117,7 @@ def severity_bands(spark: SparkSession, data_dir: str) -> DataFrame:
 def top_deviations(spark: SparkSession, data_dir: str) -> DataFrame:
     """The three features of each flagged event that exceed their bounds most."""
     return explain.top_deviations(read_table(spark, data_dir, "scored_archive"))
+
+
+def _panels(spark: SparkSession, data_dir: str) -> views.Panels:
+    return views.Panels(*read_tables(spark, data_dir, "scored_archive", "analyst_views"))

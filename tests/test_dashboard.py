@@ -2,14 +2,31 @@
 
 import datetime as dt
 import math
+from unittest import mock
 
 import pytest
 
-from gatesight.jobs.dashboard import refresh_dashboard
+from gatesight.jobs.dashboard import investigate_view, refresh_dashboard
+from gatesight.jobs.detect import detect_anomalies
+from gatesight.model import scoring
+from gatesight.model.forest import Settings
 from gatesight.plans import explain, triage, views
-from gatesight.schema import SAVED_VIEW, SCORED_EVENT
+from gatesight.queries.dashboard import score_histogram
+from gatesight.schema import MEASURED_EVENT, SAVED_VIEW, SCORED_EVENT
 from gatesight.sources.tables import table_path
-from tests.support import START, assert_same_rows, at, by_sql, column, frame, records
+from tests.support import (
+    START,
+    assert_same_rows,
+    at,
+    by_sql,
+    column,
+    frame,
+    records,
+    scans_of,
+    unreadable,
+    write_data_folder,
+    write_table,
+)
 
 EVERYTHING = {"view_id": 1, "flagged_only": False, "show_labels": True}
 
@@ -66,14 +83,16 @@ def test_equal_deviations_keep_the_order_of_the_features(spark):
 )
 def test_histogram_bins_include_their_upper_edge(spark, scores, filled_bins):
     scored = archive(spark, [{"anomaly_score": score} for score in scores])
-    bins = records(views.score_histograms(scored, frame(spark, [EVERYTHING], SAVED_VIEW)))
+    bins = records(views.Panels(scored, frame(spark, [EVERYTHING], SAVED_VIEW)).score_histograms())
     counts = {row["bin_no"]: row["event_count"] for row in bins}
     assert counts == dict.fromkeys(range(1, 41), 0) | filled_bins
 
 
-def test_the_dashboard_job_writes_every_panel(spark, awkward_dir, tmp_path):
+def test_the_dashboard_job_writes_every_panel_from_five_scans(spark, awkward_dir, tmp_path):
     inputs = [table_path(awkward_dir, name) for name in ("scored_archive", "analyst_views")]
-    refresh_dashboard(spark, *inputs, str(tmp_path))
+    with scans_of(spark, inputs[0]) as scans:
+        written = refresh_dashboard(spark, *inputs, str(tmp_path))
+    assert len(scans) == 5
     statements = {
         "ranked_table": "refresh_dashboard",
         "reasons": "view_reasons",
@@ -85,11 +104,67 @@ def test_the_dashboard_job_writes_every_panel(spark, awkward_dir, tmp_path):
     for panel, statement in statements.items():
         assert_same_rows(spark.read.parquet(str(tmp_path / panel)), by_sql(statement, awkward_dir))
 
+    opened = spark.createDataFrame(by_sql("event_detail", awkward_dir))
+    why = {"opened_events": "explanations", "opened_features": "feature_vs_normal"}
+    for panel, statement in why.items():
+        expected = opened.join(spark.createDataFrame(by_sql(statement, awkward_dir)), "event_id")
+        assert_same_rows(written[panel], expected.select(written[panel].columns))
+
+
+@pytest.mark.parametrize("pushed_views", [1, 2], ids=["shared-bounds", "each-view"])
+def test_the_bounds_of_the_views_reach_the_scan(
+    spark, awkward_tables, tmp_path, monkeypatch, pushed_views
+):
+    monkeypatch.setattr(views, "MAX_PUSHED_VIEWS", pushed_views)
+    saved = [
+        EVERYTHING | {"view_id": day, "min_score": day / 40}
+        | {"date_from": dt.date(2025, 2, day), "date_to": dt.date(2025, 2, day + 2)}
+        for day in (10, 18)
+    ]
+    scored = awkward_tables["scored_archive"]
+    data_dir = write_data_folder(tmp_path, scored_archive=scored, analyst_views=saved)
+    with scans_of(spark, table_path(data_dir, "scored_archive")) as scans:
+        assert_same_rows(score_histogram(spark, data_dir), by_sql("score_histogram", data_dir))
+    tests = ("LessThan(event_ts", "GreaterThanOrEqual(anomaly_score")
+    assert len(scans) == 2 and all(test in scan for scan in scans for test in tests)
+
+
+def test_a_saved_view_can_be_investigated(spark, awkward_dir, tmp_path):
+    inputs = [table_path(awkward_dir, name) for name in ("scored_archive", "analyst_views")]
+    written = investigate_view(spark, *inputs, 2, str(tmp_path))
+    expected = spark.createDataFrame(by_sql("refresh_dashboard", awkward_dir)).where("view_id = 2")
+    assert_same_rows(written["ranked_table"].drop("view_id"), expected.drop("view_id"))
+    third = column(expected, "event_id", "view_rank")[2]
+    assert column(written["opened_events"], "event_id") == [third]
+    assert set(column(written["panels"], "panel")) == {"ranked", "why", "summary", "histogram"}
+    with pytest.raises(LookupError):
+        investigate_view(spark, *inputs, 99, str(tmp_path))
+
+
+def test_scored_output_is_pruned_by_week_and_ties_go_by_number(spark, tmp_path):
+    rows = [
+        {"event_seq": n, "event_id": str(n), "user_id": "ana", "source": "app", "event_ts": time}
+        for n, time in ((1, at(days=-9)), (999_999, at()), (1_000_000, at()))
+    ]
+    schema = MEASURED_EVENT | {"event_id": "string", "event_seq": "bigint"}
+    features_path = write_table(tmp_path / "features", rows, schema)
+    with mock.patch.object(scoring, "mean_path_lengths", wraps=scoring.mean_path_lengths) as walks:
+        scored = detect_anomalies(spark, features_path, str(tmp_path), Settings(2))["scored"]
+    assert walks.call_count == 1
+    assert column(triage.user_timeline(scored), "top_event_id", "event_date") == ["1", "999999"]
+
+    one_day = triage.Investigation(date_from=START.date(), date_to=START.date())
+    with unreadable([min((tmp_path / "scored").glob("event_week=*"))]):
+        pruned = spark.read.schema(scored.schema).parquet(str(tmp_path / "scored"))
+        listed = views.Panels(pruned, views.as_view(spark, one_day)).listed_events()
+        for found in (triage.investigate(pruned, one_day), listed):
+            assert column(found, "event_id", "view_rank") == ["999999", "1000000"]
+
 
 def test_an_event_far_down_a_view_can_be_opened(spark, large_scale):
     scored = archive(spark, [{"anomaly_score": 0.3 + n % 2 / 10} for n in range(3_000)])
     saved = frame(spark, [EVERYTHING | {"selected_rank": 1_502}], SAVED_VIEW)
-    assert column(views.opened_events(scored, saved), "event_id") == [2]
+    assert column(views.Panels(scored, saved).opened_events(), "event_id") == [2]
 
 
 @pytest.mark.parametrize(
