@@ -36,6 +36,7 @@ def plant_attacks(
     return out.tables
 
 
+@scratch.scope()
 def backtest(
     spark: SparkSession,
     data_dir: str,

@@ -47,27 +47,32 @@ _HOUR_JITTER = 2
 
 
 class Planter:
-    """Makes the rows of scheduled attacks. The same seed always gives the same rows."""
+    """Makes the rows of scheduled attacks. The same seed always gives the same rows.
+
+    Only the two patterns with logins need the `directory`, and only `priv_escalation` the `watched`
+    resources.
+    """
 
     def __init__(
         self,
         store: DataFrame,
         schedule: DataFrame,
-        directory: DataFrame,
-        watched: DataFrame,
+        directory: DataFrame | None = None,
+        watched: DataFrame | None = None,
         seed: int = DEFAULT_SEED,
     ):
         self.store = store
         self.schedule = schedule
+        self.directory = directory
         self.watched = watched
         self.seed = seed
-        self._entries = materialize(_assess(schedule, store, directory), "attack-entries")
+        self._entries = materialize(_assess(schedule, store), "attack-entries")
 
     def off_hours(self) -> DataFrame:
         """A login from home shortly after 3 a.m., then a successful sign-in."""
         is_login = F.col("step") == 0
         return _labelled(
-            self._with_app(self._steps("off_hours")),
+            self._with_app(self._with_home(self._steps("off_hours"))),
             source=F.when(is_login, "vpn").otherwise("app"),
             country=F.when(is_login, F.col("home_country")),
             resource=F.when(~is_login, F.col("resource")),
@@ -81,7 +86,7 @@ class Planter:
         elsewhere = F.array_except(F.lit(FOREIGN_COUNTRIES), F.array(home))
         abroad = one_of(self._draw("country"), elsewhere)
         return _labelled(
-            self._steps("impossible_travel"),
+            self._with_home(self._steps("impossible_travel")),
             source=F.lit("vpn"),
             home_country=home,
             country=F.when(F.col("step") == 0, home).otherwise(abroad),
@@ -178,14 +183,17 @@ class Planter:
         files = events.where((F.col("source") == "file") & F.isnotnull(value))
         return with_pick(steps, files, value, self._draw(value), "event_id", ["user_id"])
 
+    def _with_home(self, steps: DataFrame) -> DataFrame:
+        return steps.join(self.directory.select("user_id", "home_country"), "user_id", "left")
+
     def _with_app(self, steps: DataFrame) -> DataFrame:
         apps = self.store.where(F.col("source") == "app").select("resource").dropna().distinct()
         return with_pick(steps, apps, "resource", self._draw("app"), "resource")
 
 
-def _assess(schedule: DataFrame, store: DataFrame, directory: DataFrame) -> DataFrame:
-    """The schedule with each victim's habits and home, and an `obstacle` on hopeless entries."""
-    victims = habits(store).join(directory.select("user_id", "home_country"), "user_id", "left")
+def _assess(schedule: DataFrame, store: DataFrame) -> DataFrame:
+    """The schedule with each victim's habits, and an `obstacle` on hopeless entries."""
+    victims = habits(lookup(store, schedule.select("user_id").distinct(), ["user_id"], "left_semi"))
     end = store.agg(utc_date(F.max("event_ts")).alias("last_date"))
     pattern = F.col("attack_pattern")
     obstacle = (

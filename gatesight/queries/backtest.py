@@ -5,22 +5,22 @@ from pyspark.sql import DataFrame, SparkSession
 from gatesight.jobs import backtest as jobs
 from gatesight.plans.attacks import Planter
 from gatesight.sources.scratch import new_folder
-from gatesight.sources.tables import read_tables
+from gatesight.sources.tables import read_table, read_tables
 
 
 def plant_off_hours(spark: SparkSession, data_dir: str) -> DataFrame:
     """Labelled 3 a.m. logins for the scheduled users."""
-    return _planter(spark, data_dir).off_hours()
+    return _planter(spark, data_dir, directory="user_directory").off_hours()
 
 
 def plant_impossible_travel(spark: SparkSession, data_dir: str) -> DataFrame:
     """Labelled logins from two countries within ten minutes, for the scheduled users."""
-    return _planter(spark, data_dir).impossible_travel()
+    return _planter(spark, data_dir, directory="user_directory").impossible_travel()
 
 
 def plant_priv_escalation(spark: SparkSession, data_dir: str) -> DataFrame:
     """Labelled deletes on watched resources that the scheduled users never use."""
-    return _planter(spark, data_dir).priv_escalation()
+    return _planter(spark, data_dir, watched="watched_resources").priv_escalation()
 
 
 def plant_volume_exfil(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -40,7 +40,7 @@ def apply_attack_schedule(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def skipped_attacks(spark: SparkSession, data_dir: str) -> DataFrame:
     """The schedule entries that plant nothing, with the reason, so the schedule can be mended."""
-    planter = _planter(spark, data_dir)
+    planter = Planter(*read_tables(spark, data_dir, *jobs.PLANTING_TABLES))
     return planter.skipped_entries(planter.all_patterns())
 
 
@@ -49,5 +49,6 @@ def backtest_detection(spark: SparkSession, data_dir: str) -> DataFrame:
     return jobs.backtest(spark, data_dir, new_folder(spark, "backtest"))["catch_report"]
 
 
-def _planter(spark: SparkSession, data_dir: str) -> Planter:
-    return Planter(*read_tables(spark, data_dir, *jobs.PLANTING_TABLES))
+def _planter(spark: SparkSession, data_dir: str, **further_tables: str) -> Planter:
+    further = {role: read_table(spark, data_dir, name) for role, name in further_tables.items()}
+    return Planter(*read_tables(spark, data_dir, "access_events", "attack_schedule"), **further)

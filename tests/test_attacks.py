@@ -9,10 +9,21 @@ import pytest
 from gatesight.jobs.backtest import PLANTING_TABLES, backtest
 from gatesight.plans.attacks import Planter
 from gatesight.queries.backtest import backtest_detection, plant_volume_exfil
-from gatesight.schema import EVENT
+from gatesight.queries.catalog import QUERIES
+from gatesight.schema import EVENT, LABELS
 from gatesight.sources.tables import STANDARD_TABLES
 from tests.awkward_data import APPS, WATCHED
-from tests.support import START, as_if_large, column, frame, records, write_data_folder
+from tests.support import (
+    START,
+    arrow_table,
+    as_if_large,
+    assert_same_rows,
+    column,
+    frame,
+    records,
+    write_data_folder,
+    write_table,
+)
 
 MINUTES = {
     "off_hours": [0, 2],
@@ -23,6 +34,15 @@ MINUTES = {
 }
 HOMES = {"svc_backup": "JP", "ana": "NA"}
 
+# For each pattern's query, the further tables that it reads and the columns of its own.
+QUERY_SHAPES = {
+    "off_hours": (["user_directory"], "country resource action status"),
+    "impossible_travel": (["user_directory"], "home_country country"),
+    "priv_escalation": (["watched_resources"], "resource action bytes"),
+    "volume_exfil": ([], "resource action usual_bytes bytes"),
+    "failed_storm": ([], "resource action status"),
+}
+
 
 @pytest.fixture(scope="module")
 def written(session, awkward_dir, tmp_path_factory) -> dict[str, list[dict]]:
@@ -164,6 +184,32 @@ def test_draws_do_not_depend_on_row_order_or_slicing(spark, written, awkward_tab
     assert {(r["entry_id"], *(r[n] for n in drawn)) for r in records(again)} == first
 
 
+@pytest.mark.parametrize("pattern", MINUTES)
+def test_each_planting_query_runs_on_just_its_own_tables(
+    spark, attacks, awkward_tables, tmp_path, pattern
+):
+    further_tables, details = QUERY_SHAPES[pattern]
+    for name in ("access_events", "attack_schedule", *further_tables):
+        write_table(tmp_path / f"{name}.parquet", awkward_tables[name], STANDARD_TABLES[name])
+    planted = QUERIES[f"plant_{pattern}"](spark, str(tmp_path))
+
+    types = {"entry_id": "bigint", "step": "int", "offset_minutes": "int", **EVENT}
+    types |= {"home_country": "string", "usual_bytes": "double"}
+    names = f"entry_id step user_id event_ts offset_minutes source {details}".split() + list(LABELS)
+    expected = []
+    for entry, rows, own in attacks[pattern]:
+        sizes = [e["bytes"] for e in own if e.get("bytes") is not None] or [1]
+        victim = {"home_country": HOMES.get(entry["user_id"]), "entry_id": entry["entry_id"]}
+        victim["usual_bytes"] = max(1.0, statistics.fmean(sizes))
+        expected += [row | victim | {"offset_minutes": n} for row, n in zip(rows, MINUTES[pattern])]
+    assert_same_rows(planted, arrow_table(expected, {name: types[name] for name in names}))
+
+
+def test_the_skipped_attacks_are_those_that_the_back_test_reports(spark, written, awkward_dir):
+    expected = sorted(written["skipped_entries"], key=lambda entry: entry["entry_id"])
+    assert records(QUERIES["skipped_attacks"](spark, awkward_dir), "entry_id") == expected
+
+
 def test_exfiltration_mostly_reads(spark, tmp_path):
     store = [{"event_id": 1, "user_id": "ana", "event_ts": START, "source": "file", "bytes": 0}]
     entry = {"attack_pattern": "volume_exfil", "user_id": "ana", "attack_date": START.date()}
