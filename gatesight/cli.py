@@ -22,7 +22,7 @@ from gatesight.jobs import (
 from gatesight.queries.catalog import QUERIES
 from gatesight.session import start_session
 from gatesight.sources.output import Output, Tables
-from gatesight.streaming import detector, monitors
+from gatesight.streaming import corrections, detector, monitors
 
 
 def run_query(spark: SparkSession, query: str, data_dir: str, out_dir: str) -> Tables:
@@ -35,6 +35,7 @@ def run_query(spark: SparkSession, query: str, data_dir: str, out_dir: str) -> T
 BATCH_COMMANDS = {
     "run": end_to_end.feeds_to_scores,
     "ingest": ingest.ingest_feeds,
+    "ingest-sites": ingest.ingest_site_files,
     "merge": ingest.merge_feeds,
     "scan-lines": ingest.scan_lines,
     "export": ingest.export_feeds,
@@ -46,9 +47,11 @@ BATCH_COMMANDS = {
     "train": detect.train_model,
     "score": detect.score_events,
     "score-load": detect.score_load,
+    "attribute": detect.attribute_scores,
     "retrain": retraining.retrain_weekly,
     "dashboard": dashboard.refresh_dashboard,
     "investigate": dashboard.investigate,
+    "investigate-view": dashboard.investigate_view,
     "plant": backtest.plant_attacks,
     "backtest": backtest.backtest,
     "query": run_query,
@@ -59,6 +62,7 @@ LIVE_COMMANDS = {
     "live-ingest": detector.Ingest,
     "live-features": detector.Features,
     "live-scoring": detector.Scoring,
+    "live-corrections": corrections.AlertCorrections,
     "live-failed-sign-ins": monitors.FailedSignIns,
     "live-travel-alerts": monitors.TravelAlerts,
     "live-hourly-activity": monitors.HourlyActivity,
@@ -104,6 +108,9 @@ _ARGUMENTS = {
     "min_score": {"type": float, "help": "only scores of at least this"},
     "flagged_only": {**_SWITCH, "help": "only flagged events"},
     "show_labels": {**_SWITCH, "help": "include the anomaly type"},
+    "selected_rank": {"type": int, "help": "the place, from 1, of the event to open"},
+    "all_findings": {**_SWITCH, "help": "also rank and explain every match"},
+    "view_id": {"type": int, "help": "the saved view"},
 }
 
 

@@ -6,18 +6,20 @@ from contextlib import contextmanager
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from gatesight.functions.times import monday_of
 from gatesight.schema import FEATURES
 from gatesight.sources import scratch
 from gatesight.sources.feeds import APP
 from gatesight.sources.tables import read_feeds, read_table, table_path
 from gatesight.streaming import detector, monitors
+from gatesight.streaming.corrections import AlertCorrections
 from gatesight.streaming.job import StreamingJob
-from gatesight.streaming.replay import replay_feeds, replay_table
+from gatesight.streaming.replay import replay_feeds, replay_periods, replay_table
 
 
 def stream_ingest(spark: SparkSession, data_dir: str) -> DataFrame:
     """The event table that grows from feed files arriving in no order."""
-    with _job(detector.Ingest, spark) as job:
+    with _job(detector.Ingest, spark, multiline=True) as job:
         return replay_feeds(job, read_feeds(spark, data_dir))
 
 
@@ -37,13 +39,22 @@ def stream_scoring(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def stream_feeds_to_alerts(spark: SparkSession, data_dir: str) -> DataFrame:
     """The explained alerts of the whole live detector, on feeds that arrive in time order."""
-    with _job(detector.FeedsToAlerts, spark, table_path(data_dir, "forest_nodes")) as job:
-        return replay_feeds(job, read_feeds(spark, data_dir), in_time_order=True)
+    model_path = table_path(data_dir, "forest_nodes")
+    with _job(detector.FeedsToAlerts, spark, model_path, multiline=True) as job:
+        alerts = replay_feeds(job, read_feeds(spark, data_dir), in_time_order=True)
+    return alerts.drop("arrived_late")
+
+
+def stream_alert_corrections(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each event's first and final score, from loads that arrive week by week with late events."""
+    events = read_table(spark, data_dir, "access_events")
+    with _job(AlertCorrections, spark, table_path(data_dir, "forest_nodes")) as job:
+        return replay_periods(job, events, monday_of("load_date"))
 
 
 def stream_failed_signins(spark: SparkSession, data_dir: str) -> DataFrame:
     """The 24-hour windows with five or more failures, from sign-ins arriving in no order."""
-    with _job(monitors.FailedSignIns, spark) as job:
+    with _job(monitors.FailedSignIns, spark, multiline=True) as job:
         return replay_feeds(job, {APP: read_table(spark, data_dir, APP.table)})
 
 
@@ -74,8 +85,10 @@ def stream_top_events(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 @contextmanager
-def _job(kind: type[StreamingJob], spark: SparkSession, *arguments: str) -> Iterator[StreamingJob]:
+def _job(
+    kind: type[StreamingJob], spark: SparkSession, *arguments: str, **options: bool
+) -> Iterator[StreamingJob]:
     """A job in scratch space. Its inbox goes when the block ends, and its tables stay."""
     out_dir = scratch.new_folder(spark, "live")
     with scratch.scope():
-        yield kind(spark, scratch.new_folder(spark, "inbox"), out_dir, *arguments)
+        yield kind(spark, scratch.new_folder(spark, "inbox"), out_dir, *arguments, **options)

@@ -75,9 +75,10 @@ class FoldedTable:
         path: str,
         fold: Callable[[DataFrame], DataFrame],
         snapshot_every: int = 20,
+        partition_by: str | None = None,
     ):
-        self.changes = VersionedTable(spark, files.join(path, "changes"))
-        self.snapshots = VersionedTable(spark, files.join(path, "snapshots"))
+        self.changes = VersionedTable(spark, files.join(path, "changes"), partition_by)
+        self.snapshots = VersionedTable(spark, files.join(path, "snapshots"), partition_by)
         self.fold = fold
         self.snapshot_every = snapshot_every
 

@@ -1,42 +1,79 @@
 """Every user's history between the batches of a live job."""
 
-from functools import partial
-
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from gatesight.functions.columns import holds, named
+from gatesight.functions.events import is_attributable
 from gatesight.operators.lookup import lookup
 from gatesight.plans import history
-from gatesight.plans.features import with_features
+from gatesight.sources import files
 from gatesight.sources.scratch import materialize
 from gatesight.sources.versioned import FoldedTable
 
+# The table has this many partitions, by the hash of the user. It cannot change between runs.
+USER_BUCKETS = 16
+
 
 class Baselines:
     """The events of earlier batches, condensed as in `plans.history`.
 
     This is a table and not keyed state, which would put a busy account's whole batch through one
-    task and its whole set of resources in one value. Features are exact as long as batches follow
-    each other in the order of event time and `key`.
+    task and its whole set of resources in one value. Features are exact for every event that comes
+    after all that its own user had in earlier batches, by event time and `key`.
     """
 
     def __init__(self, spark: SparkSession, path: str, key: str):
+        self.spark = spark
+        self.path = path
         self.key = key
-        self.table = FoldedTable(spark, path, partial(history.condense, key=key))
+        self.table = FoldedTable(spark, path, self._fold, partition_by="bucket")
 
     def event_count(self, batch_no: int) -> int:
         """How many events came before a batch."""
-        known = self.table.unfolded(before=batch_no)
-        return 0 if known is None else known.agg(F.sum("events")).first()[0] or 0
+        return int(files.read_note(self.spark, self._count_note(batch_no))) if batch_no else 0
+
+    def recall(self, events: DataFrame, batch_no: int) -> tuple[DataFrame, DataFrame | None]:
+        """A batch's events, marked if they `arrived_late`, and the baseline of their users.
 
-    def measure(self, events: DataFrame, batch_no: int) -> DataFrame:
-        """The events of a batch with their features. Only the baselines of its users are moved."""
-        known = self.table.unfolded(before=batch_no)
-        if known is not None:
-            users = events.select("user_id").distinct()
-            known = materialize(lookup(known, users, ["user_id"], "left_semi", self.key), "known")
-        return with_features(events, self.key, known)
+        A late event precedes one of its user's earlier batches. Condensed history cannot be taken
+        apart again, so its features may lack some of its predecessors.
+        """
+        events, known = events.where(is_attributable()), self.table.unfolded(before=batch_no)
+        if known is None:
+            return events.withColumn("arrived_late", F.lit(False)), None
+        buckets = events.agg(F.collect_set(_bucket())).first()[0]
+        users = events.select("user_id").distinct()
+        known = known.where(F.col("bucket").isin(buckets)).drop("bucket")
+        known = materialize(lookup(known, users, ["user_id"], "left_semi", self.key), "known")
+
+        latest = known.groupBy("user_id").agg(F.max(F.struct("micros", self.key)).alias("latest"))
+        is_late = F.struct(F.unix_micros("event_ts").alias("micros"), self.key) < F.col("latest")
+        marked = lookup(events, latest, ["user_id"], "left", self.key)
+        return marked.withColumn("arrived_late", holds(is_late)).drop("latest"), known
 
     def remember(self, events: DataFrame, batch_no: int) -> None:
         """Add the events of a batch to what later batches are measured against."""
-        self.table.commit(batch_no, history.as_baseline(events, self.key))
+        self.table.commit(batch_no, _in_buckets(history.as_baseline(events, self.key)))
+        count = self.event_count(batch_no) + events.where(is_attributable()).count()
+        files.write_note(self.spark, self._count_note(batch_no + 1), str(count))
+
+    def _fold(self, baselines: DataFrame) -> DataFrame:
+        return _in_buckets(history.condense(baselines, self.key))
+
+    def _count_note(self, batch_no: int) -> str:
+        return files.join(self.path, "events_before", str(batch_no))
+
+
+def lateness(events: DataFrame, batch_no: int) -> DataFrame:
+    """One row: how many events a batch had, and how many of them `arrived_late`."""
+    counts = named(event_count=F.count("*"), late_count=F.count_if("arrived_late"))
+    return events.agg(F.lit(batch_no).cast("long").alias("batch_no"), *counts)
+
+
+def _bucket() -> Column:
+    return F.pmod(F.hash("user_id"), F.lit(USER_BUCKETS))
+
+
+def _in_buckets(baseline: DataFrame) -> DataFrame:
+    return baseline.withColumn("bucket", _bucket()).hint("rebalance", "bucket")

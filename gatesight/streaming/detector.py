@@ -8,11 +8,11 @@ from gatesight.model import store
 from gatesight.parallel import side_by_side
 from gatesight.plans import ingest
 from gatesight.plans.detection import detect
+from gatesight.plans.features import with_features
 from gatesight.schema import MEASURED_EVENT, STORED_EVENT
-from gatesight.sources import feeds
 from gatesight.sources.scratch import materialize
 from gatesight.sources.versioned import VersionedTable
-from gatesight.streaming.baselines import Baselines
+from gatesight.streaming.baselines import Baselines, lateness
 from gatesight.streaming.job import StreamingJob
 
 _ALERT = ("event_ts", "source", "resource", "action", "anomaly_score")
@@ -21,13 +21,14 @@ _ALERT = ("event_ts", "source", "resource", "action", "anomaly_score")
 class Ingest(StreamingJob):
     """Normalise the three CSV feeds into `events`, by event date, and `quarantine` what fails."""
 
-    def __init__(self, spark: SparkSession, inbox: str, out_dir: str):
+    def __init__(self, spark: SparkSession, inbox: str, out_dir: str, multiline: bool = False):
         super().__init__(spark, inbox, out_dir)
+        self.multiline = multiline
         self.events = VersionedTable(spark, self.path("events"), "event_date")
         self.quarantine = VersionedTable(spark, self.path("quarantine"))
 
     def stream(self) -> DataFrame:
-        return ingest.screen(feeds.stream_csv(self.spark, self.inbox))
+        return ingest.screen(self.arriving_feeds(self.multiline))
 
     def write_batch(self, batch: DataFrame, batch_no: int) -> None:
         screened = materialize(batch, "screened")
@@ -39,12 +40,19 @@ class Ingest(StreamingJob):
 
 
 class Features(StreamingJob):
-    """Append the eight `features` of stored events that arrive in order of event time."""
+    """Append the eight `features` of stored events that arrive in order of event time.
+
+    One that comes out of its user's order is kept, marked `arrived_late` as its features may be
+    off, and counted in `batch_report`.
+    """
+
+    max_batch_bytes = None
 
     def __init__(self, spark: SparkSession, inbox: str, out_dir: str):
         super().__init__(spark, inbox, out_dir)
         self.baselines = Baselines(spark, self.path("baselines"), "event_id")
         self.features = VersionedTable(spark, self.path("features"))
+        self.batch_report = VersionedTable(spark, self.path("batch_report"))
 
     def stream(self) -> DataFrame:
         return self.arriving(STORED_EVENT).drop("ip", "session_minutes", "load_date")
@@ -53,8 +61,10 @@ class Features(StreamingJob):
         events = materialize(batch, "events")
 
         def append_features() -> None:
-            measured = self.baselines.measure(events, batch_no)
-            self.features.commit(batch_no, measured.select(*MEASURED_EVENT))
+            marked, known = self.baselines.recall(events, batch_no)
+            measured = with_features(marked, "event_id", known)
+            rows = self.features.commit(batch_no, measured.select(*MEASURED_EVENT, "arrived_late"))
+            self.batch_report.commit(batch_no, lateness(rows, batch_no))
 
         writes = [append_features, lambda: self.baselines.remember(events, batch_no)]
         side_by_side(self.spark, writes)
@@ -91,7 +101,13 @@ class Scoring(StreamingJob):
 
 
 class FeedsToAlerts(StreamingJob):
-    """The whole detector: from CSV feeds that arrive in time order to explained `alerts`."""
+    """The whole detector: from CSV feeds that arrive in time order to explained `alerts`.
+
+    An event that comes out of its user's order is scored all the same, though its features may be
+    off. It is marked `arrived_late`, listed in `late_events` and counted in `batch_report`.
+    """
+
+    max_batch_bytes = None
 
     def __init__(
         self,
@@ -100,33 +116,41 @@ class FeedsToAlerts(StreamingJob):
         out_dir: str,
         model_path: str,
         cutoff: float | None = None,
+        multiline: bool = False,
     ):
         super().__init__(spark, inbox, out_dir)
+        self.multiline = multiline
         self.model = store.load(spark, model_path, cutoff)
         self.baselines = Baselines(spark, self.path("baselines"), "event_seq")
         self.quarantine = VersionedTable(spark, self.path("quarantine"))
+        self.late_events = VersionedTable(spark, self.path("late_events"))
+        self.batch_report = VersionedTable(spark, self.path("batch_report"))
         self.alerts = VersionedTable(spark, self.path("alerts"))
 
     def stream(self) -> DataFrame:
-        return ingest.screen(feeds.stream_csv(self.spark, self.inbox))
+        return ingest.screen(self.arriving_feeds(self.multiline))
 
     def write_batch(self, batch: DataFrame, batch_no: int) -> None:
         screened = ingest.stage(batch)
         first_seq = self.baselines.event_count(batch_no)
         events = materialize(ingest.in_sequence(ingest.accepted(screened), first_seq), "events")
+        marked, known = self.baselines.recall(events, batch_no)
         writes = [
-            lambda: self.alerts.commit(batch_no, self._alerts_on(events, batch_no)),
+            lambda: self.alerts.commit(batch_no, self._alerts_on(marked, known)),
             lambda: self.baselines.remember(events, batch_no),
             lambda: self.quarantine.commit(batch_no, ingest.rejected(screened)),
+            lambda: self.late_events.commit(batch_no, marked.where("arrived_late")),
+            lambda: self.batch_report.commit(batch_no, lateness(marked, batch_no)),
         ]
         side_by_side(self.spark, writes)
 
     def result(self) -> DataFrame:
         return self.alerts.read()
 
-    def _alerts_on(self, events: DataFrame, batch_no: int) -> DataFrame:
+    def _alerts_on(self, events: DataFrame, known: DataFrame | None) -> DataFrame:
+        reason = explanation().alias("explanation")
         return (
-            detect(self.baselines.measure(events, batch_no), self.model)
+            detect(with_features(events, "event_seq", known), self.model)
             .where("predicted_anomaly")
-            .select("user_id", "prior_count", *_ALERT, explanation().alias("explanation"))
+            .select("user_id", "prior_count", *_ALERT, reason, "arrived_late")
         )

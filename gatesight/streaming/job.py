@@ -3,14 +3,21 @@
 from abc import ABC, abstractmethod
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql.streaming import StreamingQuery
+from pyspark.sql.streaming import DataStreamReader, StreamingQuery
 
 from gatesight.schema import Schema, ddl
 from gatesight.sources import files, scratch
+from gatesight.sources.feeds import FEEDS, Feed, RawFeeds, stream_csv
 
 
 class StreamingJob(ABC):
-    """Reads the files that arrive in `inbox`, and keeps its tables and checkpoint in `out_dir`."""
+    """Reads the files that arrive in `inbox`, and keeps its tables and checkpoint in `out_dir`.
+
+    A backlog is worked off in batches of at most `max_batch_bytes`. Jobs that depend on the order
+    of events set it to None, since the files of one delivery are in no order among themselves.
+    """
+
+    max_batch_bytes: int | None = 64 * 2**30
 
     def __init__(self, spark: SparkSession, inbox: str, out_dir: str):
         self.spark = spark
@@ -47,4 +54,12 @@ class StreamingJob(ABC):
 
     def arriving(self, schema: Schema) -> DataFrame:
         """The inbox as a stream of Parquet files."""
-        return self.spark.readStream.schema(ddl(schema)).parquet(self.inbox)
+        return self._reader().schema(ddl(schema)).parquet(self.inbox)
+
+    def arriving_feeds(self, multiline: bool, feeds: tuple[Feed, ...] = FEEDS) -> RawFeeds:
+        """The inbox as streams of CSV files, one for each feed; see `feeds.read_csv`."""
+        return stream_csv(self._reader(), self.inbox, multiline, feeds)
+
+    def _reader(self) -> DataStreamReader:
+        limit = {"maxBytesPerTrigger": self.max_batch_bytes} if self.max_batch_bytes else {}
+        return self.spark.readStream.options(**limit)

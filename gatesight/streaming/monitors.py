@@ -3,14 +3,15 @@
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from gatesight.functions.events import event_date, is_attributable, is_login
+from gatesight.functions.events import is_attributable, is_login
 from gatesight.functions.features import TRAVEL_SECONDS
-from gatesight.functions.times import period_no
+from gatesight.functions.times import SECONDS_PER_DAY, period_no
 from gatesight.operators.lookup import lookup
 from gatesight.plans import activity, baselines, hunts, ingest, triage
 from gatesight.plans.views import TABLE_ROWS
 from gatesight.schema import SCORED_EVENT, STORED_EVENT
 from gatesight.sources import feeds
+from gatesight.sources.dated_log import DatedLog
 from gatesight.sources.scratch import materialize
 from gatesight.sources.versioned import FoldedTable, VersionedTable, latest_per
 from gatesight.streaming.job import StreamingJob
@@ -62,8 +63,12 @@ class FailedSignIns(_Aggregate):
     name = "alerting_windows"
     key = ("user_id", "window_start")
 
+    def __init__(self, spark: SparkSession, inbox: str, out_dir: str, multiline: bool = False):
+        super().__init__(spark, inbox, out_dir)
+        self.multiline = multiline
+
     def stream(self) -> DataFrame:
-        sign_ins = feeds.stream_csv(self.spark, self.inbox, (feeds.APP,))
+        sign_ins = self.arriving_feeds(self.multiline, (feeds.APP,))
         return hunts.failure_windows(ingest.accepted(ingest.screen(sign_ins)))
 
 
@@ -93,37 +98,41 @@ class TravelAlerts(StreamingJob):
 
     Only a login of the two hours before can make a journey impossible. With time divided into
     two-hour cells, a new login can therefore change verdicts only in its own cell and the next, and
-    judging those takes just one cell more. No other stored login is shuffled.
+    judging those takes just one cell more. Logins and verdicts are kept by day, and a batch opens
+    only the days around its own.
     """
 
     def __init__(self, spark: SparkSession, inbox: str, out_dir: str):
         super().__init__(spark, inbox, out_dir)
-        self.logins = VersionedTable(spark, self.path("logins"), "event_date")
-        self.verdicts = FoldedTable(spark, self.path("alerts"), latest_per("event_id"))
+        self.logins = DatedLog(spark, self.path("logins"), "day_no")
+        self.verdicts = DatedLog(spark, self.path("alerts"), "day_no")
 
     def stream(self) -> DataFrame:
         logins = self.arriving(STORED_EVENT).where(is_attributable() & is_login())
-        return logins.select("event_id", "user_id", "event_ts", "source", "country", event_date())
+        return logins.select("event_id", "user_id", "event_ts", "source", "country")
 
     def write_batch(self, batch: DataFrame, batch_no: int) -> None:
-        arrived = self.logins.commit(batch_no, batch)
-        day_no = F.unix_date("event_date")
-        days = arrived.select(F.explode(F.sequence(day_no - 1, day_no + 1))).distinct().collect()
-        stored = self.logins.read().where(day_no.isin([day for (day,) in days]))
-        neighbours = materialize(_near(stored, arrived), "neighbours")
+        day_no = period_no("event_ts", SECONDS_PER_DAY)
+        arrived = materialize(batch.withColumn("day_no", day_no), "logins")
+        self.logins.commit(batch_no, arrived)
+        around = arrived.select(F.explode(F.sequence(day_no - 1, day_no + 1))).distinct()
+        days = {day for (day,) in around.collect()}
+        neighbours = materialize(_near(self.logins.read(days.__contains__), arrived), "neighbours")
         checked = hunts.travel_checks(neighbours, "affected").where("affected").drop("affected")
 
         # A cleared login is stored only to withdraw the alert that stands against it.
-        standing = self.verdicts.content(before=batch_no)
-        if standing is None:
+        judged = self.verdicts.read(days.__contains__, before=batch_no)
+        if judged is None:
             changes = checked.where("impossible")
         else:
+            standing = latest_per("event_id")(judged)
             alerted = standing.select("event_id", F.col("impossible").alias("alerted"))
             changes = checked.join(alerted, "event_id", "left").where("impossible OR alerted")
-        self.verdicts.commit(batch_no, changes.drop("alerted"))
+        self.verdicts.commit(batch_no, changes.drop("alerted").withColumn("day_no", day_no))
 
     def result(self) -> DataFrame:
-        return self.verdicts.read().where("impossible").drop("impossible")
+        standing = latest_per("event_id")(self.verdicts.read())
+        return standing.where("impossible").drop("impossible", "day_no")
 
 
 def _near(logins: DataFrame, arrived: DataFrame) -> DataFrame:

@@ -4,6 +4,8 @@ The rows are delivered unchanged as files into the job's inbox, a batch at a tim
 resumed from its checkpoint for each batch.
 """
 
+from collections.abc import Iterable
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -24,10 +26,13 @@ def replay_table(
         batch_no = _scattered(rows, batches)
     else:
         batch_no = _span_of(clock, _borders([rows.select(clock)], batches))
-    for number in range(batches):
-        rows.where(batch_no == number).write.parquet(job.inbox, mode="append")
-        job.start().awaitTermination()
-    return job.result()
+    return _replay(job, (rows.where(batch_no == number) for number in range(batches)))
+
+
+def replay_periods(job: StreamingJob, rows: DataFrame, period: Column) -> DataFrame:
+    """Replay a table in one batch for each value of `period`, such as a week, oldest first."""
+    periods = rows.select(period.alias("period")).distinct().orderBy("period").collect()
+    return _replay(job, [rows.where(period.eqNullSafe(value)) for (value,) in periods] or [rows])
 
 
 def replay_feeds(
@@ -47,6 +52,13 @@ def replay_feeds(
     return job.result()
 
 
+def _replay(job: StreamingJob, batches: Iterable[DataFrame]) -> DataFrame:
+    for batch in batches:
+        batch.write.parquet(job.inbox, mode="append")
+        job.start().awaitTermination()
+    return job.result()
+
+
 def _scattered(rows: DataFrame, batches: int) -> Column:
     return F.pmod(F.xxhash64(*rows.columns), F.lit(batches))
 

@@ -3,14 +3,27 @@
 from pathlib import Path
 
 import pytest
+from pyspark.sql import DataFrame
 
-from gatesight.schema import MEASURED_EVENT, SCORED_EVENT, STORED_EVENT
+from gatesight.schema import FOREST_NODE, MEASURED_EVENT, SCORED_EVENT, STORED_EVENT
 from gatesight.sources import feeds
 from gatesight.sources.tables import read_feeds, table_path
 from gatesight.sources.versioned import VersionedTable
 from gatesight.streaming import detector, monitors
+from gatesight.streaming.corrections import AlertCorrections
 from gatesight.streaming.job import StreamingJob
-from tests.support import Stop, assert_same_rows, at, by_sql, records, stopping_at, write_table
+from tests.support import (
+    Stop,
+    assert_same_rows,
+    at,
+    by_sql,
+    column,
+    frame,
+    records,
+    stopping_at,
+    unreadable,
+    write_table,
+)
 
 
 @pytest.fixture
@@ -43,6 +56,14 @@ def catch_up_after_a_kill(job: StreamingJob) -> None:
     catch_up(job)
 
 
+def in_order(job: StreamingJob) -> DataFrame:
+    """The rows of a job's result that it has not marked as late."""
+    rows = job.result()
+    if "arrived_late" not in rows.columns:
+        return rows
+    return rows.where("NOT arrived_late").drop("arrived_late")
+
+
 def assert_quarantined_once(job: StreamingJob, data_dir: str) -> None:
     """Having come through CSV files, an empty user or time is null."""
     rejects = job.spark.createDataFrame(by_sql("feed_rejects", data_dir)).replace("", None)
@@ -75,11 +96,11 @@ def test_a_killed_job_on_tables_loses_and_doubles_nothing(
     catch_up(job)
     deliver(job, rows[border:][::-1], schema)
     catch_up_after_a_kill(job)
-    assert_same_rows(job.result(), by_sql(statement, awkward_dir))
+    assert_same_rows(in_order(job), by_sql(statement, awkward_dir))
 
 
 def test_killed_live_ingest_accounts_for_every_feed_row_once(spark, awkward_dir, folders):
-    job = detector.Ingest(spark, *folders)
+    job = detector.Ingest(spark, *folders, multiline=True)
     feeds.write_csv(read_feeds(spark, awkward_dir), job.inbox)
     catch_up_after_a_kill(job)
 
@@ -90,13 +111,14 @@ def test_killed_live_ingest_accounts_for_every_feed_row_once(spark, awkward_dir,
 def test_the_live_detector_survives_a_kill_between_baselines_and_alerts(
     spark, awkward_dir, folders
 ):
-    job = detector.FeedsToAlerts(spark, *folders, table_path(awkward_dir, "forest_nodes"))
+    model_path = table_path(awkward_dir, "forest_nodes")
+    job = detector.FeedsToAlerts(spark, *folders, model_path, multiline=True)
     feeds.write_csv(read_feeds(spark, awkward_dir), job.inbox)
     with stopping_at(VersionedTable, "commit", lambda table, *_: table.path.endswith("alerts")):
         catch_up(job)
     catch_up(job)
 
-    assert_same_rows(job.result(), by_sql("stream_feeds_to_alerts", awkward_dir))
+    assert_same_rows(in_order(job), by_sql("stream_feeds_to_alerts", awkward_dir))
     assert_quarantined_once(job, awkward_dir)
 
 
@@ -113,7 +135,7 @@ def test_features_are_the_same_across_baseline_snapshots(
         catch_up(job)
 
     assert job.baselines.table.snapshots.versions() == [1]
-    assert_same_rows(job.result(), by_sql("build_features", awkward_dir))
+    assert_same_rows(in_order(job), by_sql("build_features", awkward_dir))
 
 
 def test_late_logins_amend_withdraw_and_add_travel_alerts(spark, folders):
@@ -139,3 +161,84 @@ def test_late_logins_amend_withdraw_and_add_travel_alerts(spark, folders):
     assert alerts_after((-30, "BR")) == {-30: -60, 50: -30}
     assert alerts_after((-10, None)) == {-30: -60}
     assert alerts_after((169, "NL"), (289, "JP")) == {-30: -60, 169: 50}
+
+    weeks_later = {"event_id": 9, "user_id": "ana", "source": "vpn", "event_ts": at(days=20)}
+    deliver(job, [weeks_later], STORED_EVENT)
+    with unreadable([Path(job.logins.path), Path(job.verdicts.path)]):
+        catch_up(job)
+
+
+def failure(event_id: int, user_id: str = "ana", **offset: float) -> dict:
+    time = at(**offset)
+    sign_in = {"source": "app", "status": "fail", "resource": "mail", "load_date": time.date()}
+    return {"event_id": event_id, "user_id": user_id, "event_ts": time} | sign_in
+
+
+def test_one_users_future_event_changes_nothing_for_another(spark, folders):
+    job = detector.Features(spark, *folders)
+    daily = [failure(day, days=day) for day in range(10)]
+    deliver(job, [*daily, failure(10, "bo", days=400)], STORED_EVENT)
+    catch_up(job)
+    buckets = dict(job.baselines.table.unfolded().select("user_id", "bucket").collect())
+    deliver(job, [failure(11, days=9, hours=12)], STORED_EVENT)
+    with unreadable(Path(job.baselines.path).rglob(f"bucket={buckets['bo']}")):
+        catch_up(job)
+
+    last = records(job.result(), "event_id")[-1]
+    assert (last["failed_attempt_count"], last["arrived_late"]) == (1, False)
+    assert last["access_count_ratio"] == pytest.approx(9.5 / 10)
+
+
+def test_late_events_are_kept_marked_and_counted(spark, folders):
+    job = detector.Features(spark, *folders)
+    later = [failure(1, days=1), failure(2, days=5), failure(4, days=5), failure(5, "bo")]
+    for rows in ([failure(3, days=5)], later):
+        deliver(job, rows, STORED_EVENT)
+        catch_up(job)
+    assert column(job.result(), "arrived_late", "event_id") == [True, True, False, False, False]
+    assert column(job.batch_report.read(), "late_count", "batch_no") == [0, 2]
+
+
+def test_the_live_detector_lists_its_late_events(spark, awkward_dir, folders):
+    job = detector.FeedsToAlerts(spark, *folders, table_path(awkward_dir, "forest_nodes"), 0.0)
+    for days in ([5], [4, 6]):
+        rows = [{"username": "ana", "event_time": f"6/{day}/2025 9:0:0"} for day in days]
+        raw = {feed: frame(spark, rows, feed.columns) for feed in feeds.FEEDS}
+        feeds.write_csv(raw, job.inbox, mode="append")
+        catch_up(job)
+    assert column(job.result(), "arrived_late", "event_ts") == [True, False, False]
+    assert column(job.late_events.read(), "event_seq") == [1]
+    assert column(job.batch_report.read(), "late_count", "batch_no") == [0, 1]
+
+
+def test_late_events_overturn_alerts_without_reading_older_weeks(spark, folders, tmp_path):
+    # One made-up tree that isolates the events which follow exactly one recent failure.
+    split = {"tree_no": 0, "feature": "failed_attempt_count"}
+    nodes = [
+        split | {"node_no": 1, "threshold": 0.5, "sample_count": 256},
+        split | {"node_no": 3, "threshold": 1.5, "sample_count": 128},
+        *({"tree_no": 0, "node_no": n, "sample_count": s} for n, s in ((2, 128), (6, 1), (7, 127))),
+    ]
+    job = AlertCorrections(spark, *folders, write_table(tmp_path / "nodes", nodes, FOREST_NODE))
+    first = [failure(0, days=-30), failure(1, hours=50), failure(2, hours=51)]
+    deliver(job, [*first, failure(3, "bo", hours=50)], STORED_EVENT)
+    catch_up(job)
+    assert column(job.open_alerts(), "event_id") == [2]
+
+    deliver(job, [failure(4, hours=49), failure(5, "bo", hours=51)], STORED_EVENT)
+    with unreadable(min(Path(log.path).glob("monday_no=*")) for log in (job.events, job.scores)):
+        catch_up_after_a_kill(job)
+    states = column(job.result(), "alert_state", "event_id")
+    assert states == ["none", "raised", "withdrawn", "none", "none", "standing"]
+    assert column(job.result().where("arrived_late"), "event_id") == [4]
+    assert column(job.open_alerts(), "event_id", "event_id") == [1, 5]
+    assert column(job.batch_report.read(), "late_count", "batch_no") == [0, 1]
+
+
+def test_a_backlog_is_worked_off_in_bounded_batches(spark, folders):
+    job = monitors.HourlyActivity(spark, *folders)
+    job.max_batch_bytes = 1
+    for number in range(2):
+        deliver(job, [failure(number)], STORED_EVENT)
+    catch_up(job)
+    assert job.table.changes.versions() == [0, 1] and column(job.result(), "event_count") == [2]
