@@ -11,7 +11,6 @@ is null, all zero, of another length than most, or has a null or non-finite comp
 
 import math
 from collections import defaultdict
-from collections.abc import Iterator
 from dataclasses import dataclass
 from itertools import islice
 
