@@ -20,7 +20,6 @@ Kernel = Callable[[pa.Array], Mapping[str, object]]
 BLOCK_BYTES = 2 * 2**20
 CODE_POINT = np.dtype("<u4")
 CODE_POINT_COUNT = 0x110000
-WIDE_ENCODING = "utf-32-le"
 
 
 @dataclass(frozen=True)
@@ -74,24 +73,11 @@ def text_blocks(texts: pa.Array) -> Iterator[pa.Array]:
         yield texts[start:end]
 
 
-def code_points(texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
-    """The code points of all texts in one array, and the offsets that delimit the texts in it."""
-    strings = texts.to_pylist()
-    points = np.frombuffer("".join(strings).encode(WIDE_ENCODING), CODE_POINT)
-    return points, np.cumsum([0, *map(len, strings)])
-
-
-def pieces(points: np.ndarray, bounds: np.ndarray) -> pa.Array:
-    """The code points between consecutive bounds, each stretch as bytes in `WIDE_ENCODING`."""
-    buffers = [None, pa.py_buffer(bounds * CODE_POINT.itemsize), pa.py_buffer(points)]
-    return pa.Array.from_buffers(pa.large_binary(), len(bounds) - 1, buffers)
-
-
 @dataclass(frozen=True)
 class Words:
     """The words of a block of texts, in order.
 
-    Costly work is done once for each entry of `distinct` (bytes in `WIDE_ENCODING`), and `entries`
+    Costly work is done once for each entry of `distinct` (its code points as bytes), and `entries`
     gives every word's place in it. `owners` numbers each word's text, `starts` and `ends` count
     code points within that text, and `offsets` delimits the words of each text.
     """
@@ -106,7 +92,9 @@ class Words:
     @classmethod
     def of(cls, texts: pa.Array, classes: np.ndarray) -> "Words":
         """Split into the longest runs of code points of one class; class 0 lies between words."""
-        points, text_offsets = code_points(texts)
+        strings = texts.to_pylist()
+        points = np.frombuffer("".join(strings).encode("utf-32-le"), CODE_POINT)
+        text_offsets = np.cumsum([0, *map(len, strings)])
         kinds = classes.take(points, mode="clip")
         is_bound = np.ones(len(points) + 1, bool)
         is_bound[1:-1] = kinds[1:] != kinds[:-1]
@@ -114,7 +102,9 @@ class Words:
         bounds = np.flatnonzero(is_bound)
         runs = np.flatnonzero(kinds[bounds[:-1]])
         starts, ends = bounds[runs], bounds[runs + 1]
-        encoded = pieces(points, bounds).take(runs).dictionary_encode()
+        buffers = [None, pa.py_buffer(bounds * CODE_POINT.itemsize), pa.py_buffer(points)]
+        stretches = pa.Array.from_buffers(pa.large_binary(), len(bounds) - 1, buffers)
+        encoded = stretches.take(runs).dictionary_encode()
         offsets = np.searchsorted(starts, text_offsets)
         owners = np.repeat(np.arange(len(texts)), np.diff(offsets))
         origins = text_offsets[owners]

@@ -24,8 +24,8 @@ def counting(tokenizer: Tokenizer) -> TextFunction:
     """Computes `n_tokens`, the encoded length of the whole text; 0 for a null or empty one."""
 
     def start() -> Kernel:
-        count = tokenizer.counter()
-        return lambda texts: {"n_tokens": count(texts)}
+        encode = tokenizer.encoder()
+        return lambda texts: {"n_tokens": [len(encode(text)) for text in texts.to_pylist()]}
 
     return TextFunction({"n_tokens": "bigint"}, start)
 

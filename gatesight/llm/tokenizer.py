@@ -2,31 +2,25 @@
 
 import base64
 import os
+import re
 from collections.abc import Callable
 from dataclasses import dataclass
-from functools import lru_cache
 from pathlib import Path
 
-import numpy as np
-import pyarrow as pa
-import regex
 import sentencepiece
 import tiktoken
 import tokenizers
 
-from gatesight.llm.blocks import WIDE_ENCODING, code_points, pieces
-
 Encoder = Callable[[str], list[int]]
 
 DEFAULT_FILE = "byte_bpe_50k.tiktoken"
 MAX_FILE_BYTES = 64 * 2**20
 
-# How byte-level BPE splits a text before merging. Rank files do not carry their pattern.
-SPLIT_PATTERN = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"""
-
-_CACHED_WORDS = 2**18
-_MAX_CACHED_BYTES = 256
-_MAX_BACKTRACKING_CHARS = 100_000
+# How byte-level BPE splits a text before merging; rank files do not carry their pattern. The usual
+# one also looks ahead, to leave the last of several blanks to the next word. That would put the
+# library on a slower matcher, whose stack overflows on long runs, so texts are cut there instead.
+_PIECE = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+"""
+_END_OF_BLANKS = re.compile(r"[^\S\x1c-\x1f][^\S\x1c-\x1f](?=[\S\x1c-\x1f])")
 
 
 @dataclass(frozen=True)
@@ -53,58 +47,18 @@ class Tokenizer:
         """Load the tokenizer as a function from a text to its token ids."""
         return _LOADERS[self.suffix](self.content)
 
-    def counter(self) -> Callable[[pa.Array], np.ndarray]:
-        """Load the tokenizer as a function from a block of texts to their exact token counts."""
-        encode = self.encoder()
-        if self.suffix == ".tiktoken":
-            return _word_by_word(encode)
-        return lambda texts: np.array([len(encode(text)) for text in texts.to_pylist()], np.int64)
-
-
-def _word_by_word(encode: Encoder) -> Callable[[pa.Array], np.ndarray]:
-    """Count each distinct word once.
-
-    `SPLIT_PATTERN` never joins white space to the visible character before it, so the counts of
-    the stretches between such places add up to the count of the whole text.
-    """
-
-    def measure(word: bytes) -> int:
-        return len(encode(word.decode(WIDE_ENCODING)))
-
-    recall = lru_cache(_CACHED_WORDS)(measure)
-
-    def count(texts: pa.Array) -> np.ndarray:
-        points, text_offsets = code_points(texts)
-        blanks = np.flatnonzero((points == ord(" ")) | (points == ord("\n")))
-        is_bound = np.zeros(len(points) + 1, bool)
-        is_bound[blanks] = ~np.strings.isspace(points[blanks - 1].view("<U1"))
-        is_bound[text_offsets] = True
-        bounds = np.flatnonzero(is_bound)
-        words = pieces(points, bounds).dictionary_encode()
-        sizes = [
-            recall(word) if len(word) <= _MAX_CACHED_BYTES else measure(word)
-            for word in words.dictionary.to_pylist()
-        ]
-        totals = np.append(0, np.array(sizes, np.int64)[words.indices.to_numpy()].cumsum())
-        return np.diff(totals[np.searchsorted(bounds, text_offsets)])
-
-    return count
-
 
 def _load_ranks(content: bytes) -> Encoder:
     entries = map(bytes.split, content.splitlines())
     ranks = {base64.b64decode(token): int(rank) for token, rank in entries}
-    splitting, merging = (
-        tiktoken.Encoding("ranks", pat_str=pattern, mergeable_ranks=ranks, special_tokens={})
-        for pattern in (SPLIT_PATTERN, "(?s).+")
-    )
+    loaded = tiktoken.Encoding("ranks", pat_str=_PIECE, mergeable_ranks=ranks, special_tokens={})
 
     def encode(text: str) -> list[int]:
-        if len(text) <= _MAX_BACKTRACKING_CHARS:
-            return splitting.encode_ordinary(text)
-        # The library's own splitter overflows its stack on very long runs of one kind.
-        parts = regex.findall(SPLIT_PATTERN, text)
-        return [token for part in parts for token in merging.encode_ordinary(part)]
+        ids, start = [], 0
+        for blanks in _END_OF_BLANKS.finditer(text):
+            ids += loaded.encode_ordinary(text[start : blanks.end() - 1])
+            start = blanks.end() - 1
+        return ids + loaded.encode_ordinary(text[start:])
 
     return encode
 

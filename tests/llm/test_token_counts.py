@@ -5,7 +5,6 @@ from collections import Counter
 from fractions import Fraction
 from pathlib import Path
 
-import pyarrow as pa
 import pytest
 from hypothesis import given, settings
 from hypothesis import strategies as st
@@ -15,7 +14,7 @@ from gatesight.llm import queries, token_counts
 from gatesight.llm.tokenizer import Tokenizer
 from tests.llm.helpers import numbered, records, stored, table
 
-PARTS = ["a", "é", "'s", "'", " ", "  ", "\n", "\t", "\xa0", " ", "\x1f", "1", "!", "😀", "\0"]
+PARTS = ["a", "é", "'s", "'", " ", "  ", "\n", "\t", "\xa0", "\u2029", "\x1f", "1", "!", "😀", "\0"]
 
 
 def published(name: str) -> Tokenizer:
@@ -29,20 +28,19 @@ def independent_encoder():
 
 
 @pytest.fixture(scope="module")
-def counter():
-    return Tokenizer.read().counter()
+def encode():
+    return Tokenizer.read().encoder()
 
 
-@settings(deadline=None, database=None, max_examples=300)
-@given(texts=st.lists(st.lists(st.sampled_from(PARTS), max_size=12).map("".join), max_size=5))
-def test_counting_word_by_word_equals_encoding_whole_texts(counter, independent_encoder, texts):
-    expected = [len(independent_encoder(text)) for text in texts]
-    assert counter(pa.array(texts, pa.string())).tolist() == expected
+@settings(deadline=None, database=None, max_examples=1_000)
+@given(text=st.lists(st.sampled_from(PARTS), max_size=16).map("".join))
+def test_two_libraries_give_the_same_tokens(encode, independent_encoder, text):
+    assert encode(text) == independent_encoder(text)
 
 
-def test_very_long_runs_are_counted_exactly(counter, independent_encoder):
-    texts = [" " * 1_200_000 + "x", "ab" * 100_000, "word " * 100_000]
-    assert counter(pa.array(texts)).tolist() == [len(independent_encoder(text)) for text in texts]
+def test_very_long_runs_are_encoded_exactly(encode, independent_encoder):
+    for text in (" " * 1_200_000 + "x", "ab" * 100_000, "word " * 100_000):
+        assert encode(text) == independent_encoder(text)
 
 
 @pytest.mark.parametrize(
