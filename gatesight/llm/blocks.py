@@ -28,6 +28,7 @@ class TextFunction:
 
     schema: Schema
     start: Callable[[], Kernel]
+    block_bytes: int = BLOCK_BYTES
 
 
 def text_or_empty(text: Column | str) -> Column:
@@ -49,6 +50,7 @@ def with_text_columns(rows: DataFrame, text: str, *functions: TextFunction) -> D
     """
     record = StructType.fromDDL(", ".join(ddl(each.schema) for each in functions))
     fields = list(to_arrow_type(record))
+    block_bytes = min(each.block_bytes for each in functions)
 
     @F.arrow_udf(record)
     def annotate(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
@@ -60,14 +62,14 @@ def with_text_columns(rows: DataFrame, text: str, *functions: TextFunction) -> D
             return pa.StructArray.from_arrays(arrays, fields=fields)
 
         for batch in batches:
-            yield pa.concat_arrays([records(block) for block in text_blocks(batch)])
+            yield pa.concat_arrays([records(block) for block in text_blocks(batch, block_bytes)])
 
     return with_fields(rows, annotate(text_or_empty(text)))
 
 
-def text_blocks(texts: pa.Array) -> Iterator[pa.Array]:
-    """Consecutive slices of about `BLOCK_BYTES`, or more where one text is longer than that."""
-    filled = np.cumsum(pc.binary_length(texts).to_numpy(), dtype=np.int64) // BLOCK_BYTES
+def text_blocks(texts: pa.Array, block_bytes: int = BLOCK_BYTES) -> Iterator[pa.Array]:
+    """Consecutive slices of about `block_bytes`, or more where one text is longer than that."""
+    filled = np.cumsum(pc.binary_length(texts).to_numpy(), dtype=np.int64) // block_bytes
     cuts = [0, *(np.flatnonzero(np.diff(filled)) + 1), len(texts)]
     for start, end in zip(cuts, cuts[1:]):
         yield texts[start:end]

@@ -16,6 +16,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from gatesight.llm.blocks import (
+    BLOCK_BYTES,
     CODE_POINT,
     Kernel,
     TextFunction,
@@ -48,6 +49,9 @@ _MAX_WORD_EVIDENCE = 6.0
 # Scores are multiples of this, so their sums are exact, and alike however texts fall into blocks.
 _SCORE_STEP = 1 / 16
 
+# A block holds a score for each character and language, so more languages mean smaller blocks.
+_SCORES_PER_BLOCK = 2**24
+
 _PREDICTION = {
     "lang_pred": "string",
     "score": "double",
@@ -92,7 +96,6 @@ def train(
                 cells = seen * len(languages) + languages.index(language)
                 yield pa.record_batch({"cell": cells, "count": counts[seen]})
 
-    sample = sample.coalesce(docs.sparkSession.sparkContext.defaultParallelism)
     totals = sample.mapInArrow(count_partition, "cell bigint, count double").groupBy("cell")
     totals = totals.agg(F.sum("count").alias("count")).toArrow()
     counts = np.zeros((buckets + SCRIPT_NUMBERS, len(languages)), np.float32)
@@ -122,7 +125,8 @@ def with_language(
     def start() -> Kernel:
         return partial(_label, model, script_table(), switch_penalty)
 
-    return with_text_columns(docs, text, TextFunction(_PREDICTION, start))
+    block_bytes = min(BLOCK_BYTES, _SCORES_PER_BLOCK // (len(model.languages) + 1))
+    return with_text_columns(docs, text, TextFunction(_PREDICTION, start, block_bytes))
 
 
 def accepted(identified: DataFrame, min_score: float = 0.25) -> DataFrame:

@@ -1,8 +1,12 @@
 """Bounded, repeatable samples on which models are fitted."""
 
+from collections import Counter
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from gatesight.sources.scratch import materialize
+
 MAX_CLASSES = 1_000
 
 _DRAWS = 2**53
@@ -10,27 +14,35 @@ _SPARE_ROWS = 100
 
 
 def sample_per_class(rows: DataFrame, label: str, rows_per_class: int) -> tuple[DataFrame, dict]:
-    """About `rows_per_class` distinct rows of each class, and the share drawn from each class.
+    """Up to about `rows_per_class` distinct rows of each class, stored, and the shares drawn.
 
     A row is drawn by the hash of its content, so reruns and retried tasks draw alike. A smaller
-    class is taken whole, and rows without a label are left out.
+    class is taken whole, and rows without a label are left out. A class that consists mostly of
+    copies yields too few rows at first, and is drawn again with a greater share.
     """
     labelled = rows.where(F.isnotnull(label))
     sizes = labelled.groupBy(label).count().limit(MAX_CLASSES + 1).collect()
     if len(sizes) > MAX_CLASSES:
         raise ValueError(f"{label} has over {MAX_CLASSES} values, so it cannot be a class label")
-    shares = {name: min(1.0, rows_per_class / size) for name, size in sizes}
-    if not shares:
-        return labelled, shares
-    share = F.create_map(*(F.lit(part) for entry in shares.items() for part in entry))[F.col(label)]
-    return _drawn(labelled, share), shares
+    draw = F.pmod(F.xxhash64(*rows.columns), F.lit(_DRAWS)) / _DRAWS
+    sample, shares, cores = labelled, {}, rows.sparkSession.sparkContext.defaultParallelism
+    raised = {name: min(1.0, rows_per_class / size) for name, size in sizes}
+    while raised:
+        shares |= raised
+        by_class = F.create_map(*(F.lit(part) for entry in shares.items() for part in entry))
+        drawn = labelled.where(draw < by_class[F.col(label)]).distinct()
+        sample = materialize(drawn.coalesce(cores), "sample")
+        yields = Counter(dict(sample.groupBy(label).count().collect()))
+        raised = {
+            name: min(1.0, share * max(2, rows_per_class / (yields[name] + _SPARE_ROWS)))
+            for name, share in shares.items()
+            if share < 1 and yields[name] < rows_per_class / 2
+        }
+    return sample, shares
 
 
 def sample_at_most(rows: DataFrame, max_rows: int) -> DataFrame:
     """Up to `max_rows` distinct rows, drawn by the hash of their content."""
-    share = (max_rows + _SPARE_ROWS) / max(rows.count(), 1)
-    return _drawn(rows, F.lit(share)).orderBy(F.hash(*rows.columns), *rows.columns).limit(max_rows)
-
-
-def _drawn(rows: DataFrame, share) -> DataFrame:
-    return rows.where(F.pmod(F.xxhash64(*rows.columns), F.lit(_DRAWS)) < share * _DRAWS).distinct()
+    one_class = rows.withColumn("_all", F.lit(True))
+    sample, _ = sample_per_class(one_class, "_all", max_rows + _SPARE_ROWS)
+    return sample.drop("_all").orderBy(F.hash(*rows.columns), *rows.columns).limit(max_rows)

@@ -78,7 +78,7 @@ def train(
     verdicts = labels.where(F.isnotnull("doc_id")).groupBy("doc_id").agg(is_toxic)
     sample, shares = sample_per_class(verdicts, "toxic", docs_per_class)
     texts = docs.select("doc_id", text_or_empty(text).alias("text"))
-    examples = lookup(texts, materialize(sample, "labels"), ["doc_id"], spread_by="text")
+    examples = lookup(texts, sample, ["doc_id"], spread_by="text")
     examples = materialize(examples.groupBy("text").agg(F.max("toxic").alias("toxic")), "examples")
     toxic, total = examples.agg(F.count_if("toxic"), F.count("*")).first()
     if toxic in (0, total):

@@ -33,10 +33,9 @@ def test_overlapping_nested_and_touching_spans_are_replaced_once(spark):
         assert row["left"] == re.sub("#+", "#", masked)
 
 
-def test_blocks_hold_whole_texts_in_order(monkeypatch):
-    monkeypatch.setattr(blocks, "BLOCK_BYTES", 10)
+def test_blocks_hold_whole_texts_in_order():
     texts = ["abc", "", "x" * 35, "defg", "hijklm", ""]
-    parts = [block.to_pylist() for block in blocks.text_blocks(pa.array(texts))]
+    parts = [block.to_pylist() for block in blocks.text_blocks(pa.array(texts), 10)]
     assert sum(parts, []) == texts and len(parts) == 3
 
 
@@ -68,3 +67,8 @@ def test_samples_are_bounded_and_ignore_partitioning_and_copies(spark):
     sample, shares = sample_per_class(rows, "rare", 300)
     sizes = dict(sample.groupBy("rare").count().collect())
     assert sizes[True] == 10 and shares[True] == 1 and 150 < sizes[False] < 300
+
+
+def test_a_class_of_nothing_but_copies_is_still_sampled(spark):
+    rows = spark.range(100_000).select((F.col("id") % 3).alias("value"), F.lit("a").alias("label"))
+    assert sample_per_class(rows, "label", 1_000)[0].count() == 3
