@@ -2,11 +2,10 @@
 
 Words are runs of digits, ASCII letters and non-ASCII characters, with A-Z in lower case, so case,
 punctuation and spacing hide nothing. Each task builds a suffix automaton of the items and streams
-its documents' words through it. The corpus is never shuffled.
+its documents' words through it. The corpus is only read.
 """
 
 import math
-import uuid
 from collections.abc import Iterator, Mapping, Sequence
 from functools import partial
 
@@ -18,8 +17,10 @@ from pyspark.sql import functions as F
 
 from gatesight.functions.columns import named
 from gatesight.llm.blocks import TextFunction, Words, text_or_empty, with_fields, with_text_columns
+from gatesight.llm.joins import join_back, unused_name
 from gatesight.llm.spans import SPANS, merged, replaced
 from gatesight.llm.suffix_automaton import SuffixAutomaton
+from gatesight.operators.multisets import union_all
 from gatesight.sources.scratch import materialize
 
 # The ellipsis is a word, so the words on either side of a cut do not join into a new passage.
@@ -28,13 +29,8 @@ PLACEHOLDER = "[…]"
 # Which code points belong to words. The last entry stands for everything beyond ASCII.
 _IN_WORD = np.array([chr(point).isalnum() for point in range(128)] + [True], np.uint8)
 
-_FINDINGS = {
-    "n_words": "bigint",
-    "longest_match": "bigint",
-    "item_ids": "array<string>",
-    "leak_words": SPANS,
-    "leak_spans": SPANS,
-}
+_LISTS = {"item_ids": "array<string>", "leak_words": SPANS, "leak_spans": SPANS}
+_FINDINGS = {"n_words": "bigint", "longest_match": "bigint", **_LISTS}
 
 
 def with_leaks(
@@ -55,8 +51,8 @@ def with_leaks(
     leak_words, leak_spans: the leaks, by word numbers and by code points.
 
     A null text has no words, and an item without words matches nothing. Items beyond
-    `chars_per_automaton` are shared out among further automata, each of which takes one more pass
-    over the documents.
+    `chars_per_automaton` are shared out among further automata, each of which reads the texts once
+    more and keeps only its finds.
     """
     if window < 1 or not 0 < item_coverage <= 1:
         raise ValueError("the window must be positive, and the coverage above 0 and at most 1")
@@ -65,15 +61,9 @@ def with_leaks(
         for share in _shares(items, chars_per_automaton)
     )
     scanned = with_text_columns(docs, text, next(scanners))
-    earlier = f"earlier_{uuid.uuid4().hex}"
-    for scanner in scanners:
-        scanned = materialize(scanned.withColumn(earlier, F.struct(*_FINDINGS)), "leaks")
-        scanned = with_text_columns(scanned, text, scanner)
-        both = {
-            name: (F.greatest if kind == "bigint" else F.concat)(name, F.col(earlier)[name])
-            for name, kind in _FINDINGS.items()
-        }
-        scanned = scanned.withColumns(both).drop(earlier)
+    further = [_leaking_texts(docs.select(F.col(text).alias("text")), each) for each in scanners]
+    if further:
+        scanned = _with_further_leaks(scanned, text, union_all(further))
 
     tidied = named(
         item_ids=F.sort_array(F.array_distinct("item_ids")),
@@ -109,6 +99,25 @@ def _shares(items: DataFrame, chars_per_automaton: int) -> Iterator[list[tuple[s
         yield [tuple(item) for item in share.collect()]
 
 
+def _leaking_texts(texts: DataFrame, scanner: TextFunction) -> DataFrame:
+    """One automaton's findings for each distinct text that has any, under the text's digest."""
+    leaking = with_text_columns(texts, "text", scanner).where("longest_match > 0")
+    findings = leaking.select(F.sha2("text", 256).alias("digest"), *_FINDINGS)
+    return materialize(findings.distinct(), "leaks")
+
+
+def _with_further_leaks(scanned: DataFrame, text: str, findings: DataFrame) -> DataFrame:
+    digest, further = unused_name("digest"), unused_name("further")
+    gathered = {name: F.flatten(F.collect_list(name)) for name in _LISTS}
+    per_text = findings.groupBy(F.col("digest").alias(digest)).agg(
+        F.struct(*named(longest_match=F.max("longest_match"), **gathered)).alias(further)
+    )
+    joined = join_back(scanned.withColumn(digest, F.sha2(text, 256)), per_text, digest, "left")
+    both = {name: F.coalesce(F.concat(name, F.col(further)[name]), name) for name in _LISTS}
+    both["longest_match"] = F.greatest("longest_match", F.col(further)["longest_match"])
+    return joined.withColumns(both).drop(digest, further)
+
+
 class _Scanner:
     """Streams blocks of documents through the automaton of some items."""
 
@@ -159,7 +168,7 @@ class _Scanner:
         return runs[(runs[:, 0] >= 0) & (np.diff(bounds) >= self.shortest)].tolist()
 
     def _item_ids(self, marks: set[tuple[int, int]]) -> list[str]:
-        return list({self.item_ids[n] for mark in marks for n in self.automaton.leaked_by(mark)})
+        return sorted({self.item_ids[n] for mark in marks for n in self.automaton.leaked_by(mark)})
 
 
 def _normalised(texts: pa.Array) -> Words:

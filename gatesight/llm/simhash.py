@@ -4,7 +4,6 @@ The search is that of Norouzi, Punjani and Fleet, "Fast Search in Hamming Space
 Hashing" (2012). Copies are folded into one fingerprint before it, and it sees no text.
 """
 
-import uuid
 from dataclasses import dataclass
 from itertools import combinations, islice, repeat
 
@@ -17,6 +16,7 @@ from pyspark.sql import functions as F
 from gatesight.functions.columns import as_rows, named
 from gatesight.llm.blocks import TextFunction, with_text_columns
 from gatesight.llm.components import connected_components
+from gatesight.llm.joins import join_back, unused_name
 from gatesight.llm.spans import number_table
 from gatesight.operators.lookup import lookup
 from gatesight.operators.multisets import union_all
@@ -73,7 +73,7 @@ def with_components(rows: DataFrame, max_distance: int = MAX_DISTANCE) -> DataFr
     )
     labels = lookup(members, groups, ["component_fingerprint"], spread_by="fingerprint")
     labels = materialize(labels.select("fingerprint", *added), "components")
-    return _join_spread(rows, labels, "fingerprint", "left").select(
+    return join_back(rows, labels, "fingerprint", "left").select(
         *rows.columns,
         F.coalesce("component_id", "doc_id").alias("component_id"),
         F.coalesce("component_size", F.lit(1)).alias("component_size"),
@@ -88,7 +88,7 @@ def drop_near_duplicates(
     max_distance: int = MAX_DISTANCE,
 ) -> DataFrame:
     """Keep exactly one row of each group, one with its least doc_id, with all columns unchanged."""
-    key = f"key_{uuid.uuid4().hex}"
+    key = unused_name("key")
     keyed = docs.withColumn(key, F.concat_ws(":", "doc_id", F.xxhash64(text)))
     fingerprints = with_fingerprints(keyed.select(key, "doc_id", text), text, shingle_words)
     members = with_components(fingerprints.drop(text), max_distance).where("component_size > 1")
@@ -97,10 +97,10 @@ def drop_near_duplicates(
     keepers = materialize(firsts.agg(F.min(key).alias(key), F.count("*").alias("rows")), "keepers")
 
     unwanted = members.select(key).distinct().join(keepers.where("rows = 1"), key, "left_anti")
-    kept = _join_spread(keyed, materialize(unwanted, "unwanted"), key, "left_anti")
+    kept = join_back(keyed, materialize(unwanted, "unwanted"), key, "left_anti")
     repeated = keepers.where("rows > 1").select(key)
     if not repeated.isEmpty():
-        once = _join_spread(keyed, repeated, key, "left_semi").dropDuplicates([key])
+        once = join_back(keyed, repeated, key, "left_semi").dropDuplicates([key])
         kept = kept.unionByName(once)
     return kept.drop(key)
 
@@ -191,13 +191,6 @@ def _verified(pairs: DataFrame, max_distance: int) -> DataFrame:
     return pairs.where(distance.between(1, max_distance)).select("fingerprint", "other")
 
 
-def _join_spread(rows: DataFrame, table: DataFrame, key: str, how: str) -> DataFrame:
-    """A `lookup` that salts by input partition, since repeated rows differ in nothing else."""
-    origin = f"origin_{uuid.uuid4().hex}"
-    placed = rows.withColumn(origin, F.spark_partition_id())
-    return lookup(placed, table, [key], how, origin).drop(origin)
-
-
 def _fingerprint(text: bytes, shingle_words: int) -> int:
     words = text.lower().split()
     if not words:
