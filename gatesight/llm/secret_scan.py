@@ -13,7 +13,7 @@ from pyspark.sql import functions as F
 from gatesight.functions.columns import named
 from gatesight.llm.blocks import with_fields
 from gatesight.llm.secret_model import RandomnessModel
-from gatesight.llm.spans import find_all, replaced
+from gatesight.llm.spans import find_all, replaced, span
 
 RANDOM = "random"
 PLACEHOLDER = "[SECRET]"
@@ -21,7 +21,7 @@ PLACEHOLDER = "[SECRET]"
 
 @dataclass(frozen=True)
 class Rule:
-    """A kind of secret: each whole match of `pattern` whose `group` has `min_length` characters."""
+    """A kind of secret: the `group` that ends a match of `pattern`, if it has `min_length`."""
 
     kind: str
     pattern: str
@@ -29,16 +29,17 @@ class Rule:
     min_length: int = 1
 
     def matches(self, text: Column) -> Column:
-        """The spans found. A match that is too short still uses up its text."""
+        """The spans of the secrets. A match whose group is too short still uses up its text."""
 
-        def is_long_enough(match: Column) -> Column:
+        def secret(match: Column) -> Column:
             value = F.regexp_extract(match.value, self.pattern, self.group)
-            return F.length(value if self.group else match.value) >= self.min_length
+            return span(match.end - F.length(value if self.group else match.value), match.end)
 
-        return F.filter(find_all(text, self.pattern), is_long_enough)
+        secrets = F.transform(find_all(text, self.pattern), secret)
+        return F.filter(secrets, lambda each: each.end - each.start >= self.min_length)
 
 
-# Assigned credentials, cloud access key ids and long hexadecimal strings.
+# The values of assigned credentials, cloud access key ids and long hexadecimal strings.
 RULES = (
     Rule(
         "assign",

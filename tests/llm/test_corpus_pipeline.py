@@ -57,7 +57,7 @@ def test_each_stage_takes_out_what_it_should_and_nothing_else(run_on, corpus_dir
     assert ids(distinct) == [0, 1, 2, 3, 10]
     assert ids(clean) == ids(redacted) == [0, 1, 2, 3]
     (changed,) = [row for row in redacted if row not in clean]
-    assert changed["text"] == f'{prose(3)} [SECRET]" and so on'
+    assert changed["text"] == f'{prose(3)} password = "[SECRET]" and so on'
     assert changed["n_chars"] == len(changed["text"])
     encode = Tokenizer.read().encoder()
     for row in redacted:

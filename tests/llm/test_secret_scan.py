@@ -30,7 +30,7 @@ IDENTIFIERS = """
 
 def by_the_rules(text: str | None) -> list[tuple]:
     found = [
-        (kind, *match.span())
+        (kind, *match.span(group))
         for kind, (pattern, group, length) in PLAIN_RULES.items()
         for match in re.finditer(pattern, text or "")
         if len(match[group]) >= length
@@ -102,7 +102,7 @@ def test_redaction_of_odd_and_very_long_texts(spark, model):
     texts.append("é 0123456789abcdef" * 30_000)
     docs = numbered(spark, texts).withColumn("secrets", F.lit("clash"))
     redacted = secret_scan.redact(secret_scan.with_secrets(docs.union(docs), model))
-    expected = [None, "", "clean", 'é [SECRET]" é', "é [SECRET]" * 30_000]
+    expected = [None, "", "clean", 'é token = "[SECRET]" é', "é [SECRET]" * 30_000]
     assert [row["text"] for row in records(redacted, "doc_id")[::2]] == expected
 
 
