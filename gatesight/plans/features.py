@@ -75,7 +75,7 @@ def changed_by(events: DataFrame, is_new: Column, distant_past: DataFrame | None
     is_settled = moment < F.col("first_new")
     settled = history.as_baseline(theirs.where(is_settled), next_ts="first_new.event_ts")
     if distant_past is not None:
-        distant = distant_past.select(*settled.columns).join(arrivals, "user_id", "left_semi")
+        distant = lookup(distant_past.select(*settled.columns), arrivals, ["user_id"], "left_semi")
         settled = settled.unionByName(distant)
     baseline = materialize(settled, "baseline")
     return with_features(theirs.where(~is_settled).drop("first_new"), "event_id", baseline)
