@@ -7,7 +7,7 @@ from dataclasses import dataclass
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import to_arrow_type
 from pyspark.sql.types import StructType
@@ -21,6 +21,12 @@ BLOCK_BYTES = 2 * 2**20
 CODE_POINT = np.dtype("<u4")
 CODE_POINT_COUNT = 0x110000
 
+# Spark's batches of thousands of rows suit short values, and can fill a heap with long texts.
+SMALL_BATCHES = {
+    "spark.sql.parquet.columnarReaderBatchSize": "128",
+    "spark.sql.execution.arrow.maxBytesPerBatch": str(BLOCK_BYTES),
+}
+
 
 @dataclass(frozen=True)
 class TextFunction:
@@ -31,6 +37,13 @@ class TextFunction:
     block_bytes: int = BLOCK_BYTES
 
 
+def use_small_batches(spark: SparkSession) -> None:
+    """Apply `SMALL_BATCHES` to the session, except where it has a setting of its own."""
+    for name, value in SMALL_BATCHES.items():
+        if spark.conf.get(name, None) is None:
+            spark.conf.set(name, value)
+
+
 def text_or_empty(text: Column | str) -> Column:
     """The text as valid UTF-8, with the empty text in place of null."""
     return F.make_valid_utf8(F.coalesce(text, F.lit("")))
@@ -69,7 +82,8 @@ def with_text_columns(rows: DataFrame, text: str, *functions: TextFunction) -> D
 
 def text_blocks(texts: pa.Array, block_bytes: int = BLOCK_BYTES) -> Iterator[pa.Array]:
     """Consecutive slices of about `block_bytes`, or more where one text is longer than that."""
-    filled = np.cumsum(pc.binary_length(texts).to_numpy(), dtype=np.int64) // block_bytes
+    sizes = pc.binary_length(texts).to_numpy()
+    filled = (sizes.cumsum(dtype=np.int64) - sizes) // block_bytes
     cuts = [0, *(np.flatnonzero(np.diff(filled)) + 1), len(texts)]
     for start, end in zip(cuts, cuts[1:]):
         yield texts[start:end]

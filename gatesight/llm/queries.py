@@ -23,13 +23,14 @@ from gatesight.llm import (
     token_counts,
     toxicity,
 )
-from gatesight.llm.blocks import with_fields, with_text_columns
+from gatesight.llm.blocks import use_small_batches, with_fields, with_text_columns
 from gatesight.llm.tokenizer import Tokenizer
 from gatesight.sources.tables import table_path
 
 
 def read(spark: SparkSession, data_dir: str, table: str) -> DataFrame:
-    """Scan one table of a data folder."""
+    """Scan one table of a data folder, in batches that suit long texts."""
+    use_small_batches(spark)
     return spark.read.parquet(table_path(data_dir, table))
 
 

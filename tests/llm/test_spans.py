@@ -39,6 +39,13 @@ def test_blocks_hold_whole_texts_in_order():
     assert sum(parts, []) == texts and len(parts) == 3
 
 
+def test_small_batches_leave_a_sessions_own_setting_alone(spark):
+    session, (own, other) = spark.newSession(), blocks.SMALL_BATCHES
+    session.conf.set(own, "999")
+    blocks.use_small_batches(session)
+    assert [session.conf.get(own), session.conf.get(other)] == ["999", blocks.SMALL_BATCHES[other]]
+
+
 def test_words_do_not_run_from_one_text_into_the_next():
     classes = np.array([chr(point).isalpha() for point in range(256)], np.uint8)
     words = blocks.Words.of(pa.array(["ab é", "", "ab", "!"]), classes)
