@@ -12,6 +12,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from gatesight.llm import decontamination, language, packing, secret_model, secret_scan, simhash
+from gatesight.llm.blocks import use_small_batches
 from gatesight.llm.queries import read
 from gatesight.llm.token_counts import with_token_counts
 from gatesight.llm.tokenizer import Tokenizer
@@ -27,7 +28,7 @@ def keep_known_languages(spark: SparkSession, docs: DataFrame, sf_dir: str) -> D
 
     If no document has a `lang`, there is nothing to learn from, and only texts without words go.
     """
-    docs = docs.select(*DOCUMENT)
+    docs = _documents(docs)
     model = language.train(docs)
     identified = language.with_language(docs, model)
     if not model.languages:
@@ -37,7 +38,7 @@ def keep_known_languages(spark: SparkSession, docs: DataFrame, sf_dir: str) -> D
 
 def drop_near_duplicates(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Keep the document with the least id of each SimHash group; of repeated rows, one."""
-    return simhash.drop_near_duplicates(docs.select(*DOCUMENT))
+    return simhash.drop_near_duplicates(_documents(docs))
 
 
 def drop_benchmark_leaks(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
@@ -45,13 +46,13 @@ def drop_benchmark_leaks(spark: SparkSession, docs: DataFrame, sf_dir: str) -> D
 
     Cutting out the passage alone would leave its answer, which tends to stand right beside it.
     """
-    scanned = decontamination.with_leaks(docs.select(*DOCUMENT), read(spark, sf_dir, "benchmark"))
+    scanned = decontamination.with_leaks(_documents(docs), read(spark, sf_dir, "benchmark"))
     return decontamination.remove_leaks(scanned, max_doc_coverage=0.0).select(*DOCUMENT)
 
 
 def redact_secrets(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Replace each secret by a placeholder. Every document stays, and clean ones do not change."""
-    docs = docs.select(*DOCUMENT)
+    docs = _documents(docs)
     model = secret_model.train(secret_model.labelled_samples(docs))
     redacted = secret_scan.redact(secret_scan.with_secrets(docs, model))
     n_chars = F.when(F.size("secrets") > 0, F.length("text")).otherwise(F.col("n_chars"))
@@ -63,10 +64,16 @@ def pack_sequences(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFra
 
     Near duplicates are gone by now, so the clusters are the texts that redaction has made equal.
     """
-    counted = with_token_counts(docs.select("doc_id", "source", "text"), Tokenizer.read())
+    counted = with_token_counts(_documents(docs), Tokenizer.read())
     return packing.pack(counted.withColumn("cluster", F.xxhash64("text")))
 
 
+def _documents(docs: DataFrame) -> DataFrame:
+    """A stage's input without any extra columns, to be read in batches that suit long texts."""
+    use_small_batches(docs.sparkSession)
+    return docs.select(*DOCUMENT)
+
+
 STAGES = [
     ("language_id", keep_known_languages),
     ("simhash_near_dedup", drop_near_duplicates),
