@@ -25,6 +25,7 @@ from gatesight.functions.columns import named
 from gatesight.llm.projection_forest import ProjectionForest
 from gatesight.llm.sampling import sample_at_most
 from gatesight.operators.ranking import top_per_group
+from gatesight.parallel import task_count
 from gatesight.sources.scratch import materialize
 
 # What a task holds at once of the index, and of the queries.
@@ -163,7 +164,8 @@ def _nearest(index: Index, queries: DataFrame, k: int, visits: int) -> DataFrame
 
     def in_cells(rows: DataFrame, shard: Column, block: Column) -> GroupedData:
         placed = rows.select("*", *named(shard=shard, block=block))
-        return placed.repartition(2 * shards * blocks, "shard", "block").groupBy("shard", "block")
+        tasks = 2 * min(shards * blocks, task_count(rows.sparkSession))
+        return placed.repartition(tasks, "shard", "block").groupBy("shard", "block")
 
     def rerank(shard: pa.Table, block: pa.Table) -> pa.Table:
         return _rerank(shard, block, k)

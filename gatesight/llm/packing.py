@@ -19,6 +19,7 @@ from pyspark.sql.types import StructType
 from gatesight.functions.columns import named
 from gatesight.llm.blocks import Kernel, TextFunction, with_text_columns
 from gatesight.llm.tokenizer import Tokenizer
+from gatesight.parallel import task_count
 from gatesight.sources.scratch import materialize
 
 CONTEXT_LENGTH = 2_048
@@ -62,7 +63,8 @@ def pack(
         return _pack_shard(shard, key[0].as_py() * _SEQUENCES_PER_SHARD, context_length)
 
     schema = StructType([*StructType.fromDDL(_PLACEMENT), *dealt.select(*_DOCUMENT).schema])
-    return dealt.repartition(shards, "shard").groupBy("shard").applyInArrow(pack_shard, schema)
+    tasks = min(shards, task_count(docs.sparkSession))
+    return dealt.repartition(tasks, "shard").groupBy("shard").applyInArrow(pack_shard, schema)
 
 
 def assemble(
