@@ -129,9 +129,12 @@ def _pack_shard(shard: pa.Table, first_sequence: int, capacity: int) -> pa.Table
     starts = (np.arange(len(rows)) - np.repeat(counts.cumsum() - counts, counts)) * capacity
     sizes = np.minimum(lengths[rows] - starts, capacity)
 
-    longest_first = np.argsort(-sizes, kind="stable")
-    pieces = shard.select(_DOCUMENT).take(rows[longest_first])
-    starts, sizes = starts[longest_first], sizes[longest_first]
+    # The commonest source needs a bin for each piece. If its short pieces came last, they would
+    # find every other bin full, so that source goes first; otherwise the longest pieces do.
+    sources = _codes(shard["source"])[rows]
+    commonest = np.bincount(sources[sources >= 0], minlength=1).argmax()
+    order = np.lexsort([-sizes, sources != commonest])
+    pieces, starts, sizes = shard.select(_DOCUMENT).take(rows[order]), starts[order], sizes[order]
     bits = _conflict_bits(pieces["source"]), _conflict_bits(pieces["cluster"])
     bins, positions = np.array(list(best_fit(sizes.tolist(), *bits, capacity))).T
     placement = {
@@ -145,7 +148,12 @@ def _pack_shard(shard: pa.Table, first_sequence: int, capacity: int) -> pa.Table
 
 def _conflict_bits(values: pa.ChunkedArray) -> list[int]:
     """A bit of its own for each value that recurs; 0 for the others, and for nulls."""
-    codes = values.combine_chunks().dictionary_encode().indices.fill_null(-1).to_numpy()
+    codes = _codes(values)
     recurring = np.flatnonzero(np.bincount(codes[codes >= 0]) > 1).tolist()
     bits = {code: 1 << place for place, code in enumerate(recurring)}
     return [bits.get(code, 0) for code in codes.tolist()]
+
+
+def _codes(values: pa.ChunkedArray) -> np.ndarray:
+    """Equal values as equal numbers from 0, and null as -1."""
+    return values.combine_chunks().dictionary_encode().indices.fill_null(-1).to_numpy()

@@ -69,6 +69,12 @@ def test_hot_groups_nulls_and_repeated_rows_over_many_shards(spark):
     assert records(again, "sequence_id", "position") == placements
 
 
+def test_short_pieces_of_a_dominant_source_do_not_end_up_alone(spark):
+    rows = [(n, "hot", None, 9) if n < 50 else (n, None, None, 19) for n in range(150)]
+    placements = records(packing.pack(table(spark, COUNTED, rows), 60))
+    assert len({piece["sequence_id"] for piece in placements}) == 50
+
+
 def test_the_query_over_the_sample_corpus(spark, corpus_dir):
     encode = Tokenizer.read().encoder()
     docs = stored(corpus_dir, "documents")
