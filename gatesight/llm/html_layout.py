@@ -6,6 +6,7 @@ from collections.abc import Iterator, Sequence
 from itertools import accumulate
 from typing import NamedTuple
 
+from gatesight.llm.html_styles import Cascade, Lineage
 from gatesight.llm.html_tree import BLOCKS, CELLS, HEADINGS, LISTS, Element, Page, tags
 
 # A wider cell pushes its own row to the right instead of widening the whole column.
@@ -24,19 +25,21 @@ _LINES = BLOCKS | CELLS | tags("caption optgroup option textarea tr")
 _INDENTS = {"blockquote": "    ", "dd": "    "}
 
 _WHITE_SPACE = re.compile(r"[ \t\n\r\f]{2,}|[\t\n\r\f]")
-_DECLARATION = re.compile(r"(?:^|;)\s*(display|visibility|white-space)\s*:\s*([\w-]+)\s*(!?)")
-_SIMPLE_SELECTOR = re.compile(r"[\w-]*(?:[.#][\w-]+)?")
-_CSS_COMMENT = re.compile(r"/\*.*?(?:\*/|\Z)", re.DOTALL)
 
 
 def render(page: Page) -> str:
     """All visible text, with blank lines between paragraphs, marked lists and aligned tables."""
-    return "\n".join(_Layout(page.style_sheets).lines_of(page.root.children, _Context()))
+    cascade, lineage = Cascade(page.style_sheets), Lineage()
+    # A page that hides its whole body counts on a script to show it, so these two stay visible.
+    for outermost in (Element("html"), page.root):
+        _, lineage = cascade.style(outermost, lineage)
+    return "\n".join(_Layout(cascade).lines_of(page.root.children, _Context(lineage)))
 
 
 class _Context(NamedTuple):
     """What an element inherits. `counter` holds the next number and the step of an ordered list."""
 
+    lineage: Lineage
     visible: bool = True
     preformatted: bool = False
     in_item: bool = False
@@ -94,14 +97,8 @@ class _Flow:
 
 
 class _Layout:
-    def __init__(self, style_sheets: Sequence[str]):
-        self._rules: dict[str, list[tuple]] = {}
-        rules = (rule for sheet in style_sheets for rule in _top_level_rules(sheet))
-        for order, (selectors, body) in enumerate(rules):
-            for selector in filter(_SIMPLE_SELECTOR.fullmatch, selectors):
-                weight = ("#" in selector, "." in selector, selector[:1].isalpha(), order)
-                for declaration in _declarations(body, weight):
-                    self._rules.setdefault(selector, []).append(declaration)
+    def __init__(self, cascade: Cascade):
+        self._cascade = cascade
 
     def lines_of(self, nodes: Sequence, context: _Context) -> list[str]:
         flow = _Flow()
@@ -140,6 +137,8 @@ class _Layout:
             flow.add_lines(_indented(self.lines_of(block.children, context), _INDENTS[block.tag]))
         elif block.tag in LISTS:
             self._fill(flow, block.children, context._replace(counter=_counter(block)))
+        elif block.tag == "details" and "open" not in block.attributes:
+            self._fill(flow, _children(block, "summary")[:1], context)
         else:
             self._fill(flow, block.children, context)
 
@@ -164,13 +163,9 @@ class _Layout:
         tag, attributes = element.tag, element.attributes
         if tag in _NEVER_SHOWN:
             return "none", outer
-        declared = _declarations(attributes["style"], (2,)) if "style" in attributes else []
-        if self._rules:
-            names = [f".{name}" for name in attributes.get("class", "").split()]
-            names.append(f"#{attributes.get('id', '')}")
-            for selector in (tag, *names, *(tag + name for name in names)):
-                declared += self._rules.get(selector, ())
-        style = {name: value for _, name, value in sorted(declared, key=lambda each: each[0])}
+        style, lineage = self._cascade.style(element, outer.lineage)
+        if lineage != outer.lineage:
+            outer = outer._replace(lineage=lineage)
 
         is_hidden = "hidden" in attributes or (tag == "dialog" and "open" not in attributes)
         display = "none" if is_hidden else "block" if tag in _LINES else "inline"
@@ -181,21 +176,8 @@ class _Layout:
         return style.get("display", display), outer
 
 
-def _top_level_rules(sheet: str) -> Iterator[tuple[list[str], str]]:
-    """The selectors and the body of each rule that holds unconditionally."""
-    parts = re.split("([{}])", _CSS_COMMENT.sub("", sheet))
-    depth = 0
-    for at in range(1, len(parts), 2):
-        if parts[at] == "{" and depth == 0:
-            selectors = parts[at - 1].rpartition(";")[2].split(",")
-            yield [each.strip() for each in selectors], parts[at + 1]
-        depth = max(depth + (1 if parts[at] == "{" else -1), 0)
-
-
-def _declarations(body: str, weight: tuple) -> list[tuple]:
-    """The precedence, name and value of each declaration that bears on the text."""
-    found = _DECLARATION.findall(body.lower())
-    return [((bool(important), weight), name, value) for name, value, important in found]
+def _children(element: Element, tag: str) -> list[Element]:
+    return [node for node in element.children if isinstance(node, Element) and node.tag == tag]
 
 
 def _number(element: Element, attribute: str, default: int) -> int:
@@ -207,8 +189,7 @@ def _counter(block: Element) -> list[int] | None:
     if block.tag != "ol":
         return None
     if "reversed" in block.attributes:
-        items = sum(isinstance(node, Element) and node.tag == "li" for node in block.children)
-        return [_number(block, "start", items), -1]
+        return [_number(block, "start", len(_children(block, "li"))), -1]
     return [_number(block, "start", 1), 1]
 
 

@@ -13,8 +13,8 @@ def with_page_text(pages: DataFrame, html: str = "html") -> DataFrame:
 
     Blocks start new lines, and paragraphs, headings, lists and tables are set off by a blank one.
     List items are marked and indented, table cells are aligned, and preformatted text stays as it
-    is. Scripts, comments, the head and whatever `hidden`, an inline style or a simple rule of the
-    page's own style sheets hides are left out. Menus and footers are visible, so they stay.
+    is. Scripts, comments, the head, the body of closed details and whatever `hidden`, an inline
+    style or the page's own style sheets hide are left out. Menus and footers are visible, and stay.
 
     Any text is a page: broken markup is mended as browsers do, and null gives the empty text.
     """

@@ -84,6 +84,43 @@ def test_endless_nesting_loses_no_text(opening):
     assert render(Page(f"{opening}x " * 3_000)).count("x") == 3_000
 
 
+STYLED = "<nav id=top class='a b'><i>1</i><b><i data-x=off>2</i></b></nav><i class=a>3</i>"
+
+
+@pytest.mark.parametrize(
+    ("sheet", "shown"),
+    [
+        ("nav i {display: none}", "3"),
+        ("NAV>i {display: none}", "23"),
+        ("html body > i {display: none}", "12"),
+        ("nav > * > i {display: none}", "13"),
+        (".a.b {display: none}", "3"),
+        (".a .a, b nav, nav + i, i:hover, nav >, > i {display: none}", "123"),
+        ("p:not(u, i, s) {display: none}", "123"),
+        ("[data-x] {display: none}", "13"),
+        ("i[data-x='off'] {visibility: hidden}", "13"),
+        ("[data-x=on] {display: none}", "123"),
+        ("nav b i {display: inline} nav i {display: none}", "23"),
+        ("#top i {display: none} .a.b b i {display: inline}", "3"),
+        ("#top i {display: none} b i {display: inline !important}", "23"),
+        ("body {display: none}", "123"),
+    ],
+)
+def test_selectors_and_their_precedence(sheet, shown):
+    assert "".join(render(Page(f"<style>{sheet}</style>{STYLED}")).split()) == shown
+
+
+def test_a_long_selector_over_deep_nesting_does_not_backtrack():
+    sheet = f"<style>nav {'div ' * 50}p {{display: none}} {'div ' * 50}b {{display: none}}</style>"
+    assert render(Page(f"{sheet}{'<div>' * 150}<p>shown<b>hidden")) == "shown"
+
+
+def test_closed_details_show_only_their_first_summary():
+    content = "<summary>a</summary>b<summary>c</summary></details>d"
+    assert render(Page(f"<details>{content}")) == "a\nd"
+    assert render(Page(f"<details open>{content}")) == "a\nb\nc\nd"
+
+
 def test_odd_rows(spark):
     sources = [None, "", "<title> A\r\nb </title>c", "<p>word" * 100_000, "<a " * 200_000]
     sources += ["&#" + "9" * 5_000, "<title> A\r\nb </title>c"]
