@@ -31,7 +31,7 @@ from gatesight.sources.scratch import materialize
 # What a task holds at once of the index, and of the queries.
 BYTES_PER_SIDE = 64 * 2**20
 
-_RERANKED_AT_ONCE = 2_048
+_RERANKED_AT_ONCE = 1_024
 _MATCH = pa.schema(
     {
         "query_id": pa.int64(),
@@ -184,23 +184,24 @@ def _rerank(shard: pa.Table, block: pa.Table, k: int) -> pa.Table:
     ids, query_ids = shard["vec_id"].to_numpy(), block["vec_id"].to_numpy()
     dimensions, trees = len(shard["embedding"][0]), len(shard["leaves"][0])
     vectors, queries = (_matrix(side["embedding"], dimensions) for side in (shard, block))
+    precision = np.result_type(vectors, queries, np.float32)
+    vectors, queries = (side.astype(precision, copy=False) for side in (vectors, queries))
+    squares = np.einsum("vd,vd->v", vectors, vectors, dtype=float)
     homes = _matrix(shard["leaves"], trees).ravel()
-    by_leaf = homes.argsort()
-    homes, residents = homes[by_leaf], by_leaf // trees
+    residents, leaf_starts = homes.argsort() // trees, np.append(0, np.bincount(homes).cumsum())
 
     nearest, scores = [], []
     for query_id, query, probes in zip(query_ids, queries, block["probes"].to_numpy()):
         is_candidate = np.full(len(ids), probes is None)
         if probes is not None:
-            starts = homes.searchsorted(probes)
-            sizes = homes.searchsorted(probes, "right") - starts
+            starts = leaf_starts.take(probes, mode="clip")
+            sizes = leaf_starts.take(probes + 1, mode="clip") - starts
             places = np.arange(sizes.sum()) + np.repeat(starts + sizes - sizes.cumsum(), sizes)
             is_candidate[residents[places]] = True
         candidates = np.flatnonzero(is_candidate & (ids != query_id))
+        candidates = _contenders(vectors, squares, candidates, query, k)
         distances = _distances(vectors, candidates, query.astype(float))
-        bound = np.partition(distances, k - 1)[k - 1] if len(candidates) > k else np.inf
-        close = np.flatnonzero(distances <= bound)
-        best = close[np.lexsort([ids[candidates[close]], distances[close]])[:k]]
+        best = np.lexsort([ids[candidates], distances])[:k]
         nearest.append(candidates[best])
         scores.append(distances[best])
     rows = np.concatenate(nearest)
@@ -208,6 +209,27 @@ def _rerank(shard: pa.Table, block: pa.Table, k: int) -> pa.Table:
     return pa.table([askers, ids[rows], np.concatenate(scores), shard["leaves"].take(rows)], _MATCH)
 
 
+def _contenders(
+    vectors: np.ndarray, squares: np.ndarray, rows: np.ndarray, query: np.ndarray, k: int
+) -> np.ndarray:
+    """The rows that may be among the `k` nearest, given the squared length of each vector.
+
+    Dot products in the vectors' own precision estimate the distances cheaply. A row is ruled out
+    only if `k` others are nearer whatever the rounding errors were.
+    """
+    if len(rows) <= k:
+        return rows
+    parts = (rows[at : at + _RERANKED_AT_ONCE] for at in range(0, len(rows), _RERANKED_AT_ONCE))
+    with np.errstate(over="ignore", invalid="ignore"):
+        both = squares[rows] + np.square(query, dtype=float).sum()
+        estimates = both - 2 * np.concatenate([vectors.take(part, 0) @ query for part in parts])
+    if not np.isfinite(estimates).all():
+        return rows
+    limits = np.finfo(vectors.dtype)
+    errors = 4 * (len(query) + 2) * (both * limits.eps + limits.tiny)
+    return rows[estimates - errors <= np.partition(estimates + errors, k - 1)[k - 1]]
+
+
 def _distances(vectors: np.ndarray, rows: np.ndarray, query: np.ndarray) -> np.ndarray:
     squares = np.empty(len(rows))
     for start in range(0, len(rows), _RERANKED_AT_ONCE):

@@ -64,14 +64,14 @@ class ProjectionForest:
         """All leaves, the most promising first, from one priority queue that the trees share.
 
         A branch costs the sum of the query's squared distances to the planes that it lies beyond.
+        Only the planes on the way are measured, so the work does not grow with the forest.
         """
         trees, width = self.offsets.shape
-        margins = (self.normals @ query - self.offsets).tolist()
         queue = [(0.0, tree, 1) for tree in range(trees)]
         while queue:
             cost, tree, node = heapq.heappop(queue)
             while node < width:
-                margin = margins[tree][node]
+                margin = float(query.dot(self.normals[tree, node])) - self.offsets.item(tree, node)
                 node = 2 * node + (margin > 0)
                 heapq.heappush(queue, (cost + margin * margin, tree, node ^ 1))
             yield (tree - 1) * width + node

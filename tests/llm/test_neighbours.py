@@ -80,6 +80,16 @@ def test_odd_rows_take_no_part_and_ties_go_to_the_smaller_id(spark):
     assert lists(found) == brute_force(usable, [0, 100, 200, 300, 400])
 
 
+@pytest.mark.parametrize(("centre", "spread"), [(0, 1), (1e3, 1e-2), (0, 1e30), (0, 1e-25)])
+def test_single_precision_loses_no_neighbour_to_rounding_or_overflow(spark, centre, spread):
+    points = np.random.default_rng(4).normal(centre, spread, (600, 8)).astype(np.float32)
+    rows = list(enumerate(points.tolist()))
+    vectors = table(spark, "vec_id bigint, embedding array<float>", rows)
+    index = neighbours.build_index(vectors, trees=2)
+    found = lists(neighbours.exact_search(index, vectors.where("vec_id < 20")))
+    assert share_found(found, brute_force(rows, range(20))) == 1
+
+
 def test_a_query_with_too_few_candidates_meets_every_vector(spark):
     rows = list(enumerate(np.random.default_rng(3).normal(size=(64, 4)).tolist()))
     vectors = table(spark, VECTORS, rows)
