@@ -19,12 +19,14 @@ from pyspark.sql.types import StructType
 from gatesight.functions.columns import named
 from gatesight.llm.blocks import Kernel, TextFunction, with_text_columns
 from gatesight.llm.tokenizer import Tokenizer
+from gatesight.operators.lookup import lookup
 from gatesight.parallel import task_count
 from gatesight.sources.scratch import materialize
 
 CONTEXT_LENGTH = 2_048
 
 _DOCUMENT = ["doc_id", "source", "cluster"]
+_PIECE = ["key", "token_start"]
 _PLACEMENT = "sequence_id bigint, position int, token_start bigint, n_tokens int"
 _SEQUENCES_PER_SHARD = 2**32
 
@@ -73,10 +75,13 @@ def assemble(
     tokenizer: Tokenizer,
     end_token: int,
     context_length: int = CONTEXT_LENGTH,
+    on: Sequence[str] = ("doc_id",),
 ) -> DataFrame:
     """The sequences that `pack` planned: sequence_id, token_ids, and each piece's doc_id and start.
 
-    `docs` has the texts that were counted, under ids that are unique and not null.
+    `docs` has the texts that were counted, and the columns `on` tell which text a piece is from.
+    Null is a value like any other there, and rows may repeat. Different texts under one key are
+    refused, and so is a piece that has no text or is not as long as planned.
     """
 
     def start() -> Kernel:
@@ -90,9 +95,19 @@ def assemble(
         return lambda texts: {"pieces": [cut(text) for text in texts.to_pylist()]}
 
     schema = {"pieces": "array<struct<token_start: bigint, ids: array<int>>>"}
-    pieces = with_text_columns(docs.select("doc_id", "text"), "text", TextFunction(schema, start))
-    placed = pieces.select("doc_id", F.inline("pieces")).join(placements, ["doc_id", "token_start"])
-    in_order = F.sort_array(F.collect_list(F.struct("position", "doc_id", "ids")))
+    key = F.to_json(F.struct(*on)).alias("key")
+    encoded = with_text_columns(docs.select(key, "text"), "text", TextFunction(schema, start))
+    pieces = materialize(encoded.select("key", F.inline("pieces")), "pieces")
+    if _has_repeats(pieces):
+        pieces = materialize(pieces.distinct(), "pieces")
+        if _has_repeats(pieces):
+            raise ValueError(f"different texts have the same {' and '.join(on)}")
+
+    placed = lookup(placements.withColumn("key", key), pieces, _PIECE, "left", "sequence_id")
+    complaint = F.format_string("document %s does not have the tokens that were planned", "doc_id")
+    is_as_planned = F.size("ids") == F.col("n_tokens")
+    ids = F.when(is_as_planned, F.col("ids")).otherwise(F.raise_error(complaint))
+    in_order = F.sort_array(F.collect_list(F.struct("position", "doc_id", ids.alias("ids"))))
     return placed.groupBy("sequence_id").agg(
         F.flatten(in_order["ids"]).alias("token_ids"),
         *named(doc_ids=in_order["doc_id"], positions=in_order["position"]),
@@ -120,6 +135,10 @@ def best_fit(
             insort(by_residual, filled)
 
 
+def _has_repeats(pieces: DataFrame) -> bool:
+    return not pieces.groupBy(*_PIECE).count().where("count > 1").isEmpty()
+
+
 def _pack_shard(shard: pa.Table, first_sequence: int, capacity: int) -> pa.Table:
     shard = shard.sort_by([(name, "ascending") for name in [*_DOCUMENT, "length"]])
     rows = np.repeat(np.arange(len(shard)), shard["copies"].to_numpy())

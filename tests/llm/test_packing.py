@@ -2,14 +2,17 @@ import random
 from collections import Counter, defaultdict
 from itertools import accumulate
 
+import pytest
 from hypothesis import given, settings
 from hypothesis import strategies as st
+from pyspark.errors import PySparkException
 from pyspark.sql import functions as F
 
 from gatesight.llm import packing, queries
 from gatesight.llm.token_counts import with_token_counts
 from gatesight.llm.tokenizer import Tokenizer
-from tests.llm.helpers import clashing, numbered, records, stored, table
+from tests.llm.helpers import DOCS, clashing, numbered, records, stored, table
+from tests.support import as_if_large
 
 COUNTED = "doc_id bigint, source string, cluster bigint, n_tokens bigint"
 
@@ -101,5 +104,34 @@ def test_assembled_sequences_give_back_every_document(spark):
     assert recovered == [[*encode(text or ""), end] for text in texts]
 
 
+def planned(docs):
+    unrelated = docs.withColumns(dict.fromkeys(["source", "cluster"], F.lit(None).cast("long")))
+    return packing.pack(with_token_counts(unrelated, Tokenizer.read()), 16)
+
+
+def test_null_ids_and_a_dominant_repeated_row_are_assembled_once_each(spark):
+    rows = [(None, "no id"), (1, None), (2, "many words " * 20), *[(3, "again and again")] * 60]
+    docs, tokenizer = clashing(table(spark, DOCS, rows), "key", "pieces", "ids"), Tokenizer.read()
+    with as_if_large(spark):
+        sequences = records(packing.assemble(planned(docs), docs, tokenizer, -1, 16))
+    encode = tokenizer.encoder()
+    expected = Counter(token for _, text in rows for token in [*encode(text or ""), -1])
+    assert Counter(token for row in sequences for token in row["token_ids"]) == expected
+    assert max(len(row["token_ids"]) for row in sequences) == 16
+
+
+def test_texts_that_do_not_fit_the_plan_are_refused(spark):
+    placements, tokenizer = planned(numbered(spark, ["one two"])), Tokenizer.read()
+
+    def assemble(*rows):
+        packing.assemble(placements, table(spark, DOCS, rows), tokenizer, -1, 16).collect()
+
+    with pytest.raises(ValueError, match="the same doc_id"):
+        assemble((0, "one two"), (0, "two one"))
+    for row in [(0, "one"), (1, "one two")]:
+        with pytest.raises(PySparkException, match="tokens that were planned"):
+            assemble(row)
+
+
 def test_an_empty_table(spark):
     assert packing.pack(table(spark, COUNTED, [])).count() == 0
