@@ -1,9 +1,10 @@
-"""From raw documents to a plan of packed training sequences.
+"""From raw documents to packed training sequences.
 
     spark-submit --conf spark.checkpoint.dir=SHARED_DIR corpus_pipeline.py DATA_DIR OUT_DIR
 
 DATA_DIR holds documents.parquet and benchmark.parquet. Each stage takes all that the stage before
 it kept, and is written as Parquet, so the loss of an executor never repeats an earlier stage.
+If the whole job stops, `--first-stage` takes it up again after the stages that were finished.
 """
 
 import argparse
@@ -11,14 +12,17 @@ import argparse
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from gatesight.functions.columns import named
 from gatesight.llm import decontamination, language, packing, secret_model, secret_scan, simhash
 from gatesight.llm.blocks import use_small_batches
 from gatesight.llm.queries import read
 from gatesight.llm.token_counts import with_token_counts
-from gatesight.llm.tokenizer import Tokenizer
+from gatesight.llm.tokenizer import DEFAULT_END_TOKEN, Tokenizer
+from gatesight.operators.multisets import union_all
 from gatesight.session import start_session
-from gatesight.sources.output import Output
-from gatesight.sources.scratch import materialize
+from gatesight.sources import files
+from gatesight.sources.output import Output, Tables
+from gatesight.sources.scratch import materialize, scope
 
 DOCUMENT = ["doc_id", "text", "lang", "source", "n_chars"]
 
@@ -65,7 +69,11 @@ def pack_sequences(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFra
     Near duplicates are gone by now, so the clusters are the texts that redaction has made equal.
     """
     counted = with_token_counts(_documents(docs), Tokenizer.read())
-    return packing.pack(counted.withColumn("cluster", F.xxhash64("text")))
+    return packing.pack(_with_clusters(counted))
+
+
+def _with_clusters(docs: DataFrame) -> DataFrame:
+    return docs.withColumn("cluster", F.xxhash64("text"))
 
 
 def _documents(docs: DataFrame) -> DataFrame:
@@ -83,18 +91,57 @@ STAGES = [
 ]
 
 
-def run(spark: SparkSession, sf_dir: str, out_dir: str | None = None) -> DataFrame:
-    """Apply all stages to the folder's documents. `out_dir` keeps the table of each stage."""
+def run(spark: SparkSession, sf_dir: str) -> DataFrame:
+    """Apply all stages to the folder's documents, and give the place of each piece of each text."""
     docs = read(spark, sf_dir, "documents")
     for name, stage in STAGES:
-        result = stage(spark, docs, sf_dir)
-        docs = Output(spark, out_dir).write(name, result) if out_dir else materialize(result, name)
+        docs = materialize(stage(spark, docs, sf_dir), name)
     return docs
 
 
+def write_training_set(
+    spark: SparkSession, data_dir: str, out_dir: str, first_stage: str | None = None
+) -> Tables:
+    """Write the table of each stage, the token `sequences`, and a `stage_report` of what was kept.
+
+    Stages before `first_stage` are read from `out_dir`, where an earlier run must have finished
+    them. The intermediate tables of a stage are freed as soon as it is written.
+    """
+    out, docs = Output(spark, out_dir), read(spark, data_dir, "documents")
+    skipped = [name for name, _ in STAGES].index(first_stage) if first_stage else 0
+    tables = {"documents": docs}
+    for name, _ in STAGES[:skipped]:
+        if not files.exists(spark, out.path(name, "_SUCCESS")):
+            raise FileNotFoundError(f"no earlier run has finished {name} in {out_dir}")
+        docs = tables[name] = spark.read.parquet(out.path(name))
+    for name, stage in STAGES[skipped:]:
+        with scope():
+            docs = tables[name] = out.write(name, stage(spark, docs, data_dir))
+
+    _, placements = tables.popitem()
+    texts = _with_clusters([*tables.values()][-1])
+    with scope():
+        encoding = Tokenizer.read(), DEFAULT_END_TOKEN
+        sequences = packing.assemble(placements, texts, *encoding, on=["doc_id", "cluster"])
+        out.write("sequences", sequences)
+    out.write("stage_report", _sizes(tables))
+    return out.tables
+
+
+def _sizes(tables: Tables) -> DataFrame:
+    """The documents in each table, and the sum of their `n_chars`; no text is read."""
+    totals = named(n_docs=F.count("*"), n_chars=F.coalesce(F.sum("n_chars"), F.lit(0)))
+    return union_all(
+        docs.agg(*named(step=F.lit(step), stage=F.lit(name)), *totals)
+        for step, (name, docs) in enumerate(tables.items())
+    )
+
+
 if __name__ == "__main__":
     parser = argparse.ArgumentParser(description=__doc__.splitlines()[0])
     parser.add_argument("data_dir")
     parser.add_argument("out_dir")
-    arguments = parser.parse_args()
-    run(start_session(), arguments.data_dir, arguments.out_dir)
+    parser.add_argument("--first-stage", choices=[name for name, _ in STAGES])
+    arguments = vars(parser.parse_args())
+    written = write_training_set(start_session(), **arguments)
+    written["stage_report"].orderBy("step").show(truncate=False)

@@ -14,6 +14,7 @@ import tokenizers
 Encoder = Callable[[str], list[int]]
 
 DEFAULT_FILE = "byte_bpe_50k.tiktoken"
+DEFAULT_END_TOKEN = 50_256
 MAX_FILE_BYTES = 64 * 2**20
 
 # How byte-level BPE splits a text before merging; rank files do not carry their pattern. The usual

@@ -6,7 +6,7 @@ import pytest
 
 import corpus_pipeline
 from gatesight.llm.queries import read
-from gatesight.llm.tokenizer import Tokenizer
+from gatesight.llm.tokenizer import DEFAULT_END_TOKEN, Tokenizer
 from tests.llm.helpers import clashing, records, stored, table
 
 DOCUMENTS = "doc_id bigint, text string, lang string, source string, n_chars bigint"
@@ -20,7 +20,7 @@ def run_on(spark, corpus_dir, tmp_path):
         docs = clashing(table(spark, DOCUMENTS, rows), "score", "secrets", "fingerprint", "cluster")
         docs.write.parquet(str(tmp_path / "documents.parquet"))
         read(spark, corpus_dir, "benchmark").write.parquet(str(tmp_path / "benchmark.parquet"))
-        corpus_pipeline.run(spark, str(tmp_path), str(tmp_path / "out"))
+        corpus_pipeline.write_training_set(spark, str(tmp_path), str(tmp_path / "out"))
         folders = [tmp_path / "out" / name for name, _ in corpus_pipeline.STAGES]
         stages = [spark.read.parquet(str(folder)) for folder in folders]
         assert all(stage.dtypes == docs.dtypes[:5] for stage in stages[:-1])
@@ -72,3 +72,25 @@ def test_an_unlabelled_corpus_keeps_its_texts(run_on):
 
 def test_an_empty_corpus(run_on):
     assert run_on([]) == [[]] * 5
+
+
+def test_sequences_and_report_survive_shared_ids_and_a_restart(spark, run_on, tmp_path):
+    texts = ["one text under this id", "and quite another beside it", "no id at all", "nor here"]
+    rows = [(n, text, None, None, len(text)) for n, text in zip([1, 1, None, None], texts)]
+    *_, placements = run_on([*rows, rows[0], (2, None, None, None, None)])
+    assert records(corpus_pipeline.run(spark, str(tmp_path))) == placements
+
+    out = tmp_path / "out"
+    finished = sorted((out / "secret_scan").iterdir())
+    written = corpus_pipeline.write_training_set(spark, str(tmp_path), str(out), "best_fit_packing")
+    assert sorted((out / "secret_scan").iterdir()) == finished
+    assert [row["n_docs"] for row in records(written["stage_report"], "step")] == [6, 5, 4, 4, 4]
+    (sequence,) = records(written["sequences"])
+    bounds, encode = [*sequence["positions"], None], Tokenizer.read().encoder()
+    pieces = [sequence["token_ids"][start:end] for start, end in zip(bounds, bounds[1:])]
+    assert sorted(pieces) == sorted([*encode(text), DEFAULT_END_TOKEN] for text in texts)
+
+
+def test_a_restart_needs_the_earlier_stages(spark, corpus_dir, tmp_path):
+    with pytest.raises(FileNotFoundError, match="language_id"):
+        corpus_pipeline.write_training_set(spark, corpus_dir, str(tmp_path), "secret_scan")
