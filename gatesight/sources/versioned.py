@@ -20,6 +20,7 @@ from gatesight.sources.output import publish
 VERSION = "version"
 
 _SCHEMA_NOTE = "_schema.json"
+_LAYERS_NOTE = "_layers.json"
 _COMMIT_MARKER = "_COMMITTED"
 
 
@@ -37,19 +38,24 @@ class VersionedTable:
         numbers = sorted(int(folder.removeprefix(f"{VERSION}=")) for folder in folders)
         return [number for number in numbers if before is None or number < before]
 
+    def latest(self, before: int | None = None) -> list[int]:
+        """The last of `versions`, if any. One that comes directly before needs no listing."""
+        if before and files.exists(self.spark, self.note(before - 1, _COMMIT_MARKER)):
+            return [before - 1]
+        return self.versions(before)[-1:]
+
     def commit(self, version: int, rows: DataFrame) -> DataFrame:
         """Write one version and return a scan of it."""
-        folder = self._folder(version)
-        written = publish(rows, folder, self.partition_by)
-        files.write_note(self.spark, files.join(folder, _SCHEMA_NOTE), rows.schema.json())
-        files.write_note(self.spark, files.join(folder, _COMMIT_MARKER), "")
+        written = publish(rows, self._folder(version), self.partition_by)
+        files.write_note(self.spark, self.note(version, _SCHEMA_NOTE), rows.schema.json())
+        files.write_note(self.spark, self.note(version, _COMMIT_MARKER), "")
         return written
 
     def scan(self, versions: Sequence[int]) -> DataFrame:
         """The rows of some versions, each with its `version`."""
         if not versions:
             raise FileNotFoundError(f"nothing has been committed to {self.path}")
-        stored = files.read_note(self.spark, files.join(self._folder(versions[-1]), _SCHEMA_NOTE))
+        stored = files.read_note(self.spark, self.note(versions[-1], _SCHEMA_NOTE))
         schema = StructType.fromJson(json.loads(stored)).add(VERSION, "long")
         reader = self.spark.read.schema(schema).option("basePath", self.path)
         return reader.parquet(*map(self._folder, versions))
@@ -58,6 +64,10 @@ class VersionedTable:
         """All rows."""
         return self.scan(self.versions()).drop(VERSION)
 
+    def note(self, version: int, name: str) -> str:
+        """The path of a note that lasts until its version is written again."""
+        return files.join(self._folder(version), name)
+
     def _folder(self, version: int) -> str:
         return files.join(self.path, f"{VERSION}={version}")
 
@@ -67,6 +77,8 @@ class FoldedTable:
 
     A write costs only as much as its changes. Now and then the folded content is kept as a
     snapshot, so a read never folds more than one snapshot and `snapshot_every` sets of changes.
+    Versions are committed in ascending order. Each notes which of those layers make up the content,
+    so that the one numbered next finds them without listing all the folders ever written.
     """
 
     def __init__(
@@ -77,6 +89,7 @@ class FoldedTable:
         snapshot_every: int = 20,
         partition_by: str | None = None,
     ):
+        self.spark = spark
         self.changes = VersionedTable(spark, files.join(path, "changes"), partition_by)
         self.snapshots = VersionedTable(spark, files.join(path, "snapshots"), partition_by)
         self.fold = fold
@@ -86,8 +99,12 @@ class FoldedTable:
         """Write the changes of one version and return a scan of them."""
         written = self.changes.commit(version, changes)
         snapshot, pending = self._layers(before=version)
-        if len(pending) + 1 >= self.snapshot_every:
-            self.snapshots.commit(version, self._folded(self._scan(snapshot, [*pending, version])))
+        pending.append(version)
+        if len(pending) >= self.snapshot_every:
+            self.snapshots.commit(version, self._folded(self._scan(snapshot, pending)))
+            snapshot, pending = [version], []
+        layers = json.dumps([snapshot, pending])
+        files.write_note(self.spark, self.changes.note(version, _LAYERS_NOTE), f"{layers}\n")
         return written
 
     def unfolded(self, before: int | None = None) -> DataFrame | None:
@@ -111,7 +128,11 @@ class FoldedTable:
         return self.fold(rows).drop(VERSION)
 
     def _layers(self, before: int | None) -> tuple[list[int], list[int]]:
-        snapshot = self.snapshots.versions(before)[-1:]
+        if before:
+            noted = files.read_note(self.spark, self.changes.note(before - 1, _LAYERS_NOTE))
+            if noted.endswith("\n"):
+                return tuple(json.loads(noted))
+        snapshot = self.snapshots.latest(before)
         pending = [n for n in self.changes.versions(before) if not snapshot or n > snapshot[0]]
         return snapshot, pending
 

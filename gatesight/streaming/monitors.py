@@ -84,13 +84,13 @@ class TopEvents(StreamingJob):
         return self.arriving(SCORED_EVENT)
 
     def write_batch(self, batch: DataFrame, batch_no: int) -> None:
-        previous = self.lists.versions(before=batch_no)[-1:]
+        previous = self.lists.latest(before=batch_no)
         if previous:
             batch = batch.unionByName(self.lists.scan(previous), allowMissingColumns=True)
         self.lists.commit(batch_no, triage.most_suspicious(batch, self.limit))
 
     def result(self) -> DataFrame:
-        return self.lists.scan(self.lists.versions()[-1:]).drop("version")
+        return self.lists.scan(self.lists.latest()).drop("version")
 
 
 class TravelAlerts(StreamingJob):

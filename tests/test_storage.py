@@ -82,3 +82,17 @@ def test_upserts_keep_the_latest_row_of_each_key_across_snapshots(spark, tmp_pat
     assert content(None) == {0: 0, 1: 1, 2: 2, 3: 3, 4: 4, 5: 4}
     assert content(3) == {0: 0, 1: 1, 2: 2, 3: 2}
     assert table.content(before=0) is None
+
+
+def test_consecutive_versions_list_no_folders_unless_a_note_was_cut_short(spark, tmp_path):
+    table = FoldedTable(spark, str(tmp_path), latest_per("id"), snapshot_every=2)
+    table.commit(0, spark.range(1))
+    with mock.patch.object(files, "folders_with", side_effect=AssertionError("listed")):
+        for version in (1, 2, 2):
+            table.commit(version, spark.range(version, version + 1))
+        assert column(table.content(before=3), "id", "id") == [0, 1, 2]
+        assert table.changes.latest(before=3) == [2]
+
+    files.write_note(spark, table.changes.note(2, "_layers.json"), "[[1], [")
+    assert column(table.content(before=3), "id", "id") == [0, 1, 2]
+    assert table.changes.latest(before=9) == [2] and table.changes.latest(before=0) == []
