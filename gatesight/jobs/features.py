@@ -1,7 +1,8 @@
 """Jobs that build the feature table and keep it up to date.
 
-The table is partitioned by week. Tasks divide the events by user, so each writes to every
-partition; weeks keep the files large and still let a refresh rewrite only the latest part.
+The table is partitioned by week, so that a refresh rewrites only the latest part. The measuring
+tasks divide the events by user, and would each leave a small file in every week. The rows are
+therefore regrouped by week before they are written; adaptive execution splits the large weeks.
 """
 
 import datetime as dt
@@ -28,7 +29,8 @@ def build_features(spark: SparkSession, events_path: str, out_dir: str) -> Table
     out, events = Output(spark, out_dir), spark.read.parquet(events_path)
     key, *other_ids = identity_columns(events.columns)
     measured = features.feature_table(events, key, other_ids)
-    stored = out.write("features", measured.select("*", event_week()), "event_week")
+    by_week = measured.select("*", event_week()).hint("rebalance", "event_week")
+    stored = out.write("features", by_week, "event_week")
     out.write_all(
         unattributed=features.unattributed(events),
         feature_report=lambda: distributions.feature_summary(stored, key),

@@ -14,6 +14,9 @@ _PUSHED_DOWN_LIMIT = 1_000
 # The number of tasks that share the merging of one group's partial top lists.
 _MERGE_FAN_IN = 256
 
+# The rows of partial top lists that one task streams through its heap in a few seconds.
+_MERGED_ROWS = 5_000_000
+
 
 def with_rank(
     rows: DataFrame,
@@ -28,8 +31,12 @@ def with_rank(
 
 
 def top(rows: DataFrame, name: str, order: Sequence[Column | str], limit: int) -> DataFrame:
-    """The first `limit` rows of the table, numbered from 1, without sorting the rest."""
-    first = with_bounded_fan_in(rows).orderBy(*order).limit(limit)
+    """The first `limit` rows of the table, numbered from 1, without sorting the rest.
+
+    Each partition is reduced to its own top list. Partitions share a task only if there are so many
+    that their lists would swamp the merge.
+    """
+    first = with_bounded_fan_in(rows, _MERGED_ROWS // max(limit, 1)).orderBy(*order).limit(limit)
     return first.withColumn(name, F.row_number().over(Window.orderBy(*order)))
 
 

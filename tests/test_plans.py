@@ -7,10 +7,12 @@ import re
 import pytest
 from pyspark.sql import DataFrame
 
+from gatesight.jobs.features import build_features
+from gatesight.operators.ranking import top
 from gatesight.plans.features import feature_table
 from gatesight.queries.catalog import QUERIES
 from gatesight.sources.tables import read_table, table_path
-from tests.support import scans_of
+from tests.support import configured, scans_of
 
 
 def plan_of(rows: DataFrame, mode: str = "simple") -> str:
@@ -108,3 +110,19 @@ def test_a_filter_does_not_repeat_scoring_or_time_parsing(spark, awkward_dir):
 )
 def test_no_rows_are_paired_with_all_rows(spark, awkward_dir, name):
     assert not re.search("Cartesian|NestedLoop", plan_of(QUERIES[name](spark, awkward_dir)))
+
+
+def test_the_feature_table_has_one_file_for_a_small_week(spark, awkward_dir, tmp_path):
+    with configured(spark, {"spark.sql.adaptive.coalescePartitions.enabled": "false"}):
+        build_features(spark, table_path(awkward_dir, "access_events"), str(tmp_path))
+    weeks = list((tmp_path / "features").glob("event_week=*"))
+    assert {len(list(week.glob("*.parquet"))) for week in weeks} == {1}
+
+
+def test_a_short_top_list_reduces_every_partition_in_a_task_of_its_own(spark):
+    rows = spark.range(0, 1_000, numPartitions=100)
+
+    def most_tasks(limit: int) -> int:
+        return int(re.search(r"Coalesce (\d+)", plan_of(top(rows, "rank", [-rows.id], limit)))[1])
+
+    assert most_tasks(200) >= 100 > most_tasks(500_000)
