@@ -4,6 +4,7 @@ import re
 import unicodedata
 from collections.abc import Iterator, Sequence
 from itertools import accumulate
+from string import ascii_lowercase
 from typing import NamedTuple
 
 from gatesight.llm.html_styles import Cascade, Lineage
@@ -14,6 +15,10 @@ MAX_COLUMN_WIDTH = 60
 MAX_CELL_SPAN = 100
 COLUMN_RULE = " | "
 
+# No line of a cell is pushed right by more blanks than this, however its tables nest. So the text
+# grows with the page, and not with a table's width times its height.
+MAX_PADDING = 400
+
 # What a browser's own style sheet hides, keeps preformatted, and sets off by a blank line.
 _NEVER_SHOWN = tags(
     """audio canvas datalist defs desc iframe metadata noembed noframes noscript rp script style
@@ -24,6 +29,13 @@ _SPACED = HEADINGS | LISTS | tags("blockquote dl figure hr listing p pre table x
 _LINES = BLOCKS | CELLS | tags("caption optgroup option textarea tr")
 _INDENTS = {"blockquote": "    ", "dd": "    "}
 
+# Roman numerals, from the greatest down. Beyond their range, lists count in digits.
+_NUMERALS = {
+    "m": 1000, "cm": 900, "d": 500, "cd": 400, "c": 100, "xc": 90, "l": 50, "xl": 40,
+    "x": 10, "ix": 9, "v": 5, "iv": 4, "i": 1,
+}
+_MAX_ROMAN = 3_999
+
 _WHITE_SPACE = re.compile(r"[ \t\n\r\f]{2,}|[\t\n\r\f]")
 
 
@@ -44,6 +56,7 @@ class _Context(NamedTuple):
     preformatted: bool = False
     in_item: bool = False
     counter: list[int] | None = None
+    numbering: str = "1"
 
 
 class _Cell(NamedTuple):
@@ -61,6 +74,7 @@ class _Flow:
         self._blank_due = False
 
     def add_text(self, text: str, preformatted: bool) -> None:
+        text = text.replace("\N{SOFT HYPHEN}", "")
         if preformatted:
             first, *others = text.split("\n")
             self._line.append(first)
@@ -130,13 +144,15 @@ class _Layout:
             self._gather_rows(block.children, context, strays, rows)
             flow.add_lines(strays + _aligned(_placed(rows)))
         elif block.tag == "li":
-            marker = _marker(block, context.counter)
+            marker = _marker(block, context.counter, context.numbering)
             inner = context._replace(in_item=True)
             flow.add_lines(_indented(self.lines_of(block.children, inner), marker))
         elif block.tag in _INDENTS:
             flow.add_lines(_indented(self.lines_of(block.children, context), _INDENTS[block.tag]))
         elif block.tag in LISTS:
-            self._fill(flow, block.children, context._replace(counter=_counter(block)))
+            numbering = block.attributes.get("type", "1")
+            inner = context._replace(counter=_counter(block), numbering=numbering)
+            self._fill(flow, block.children, inner)
         elif block.tag == "details" and "open" not in block.attributes:
             self._fill(flow, _children(block, "summary")[:1], context)
         else:
@@ -193,12 +209,25 @@ def _counter(block: Element) -> list[int] | None:
     return [_number(block, "start", 1), 1]
 
 
-def _marker(item: Element, counter: list[int] | None) -> str:
+def _marker(item: Element, counter: list[int] | None, numbering: str) -> str:
     if counter is None:
         return "- "
     number = _number(item, "value", counter[0])
     counter[0] = number + counter[1]
-    return f"{number}. "
+    return f"{_spelt(number, item.attributes.get('type', numbering))}. "
+
+
+def _spelt(number: int, numbering: str) -> str:
+    """The number in letters (a, A) or Roman numerals (i, I) where they have it, else in digits."""
+    spelt, rest = "", number
+    while numbering in ("a", "A") and rest > 0:
+        rest, letter = divmod(rest - 1, len(ascii_lowercase))
+        spelt = ascii_lowercase[letter] + spelt
+    if numbering in ("i", "I") and 0 < number <= _MAX_ROMAN:
+        for numeral, value in _NUMERALS.items():
+            times, rest = divmod(rest, value)
+            spelt += numeral * times
+    return (spelt.upper() if numbering.isupper() else spelt) or str(number)
 
 
 def _indented(lines: Sequence[str], lead: str) -> list[str]:
@@ -248,7 +277,8 @@ def _aligned(grid: Sequence[Sequence[_Cell]]) -> list[str]:
         parts, used = [[] for _ in range(height)], [0] * height
         for column, _, lines in row:
             for at, line in enumerate(lines):
-                lead = COLUMN_RULE.rjust(starts[column] - used[at]) if starts[column] else ""
+                gap = min(starts[column] - used[at], MAX_PADDING - 2 * line.count("  "))
+                lead = COLUMN_RULE.rjust(gap) if starts[column] else ""
                 parts[at] += [lead, line]
                 used[at] += len(lead) + _width(line)
         aligned += ["".join(line).rstrip() for line in parts]

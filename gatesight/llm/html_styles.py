@@ -11,12 +11,13 @@ from collections.abc import Iterator, Sequence
 from itertools import count
 from typing import NamedTuple
 
-from gatesight.llm.html_tree import Element
+from gatesight.llm.html_tree import Element, is_for_any_screen
 
 _ANY = "*"
 _INLINE_WEIGHT = (float("inf"),)
 
-_COMMENT = re.compile(r"/\*.*?(?:\*/|\Z)", re.DOTALL)
+_COMMENT = re.compile(r"/\*.*?(?:\*/|\Z)|<!--|-->", re.DOTALL)
+_MEDIA_RULE = re.compile(r"\s*@media\b(.*)", re.DOTALL | re.IGNORECASE)
 _DECLARATION = re.compile(r"(?:^|;)\s*(display|visibility|white-space)\s*:\s*([\w-]+)\s*(!?)")
 _QUALIFIER = re.compile(r"""[.#][\w-]++|\[[\w-]++(?:=["']?[\w-]++["']?)?\]""")
 _COMPOUND = re.compile(rf"(\*|[\w-]++)?((?:{_QUALIFIER.pattern})*)")
@@ -82,11 +83,16 @@ class Cascade:
 def _top_level_rules(sheet: str) -> Iterator[tuple[list[str], str]]:
     """The selectors and the body of each rule that holds unconditionally."""
     parts = re.split("([{}])", _COMMENT.sub("", sheet))
-    depth = 0
+    in_force = [True]
     for at in range(1, len(parts), 2):
-        if parts[at] == "{" and depth == 0:
-            yield _selectors(parts[at - 1].rpartition(";")[2]), parts[at + 1]
-        depth = max(depth + (1 if parts[at] == "{" else -1), 0)
+        if parts[at] == "{":
+            head = parts[at - 1].rpartition(";")[2]
+            media = _MEDIA_RULE.match(head)
+            if in_force[-1] and not media:
+                yield _selectors(head), parts[at + 1]
+            in_force.append(in_force[-1] and bool(media) and is_for_any_screen(media[1]))
+        elif len(in_force) > 1:
+            in_force.pop()
 
 
 def _selectors(group: str) -> list[str]:

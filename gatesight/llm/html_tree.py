@@ -63,9 +63,17 @@ _TEXT_ENDS = {
     tag: re.compile(rf"</{tag}(?:[\s/][^>]*)?(?:>|\Z)|\Z", re.IGNORECASE)
     for tag in _RAW_TEXT | _ESCAPABLE_TEXT
 }
+_SCRIPT_MARKS = re.compile(r"<!(?=--)|-->|</?script(?=[\s/>])", re.IGNORECASE)
+_CHARACTER_DATA = re.compile(r"<!\[CDATA\[(.*?)(?:\]\]>|\Z)", re.DOTALL)
 _OVERLONG_REFERENCE = re.compile(r"&#[0-9]{100,};?")
 
 
+def is_for_any_screen(media: str) -> bool:
+    """Whether a list of media queries holds on a screen of any size."""
+    queries = (" ".join(query.split()).removeprefix("only ") for query in media.lower().split(","))
+    return any(query in ("", "all", "screen") for query in queries)
+
+
 @dataclass(slots=True)
 class Element:
     """An element, whose children are elements and texts."""
@@ -87,12 +95,17 @@ class Page:
         while markup := _MARKUP.search(source, at):
             self._add_text(source[at : markup.start()])
             tag, at = (markup["tag"] or "").lower(), markup.end()
+            if markup[0].startswith("<![CDATA[") and self._innermost(_FOREIGN):
+                data = _CHARACTER_DATA.match(source, markup.start())
+                self._open[-1].children.append(data[1])
+                at = data.end()
             if not tag or tag in _ALWAYS_IMPLIED:
                 continue
             if markup["closes"]:
                 self._end(tag)
-            elif tag in _TEXT_ENDS:
-                end = _TEXT_ENDS[tag].search(source, at)
+            elif tag in _TEXT_ENDS and not self._closes_itself(tag, markup["attributes"]):
+                earliest = _script_end(source, at) if tag == "script" else at
+                end = _TEXT_ENDS[tag].search(source, earliest)
                 self._add_text_element(tag, markup["attributes"], source[at : end.start()])
                 at = end.end()
             else:
@@ -107,7 +120,7 @@ class Page:
         text = _decoded(text) if tag in _ESCAPABLE_TEXT else text
         element = Element(tag, _parsed(attributes), [text])
         self._open[-1].children.append(element)
-        if tag == "style" and element.attributes.get("media", "") in ("", "all", "screen"):
+        if tag == "style" and is_for_any_screen(element.attributes.get("media", "")):
             self.style_sheets.append(text)
         elif tag == "title" and self.title is None and not self._innermost(_FOREIGN):
             self.title = " ".join(text.split())
@@ -126,10 +139,13 @@ class Page:
         del self._open[MAX_DEPTH:]
         element = Element(tag, _parsed(attributes))
         self._open[-1].children.append(element)
-        closes_itself = attributes.endswith("/") and (tag in _FOREIGN or self._innermost(_FOREIGN))
-        if tag not in _VOID and not closes_itself:
+        if tag not in _VOID and not self._closes_itself(tag, attributes):
             self._open.append(element)
 
+    def _closes_itself(self, tag: str, attributes: str) -> bool:
+        """A final slash ends an element only in drawings and formulas."""
+        return attributes.endswith("/") and (tag in _FOREIGN or self._innermost(_FOREIGN) > 0)
+
     def _end(self, tag: str) -> None:
         if tag == "br":
             self._start("br")
@@ -159,6 +175,22 @@ class Page:
         return depth > 0
 
 
+def _script_end(source: str, start: int) -> int:
+    """Where a script ends. Inside `<!--`, the end tag of a script that it writes is not its own."""
+    commented = nested = False
+    for mark in _SCRIPT_MARKS.finditer(source, start):
+        found = mark[0].lower()
+        if found == "</script" and not nested:
+            return mark.start()
+        if found == "<!":
+            commented = True
+        elif found == "-->":
+            commented = nested = False
+        else:
+            nested = commented and found == "<script"
+    return len(source)
+
+
 def _parsed(attributes: str) -> dict[str, str]:
     """The attributes by name; of two with one name, the first counts."""
     found = reversed(_ATTRIBUTE.findall(attributes))

@@ -8,7 +8,7 @@ from hypothesis import given, settings
 from hypothesis import strategies as st
 
 from gatesight.llm import queries
-from gatesight.llm.html_layout import render
+from gatesight.llm.html_layout import MAX_PADDING, render
 from gatesight.llm.html_text import with_page_text
 from gatesight.llm.html_tree import Page
 from tests.llm.helpers import plan_nodes, records, stored, table
@@ -23,6 +23,10 @@ LAYOUTS = {
     "<ul><li>a<ul><li>b<br>c</ul><li>d</ul>": "- a\n  - b\n    c\n- d",
     "<ol start=9><li>a<li hidden>x<li>b<br>c<li value=3>d<li>e": "9. a\n10. b\n    c\n3. d\n4. e",
     "<ol reversed><li>a<li>b</ol>": "2. a\n1. b",
+    "<ol type=a start=26><li>x<li>y<li value=0>z": "z. x\naa. y\n0. z",
+    "<ol type=I start=1994><li>x<ol><li>y</ol><li type=i>z": "MCMXCIV. x\n         1. y\nmcmxcv. z",
+    "hy&shy;phen": "hyphen",
+    "<svg><text><![CDATA[a > <b> &amp;]]></text></svg>!": "a > <b> &amp;!",
     "<dl><dt>term<dd>sense<dt>more</dl><blockquote>q": "term\n    sense\nmore\n\n    q",
     "<table><caption>T<tr><th>Name<th>N<tr><td>a<td>10</table>": "T\nName | N\na    | 10",
     "<table><td>漢字<td>x<tr><td>abc<td>y": "漢字 | x\nabc  | y",
@@ -45,10 +49,16 @@ HIDDEN = [
     "<svg><title>x</title><defs/><desc>x</desc></svg>",
     "<i class='a b'>x</i><u id=c>x</u><style>/* } */ i.b, #c { display: none }</style>",
     "<style>.a{display:none!important}</style><i class=a style='display:inline'>x</i>",
+    "<script><!-- document.write('<SCRIPT>x</script>'); x --></script>",
+    "<style>@media only screen, print { b { color: red } i { display: none } }</style><i>x</i>",
+    "<style media='Screen, print'><!-- i { display: none } --></style><i>x</i>",
 ]
 
 SHOWN = [
     "<head><title>x</title>seen",
+    "<svg><title/><style /><script href='a'/></svg>seen",
+    "<script>x = '<script>'</script><script><!--> '<script>'</script>seen",
+    "<style>@media screen and (max-width: 9px) { @media all { p {display: none} }}</style><p>seen",
     "<div style='visibility:hidden'>x<b style='visibility:visible'>seen</b></div>",
     "<style>@media print { p { display: none } } div p { display: none }</style><p>seen",
     "<style>.a{display:none} #b{display:block}</style><p class=a id=b>seen",
@@ -84,6 +94,13 @@ def test_endless_nesting_loses_no_text(opening):
     assert render(Page(f"{opening}x " * 3_000)).count("x") == 3_000
 
 
+@pytest.mark.parametrize(("depth", "columns"), [(1, 5_000), (50, 100)])
+def test_a_tall_cell_far_to_the_right_gets_bounded_padding(depth, columns):
+    text = render(Page(f"<table>{'<td>wide' * columns}<td>" * depth + "x<br>" * 2_000))
+    assert (text.count("wide"), text.count("x")) == (depth * columns, 2_000)
+    assert max(map(len, text.splitlines()[1:])) < 2 * MAX_PADDING
+
+
 STYLED = "<nav id=top class='a b'><i>1</i><b><i data-x=off>2</i></b></nav><i class=a>3</i>"
 
 
