@@ -22,11 +22,11 @@ def task_count(spark: SparkSession) -> int:
     return max(partitions, spark.sparkContext.defaultParallelism)
 
 
-def with_bounded_fan_in(rows: DataFrame, affordable: int = 1) -> DataFrame:
+def with_bounded_fan_in(rows: DataFrame, affordable: int) -> DataFrame:
     """The rows in at most `affordable` or `task_count` partitions, whichever is more, unshuffled.
 
-    A top list or a sketch is made per partition and merged in one task. That task should get as
-    many as it can afford, or one from each core, but not one from each of a million file splits.
+    A top list is made per partition and merged in one task. That task should get as many as it
+    can afford, or one from each core, but not one from each of a million file splits.
     """
     return rows.coalesce(max(affordable, task_count(rows.sparkSession)))
 

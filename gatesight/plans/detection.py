@@ -19,9 +19,8 @@ from gatesight.model.scoring import (
 )
 from gatesight.model.store import Model
 from gatesight.model.training import fit
+from gatesight.operators import sketches
 from gatesight.operators.quantiles import quantiles
-from gatesight.parallel import with_bounded_fan_in
-from gatesight.plans.distributions import SKETCH_ACCURACY
 from gatesight.schema import FEATURES
 from gatesight.sources import scratch
 
@@ -117,10 +116,13 @@ def cutoff_choices(scored: DataFrame, per_milles: tuple[int, ...] = (10, 15, 20)
     return scored.agg(as_rows(map(outcome, per_milles)))
 
 
-def estimated_cutoff(scored: DataFrame, contamination: Fraction = CONTAMINATION) -> DataFrame:
+def estimated_cutoff(
+    scored: DataFrame, contamination: Fraction = CONTAMINATION, rank_error: float = 0.0005
+) -> DataFrame:
     """The cut-off from a fixed-size sketch, and the exact number of scores above it."""
-    estimate = F.percentile_approx("anomaly_score", float(1 - contamination), SKETCH_ACCURACY)
-    threshold = F.lit(with_bounded_fan_in(scored).agg(estimate).first()[0]).cast("double")
+    sketched = sketches.sketched(scored, ["anomaly_score"], rank_error)
+    estimate = sketches.estimate("anomaly_score", float(1 - contamination))
+    threshold = F.lit(sketched.select(estimate).first()[0]).cast("double")
     flagged_count = F.count_if(F.col("anomaly_score") > threshold)
     return scored.agg(
         *named(event_count=F.count("*"), threshold=threshold, flagged_count=flagged_count)

@@ -8,20 +8,17 @@ from pyspark.sql import functions as F
 from gatesight.functions.columns import as_rows, named
 from gatesight.functions.events import feature_values, model_inputs
 from gatesight.functions.numbers import rate, round_half_up
+from gatesight.operators import sketches
 from gatesight.operators.multisets import union_all
 from gatesight.operators.quantiles import quantiles
 from gatesight.operators.ranking import with_rank
 from gatesight.operators.running import Totals, with_earlier
 from gatesight.operators.summaries import with_summary
-from gatesight.parallel import with_bounded_fan_in
 from gatesight.schema import FEATURES
 from gatesight.sources.scratch import materialize
 
 QUARTILES = {"q25": Fraction(1, 4), "q50": Fraction(1, 2), "q75": Fraction(3, 4)}
 
-# An estimated percentile is off by at most one part in this many of the rows.
-SKETCH_ACCURACY = 10_000
-
 
 def feature_summary(features: DataFrame, key: str = "event_id") -> DataFrame:
     """Per feature: count, mean, deviation, extremes and exact quartiles, to three decimals."""
@@ -44,18 +41,15 @@ def feature_summary(features: DataFrame, key: str = "event_id") -> DataFrame:
 
 
 def estimated_percentiles(
-    features: DataFrame, percents: tuple[int, ...] = (25, 50, 75, 99)
+    features: DataFrame, percents: tuple[int, ...] = (25, 50, 75, 99), rank_error: float = 0.001
 ) -> DataFrame:
     """Percentiles of each feature from fixed-size sketches, in one pass without a sort."""
-    shares = [percent / 100 for percent in percents]
-    sketched = _per_feature(
-        with_bounded_fan_in(features),
-        value_count=F.count,
-        estimates=lambda value: F.percentile_approx(value, shares, SKETCH_ACCURACY),
-    )
+    per_feature = as_rows({"feature": F.lit(name), "sketch": F.col(name)} for name in FEATURES)
+    sketched = sketches.sketched(features, list(FEATURES), rank_error).select(per_feature)
+    count = sketches.value_count("sketch")
     estimates = as_rows(
-        {"pct": percent, "value_count": F.col("value_count"), "estimate": F.col("estimates")[n]}
-        for n, percent in enumerate(percents)
+        {"pct": pct, "value_count": count, "estimate": sketches.estimate("sketch", pct / 100)}
+        for pct in percents
     )
     return sketched.select("feature", estimates)
 

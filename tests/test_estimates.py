@@ -3,7 +3,9 @@
 import numpy as np
 import pyarrow.parquet as pq
 import pytest
+from pyspark.sql import functions as F
 
+from gatesight.operators import sketches
 from gatesight.queries.detection import approx_threshold
 from gatesight.queries.features import approx_feature_quartiles
 from gatesight.queries.ingest import approx_daily_distincts
@@ -48,6 +50,23 @@ def test_estimated_percentiles(spark, data_dir):
         assert_near_in_rank(row["estimate"], values, row["pct"] / 100, 0.001)
 
 
+def test_sketches_of_many_partitions_merge_without_narrowing_the_scan(spark, monkeypatch):
+    monkeypatch.setattr(sketches, "MERGE_GROUPS", 7)
+    rows = spark.range(2_000_000, numPartitions=60).withColumn("missing", F.lit(None))
+    shares = [0.0, 0.25, 0.99, 1.0]
+    found = sketches.sketched(rows, ["id", "missing"], 0.0005).select(
+        F.array(*(sketches.estimate("id", share) for share in shares)),
+        sketches.value_count("id"),
+        sketches.estimate("missing", 0.5),
+        sketches.value_count("missing"),
+    )
+    assert "Coalesce" not in found._jdf.queryExecution().executedPlan().toString()
+    estimates, *others = found.first()
+    assert others == [2_000_000, None, 0]
+    for estimate, share in zip(estimates, shares):
+        assert_near_in_rank(estimate, np.arange(2_000_000), share, 0.0005)
+
+
 def test_estimated_distinct_counts(spark, data_dir):
     stored = pq.read_table(table_path(data_dir, "access_events")).to_pandas()
     events = stored.dropna(subset="event_ts")
