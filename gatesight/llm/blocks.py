@@ -76,6 +76,8 @@ def with_text_columns(rows: DataFrame, text: str, *functions: TextFunction) -> D
 
         for batch in batches:
             yield pa.concat_arrays([records(block) for block in text_blocks(batch, block_bytes)])
+        # The worker outlives its task, and would keep the freed pages while it is idle.
+        pa.default_memory_pool().release_unused()
 
     return with_fields(rows, annotate(text_or_empty(text)))
 
