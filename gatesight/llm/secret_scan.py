@@ -4,6 +4,7 @@ Rules find secrets of a known shape. Any other long token is a secret if the Mar
 strings explains it much better than the model of ordinary identifiers (see `secret_model`).
 """
 
+import re
 from collections.abc import Sequence
 from dataclasses import dataclass
 
@@ -12,21 +13,29 @@ from pyspark.sql import functions as F
 
 from gatesight.functions.columns import named
 from gatesight.llm.blocks import with_fields
-from gatesight.llm.secret_model import RandomnessModel
+from gatesight.llm.secret_model import ALPHABET, RandomnessModel
 from gatesight.llm.spans import find_all, replaced, span
 
 RANDOM = "random"
 PLACEHOLDER = "[SECRET]"
 
+# The JVM looks listed characters up in one bit set, where it would try ranges one after another.
+_TOKEN_CHARACTER = f"[{re.escape(ALPHABET)}]"
+
 
 @dataclass(frozen=True)
 class Rule:
-    """A kind of secret: the `group` that ends a match of `pattern`, if it has `min_length`."""
+    """A kind of secret: the `group` that ends a match of `pattern`, if it has `min_length`.
+
+    `hint` is a cheaper pattern that every text with such a secret matches. Other texts are spared
+    the full pattern.
+    """
 
     kind: str
     pattern: str
     group: int = 0
     min_length: int = 1
+    hint: str | None = None
 
     def matches(self, text: Column) -> Column:
         """The spans of the secrets. A match whose group is too short still uses up its text."""
@@ -35,6 +44,8 @@ class Rule:
             value = F.regexp_extract(match.value, self.pattern, self.group)
             return span(match.end - F.length(value if self.group else match.value), match.end)
 
+        if self.hint:
+            text = F.when(text.rlike(self.hint), text).otherwise("")
         secrets = F.transform(find_all(text, self.pattern), secret)
         return F.filter(secrets, lambda each: each.end - each.start >= self.min_length)
 
@@ -47,6 +58,7 @@ RULES = (
         r"([A-Za-z0-9+/_.=-]+)",
         group=2,
         min_length=12,
+        hint=r"""[:=]\x20*["']?[A-Za-z0-9+/_.=-]{12}""",
     ),
     Rule("access", "AKIA[A-Z0-9]{14,}"),
     Rule("hex", "[0-9a-f]{16,}"),
@@ -68,7 +80,7 @@ def with_secrets(
     tokens that follow the ordinary model are among them. A null or empty text has no secrets.
     """
     whole = F.coalesce(text, F.lit(""))
-    tokens = find_all(whole, f"[A-Za-z0-9+/_-]{{{min_token_length},}}")
+    tokens = find_all(whole, f"{_TOKEN_CHARACTER}{{{min_token_length},}}")
     found = [(rule.kind, rule.matches(whole)) for rule in rules]
     found.append((RANDOM, F.filter(tokens, lambda each: model.score(each.value) >= min_log_ratio)))
 
