@@ -37,17 +37,21 @@ class Rule:
     min_length: int = 1
     hint: str | None = None
 
-    def matches(self, text: Column) -> Column:
-        """The spans of the secrets. A match whose group is too short still uses up its text."""
+    def matches(self, text: Column, whole: bool = False) -> Column:
+        """The spans of the secrets, or of the `whole` matches that hold them.
+
+        A match whose group is too short still uses up its text.
+        """
 
         def secret(match: Column) -> Column:
             value = F.regexp_extract(match.value, self.pattern, self.group)
-            return span(match.end - F.length(value if self.group else match.value), match.end)
+            length = F.length(value if self.group else match.value)
+            return span(match.start if whole else match.end - length, match.end, length=length)
 
         if self.hint:
             text = F.when(text.rlike(self.hint), text).otherwise("")
         secrets = F.transform(find_all(text, self.pattern), secret)
-        return F.filter(secrets, lambda each: each.end - each.start >= self.min_length)
+        return F.filter(secrets, lambda each: each.length >= self.min_length)
 
 
 # The values of assigned credentials, cloud access key ids and long hexadecimal strings.
@@ -72,16 +76,20 @@ def with_secrets(
     rules: Sequence[Rule] = RULES,
     min_token_length: int = 16,
     min_log_ratio: float = 14.0,
+    whole_matches: bool = False,
 ) -> DataFrame:
     """Add `secrets`: structs of kind, start and end, by start and then in the order of the rules.
 
     Positions count code points from 0, the end excluded. Spans of different kinds may overlap. The
     model's finds have the kind `RANDOM`; at the default threshold, fewer than one in a million
     tokens that follow the ordinary model are among them. A null or empty text has no secrets.
+
+    A rule's span is the secret alone, as redaction needs it. With `whole_matches` it is all that
+    the rule matched, so that a report also covers the name to which a credential is assigned.
     """
     whole = F.coalesce(text, F.lit(""))
     tokens = find_all(whole, f"{_TOKEN_CHARACTER}{{{min_token_length},}}")
-    found = [(rule.kind, rule.matches(whole)) for rule in rules]
+    found = [(rule.kind, rule.matches(whole, whole_matches)) for rule in rules]
     found.append((RANDOM, F.filter(tokens, lambda each: model.score(each.value) >= min_log_ratio)))
 
     def sortable(precedence: int, kind: str, spans: Column) -> Column:

@@ -28,9 +28,9 @@ IDENTIFIERS = """
 """.split()
 
 
-def by_the_rules(text: str | None) -> list[tuple]:
+def by_the_rules(text: str | None, whole: bool = False) -> list[tuple]:
     found = [
-        (kind, *match.span(group))
+        (kind, *match.span(0 if whole else group))
         for kind, (pattern, group, length) in PLAIN_RULES.items()
         for match in re.finditer(pattern, text or "")
         if len(match[group]) >= length
@@ -89,7 +89,7 @@ def test_the_query_over_the_sample_corpus(spark, corpus_dir):
     rows = records(result)
     assert len(rows) == len(texts) and any("random" in row["spans"] for row in rows)
     for row in rows:
-        expected = by_the_rules(texts[row["doc_id"]])
+        expected = by_the_rules(texts[row["doc_id"]], whole=True)
         listed = [":".join(map(str, secret)) for secret in expected]
         assert row["base_sha256"] == sha256(",".join(listed))
         assert set(listed) <= set(row["spans"].split(","))
@@ -97,6 +97,22 @@ def test_the_query_over_the_sample_corpus(spark, corpus_dir):
         assert bool(row["spans"]) == bool(expected)
 
 
+def test_the_query_reports_an_assignment_from_its_name_on(spark, tmp_path):
+    parts = ["token", "ApiKey", "to\N{KELVIN SIGN}en", "=", " : ", "'", "\0", "\r\n", "😀", "AKIA"]
+    parts += ["\ufeff", "\ufffd", "e\u0301", "0123abcd", "01234567", "ABCDEFG", "PASSWD="]
+    draw = random.Random(7)
+    texts = ['😀 token = "0123456789abcdef"', "password = elevenchars", None, ""]
+    texts += ["".join(draw.choices(parts, k=40)) for _ in range(400)]
+    numbered(spark, texts).write.parquet(str(tmp_path / "documents.parquet"))
+    rows = records(queries.secret_spans(spark, str(tmp_path)), "doc_id")
+
+    assert rows[0]["base_sha256"] == sha256("assign:2:27,hex:11:27")
+    assert [row["n_assign"] for row in rows[:4]] == [1, 0, 0, 0]
+    for text, row in zip(texts, rows, strict=True):
+        listed = (":".join(map(str, secret)) for secret in by_the_rules(text, whole=True))
+        assert row["base_sha256"] == sha256(",".join(listed))
+
+
 def test_redaction_of_odd_and_very_long_texts(spark, model):
     texts = [None, "", "clean", 'é token = "0123456789abcdef0123" é']
     texts.append("é 0123456789abcdef" * 30_000)
