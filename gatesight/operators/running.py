@@ -94,7 +94,7 @@ def with_earlier(
         )
         entries, ledger = union_all([entries, packed]), Ledger(slicing, amounts)
 
-    entries = entries.repartition(*by, SLICE)
+    entries = slicing.share_out(entries)
     planned = [measure.passes(ledger) for measure in measures]
     for step in Pass:
         columns = {name: value for plan in planned for name, value in plan.get(step, {}).items()}

@@ -18,7 +18,7 @@ from pyspark.sql import Column, DataFrame, SparkSession, Window, WindowSpec
 from pyspark.sql import functions as F
 
 from gatesight.operators.bisection import with_bisection
-from gatesight.parallel import task_count
+from gatesight.parallel import rows_per_task, sorting_tasks, task_count
 
 SLICE = "_slice"
 
@@ -43,11 +43,13 @@ class Slicing:
     """Where the groups `by` are cut along `order` (ascending, nulls first).
 
     `cuts` is the sorted array of the `cut_count` cut points. `in_cut_group` is true at least on
-    the rows of every group that has a cut, and can be pushed down to a scan.
+    the rows of every group that has a cut, and can be pushed down to a scan. `tasks` is the number
+    of tasks among which a large table's slices are shared out.
     """
 
     by: Sequence[str]
     order: Sequence[str]
+    tasks: int | None = None
     cuts: Column | None = None
     cut_count: int = 0
     in_cut_group: Column | None = None
@@ -60,10 +62,12 @@ class Slicing:
         """
         spark = rows.sparkSession
         min_rows = int(spark.conf.get(MIN_ROWS_TO_CUT_SETTING, str(DEFAULT_MIN_ROWS_TO_CUT)))
+        min_rows = min(min_rows, rows_per_task(spark))
         row_count = rows.count()
         if row_count < min_rows:
             return cls(by, order)
-        slice_count = min(task_count(spark) * SLICES_PER_TASK, MAX_SLICES)
+        tasks = sorting_tasks(spark, row_count)
+        slice_count = min(max(tasks or 0, task_count(spark)) * SLICES_PER_TASK, MAX_SLICES)
         slice_rows = max(row_count // slice_count, min_rows // SLICES_PER_TASK, 1)
         marks = _evenly_spaced(rows.select(*by, *order), slice_rows)
 
@@ -71,11 +75,11 @@ class Slicing:
         min_slices = max(MIN_SLICES_TO_CUT, min_rows / slice_rows)
         oversized = {group for group, slices in Counter(groups).items() if slices >= min_slices}
         if not oversized:
-            return cls(by, order)
+            return cls(by, order, tasks)
         cuts = marks.filter([group in oversized for group in groups])
         memberships = (_is_among(name, set(values)) for name, values in zip(by, zip(*oversized)))
         in_cut_group = reduce(and_, memberships, F.lit(True))
-        return cls(by, order, _as_array(spark, cuts), cuts.num_rows, in_cut_group)
+        return cls(by, order, tasks, _as_array(spark, cuts), cuts.num_rows, in_cut_group)
 
     def assign(self, rows: DataFrame, position: Sequence[Column] | None = None) -> DataFrame:
         """Add the column `SLICE`, which never falls along a group's order.
@@ -91,6 +95,12 @@ class Slicing:
         located = rows.withColumn("_point", point)
         return with_bisection(located, SLICE, self.cut_count, has_passed).drop("_point")
 
+    def share_out(self, sliced: DataFrame) -> DataFrame:
+        """Shuffle rows that have their `SLICE`, so that each slice of a group is in one task."""
+        if self.tasks is None:
+            return sliced.repartition(*self.by, SLICE)
+        return sliced.repartition(self.tasks, *self.by, SLICE)
+
     def within_slice(self, *per: str) -> WindowSpec:
         """The rows of one slice of one group that agree in `per`, in order."""
         return Window.partitionBy(*self.by, SLICE, *per).orderBy(*self.order)

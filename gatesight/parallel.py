@@ -1,5 +1,6 @@
 """How much runs at once."""
 
+import math
 from collections.abc import Callable, Iterable
 from concurrent.futures import ThreadPoolExecutor
 from contextvars import copy_context
@@ -14,6 +15,13 @@ Result = TypeVar("Result")
 
 MAX_CONCURRENT_ACTIONS = 6
 
+# The sorts behind the features hold about a kilobyte per event.
+ROWS_PER_TASK_SETTING = "spark.gatesight.rowsPerTask"
+DEFAULT_ROWS_PER_TASK = 250_000
+
+# Beyond this many tasks, shuffle blocks get so small that it is better to let the sorts spill.
+MAX_SORTING_TASKS = 8_192
+
 
 def task_count(spark: SparkSession) -> int:
     """The number of tasks that the session is set up to divide a large stage into."""
@@ -22,6 +30,22 @@ def task_count(spark: SparkSession) -> int:
     return max(partitions, spark.sparkContext.defaultParallelism)
 
 
+def rows_per_task(spark: SparkSession) -> int:
+    """About how many rows one task should sort at most."""
+    return int(spark.conf.get(ROWS_PER_TASK_SETTING, str(DEFAULT_ROWS_PER_TASK)))
+
+
+def sorting_tasks(spark: SparkSession, row_count: int) -> int | None:
+    """How many tasks, in whole waves, should sort so many rows; None if one wave is enough.
+
+    The session's partitions are a fixed number, merged by their compressed size, so with those
+    alone a task's memory would grow with the table.
+    """
+    cores = spark.sparkContext.defaultParallelism
+    waves = math.ceil(row_count / (rows_per_task(spark) * cores))
+    return min(waves * cores, max(MAX_SORTING_TASKS, task_count(spark))) if waves > 1 else None
+
+
 def with_bounded_fan_in(rows: DataFrame, affordable: int) -> DataFrame:
     """The rows in at most `affordable` or `task_count` partitions, whichever is more, unshuffled.
 

@@ -19,6 +19,7 @@ from gatesight.operators.quantiles import quantiles, values_at
 from gatesight.operators.ranking import top_per_group, with_rank
 from gatesight.operators.running import DistinctCounts, Totals, TrailingSums, with_earlier
 from gatesight.operators.slicing import SLICE, Slicing
+from gatesight.parallel import ROWS_PER_TASK_SETTING
 from gatesight.schema import STORED_EVENT
 from gatesight.sources.scratch import materialize
 from tests.support import assert_same_rows, at, column, configured, frame, records
@@ -99,6 +100,17 @@ def test_a_whole_table_is_cut_into_even_slices(spark):
     assert max(sizes) < 6_000
 
 
+@pytest.mark.parametrize("by", [[], ["even"], ["skewed"]])
+def test_the_rows_of_a_task_do_not_grow_with_the_table(spark, by):
+    even = F.floor(F.col("id") / 10)
+    groups = {"even": even, "skewed": F.when(F.col("id") % 3 == 0, -1).otherwise(even)}
+    for size in (40_000, 160_000):
+        with configured(spark, {ROWS_PER_TASK_SETTING: "2000"}):
+            ranked = with_rank(spark.range(size).withColumns(groups), "rank", ["id"], by)
+        loads = column(ranked.groupBy(F.spark_partition_id()).agg(F.count("rank")), "count(rank)")
+        assert sum(loads) == size and max(loads) < 5_000
+
+
 def test_wide_rows_get_fewer_cuts_that_are_still_even(spark, monkeypatch):
     monkeypatch.setattr("gatesight.operators.slicing.MAX_CUT_BYTES", 20_000)
     rows = spark.range(100_000).withColumn("path", F.repeat(F.lit("x"), 1_000))
