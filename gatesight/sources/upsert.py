@@ -10,6 +10,7 @@ import uuid
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from gatesight.parallel import sorting_tasks
 from gatesight.sources import files
 
 _JOURNAL = "_journal"
@@ -27,7 +28,7 @@ def upsert(changes: DataFrame, table_path: str, key: str, date_column: str) -> N
     if not dates:
         return
     stored = spark.read.schema(changes.schema).parquet(table_path)
-    untouched = stored.where(F.col(date_column).isin(dates)).join(changes, key, "left_anti")
+    untouched = _untouched(stored.where(F.col(date_column).isin(dates)), changes, key)
 
     entry = files.join(table_path, _JOURNAL, uuid.uuid4().hex)
     changes.unionByName(untouched).write.parquet(entry)
@@ -37,6 +38,17 @@ def upsert(changes: DataFrame, table_path: str, key: str, date_column: str) -> N
     file_system.delete(own_entry, True)
 
 
+def _untouched(stored: DataFrame, changes: DataFrame, key: str) -> DataFrame:
+    """The stored rows that no change replaces, matched in tasks of a bounded number of rows."""
+    tasks = sorting_tasks(stored.sparkSession, stored.count())
+    if tasks is None:
+        return stored.join(changes, key, "left_anti")
+    changed = changes.select(key, F.lit(True).alias("_changed")).repartition(tasks, key).distinct()
+    # Spark would move an anti join below the repartitioning, back into the session's partitions.
+    matched = stored.repartition(tasks, key).join(changed, key, "left")
+    return matched.where(F.isnull("_changed")).drop("_changed")
+
+
 def _recover(spark: SparkSession, table_path: str, date_column: str) -> None:
     """Finish an upsert that stopped after its journal was written."""
     journal = files.join(table_path, _JOURNAL)

@@ -7,12 +7,12 @@ from urllib.parse import urlparse
 import pytest
 from pyspark.sql import functions as F
 
-from gatesight.parallel import side_by_side
+from gatesight.parallel import ROWS_PER_TASK_SETTING, side_by_side
 from gatesight.sources import files, scratch
 from gatesight.sources.output import Output
 from gatesight.sources.upsert import upsert
 from gatesight.sources.versioned import FoldedTable, VersionedTable, latest_per
-from tests.support import column, records, stopping_at
+from tests.support import column, configured, records, stopping_at
 
 
 def test_a_scope_removes_its_own_scratch_folders_and_no_others(spark):
@@ -56,6 +56,24 @@ def test_an_upsert_leaves_a_table_of_another_layout_alone(spark, tmp_path):
         upsert(rows, str(tmp_path / "flat"), "id", "day")
 
 
+def test_a_large_upsert_is_shared_among_tasks_of_bounded_size(spark, tmp_path):
+    def rows(start: int, end: int, state: str):
+        day = F.date_from_unix_date(F.lit(0))
+        return spark.range(start, end, 1, 2).withColumns({"state": F.lit(state), "day": day})
+
+    path = str(tmp_path / "table")
+    rows(0, 60_000, "old").write.parquet(path, partitionBy="day")
+    with configured(spark, {ROWS_PER_TASK_SETTING: "2000"}):
+        with stopping_at(files, "write_note", lambda _, note, __: note.endswith("_APPLIED")):
+            upsert(rows(59_900, 60_100, "new"), path, "id", "day")
+
+    (entry,) = Path(path, "_journal").iterdir()
+    per_task = spark.read.parquet(str(entry)).groupBy("_metadata.file_path").count()
+    assert max(column(per_task, "count")) < 2_500
+    states = column(spark.read.parquet(path), "state", "id")
+    assert states == ["old"] * 59_900 + ["new"] * 200
+
+
 def test_a_version_counts_once_and_only_when_whole(spark, tmp_path):
     table = VersionedTable(spark, str(tmp_path))
     table.commit(0, spark.range(2))
