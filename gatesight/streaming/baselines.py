@@ -42,14 +42,19 @@ class Baselines:
         events, known = events.where(is_attributable()), self.table.unfolded(before=batch_no)
         if known is None:
             return events.withColumn("arrived_late", F.lit(False)), None
-        buckets = events.agg(F.collect_set(_bucket())).first()[0]
-        users = events.select("user_id").distinct()
+        first_new = F.min(F.unix_micros("event_ts")).alias("first_new")
+        arrivals = materialize(events.groupBy("user_id").agg(first_new), "arrivals")
+        buckets = arrivals.agg(F.collect_set(_bucket())).first()[0]
+        users = arrivals.select("user_id")
         known = known.where(F.col("bucket").isin(buckets)).drop("bucket")
         known = materialize(lookup(known, users, ["user_id"], "left_semi", self.key), "known")
 
         latest = known.groupBy("user_id").agg(F.max(F.struct("micros", self.key)).alias("latest"))
+        # Every scan of the marked events repeats this lookup, so it has only users who may be late.
+        overtaken = latest.join(arrivals, "user_id").where("first_new <= latest.micros")
+        overtaken = materialize(overtaken.drop("first_new"), "overtaken")
         is_late = F.struct(F.unix_micros("event_ts").alias("micros"), self.key) < F.col("latest")
-        marked = lookup(events, latest, ["user_id"], "left", self.key)
+        marked = lookup(events, overtaken, ["user_id"], "left", self.key)
         return marked.withColumn("arrived_late", holds(is_late)).drop("latest"), known
 
     def remember(self, events: DataFrame, batch_no: int) -> None:

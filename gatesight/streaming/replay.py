@@ -5,17 +5,20 @@ resumed from its checkpoint for each batch.
 """
 
 from collections.abc import Iterable
+from functools import partial
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from gatesight.operators.multisets import union_all
-from gatesight.sources import feeds
+from gatesight.parallel import side_by_side
+from gatesight.sources import feeds, scratch
 from gatesight.streaming.job import StreamingJob
 
 BATCHES = 3
 
 _BATCH_SIZE_TOLERANCE = 0.01
+_CLOCK = "_clock"
 
 
 def replay_table(
@@ -35,14 +38,16 @@ def replay_periods(job: StreamingJob, rows: DataFrame, period: Column) -> DataFr
     return _replay(job, [rows.where(period.eqNullSafe(value)) for (value,) in periods] or [rows])
 
 
+@scratch.scope()
 def replay_feeds(
     job: StreamingJob, raw: feeds.RawFeeds, in_time_order: bool = False, batches: int = BATCHES
 ) -> DataFrame:
     """Replay raw feeds as CSV files. Invalid times count as the earliest."""
     if in_time_order:
-        clocks = {feed: F.unix_seconds(feed.event_time()) for feed in raw}
-        borders = _borders([raw[feed].select(clock) for feed, clock in clocks.items()], batches)
-        batch_no = {feed: _span_of(clock, borders) for feed, clock in clocks.items()}
+        timed = side_by_side(job.spark, (partial(_with_clock, *each) for each in raw.items()))
+        borders = _borders([rows.select(_CLOCK) for rows in timed], batches)
+        raw = dict(zip(raw, timed))
+        batch_no = dict.fromkeys(raw, _span_of(F.col(_CLOCK), borders))
     else:
         batch_no = {feed: _scattered(rows, batches) for feed, rows in raw.items()}
     for number in range(batches):
@@ -59,6 +64,11 @@ def _replay(job: StreamingJob, batches: Iterable[DataFrame]) -> DataFrame:
     return job.result()
 
 
+def _with_clock(feed: feeds.Feed, rows: DataFrame) -> DataFrame:
+    """A feed stored with its times in seconds, which are too costly to parse for every batch."""
+    return scratch.materialize(rows.withColumn(_CLOCK, F.unix_seconds(feed.event_time())), "timed")
+
+
 def _scattered(rows: DataFrame, batches: int) -> Column:
     return F.pmod(F.xxhash64(*rows.columns), F.lit(batches))
 

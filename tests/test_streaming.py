@@ -1,6 +1,7 @@
 """Live jobs that are killed in the middle of a batch, and logins that come late."""
 
 from pathlib import Path
+from unittest import mock
 
 import pytest
 from pyspark.sql import DataFrame
@@ -10,8 +11,10 @@ from gatesight.sources import feeds
 from gatesight.sources.tables import read_feeds, table_path
 from gatesight.sources.versioned import VersionedTable
 from gatesight.streaming import detector, monitors
+from gatesight.streaming.baselines import Baselines
 from gatesight.streaming.corrections import AlertCorrections
 from gatesight.streaming.job import StreamingJob
+from gatesight.streaming.replay import replay_feeds
 from tests.support import (
     Stop,
     assert_same_rows,
@@ -20,6 +23,7 @@ from tests.support import (
     column,
     frame,
     records,
+    scans_of,
     stopping_at,
     unreadable,
     write_table,
@@ -242,3 +246,26 @@ def test_a_backlog_is_worked_off_in_bounded_batches(spark, folders):
         deliver(job, [failure(number)], STORED_EVENT)
     catch_up(job)
     assert job.table.changes.versions() == [0, 1] and column(job.result(), "event_count") == [2]
+
+
+def test_marked_events_are_read_without_going_through_the_baselines_again(spark, tmp_path):
+    baselines = Baselines(spark, str(tmp_path), "event_id")
+    old = [failure(2, days=5), failure(3, "bo")]
+    new = [failure(1, days=5), failure(4, days=5), failure(5, "bo", days=1), failure(6, "cy")]
+    baselines.remember(frame(spark, old, STORED_EVENT), 0)
+    marked, known = baselines.recall(frame(spark, new, STORED_EVENT), 1)
+
+    assert not set(marked.inputFiles()) & set(known.inputFiles())
+    assert column(marked, "arrived_late", "event_id") == [True, False, False, False]
+
+
+def test_a_replay_in_time_order_scans_a_feed_once_and_delivers_all_of_it(
+    spark, awkward_dir, folders
+):
+    job, raw = mock.Mock(spark=spark, inbox=folders[0]), read_feeds(spark, awkward_dir)
+    with scans_of(spark, table_path(awkward_dir, "app_logs")) as scans:
+        replay_feeds(job, raw, in_time_order=True)
+
+    assert len(scans) == 1 and job.start.call_count == 3
+    for feed, delivered in feeds.read_csv(spark, job.inbox, multiline=True).items():
+        assert delivered.count() == raw[feed].count()
