@@ -65,7 +65,7 @@ def changed_by(events: DataFrame, is_new: Column, distant_past: DataFrame | None
     """The new events, and those that follow one of them in their user's history, with features.
 
     `distant_past` is the baseline for all history that `events` leaves out. What precedes a user's
-    first new event is added to it instead of being measured, and other users are left alone.
+    first new event is merged with it instead of being measured, and other users are left alone.
     """
     events, moment = events.where(is_attributable()), F.struct("event_ts", "event_id")
     arrivals = events.where(is_new).groupBy("user_id").agg(F.min(moment).alias("first_new"))
@@ -73,10 +73,11 @@ def changed_by(events: DataFrame, is_new: Column, distant_past: DataFrame | None
     theirs = materialize(lookup(events, arrivals, ["user_id"]), "open-events")
 
     is_settled = moment < F.col("first_new")
-    settled = history.as_baseline(theirs.where(is_settled), next_ts="first_new.event_ts")
     if distant_past is not None:
-        distant = lookup(distant_past.select(*settled.columns), arrivals, ["user_id"], "left_semi")
-        settled = settled.unionByName(distant)
+        distant_past = lookup(distant_past, arrivals.select("user_id"), ["user_id"], "left_semi")
+    settled = history.as_baseline(
+        theirs.where(is_settled), next_ts="first_new.event_ts", distant_past=distant_past
+    )
     baseline = materialize(settled, "baseline")
     return with_features(theirs.where(~is_settled).drop("first_new"), "event_id", baseline)
 

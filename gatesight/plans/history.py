@@ -6,10 +6,12 @@ either, which is how the daily and the live jobs avoid measuring all of history
 """
 
 from collections.abc import Callable, Mapping, Sequence
+from decimal import Decimal
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from gatesight.functions.columns import named
 from gatesight.functions.events import (
     event_date,
     is_attributable,
@@ -87,9 +89,17 @@ def with_history(
     return measured if baseline is None else measured.where(F.isnotnull("event_ts"))
 
 
-def as_baseline(events: DataFrame, key: str = "event_id", next_ts: str | None = None) -> DataFrame:
-    """The baseline that stands for these events; see `condense`."""
-    return condense(_on_timeline(events).withColumns(_weights_of_event(key)), key, next_ts)
+def as_baseline(
+    events: DataFrame,
+    key: str = "event_id",
+    next_ts: str | None = None,
+    distant_past: DataFrame | None = None,
+) -> DataFrame:
+    """The baseline that stands for these events and their `distant_past`; see `condense`."""
+    rows = _on_timeline(events).withColumns(_weights_of_event(key))
+    if distant_past is not None:
+        rows = union_all([rows, distant_past])
+    return condense(rows, key, next_ts)
 
 
 def as_distant_past(events: DataFrame, per: Sequence[str] = ()) -> DataFrame:
@@ -98,12 +108,12 @@ def as_distant_past(events: DataFrame, per: Sequence[str] = ()) -> DataFrame:
 
 
 def merge_distant(baselines: DataFrame, per: Sequence[str] = ()) -> DataFrame:
-    """Merge rows of `as_distant_past`: one per user, action, resource and the columns `per`."""
+    """Merge rows of `as_distant_past`: one per user, action, resource, login country and `per`."""
     return _merged(baselines, "event_id", F.lit(None).cast("bigint"), per)
 
 
 def condense(baselines: DataFrame, key: str = "event_id", next_ts: str | None = None) -> DataFrame:
-    """Merge baseline rows: one per user, action and resource, and per instant while still recent.
+    """Merge baseline rows: one per user, action, resource, login country and recent instant.
 
     Recent means as seen from the column `next_ts`, the time of the next event to be measured, or
     else from the same user's latest row.
@@ -118,16 +128,30 @@ def condense(baselines: DataFrame, key: str = "event_id", next_ts: str | None =
 def _merged(
     baselines: DataFrame, key: str, recent_at: Column, per: Sequence[str] = ()
 ) -> DataFrame:
-    return (
-        baselines.withColumn("recent_at", recent_at)
-        .groupBy("user_id", "action", "resource", "recent_at", *per)
+    """Only numbers are aggregated: the maximum of a struct would make Spark sort all the rows.
+
+    So a login's country is grouped by, and its time and key are compared as one number.
+    """
+    login, login_micros = F.col("login"), F.col("login_micros")
+    merged = (
+        baselines.withColumns({"recent_at": recent_at, "login_country": login["country"]})
+        .groupBy("user_id", "action", "resource", "login_country", "recent_at", *per)
         .agg(
             F.min("first_micros").alias("first_micros"),
-            *(F.max(name).alias(name) for name in ("micros", key, "day", "login")),
+            *(F.max(name).alias(name) for name in ("micros", key, "day")),
+            F.max(login["micros"]).alias("login_micros"),
+            F.max(_with_room_for_key(login["micros"]) + login["key"]).alias("login"),
             *(F.sum(name).alias(name) for name in _SUMMED),
         )
-        .drop("recent_at")
     )
+    login_key = (login - _with_room_for_key(login_micros)).try_cast("bigint")
+    latest = F.struct(*named(micros=login_micros, key=login_key, country=F.col("login_country")))
+    merged = merged.withColumn("login", F.when(login_micros.isNotNull(), latest))
+    return merged.drop("recent_at", "login_country", "login_micros")
+
+
+def _with_room_for_key(micros: Column) -> Column:
+    return F.try_multiply(micros.cast("decimal(19,0)"), F.lit(Decimal(2**64)))
 
 
 def _on_timeline(events: DataFrame) -> DataFrame:

@@ -56,9 +56,15 @@ def scope() -> Iterator[None]:
             file_system.delete(location, True)
 
 
-def materialize(rows: DataFrame, label: str) -> DataFrame:
-    """Compute the rows once and return a scan of the result, for steps that read them often."""
+def materialize(
+    rows: DataFrame, label: str, partition_by: str | None = None, rows_per_file: int | None = None
+) -> DataFrame:
+    """Compute the rows once and return a scan of the result, for steps that read them often.
+
+    With `rows_per_file`, what a few tasks wrote can be read by many.
+    """
     spark = rows.sparkSession
     path = new_folder(spark, label)
-    rows.write.parquet(path, mode="append")
+    limit = {"maxRecordsPerFile": rows_per_file} if rows_per_file else {}
+    rows.write.options(**limit).parquet(path, "append", partition_by)
     return spark.read.schema(rows.schema).parquet(path)

@@ -12,7 +12,7 @@ from gatesight.functions.times import monday_of
 from gatesight.model import store
 from gatesight.operators.lookup import lookup
 from gatesight.operators.multisets import union_all
-from gatesight.parallel import side_by_side
+from gatesight.parallel import rows_per_task, side_by_side
 from gatesight.plans import history
 from gatesight.plans.detection import detect
 from gatesight.plans.features import changed_by, first_date_needed
@@ -61,7 +61,7 @@ class AlertCorrections(StreamingJob):
         return events.drop("ip", "session_minutes", "load_date", *LABELS)
 
     def write_batch(self, batch: DataFrame, batch_no: int) -> None:
-        arrived = materialize(batch, "events")
+        arrived = materialize(batch, "events", rows_per_file=rows_per_task(self.spark))
         verdicts = materialize(self._verdicts(arrived, batch_no), "verdicts")
         change = F.when(F.col("predicted_anomaly"), "raised").otherwise("withdrawn").alias("change")
         overturned = verdicts.where("predicted_anomaly != was_flagged")
@@ -107,29 +107,36 @@ class AlertCorrections(StreamingJob):
         scored = detect(changed_by(events, F.col("is_new"), distant_past), self.model)
         scored = scored.select(*_EVENT, "monday_no", "is_new", "anomaly_score", "predicted_anomaly")
         scored = materialize(scored, "scores")
+        spans = materialize(_restated_spans(scored), "restated-spans")
         if not batch_no:
-            return _first_verdicts(scored)
-        restated = _restated(scored, self.scores.read(is_open, before=batch_no))
-        return _first_verdicts(scored).unionByName(restated)
+            return _first_verdicts(scored, spans)
+        restated = _restated(scored, spans, self.scores.read(is_open, before=batch_no))
+        return _first_verdicts(scored, spans).unionByName(restated)
 
 
-def _first_verdicts(scored: DataFrame) -> DataFrame:
+def _restated_spans(scored: DataFrame) -> DataFrame:
+    """For each user with restated events, the time of the `earliest` and the `latest` of them."""
+    ends = named(earliest=F.min("event_ts"), latest=F.max(F.struct("event_ts", "event_id")))
+    return scored.where("NOT is_new").groupBy("user_id").agg(*ends)
+
+
+def _first_verdicts(scored: DataFrame, spans: DataFrame) -> DataFrame:
     """The new events. One is late if a restated event of its user follows it."""
     moment = F.struct("event_ts", "event_id")
-    latest = scored.where("NOT is_new").groupBy("user_id").agg(F.max(moment).alias("latest"))
     first = {
         "arrived_late": holds(moment < F.col("latest")),
         "first_score": F.col("anomaly_score"),
         "first_flagged": F.col("predicted_anomaly"),
         "was_flagged": F.lit(False),
     }
-    new = lookup(scored.where("is_new"), latest, ["user_id"], "left")
+    new = lookup(scored.where("is_new"), spans.drop("earliest"), ["user_id"], "left")
     return new.withColumns(first).drop("latest")
 
 
-def _restated(scored: DataFrame, stored_scores: DataFrame) -> DataFrame:
-    """The events that were scored again, with what was stored of them."""
-    stored = latest_per("event_id")(stored_scores).select(
+def _restated(scored: DataFrame, spans: DataFrame, stored_scores: DataFrame) -> DataFrame:
+    """The events that were scored again, with what was stored of them. No others are sorted."""
+    theirs = lookup(stored_scores, spans.drop("latest"), ["user_id"])
+    stored = latest_per("event_id")(theirs.where("event_ts >= earliest")).select(
         "event_id",
         "arrived_late",
         "first_score",

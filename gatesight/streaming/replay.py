@@ -19,6 +19,10 @@ BATCHES = 3
 
 _BATCH_SIZE_TOLERANCE = 0.01
 _CLOCK = "_clock"
+_PERIOD = "_period"
+
+# A period may lie in a single split of its table. In small files, all cores can share it.
+_ROWS_PER_FILE = 50_000
 
 
 def replay_table(
@@ -32,10 +36,14 @@ def replay_table(
     return _replay(job, (rows.where(batch_no == number) for number in range(batches)))
 
 
+@scratch.scope()
 def replay_periods(job: StreamingJob, rows: DataFrame, period: Column) -> DataFrame:
     """Replay a table in one batch for each value of `period`, such as a week, oldest first."""
-    periods = rows.select(period.alias("period")).distinct().orderBy("period").collect()
-    return _replay(job, [rows.where(period.eqNullSafe(value)) for (value,) in periods] or [rows])
+    dated = rows.withColumn(_PERIOD, period)
+    dated = scratch.materialize(dated, "periods", _PERIOD, _ROWS_PER_FILE)
+    periods = dated.select(_PERIOD).distinct().orderBy(_PERIOD).collect()
+    batches = [dated.where(F.col(_PERIOD).eqNullSafe(value)).drop(_PERIOD) for (value,) in periods]
+    return _replay(job, batches or [rows])
 
 
 @scratch.scope()

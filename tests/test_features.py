@@ -1,6 +1,7 @@
 """The eight features: against brute force, and at the edges of their definitions."""
 
 import datetime as dt
+from unittest import mock
 
 import pyarrow as pa
 import pytest
@@ -10,7 +11,7 @@ from pyspark.sql import functions as F
 from gatesight.jobs import features as jobs
 from gatesight.jobs.daily import changed_by_load
 from gatesight.plans import history
-from gatesight.plans.features import feature_table, with_features
+from gatesight.plans.features import changed_by, feature_table, with_features
 from gatesight.schema import FEATURES, STORED_EVENT, ddl
 from gatesight.sources import upsert
 from tests import awkward_data, brute_force
@@ -224,3 +225,28 @@ def test_daily_loads_leave_settled_partitions_unread_and_equal_a_full_build(spar
     events.append(dated_ahead | {"event_id": 5_001, "event_ts": at()})
     append(events[-1:])
     assert_load_is_exact(27)
+
+
+def test_the_weeks_of_the_distant_past_are_merged_before_events_are_measured(spark):
+    events = [event(at(weeks=n), event_id=n, user_id="ana", resource="mail") for n in range(12)]
+    rows = frame(spark, events, STORED_EVENT).withColumn("week", F.col("event_id"))
+    weekly = history.as_distant_past(rows.where("week < 10"), ["week"])
+    with mock.patch("gatesight.plans.features.with_features", wraps=with_features) as measure:
+        changed = changed_by(rows.where("week >= 10"), F.col("week") == 11, weekly)
+
+    assert measure.call_args.args[2].count() == 1
+    assert_as_brute_force(changed, events, {11})
+
+
+def test_condensing_finds_the_latest_login_without_a_sort(spark, capsys):
+    logins = [(-1, 2**63 - 1, "NL"), (0, -(2**63), "NL"), (0, -5, "NL"), (0, -6, "JP")]
+    events = [
+        event(at(microseconds=micros), event_id=key, user_id="ana", source="vpn", country=country)
+        for micros, key, country in logins
+    ]
+    baseline = history.as_distant_past(frame(spark, events, STORED_EVENT))
+    baseline.explain()
+    assert "Sort" not in capsys.readouterr().out
+
+    latest = history.merge_distant(baseline).agg(F.max("login")).first()[0]
+    assert tuple(latest) == (at().timestamp() * 10**6, -5, "NL")

@@ -6,15 +6,16 @@ from unittest import mock
 import pytest
 from pyspark.sql import DataFrame
 
+from gatesight.functions.times import monday_of
 from gatesight.schema import FOREST_NODE, MEASURED_EVENT, SCORED_EVENT, STORED_EVENT
 from gatesight.sources import feeds
-from gatesight.sources.tables import read_feeds, table_path
+from gatesight.sources.tables import read_feeds, read_table, table_path
 from gatesight.sources.versioned import VersionedTable
 from gatesight.streaming import detector, monitors
 from gatesight.streaming.baselines import Baselines
 from gatesight.streaming.corrections import AlertCorrections
 from gatesight.streaming.job import StreamingJob
-from gatesight.streaming.replay import replay_feeds
+from gatesight.streaming.replay import replay_feeds, replay_periods
 from tests.support import (
     Stop,
     assert_same_rows,
@@ -269,3 +270,15 @@ def test_a_replay_in_time_order_scans_a_feed_once_and_delivers_all_of_it(
     assert len(scans) == 1 and job.start.call_count == 3
     for feed, delivered in feeds.read_csv(spark, job.inbox, multiline=True).items():
         assert delivered.count() == raw[feed].count()
+
+
+def test_a_replay_by_period_scans_its_table_once_and_delivers_all_of_it(
+    spark, awkward_dir, folders
+):
+    job = mock.Mock(spark=spark, inbox=folders[0])
+    events, week = read_table(spark, awkward_dir, "access_events"), monday_of("load_date")
+    with scans_of(spark, table_path(awkward_dir, "access_events")) as scans:
+        replay_periods(job, events, week)
+
+    assert len(scans) == 1 and job.start.call_count == events.select(week).distinct().count()
+    assert_same_rows(spark.read.parquet(job.inbox), events)
