@@ -22,7 +22,7 @@ from gatesight.operators.lookup import lookup
 from gatesight.operators.multisets import union_all
 from gatesight.operators.picking import with_pick
 from gatesight.operators.summaries import with_summary
-from gatesight.parallel import side_by_side
+from gatesight.parallel import once, side_by_side
 from gatesight.plans.baselines import habits, unused_resources
 from gatesight.sources.scratch import materialize
 
@@ -67,6 +67,7 @@ class Planter:
         self.watched = watched
         self.seed = seed
         self._entries = materialize(_assess(schedule, store), "attack-entries")
+        self._apps = once(lambda: materialize(_apps_in(store), "apps"))
 
     def off_hours(self) -> DataFrame:
         """A login from home shortly after 3 a.m., then a successful sign-in."""
@@ -94,7 +95,8 @@ class Planter:
 
     def priv_escalation(self) -> DataFrame:
         """Eight deletes of ordinary size on watched resources that the victim never uses."""
-        steps, events = self._steps("priv_escalation"), self._victims_events("priv_escalation")
+        steps = self._steps("priv_escalation")
+        events = materialize(self._victims_events("priv_escalation"), "victims-events")
         unused = unused_resources(events, self.watched)
         aimed = with_pick(steps, unused, "resource", self._draw("target"), "resource", ["user_id"])
         return _labelled(
@@ -176,7 +178,8 @@ class Planter:
 
     def _victims_events(self, pattern: str) -> DataFrame:
         victims = self._feasible(pattern).select("user_id").distinct()
-        return lookup(self.store.where(is_attributable()), victims, ["user_id"], "left_semi")
+        theirs = lookup(self.store.where(is_attributable()), victims, ["user_id"], "left_semi")
+        return theirs.select("event_id", "user_id", "source", "resource", "bytes")
 
     def _with_own(self, steps: DataFrame, events: DataFrame, value: str) -> DataFrame:
         """Add the value of one of the victim's file events that have it."""
@@ -187,8 +190,11 @@ class Planter:
         return steps.join(self.directory.select("user_id", "home_country"), "user_id", "left")
 
     def _with_app(self, steps: DataFrame) -> DataFrame:
-        apps = self.store.where(F.col("source") == "app").select("resource").dropna().distinct()
-        return with_pick(steps, apps, "resource", self._draw("app"), "resource")
+        return with_pick(steps, self._apps(), "resource", self._draw("app"), "resource")
+
+
+def _apps_in(store: DataFrame) -> DataFrame:
+    return store.where(F.col("source") == "app").select("resource").dropna().distinct()
 
 
 def _assess(schedule: DataFrame, store: DataFrame) -> DataFrame:

@@ -11,7 +11,7 @@ from gatesight.plans.attacks import Planter
 from gatesight.queries.backtest import backtest_detection, plant_volume_exfil
 from gatesight.queries.catalog import QUERIES
 from gatesight.schema import EVENT, LABELS
-from gatesight.sources.tables import STANDARD_TABLES
+from gatesight.sources.tables import STANDARD_TABLES, read_tables, table_path
 from tests.awkward_data import APPS, WATCHED
 from tests.support import (
     START,
@@ -21,6 +21,7 @@ from tests.support import (
     column,
     frame,
     records,
+    scans_of,
     write_data_folder,
     write_table,
 )
@@ -225,3 +226,10 @@ def test_exfiltration_mostly_reads(spark, tmp_path):
 
 def test_a_backtest_without_events_reports_zeros(spark, eventless_dir):
     assert column(backtest_detection(spark, eventless_dir), "detection_rate") == [0.0] * 5
+
+
+def test_the_patterns_scan_the_store_for_the_apps_and_two_sets_of_victims_only(spark, awkward_dir):
+    planter = Planter(*read_tables(spark, awkward_dir, *PLANTING_TABLES))
+    with scans_of(spark, table_path(awkward_dir, "access_events")) as scans:
+        planter.all_patterns()
+    assert len(scans) == 3
