@@ -3,16 +3,20 @@
 import contextlib
 import io
 import re
+from collections import Counter
 
 import pytest
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 
 from gatesight.jobs.features import build_features
 from gatesight.operators.ranking import top
+from gatesight.parallel import ROWS_PER_TASK_SETTING
 from gatesight.plans.features import feature_table
 from gatesight.queries.catalog import QUERIES
+from gatesight.schema import STORED_EVENT
 from gatesight.sources.tables import read_table, table_path
-from tests.support import configured, scans_of
+from tests.support import assert_same_rows, configured, scans_of
 
 
 def plan_of(rows: DataFrame, mode: str = "simple") -> str:
@@ -46,6 +50,23 @@ def test_cutting_a_busy_account_adds_no_join_and_reads_its_rows_once_more(
     assert "svc_backup" in busy_rows and "svc_backup" not in all_rows
 
 
+def test_many_events_get_the_same_features_in_tasks_of_bounded_size(spark):
+    number = F.col("id")
+    blank = {name: F.lit(None).cast(kind) for name, kind in STORED_EVENT.items()}
+    filled = {
+        "event_id": number,
+        "user_id": F.when(number % 3 == 0, -1).otherwise(number % 1_000).cast("string"),
+        "event_ts": F.timestamp_seconds(number * 60),
+        "resource": (number % 17).cast("string"),
+    }
+    events = spark.range(40_000).withColumns(blank | filled)
+    with configured(spark, {ROWS_PER_TASK_SETTING: "1500"}):
+        measured = feature_table(events).withColumn("task", F.spark_partition_id()).toArrow()
+
+    assert max(Counter(measured["task"].to_pylist()).values()) < 3_750
+    assert_same_rows(measured.drop_columns("task"), feature_table(events))
+
+
 def test_the_overall_rank_needs_no_opening_rows_per_user(spark, large_scale, awkward_dir):
     plan = plan_of(QUERIES["ranked_events"](spark, awkward_dir))
     assert plan.count("REPARTITION_BY_COL") == 1 and "hashpartitioning(user_id" not in plan
