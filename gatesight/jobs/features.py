@@ -2,15 +2,16 @@
 
 The table is partitioned by week, so that a refresh rewrites only the latest part. The measuring
 tasks divide the events by user, and would each leave a small file in every week. The rows are
-therefore regrouped by week before they are written; adaptive execution splits the large weeks.
+therefore regrouped by week before they are written, and large weeks are split by their row count.
 """
 
 import datetime as dt
 
 from pyspark.sql import SparkSession
 
-from gatesight.functions.events import event_week
+from gatesight.functions.events import event_week, is_attributable
 from gatesight.jobs.daily import changed_by_load
+from gatesight.operators.regrouping import regroup
 from gatesight.plans import distributions, features
 from gatesight.plans.ingest import latest_load_date
 from gatesight.schema import identity_columns
@@ -29,7 +30,8 @@ def build_features(spark: SparkSession, events_path: str, out_dir: str) -> Table
     out, events = Output(spark, out_dir), spark.read.parquet(events_path)
     key, *other_ids = identity_columns(events.columns)
     measured = features.feature_table(events, key, other_ids)
-    by_week = measured.select("*", event_week()).hint("rebalance", "event_week")
+    weeks = events.where(is_attributable()).select(event_week())
+    by_week = regroup(measured.select("*", event_week()), "event_week", weeks)
     stored = out.write("features", by_week, "event_week")
     out.write_all(
         unattributed=features.unattributed(events),

@@ -79,7 +79,7 @@ class Slicing:
         cuts = marks.filter([group in oversized for group in groups])
         memberships = (_is_among(name, set(values)) for name, values in zip(by, zip(*oversized)))
         in_cut_group = reduce(and_, memberships, F.lit(True))
-        return cls(by, order, tasks, _as_array(spark, cuts), cuts.num_rows, in_cut_group)
+        return cls(by, order, tasks, as_array(spark, cuts), cuts.num_rows, in_cut_group)
 
     def assign(self, rows: DataFrame, position: Sequence[Column] | None = None) -> DataFrame:
         """Add the column `SLICE`, which never falls along a group's order.
@@ -144,7 +144,7 @@ def _evenly_spaced(rows: DataFrame, spacing: int) -> pa.Table:
     )
 
 
-def _as_array(spark: SparkSession, rows: pa.Table) -> Column:
+def as_array(spark: SparkSession, rows: pa.Table) -> Column:
     """The rows as one constant array. Unlike a literal, a subquery keeps the plan's text short."""
     array = pa.ListArray.from_arrays([0, rows.num_rows], rows.to_struct_array().combine_chunks())
     return spark.createDataFrame(pa.table({"cuts": array})).scalar()

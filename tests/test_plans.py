@@ -140,6 +140,25 @@ def test_the_feature_table_has_one_file_for_a_small_week(spark, awkward_dir, tmp
     assert {len(list(week.glob("*.parquet"))) for week in weeks} == {1}
 
 
+@pytest.mark.parametrize("event_count", [12_000, 48_000])
+def test_a_large_week_of_features_is_written_by_tasks_of_bounded_size(spark, tmp_path, event_count):
+    number = F.col("id")
+    blank = {name: F.lit(None).cast(kind) for name, kind in STORED_EVENT.items()}
+    filled = {
+        "event_id": number,
+        "user_id": F.when(number % 3 == 0, -1).otherwise(number % 1_000).cast("string"),
+        "event_ts": F.timestamp_seconds(F.when(number < 500, number * 3_600).otherwise(number)),
+    }
+    events_path = str(tmp_path / "events")
+    spark.range(event_count).withColumns(blank | filled).drop("id").write.parquet(events_path)
+    with configured(spark, {ROWS_PER_TASK_SETTING: "1500"}):
+        stored = build_features(spark, events_path, str(tmp_path / "out"))["features"]
+
+    task = F.regexp_extract("_metadata.file_name", r"part-(\d+)", 1)
+    assert max(row["count"] for row in stored.groupBy(task).count().collect()) < 3_750
+    assert_same_rows(stored.drop("event_week"), feature_table(spark.read.parquet(events_path)))
+
+
 def test_a_short_top_list_reduces_every_partition_in_a_task_of_its_own(spark):
     rows = spark.range(0, 1_000, numPartitions=100)
 
